@@ -1,0 +1,99 @@
+"""Small bookkeeping files, on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventlens.session import scratch_folder
+
+
+class Folder:
+    """A folder on the Hadoop file system that its path names."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._jvm = spark._jvm
+        self._root = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
+
+    @property
+    def is_posix(self) -> bool:
+        """Whether the folder is on a mounted file system, as opposed to HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._files.mkdirs(self._root)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of this name."""
+        return self._files.exists(self._child(name))
+
+    def names(self) -> list[str]:
+        """The visible entries; none if the folder is missing."""
+        if not self._files.exists(self._root):
+            return []
+        found = (status.getPath().getName() for status in self._files.listStatus(self._root))
+        return [name for name in found if not name.startswith((".", "_"))]
+
+    def read(self, name: str) -> str:
+        """The contents of a small UTF-8 file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Add a small file, which readers see whole or not at all."""
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def new_child(self) -> str:
+        """The name for a new subfolder, which this object may later discard."""
+        name = uuid.uuid4().hex
+        self._made.add(name)
+        return name
+
+    def discard_children(self, keep: set[str]) -> None:
+        """Remove the subfolders named by :meth:`new_child`, except ``keep``. Others always stay."""
+        for name in self._made - keep:
+            self._files.delete(self._child(name), True)
+        self._made &= keep
+
+    def _child(self, name: str):
+        return self._root.suffix(f"/{name}")
+
+
+class Workspace:
+    """Intermediate tables in the shared folder.
+
+    Saving a result cuts its lineage, lets it survive the loss of executors and tells the planner
+    its true size.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._folder = Folder(spark, scratch_folder(spark, name))
+        self._saved: dict[str, DataFrame] = {}
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read back."""
+        name = self._folder.new_child()
+        path = f"{self._folder.path}/{name}"
+        rows.write.parquet(path)
+        self._saved[name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._saved[name]
+
+    def release(self, table: DataFrame) -> None:
+        """Free the files of a table that :meth:`save` returned."""
+        self._saved = {name: saved for name, saved in self._saved.items() if saved is not table}
+        self._folder.discard_children(keep=set(self._saved))
