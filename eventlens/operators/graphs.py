@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
         )
         merges.append(merge)
-        contracted = workspace.save(_undirected(_rename(_rename(links, "src", merge), "dst", merge)))
-        workspace.release(links)
-        links = contracted
+        contracted = _undirected(_rename(_rename(links, "src", merge), "dst", merge))
+        links = workspace.save(contracted, replacing=links)
         if links.isEmpty():
             break
 
@@ -53,49 +53,42 @@ def random_walk_scores(
 ) -> DataFrame:
     """``node, score``: the share of its steps that an endless random walk spends on each node.
 
-    With probability ``damping`` the walk follows an edge, in proportion to ``weight``. Otherwise, and
-    where no edge leads on, it restarts at any node. Iterates until no score moves by more than the
-    fraction ``tolerance`` in a pass.
+    With probability ``damping`` the walk follows an edge, in proportion to ``weight``. Otherwise,
+    and where no edge leads on, it restarts at any node. Iterates until a further step would move
+    no score by more than the fraction ``tolerance``.
+
+    The scores are proportional to the expected visits of walkers who start one at each node and
+    quit instead of restarting. Those need no total over all nodes, so steps can be chained.
     """
     workspace = Workspace(edges.sparkSession, "walk")
-    # A node has at most one edge to each other node, whatever number of records the weights count.
+    # A node has at most one edge to each other node, however many records the weights count.
+    chance = f"{damping}D * weight / sum(weight) OVER (PARTITION BY src)"
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+    # Each node's own row starts its walker and carries its earlier values through the steps.
     moves = workspace.save(
-        edges.selectExpr(
-            "src", "dst", f"{damping}D * weight / sum(weight) OVER (PARTITION BY src) AS chance"
+        edges.selectExpr("src AS node", "dst", f"{chance} AS chance", "0D AS own").union(
+            nodes.selectExpr("node", "node AS dst", "0D AS chance", "1D AS own")
         )
     )
-    nodes = workspace.save(
-        moves.selectExpr(f"stack(2, src, {1 - damping}D, dst, 1D) AS (node, quits)")
-        .groupBy("node")
-        .agg(F.expr("min(quits) AS quits"))
-    )
-    # Let one walker start at every node and quit instead of restarting. Their expected visits are
-    # proportional to the scores, and need no total over all nodes between steps.
-    visits = nodes.selectExpr("node", f"1 / {1 - damping}D AS visits")
+    steps = range(1, WALK_STEPS_PER_PASS + 1)
+    visits = moves.where("own = 1").selectExpr("node", "1D AS v0")
     saved = None
     while True:
-        walked = visits
-        for _ in range(WALK_STEPS_PER_PASS):
-            walked = (
-                moves.join(walked.withColumnRenamed("node", "src"), "src")
-                .selectExpr("dst AS node", "visits * chance AS visits")
-                .unionByName(nodes.selectExpr("node", "1D AS visits"))
-                .groupBy("node")
-                .agg(F.expr("sum(visits) AS visits"))
+        for step in steps:
+            earlier = (F.expr(f"sum(own * v{i}) AS v{i}") for i in range(step))
+            visits = (
+                visits.join(moves, "node")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(*earlier, F.expr(f"sum(own + chance * v{step - 1}) AS v{step}"))
             )
-        before = visits.withColumnRenamed("visits", "before")
-        previous, saved = saved, workspace.save(walked.join(before, "node").join(nodes, "node"))
-        if previous is not None:
-            workspace.release(previous)
-        totals = saved.selectExpr(
-            "sum(visits) AS visits",
-            "count(*) / sum(visits * quits) AS scale",
-            "max(abs(visits - before) / visits) AS moved",
-        ).first()
-        if not totals.moved or totals.moved <= tolerance:
-            return saved.select("node", (F.col("visits") / totals.visits).alias("score"))
-        # As many walkers must quit as start. Scaling to that removes the slowest part of the error.
-        visits = saved.select("node", (F.col("visits") * totals.scale).alias("visits"))
+        saved = workspace.save(visits, replacing=saved)
+        weights = list(zip(steps, _extrapolation_weights(saved, len(steps)), strict=True))
+        limit = " + ".join(f"{weight}D * v{i}" for i, weight in weights)
+        change = " + ".join(f"{weight}D * (v{i} - v{i - 1})" for i, weight in weights)
+        visits = saved.selectExpr("node", f"greatest({limit}, 1D) AS v0", f"{change} AS change")
+        total, moved = visits.selectExpr("sum(v0)", "max(abs(change) / v0)").first()
+        if not moved or moved <= tolerance:
+            return visits.select("node", (F.col("v0") / total).alias("score"))
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -124,14 +117,35 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
                 .agg(F.expr("min(struct(cost + price AS cost, hops + length AS hops)) AS path"))
                 .selectExpr("dst AS node", "path.cost", "path.hops")
             )
-        previous, best = best, workspace.save(reached)
-        workspace.release(previous)
+        best = workspace.save(reached, replacing=best)
         # Whatever a step improves has as many hops as there have been steps.
         if best.where(f"hops = {steps}").isEmpty():
             break
     return best
 
 
+def _extrapolation_weights(history: DataFrame, steps: int) -> list[float]:
+    """The mix of the values ``v1`` to ``v<steps>`` that a further step would change least.
+
+    This cancels the errors that fade slowest, and saves most of the steps (reduced rank
+    extrapolation; Sidi, "Vector extrapolation methods with applications to PageRank", 2008).
+    """
+    upper = np.triu_indices(steps)
+    products = ", ".join(
+        f"(v{i + 1} - v{i}) * (v{j + 1} - v{j}) / v{steps}" for i, j in zip(*upper, strict=True)
+    )
+    sums = history.selectExpr(f"posexplode(array({products}))").groupBy("pos").sum("col").collect()
+    gram = np.zeros((steps, steps))
+    for position, total in sums:
+        i, j = upper[0][position], upper[1][position]
+        gram[i, j] = gram[j, i] = total
+    sizes = np.sqrt(np.diag(gram))
+    if not sizes.all():
+        return np.eye(steps)[-1].tolist()
+    weights = np.linalg.solve(gram / np.outer(sizes, sizes) + 1e-14 * np.eye(steps), 1 / sizes)
+    return (weights / sizes / np.sum(weights / sizes)).tolist()
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     both_ways = edges.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
     return both_ways.distinct()

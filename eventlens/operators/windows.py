@@ -56,16 +56,11 @@ def with_window_end(rows: DataFrame, time: str, window: Sliding) -> DataFrame:
 
 
 def pane_counts(rows: DataFrame, keys: Sequence[str], time: str, window: Sliding) -> DataFrame:
-    """``pane_end``, the keys and ``cnt``, with all panes of a key in one partition.
-
-    Counting comes before the move, so even the hottest key brings only one row per pane. Whatever
-    is then computed per key needs no further shuffle.
-    """
+    """``pane_end``, the keys and ``cnt``, for each key and pane that has rows."""
     return (
         rows.select(window.pane_of(time)["end"].alias("pane_end"), *keys)
         .groupBy("pane_end", *keys)
         .agg(F.expr("count(*) AS cnt"))
-        .repartition(*keys)
     )
 
 
@@ -83,8 +78,15 @@ def sliding_count(
     if rows.isStreaming:
         panes = rows.groupBy(window.pane_of(time).alias("pane"), *keys).count()
         return _with_bounds(panes.groupBy(window.of("pane"), *keys).agg(F.expr("sum(count) AS cnt")))
+    return combine_panes(pane_counts(rows, keys, time, window), keys, window)
+
+
+def combine_panes(panes: DataFrame, keys: Sequence[str], window: Sliding) -> DataFrame:
+    """Add :func:`pane_counts` up to the counts of all windows that hold one of the panes."""
+    # With a key's panes in one partition, repeating them for their windows adds nothing to the
+    # shuffle. Even the hottest key has only one row per pane.
     return (
-        pane_counts(rows, keys, time, window)
+        panes.repartition(*keys)
         .withColumn("window_end", window.ends_from(F.col("pane_end")))
         .groupBy("window_end", *keys)
         .agg(F.expr("sum(cnt) AS cnt"))

@@ -12,14 +12,14 @@ from eventlens.operators import sketches
 from eventlens.operators.records import ride_starts, with_pickup_area
 from eventlens.operators.text import tokenize
 from eventlens.operators.windows import REVENUE_WINDOW, WORD_WINDOW
-from eventlens.sources.tables import read_table, read_text_table, write_table
+from eventlens.sources.tables import read_spread, read_table, write_table
 
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The words that make up at least ``share`` of a sliding window, and perhaps a few just below."""
-    tokens = tokenize(read_text_table(spark, data_dir, "text_lines"))
+    tokens = tokenize(read_spread(spark, data_dir, "text_lines"))
     return sketches.sliding_heavy_hitters(tokens, "word", "arrived_at", WORD_WINDOW, share)
 
 

@@ -15,7 +15,7 @@ from eventlens.session import concurrently, scratch_folder
 from eventlens.sources import feeds
 from eventlens.sources.feed_store import QUARANTINE_COLUMNS, FeedStore
 from eventlens.sources.feeds import FARES, LAYOUTS, RIDES, InvalidRecordError, Layout, check_lines
-from eventlens.sources.tables import read_table, read_text_table, write_table
+from eventlens.sources.tables import read_spread, read_table, write_table
 from eventlens.sources.text_files import read_numbered_lines, restore_files
 
 
@@ -81,7 +81,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
     """Store every invalid line of both archived feeds, with its reason, in ``<output>/quarantine``."""
 
     def rejects(layout: Layout) -> DataFrame:
-        checked = check_lines(read_text_table(spark, data_dir, f"{layout.feed}_lines"), layout)
+        checked = check_lines(read_spread(spark, data_dir, f"{layout.feed}_lines"), layout)
         invalid = checked.where("reason IS NOT NULL")
         return invalid.selectExpr(f"'{layout.feed}' AS feed", *QUARANTINE_COLUMNS)
 

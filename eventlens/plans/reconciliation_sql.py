@@ -1,6 +1,7 @@
 """The results of :mod:`eventlens.plans.reconciliation`, as DuckDB SQL."""
 
 from eventlens.plans.shared_sql import (
+    FARE_COLUMNS,
     LATEST_ENDS,
     LATEST_FARES,
     LATEST_STARTS,
@@ -18,7 +19,9 @@ SELECT fare_id, event_id, ride_id, f.driver_id, f.start_time, payment_type, tota
 FROM taxi_fares f JOIN {STARTS} s USING (ride_id)
 """
 
-MATCHED_FARES = f"SELECT * EXCLUDE (arrived_at) FROM taxi_fares SEMI JOIN {STARTS} s USING (ride_id)"
+MATCHED_FARES = f"""
+SELECT fare_id, {FARE_COLUMNS} FROM taxi_fares SEMI JOIN {STARTS} s USING (ride_id)
+"""
 
 UNMATCHED_FARES = f"""
 SELECT fare_id, ride_id, taxi_id, driver_id, start_time, total_fare,

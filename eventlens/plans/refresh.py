@@ -18,7 +18,7 @@ from eventlens.operators.windows import sliding_sum, total_to_date
 from eventlens.session import scratch_folder
 from eventlens.sources.feed_store import FeedStore
 from eventlens.sources.feeds import FARES, check_lines
-from eventlens.sources.tables import read_stored, read_table, read_text_table
+from eventlens.sources.tables import read_spread, read_stored, read_table
 from eventlens.sources.versioned import VersionedTable, by_date, by_hash
 
 FARE_TABLE = f"{FARES.schema}, added_in INT, changed_in INT"
@@ -126,7 +126,7 @@ def fare_table_merge(spark: SparkSession, data_dir: str, output: str | None = No
     """Start a table of one fare per ride from the recorded fares, and merge the delivered files in."""
     output = output or scratch_folder(spark, "fare_table")
     create_fare_table(read_table(spark, data_dir, "taxi_fares"), output)
-    return merge_fare_lines(read_text_table(spark, data_dir, "fare_lines"), output)
+    return merge_fare_lines(read_spread(spark, data_dir, "fare_lines"), output)
 
 
 def _fare_table(spark: SparkSession, output: str) -> VersionedTable:

@@ -1,7 +1,7 @@
 """The results of :mod:`eventlens.plans.refresh`, as DuckDB SQL."""
 
 from eventlens.plans.ingest_sql import VALID_FARES
-from eventlens.plans.shared_sql import EARNS, LATEST_FARES, in_sliding_hours
+from eventlens.plans.shared_sql import EARNS, FARE_COLUMNS, LATEST_FARES, in_sliding_hours
 
 REVENUE_CHANGE_LOG = f"""
 SELECT *, (sum(added) OVER so_far)::DECIMAL(22,2) AS total, count(*) OVER so_far > 1 AS restated
@@ -13,9 +13,9 @@ WINDOW so_far AS (PARTITION BY window_end, driver_id ORDER BY load_date)
 
 MERGED_FARES = f"""
 WITH stored AS (
-    SELECT * EXCLUDE (fare_id, arrived_at) FROM {LATEST_FARES}
+    SELECT {FARE_COLUMNS} FROM {LATEST_FARES}
 ), changes AS (
-    SELECT * EXCLUDE (file_name, line_no, event_ms) FROM ({VALID_FARES})
+    SELECT {FARE_COLUMNS} FROM ({VALID_FARES})
     QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY file_name DESC, line_no DESC) = 1
 )
 SELECT *, if(ride_id IN (SELECT ride_id FROM stored), 'updated', 'inserted') AS merge_result

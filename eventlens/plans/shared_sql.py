@@ -14,6 +14,8 @@ LATEST_ENDS = """(
     SELECT * FROM ride_events WHERE NOT is_start AND ride_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY arrived_at DESC, event_id DESC) = 1)"""
 
+FARE_COLUMNS = "ride_id, taxi_id, driver_id, start_time, payment_type, tip, tolls, total_fare"
+
 EARNS = "driver_id IS NOT NULL AND start_time IS NOT NULL AND total_fare IS NOT NULL"
 
 PLAUSIBLE_TIMES = "end_time > start_time AND end_time <= start_time + INTERVAL 24 HOUR"

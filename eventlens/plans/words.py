@@ -21,7 +21,7 @@ from eventlens.operators.windows import (
     tumbling,
 )
 from eventlens.session import scratch_folder
-from eventlens.sources.tables import read_text_table
+from eventlens.sources.tables import read_spread
 from eventlens.sources.versioned import VersionedTable, by_date
 
 # A word surges in a minute with this many occurrences and this many times its usual share.
@@ -78,7 +78,7 @@ def top_words_per_sender(spark: SparkSession, data_dir: str, n: int = TOP_WORDS)
 
 def top_phrases(spark: SparkSession, data_dir: str, n: int = TOP_WORDS) -> DataFrame:
     """The most frequent two-word phrases of each sliding window."""
-    lines = read_text_table(spark, data_dir, "text_lines")
+    lines = read_spread(spark, data_dir, "text_lines")
     counts = sliding_count(phrases(lines), ["phrase"], "arrived_at")
     return top_n_per_window(counts.drop("window_start"), "cnt", n, ["phrase"])
 
@@ -91,6 +91,7 @@ def trending_words(
     both = Sliding(2 * window.size, window.slide)
     gains = (
         pane_counts(_words(spark, data_dir), ["word"], "arrived_at", window)
+        .repartition("word")
         .withColumn("window_end", both.ends_from(F.col("pane_end")))
         .withColumn("is_recent", F.expr("window_end - pane_end") < window.size)
         .groupBy("window_end", "word")
@@ -111,7 +112,7 @@ def word_counts_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the stored documents with its count and its place by frequency."""
-    tokens = tokenize(read_text_table(spark, data_dir, "documents"), "text")
+    tokens = tokenize(read_spread(spark, data_dir, "documents"), "text")
     return rank_all(tokens.groupBy("word").agg(F.expr("count(*) AS cnt")), "cnt", "word")
 
 
@@ -158,8 +159,9 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _words(spark: SparkSession, data_dir: str, pattern: str = ASCII_WORD) -> DataFrame:
-    return tokenize(read_text_table(spark, data_dir, "text_lines"), pattern=pattern)
+    return tokenize(read_spread(spark, data_dir, "text_lines"), pattern=pattern)
 
 
 def _counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per word and minute, so that a window over even the hottest word stays small."""
     return pane_counts(_words(spark, data_dir), ["word"], "arrived_at", tumbling(MINUTE))

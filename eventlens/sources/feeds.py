@@ -136,11 +136,12 @@ def validate_records(lines: DataFrame, layout: Layout, on_error: OnError = "fail
     return check_lines(lines, layout).where(keep).drop("line", "reason", "field_no")
 
 
-def fail_on_first_invalid(checked: DataFrame) -> None:
-    """Raise for the first invalid line of :func:`check_lines`, by file name and line number."""
+def first_invalid(checked: DataFrame) -> InvalidRecordError | None:
+    """The error for the first invalid line of :func:`check_lines`, by file and line number."""
     first = checked.where("reason IS NOT NULL").orderBy("file_name", "line_no").first()
-    if first:
-        raise InvalidRecordError(f"{INVALID_RECORD}{first.line} ({first.file_name}:{first.line_no})")
+    if first is None:
+        return None
+    return InvalidRecordError(f"{INVALID_RECORD}{first.line} ({first.file_name}:{first.line_no})")
 
 
 def with_event_time(records: DataFrame, layout: Layout) -> DataFrame:

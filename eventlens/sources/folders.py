@@ -58,6 +58,11 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry. Both names may lead through subfolders."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
+
     def new_child(self) -> str:
         """The name for a new subfolder, which this object may later discard."""
         name = uuid.uuid4().hex
@@ -85,15 +90,12 @@ class Workspace:
         self._folder = Folder(spark, scratch_folder(spark, name))
         self._saved: dict[str, DataFrame] = {}
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and return them as read back."""
+    def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Write ``rows`` and return them as read back, freeing the saved table ``replacing``."""
         name = self._folder.new_child()
         path = f"{self._folder.path}/{name}"
         rows.write.parquet(path)
+        self._saved = {key: kept for key, kept in self._saved.items() if kept is not replacing}
         self._saved[name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        return self._saved[name]
-
-    def release(self, table: DataFrame) -> None:
-        """Free the files of a table that :meth:`save` returned."""
-        self._saved = {name: saved for name, saved in self._saved.items() if saved is not table}
         self._folder.discard_children(keep=set(self._saved))
+        return self._saved[name]

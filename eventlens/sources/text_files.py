@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,7 +69,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, path: str) -> None:
+def restore_files(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write archived ``file_name, line_no, line`` rows back as one gzip file per name.
 
     The files are added to ``path``, from where :func:`read_numbered_lines` returns the same rows.
@@ -77,15 +77,16 @@ def restore_files(lines: DataFrame, path: str) -> None:
     """
     (
         lines.select(
+            *partition_by,
             F.url_encode("file_name").alias(_NAME_FOLDER),
             "line_no",
             protect_first_line("line", F.expr("line_no = 1")).alias("line"),
         )
         .repartition(shuffle_partitions(lines.sparkSession), _NAME_FOLDER)
-        .sortWithinPartitions(_NAME_FOLDER, "line_no")
+        .sortWithinPartitions(*partition_by, _NAME_FOLDER, "line_no")
         .drop("line_no")
         .write.mode("append")
-        .partitionBy(_NAME_FOLDER)
+        .partitionBy(*partition_by, _NAME_FOLDER)
         .text(path, compression="gzip")
     )
 

@@ -4,18 +4,28 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventlens.operators import leaderboards
 from eventlens.operators.leaderboards import TOP_DRIVERS
 from eventlens.operators.records import HOLDOUT_MODULUS, modulo_holdout, ride_starts
 from eventlens.session import concurrently
 from eventlens.sources.feed_store import FeedStore
-from eventlens.sources.feeds import FARES, LAYOUTS, RIDES, Layout, check_lines, fail_on_first_invalid
+from eventlens.sources.feeds import (
+    FARES,
+    LAYOUTS,
+    RIDES,
+    InvalidRecordError,
+    Layout,
+    check_lines,
+    first_invalid,
+)
 from eventlens.sources.tables import write_report, write_table
 from eventlens.sources.text_files import number_lines, scan_files
-from eventlens.streaming.runner import Run, run_batches
+from eventlens.streaming.runner import Run, run_queries
 
 
 def load_feeds(
@@ -83,19 +93,27 @@ def rank_drivers(
 
 
 def _load(spark: SparkSession, fares: str, rides: str, run: Run, strict: bool) -> None:
-    folders = {FARES.feed: fares, RIDES.feed: rides}
+    rejections: list[InvalidRecordError] = []
 
-    def load(layout: Layout) -> None:
+    def loader(layout: Layout, folder: str) -> DataStreamWriter:
         def store(batch: DataFrame, number: int) -> None:
             checked = check_lines(number_lines(batch), layout)
-            if strict:
-                fail_on_first_invalid(checked)
+            if strict and (error := first_invalid(checked)):
+                rejections.append(error)
+                raise error
             FeedStore(spark, run.output, layout).add(checked, number)
 
-        files = scan_files(spark, folders[layout.feed], True, run.source_options)
-        run_batches(files, replace(run, checkpoint=f"{run.checkpoint}/{layout.feed}", final=False), store)
-
-    concurrently(spark, load, LAYOUTS)
+        return scan_files(spark, folder, True, run.source_options).writeStream.foreachBatch(store)
+
+    # Loading leaves nothing open, so a final run has nothing more to do here than any other.
+    writers = {"fares": loader(FARES, fares), "rides": loader(RIDES, rides)}
+    try:
+        run_queries(spark, writers, replace(run, final=False))
+    except StreamingQueryException as failure:
+        # Spark hands back only the text of an exception raised in a sink.
+        if rejections:
+            raise rejections[0] from failure
+        raise
 
 
 def _first_delivered(records: DataFrame, name: str, *columns: str) -> DataFrame:

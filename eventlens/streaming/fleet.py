@@ -31,7 +31,7 @@ from eventlens.streaming.runner import (
     read_feed,
     run_batches,
     run_to_table,
-    with_end_markers,
+    with_end_marker,
     with_watermark,
 )
 from eventlens.streaming.steps import Progress, Step, run_in_arrival_order
@@ -73,7 +73,7 @@ def drop_repeated_fares(
             "last_seen", recent.selectExpr("BIGINT(NULL) AS fare_id", "last_at AS arrived_at", *content)
         )
 
-    feed = with_end_markers(read_feed(spark, fares, "taxi_fares", run), run)
+    feed = with_end_marker(read_feed(spark, fares, "taxi_fares", run), run)
     run_in_arrival_order(feed, run, keep_first_copies)
     return read_stored(spark, f"{run.output}/fares", SCHEMAS["taxi_fares"])
 
@@ -103,7 +103,7 @@ def alert_on_open_rides(
     feed = read_feed(spark, rides, "ride_events", run).select(
         "event_id", "ride_id", "taxi_id", "driver_id", "arrived_at", "is_start"
     )
-    run_in_arrival_order(with_end_markers(feed, run), run, check)
+    run_in_arrival_order(with_end_marker(feed, run), run, check)
     return read_stored(spark, f"{run.output}/alerts", ALERTS)
 
 
@@ -124,7 +124,7 @@ def group_shifts(
         .where("driver_id IS NOT NULL")
         .where(F.expr("arrived_at - start_time").between(timedelta(0), longest_delay))
     )
-    feed = with_end_markers(counted, run, start_time="arrived_at")
+    feed = with_end_marker(counted, run, start_time="arrived_at")
     shifts = (
         with_watermark(feed, run, "start_time", longest_delay)
         .where(F.col("event_time") < to_instant(END_OF_INPUT))

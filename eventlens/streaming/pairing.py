@@ -18,7 +18,7 @@ from eventlens.operators.pairing import arrivals, pair_arrivals
 from eventlens.operators.records import TOTAL, earning_fares, ride_starts
 from eventlens.operators.windows import REVENUE_WINDOW, Sliding, with_window_end
 from eventlens.sources.tables import read_stored
-from eventlens.streaming.runner import Run, read_feed, run_to_table, with_end_markers, with_watermark
+from eventlens.streaming.runner import Run, read_feed, run_to_table, with_end_marker, with_watermark
 from eventlens.streaming.steps import Progress, Step, run_in_arrival_order
 
 PAIRING_TIMEOUT = 30 * MINUTE
@@ -95,8 +95,8 @@ def join_feeds(
 
     Records that find no partner are appended too, and then dropped from the join's state.
     """
-    fare_feed = with_end_markers(read_feed(spark, fares, "taxi_fares", run), run)
-    start_feed = with_end_markers(ride_starts(read_feed(spark, rides, "ride_events", run)), run)
+    fare_feed = with_end_marker(read_feed(spark, fares, "taxi_fares", run), run)
+    start_feed = with_end_marker(ride_starts(read_feed(spark, rides, "ride_events", run)), run)
     fare = _in_spans(with_watermark(fare_feed, run), "fare_id", within).alias("fare")
     ride = _in_spans(with_watermark(start_feed, run), "event_id", within).alias("ride")
     fare_time = F.col("fare.event_time")
@@ -152,7 +152,7 @@ def _run_pairing(
 
     def feed(folder: str, table: str, *columns: str) -> DataFrame:
         records = read_feed(spark, folder, table, run).select("ride_id", "arrived_at", *columns)
-        return with_end_markers(records, run)
+        return with_end_marker(records, run)
 
     def pair(step: Step, settled: DataFrame, progress: Progress) -> None:
         # End events have served their purpose by moving the ride feed's clock.

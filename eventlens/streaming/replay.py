@@ -6,19 +6,23 @@ checkpoint, as it would under a scheduler, and the last run is final.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.clock import MICROSECOND, period_number, period_start
+from eventlens.functions.clock import SECOND, period_number
 from eventlens.session import concurrently, scratch_folder
-from eventlens.sources.tables import read_table, read_text_table
+from eventlens.sources.folders import Folder
+from eventlens.sources.tables import read_spread, read_table
 from eventlens.sources.text_files import restore_files
 from eventlens.streaming import files, fleet, pairing, words
 from eventlens.streaming.runner import Run
 
-DELIVERIES = 2
+MIN_DELIVERIES = 2
+# A delivery is one micro-batch, whose rows are all in a job's state before any can be evicted.
+DELIVERY_ROWS_PER_CORE = 100_000
 
 # A streaming job: it takes the session, one landing folder per feed, and the run.
 Job = Callable[..., DataFrame | None]
@@ -28,57 +32,58 @@ def deliver(
     spark: SparkSession,
     job: Job,
     feeds: Sequence[str],
-    land: Callable[[str, int, str], None],
-    deliveries: int = DELIVERIES,
+    stage: Callable[[str, str], None],
+    deliveries: int,
 ) -> DataFrame:
-    """Alternate ``land(feed, delivery, folder)`` with runs of ``job``, and return its final result."""
-    root = scratch_folder(spark, "replay")
-    folders = {feed: f"{root}/landing/{feed}" for feed in feeds}
-
-    def deliver_and_run(number: int) -> DataFrame:
-        concurrently(spark, lambda feed: land(feed, number, folders[feed]), feeds)
-        run = Run(f"{root}/output", f"{root}/checkpoint", final=number == deliveries - 1)
-        return job(spark, *folders.values(), run)
-
-    return [deliver_and_run(number) for number in range(deliveries)][-1]
+    """Alternate deliveries with runs of ``job``, and return its final result.
+
+    ``stage(feed, path)`` writes all of a feed's files at once, partitioned by ``delivery``.
+    """
+    root = Folder(spark, scratch_folder(spark, "replay"))
+    concurrently(spark, lambda feed: stage(feed, f"{root.path}/staged/{feed}"), feeds)
+    landings = [f"{root.path}/{feed}" for feed in feeds]
+    for landing in landings:
+        Folder(spark, landing).create()
+
+    result = None
+    for number in range(deliveries):
+        for part in (f"{feed}/delivery={number}" for feed in feeds):
+            if root.has(f"staged/{part}"):
+                root.move(f"staged/{part}", part)
+        run = Run(f"{root.path}/output", f"{root.path}/checkpoint", final=number == deliveries - 1)
+        result = job(spark, *landings, run)
+    return result
 
 
 def replay_records(
-    spark: SparkSession, data_dir: str, job: Job, *tables: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, job: Job, *tables: str, deliveries: int | None = None
 ) -> DataFrame:
     """Replay tables in order of ``arrived_at``. Each delivery covers an equal stretch of time."""
-    first, last = (
-        read_table(spark, data_dir, tables[0])
-        .select(*(period_number(f"{end}(arrived_at)", MICROSECOND) for end in ("min", "max")))
-        .fillna(0)
-        .first()
-    )
-
-    def land(table: str, number: int, folder: str) -> None:
-        rows = (read_text_table if table == "text_lines" else read_table)(spark, data_dir, table)
-        begin, end = (
-            period_start(f"{first + (last - first) * n // deliveries}L", MICROSECOND)
-            for n in (number, number + 1)
-        )
-        if number > 0:
-            rows = rows.where(F.col("arrived_at") >= begin)
-        if number < deliveries - 1:
-            rows = rows.where(F.col("arrived_at") < end)
-        rows.write.mode("append").parquet(folder)
-
-    return deliver(spark, job, tables, land, deliveries)
+    bounds = (period_number(f"{bound}(arrived_at)", SECOND) for bound in ("min", "max"))
+    rows, first, last = read_table(spark, data_dir, tables[0]).agg(F.count("*"), *bounds).fillna(0).first()
+    capacity = DELIVERY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    deliveries = deliveries or max(math.ceil(rows / capacity), MIN_DELIVERIES)
+    stretch = F.floor((period_number("arrived_at", SECOND) - first) * deliveries / (last - first + 1))
+    delivery = F.least(F.greatest(stretch, F.lit(0)), F.lit(deliveries - 1))
+
+    def stage(table: str, path: str) -> None:
+        numbered = read_spread(spark, data_dir, table).withColumn("delivery", delivery)
+        numbered.write.partitionBy("delivery").parquet(path)
+
+    return deliver(spark, job, tables, stage, deliveries)
 
 
 def replay_files(
-    spark: SparkSession, data_dir: str, job: Job, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, job: Job, deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
     """Replay the archived fare and ride files, which come in no particular order."""
+    delivery = F.expr(f"pmod(xxhash64(file_name), {deliveries})")
 
-    def land(table: str, number: int, folder: str) -> None:
-        lines = read_table(spark, data_dir, table)
-        restore_files(lines.where(f"pmod(xxhash64(file_name), {deliveries}) = {number}"), folder)
+    def stage(table: str, path: str) -> None:
+        numbered = read_table(spark, data_dir, table).withColumn("delivery", delivery)
+        restore_files(numbered, path, ["delivery"])
 
-    return deliver(spark, job, ["fare_lines", "ride_lines"], land, deliveries)
+    return deliver(spark, job, ["fare_lines", "ride_lines"], stage, deliveries)
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from eventlens.plans.ingest_sql import CHECKED_LINES, VALID_FARES, VALID_RIDES
 from eventlens.plans.revenue_sql import reported_twice
 from eventlens.plans.shared_sql import (
     EARNS,
+    FARE_COLUMNS,
     LATEST_FARES,
     STARTS,
     WORDS,
@@ -63,11 +64,10 @@ CORRECTED_REVENUE = f"""
 SELECT window_end, driver_id, fares AS rides, total FROM {revenue_of(LATEST_FARES)}
 """
 
-FARES_WITHOUT_REPEATS = """
-SELECT * FROM taxi_fares
+FARES_WITHOUT_REPEATS = f"""
+SELECT fare_id, arrived_at, {FARE_COLUMNS} FROM taxi_fares
 QUALIFY coalesce(arrived_at - INTERVAL 1 HOUR > lag(arrived_at) OVER (
-    PARTITION BY ride_id, taxi_id, driver_id, start_time, payment_type, tip, tolls, total_fare
-    ORDER BY arrived_at, fare_id), true)
+    PARTITION BY {FARE_COLUMNS} ORDER BY arrived_at, fare_id), true)
 """
 
 OPEN_RIDE_ALERTS = f"""

@@ -4,31 +4,38 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.functions.clock import MILLISECOND, duration_text, from_instant, to_instant
+from eventlens.session import is_local
 from eventlens.sources.folders import Folder
 from eventlens.sources.tables import SCHEMAS, read_stored
 
-# No real record is this late. Rows from here on are end markers; see :func:`with_end_markers`.
+# No real record is this late. Rows from here on are end markers; see :func:`with_end_marker`.
 END_OF_INPUT = "TIMESTAMP_NTZ '+10001-01-01 00:00:00'"
-_MARKER_TIMES = f"array({END_OF_INPUT} + INTERVAL 1 YEAR, {END_OF_INPUT} + INTERVAL 2 YEARS)"
 
-# Used unless the session says otherwise.
+# All of these settings yield to the session's own.
 _STREAM_SETTINGS = {
+    # Merges a hot key's sessions in every task before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # The jobs load no classes of their own, and can then share compiled code from run to run.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# On a cluster, state is kept off the heap and checkpointed incrementally.
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Merges a hot key's sessions in every task before the shuffle.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a mounted file system a plain rename is atomic, and far cheaper than the default's.
 _POSIX_SETTINGS = {
@@ -71,21 +78,22 @@ class Run:
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, run: Run) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, with the schema of a recorded table."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**run.source_options).parquet(folder)
+    """Stream the Parquet files that land under ``folder``, with the schema of a recorded table."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**run.source_options)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def with_end_markers(feed: DataFrame, run: Run, **values: str) -> DataFrame:
-    """In a final run, add two rows from the far future, which close everything that is open.
+def with_end_marker(feed: DataFrame, run: Run, **values: str) -> DataFrame:
+    """In a final run, add a row from the far future, which closes everything that is open.
 
-    Spark has no end of input; time only moves with rows. The second marker closes the first one's
-    windows, which lets a sink see the end too. Columns not given as SQL in ``values`` are null.
+    Spark has no end of input; time only moves with rows. The marker's other columns are null unless
+    given as SQL in ``values``.
     """
     markers = _end_markers(feed.sparkSession, run)
     markers.create()
     rows = (
         feed.sparkSession.readStream.text(markers.path)
-        .selectExpr(f"explode({_MARKER_TIMES}) AS arrived_at")
+        .selectExpr(f"{END_OF_INPUT} + INTERVAL 1 YEAR AS arrived_at")
         .selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
     )
     return feed.unionByName(rows, allowMissingColumns=True)
@@ -109,26 +117,36 @@ def with_arrival_time(rows: DataFrame, clock: str | None = None) -> DataFrame:
 
 def run_batches(stream: DataFrame, run: Run, handle: Callable[[DataFrame, int], None]) -> None:
     """Run a stream, passing each micro-batch and its number to the idempotent ``handle``."""
-    _execute(stream.sparkSession, stream.writeStream.foreachBatch(handle), run)
+    run_queries(stream.sparkSession, {"query": stream.writeStream.foreachBatch(handle)}, run)
 
 
 def run_to_table(stream: DataFrame, run: Run, name: str) -> DataFrame:
     """Run a stream into the table ``<output>/<name>``, exactly once, and return what is stored."""
     spark, path = stream.sparkSession, f"{run.output}/{name}"
-    _execute(spark, stream.writeStream.format("parquet").option("path", path), run)
+    run_queries(spark, {"query": stream.writeStream.format("parquet").option("path", path)}, run)
     return read_stored(spark, path, stream.schema)
 
 
-def _execute(spark: SparkSession, writer: DataStreamWriter, run: Run) -> None:
+def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], run: Run) -> None:
+    """Run named queries side by side until all are done. If one fails, the others are stopped."""
     if run.every is None:
-        writer = writer.trigger(availableNow=True)
+        trigger = {"availableNow": True}
     else:
-        writer = writer.trigger(processingTime=duration_text(run.every))
+        trigger = {"processingTime": duration_text(run.every)}
 
     def process() -> None:
-        with _stream_settings(spark, run):
-            query = writer.start(checkpointLocation=f"{run.checkpoint}/query")
-        query.awaitTermination()
+        queries: list[StreamingQuery] = []
+        with ThreadPoolExecutor(len(writers)) as waiters:
+            try:
+                with _stream_settings(spark, run):
+                    for name, writer in writers.items():
+                        location = f"{run.checkpoint}/{name}"
+                        queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
+                for ended in as_completed(waiters.submit(q.awaitTermination) for q in queries):
+                    ended.result()
+            finally:
+                for query in queries:
+                    query.stop()
 
     if run.final:
         # In limited micro-batches, the markers would overtake files that are still queued.
@@ -149,9 +167,11 @@ def _stream_settings(spark: SparkSession, run: Run) -> Iterator[None]:
     settings = dict(_STREAM_SETTINGS)
     if Folder(spark, run.checkpoint).is_posix:
         settings.update(_POSIX_SETTINGS)
-    # State partitions are never coalesced, and the default 200 would swamp a single machine.
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
+        # State partitions are never coalesced, and the default 200 would swamp a single machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        settings.update(ROCKSDB_STATE)
     with _settings_lock:
         added = [key for key in settings if spark.conf.get(key, None) is None]
         try:

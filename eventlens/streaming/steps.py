@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,42 +77,12 @@ class Step:
 
 @dataclass(frozen=True)
 class Progress:
-    """How far a clock had come ``before`` a step, and how far it is ``now``."""
+    """The arrival time that all feeds had reached ``before`` a step, and have reached ``now``."""
 
     before: Column
     now: Column
 
 
-def run_steps(stream: DataFrame, run: Run, process: Callable[[Step, DataFrame], None]) -> None:
-    """Run a stream, calling ``process`` with each step and its new rows."""
-
-    def handle(batch: DataFrame, number: int) -> None:
-        with Step(batch.sparkSession, run, number) as step:
-            process(step, batch)
-
-    run_batches(stream, run, handle)
-
-
-def extend(
-    step: Step, name: str, new: DataFrame, time: str, feeds: Sequence[str] = ("true",)
-) -> tuple[DataFrame, Progress]:
-    """Add ``new`` rows to those remembered as ``name``, and see how far that moves ``time``.
-
-    ``feeds`` are conditions that tell merged feeds apart. The clock is that of the one furthest
-    behind, so the caller must remember each feed's latest rows.
-    """
-    old = step.recall(name, new.schema)
-    rows = step.cache(old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true")))
-
-    def clock(among: str) -> Column:
-        latest = (f"max({time}) FILTER (WHERE {feed} AND {among})" for feed in feeds)
-        reached = ", ".join(f"coalesce({value}, {_BEFORE_ALL_INPUT})" for value in latest)
-        return period_number(f"array_min(array({reached}))", MICROSECOND)
-
-    micros = rows.agg(clock("NOT is_new"), clock("true")).first()
-    return rows.drop("is_new"), Progress(*(period_start(f"{n}L", MICROSECOND) for n in micros))
-
-
 def run_in_arrival_order(
     stream: DataFrame,
     run: Run,
@@ -120,15 +91,30 @@ def run_in_arrival_order(
 ) -> None:
     """Run a stream with end markers, passing rows on only once nothing can arrive before them.
 
-    ``process`` gets the rows that arrived before ``progress.now``, which every feed has reached.
-    Later rows are held back, so neither ties across micro-batches nor a lagging feed change a result.
+    ``process`` gets the new rows that arrived before ``progress.now``. Later rows are held back, so
+    neither ties across micro-batches nor a lagging feed change a result. ``feeds`` are conditions
+    that tell merged feeds apart.
     """
 
-    def settle(step: Step, batch: DataFrame) -> None:
-        rows, seen = extend(step, "held_back", batch, "arrived_at", feeds)
-        progress = Progress(seen.before - run.disorder, seen.now - run.disorder)
-        is_settled = F.col("arrived_at") < progress.now
-        step.remember("held_back", rows.where(~is_settled))
-        process(step, rows.where(is_settled).where(f"arrived_at < {END_OF_INPUT}"), progress)
+    def handle(batch: DataFrame, number: int) -> None:
+        with Step(batch.sparkSession, run, number) as step:
+            held = step.recall("held_back", batch.schema).selectExpr("*", "false AS is_new")
+            rows = step.cache(held.union(batch.selectExpr("*", "true AS is_new")))
+            progress = _progress(rows, feeds, run.disorder)
+            rows, is_settled = rows.drop("is_new"), F.col("arrived_at") < progress.now
+            step.remember("held_back", rows.where(~is_settled))
+            process(step, rows.where(is_settled).where(f"arrived_at < {END_OF_INPUT}"), progress)
+
+    run_batches(stream, run, handle)
+
+
+def _progress(rows: DataFrame, feeds: Sequence[str], disorder: timedelta) -> Progress:
+    """Each feed's latest row is always among those held back, so they tell where it stood."""
+
+    def reached(among: str) -> Column:
+        latest = (f"max(arrived_at) FILTER (WHERE {feed} AND {among})" for feed in feeds)
+        clocks = ", ".join(f"coalesce({time}, {_BEFORE_ALL_INPUT})" for time in latest)
+        return period_number(f"array_min(array({clocks}))", MICROSECOND)
 
-    run_steps(stream, run, settle)
+    micros = rows.agg(reached("NOT is_new"), reached("true")).first()
+    return Progress(*(period_start(f"{n}L", MICROSECOND) - disorder for n in micros))

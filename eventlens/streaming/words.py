@@ -19,21 +19,26 @@ from eventlens.operators.leaderboards import (
 )
 from eventlens.operators.sketches import sliding_distinct
 from eventlens.operators.text import tokenize
-from eventlens.operators.windows import WORD_WINDOW, Sliding, sliding_count
+from eventlens.operators.windows import (
+    WORD_WINDOW,
+    Sliding,
+    combine_panes,
+    pane_counts,
+    sliding_count,
+)
 from eventlens.sources.tables import append_batch, read_stored, write_report
 from eventlens.sources.text_files import scan_files
 from eventlens.sources.versioned import VersionedTable, by_hash
 from eventlens.streaming.runner import (
-    END_OF_INPUT,
     Run,
     read_feed,
     run_batches,
     run_to_table,
     with_arrival_time,
-    with_end_markers,
+    with_end_marker,
     with_watermark,
 )
-from eventlens.streaming.steps import Step, extend, run_steps
+from eventlens.streaming.steps import Progress, Step, run_in_arrival_order
 
 TOP_COUNTS = """
     window_end TIMESTAMP_NTZ, rnk BIGINT, word STRING, cnt BIGINT, inner_end TIMESTAMP_NTZ,
@@ -63,21 +68,20 @@ def rank_words(
 ) -> DataFrame:
     """At every slide, write the highest recent word counts to ``top_words`` and ``report``."""
 
-    def publish(step: Step, closed: DataFrame) -> None:
-        leaders, progress = extend(step, "leaders", word_leaderboard(closed, n), "window_end")
-        step.remember("leaders", leaders.where(F.col("window_end") > progress.now - window.size))
-        # A ranking is complete once the last window that competes in it has closed.
+    def publish(step: Step, settled: DataFrame, progress: Progress) -> None:
+        new = pane_counts(tokenize(settled), ["word"], "arrived_at", window)
+        panes = step.cache(new.union(step.recall("panes", new.schema)))
+        # A ranking looks back over one window's length of results, and each of those over another.
+        step.remember("panes", panes.where(F.col("pane_end") > progress.now - 2 * window.size))
+        leaders = word_leaderboard(combine_panes(panes, ["word"], window), n)
         last_entrant = F.col("window_end") - window.slide
-        complete = best_recent_counts(leaders.where(f"window_end < {END_OF_INPUT}"), n, window).where(
-            (last_entrant > progress.before) & (last_entrant <= progress.now)
-        )
-        places = word_count_report(complete)
+        is_due = (last_entrant > progress.before) & (last_entrant <= progress.now)
+        places = step.cache(word_count_report(best_recent_counts(leaders, n, window).where(is_due)))
         step.append("top_words", places)
         step.report(places, ["window_end"])
 
-    # The end markers carry a word, so that their windows show the sink that the input has ended.
-    feed = with_end_markers(read_feed(spark, lines, "text_lines", run), run, line="'end'")
-    run_steps(_closed_counts(feed, run, window), run, publish)
+    feed = read_feed(spark, lines, "text_lines", run).select("arrived_at", "line")
+    run_in_arrival_order(with_end_marker(feed, run), run, publish)
     return read_stored(spark, f"{run.output}/top_words", TOP_COUNTS)
 
 
@@ -85,7 +89,7 @@ def estimate_distinct_words(
     spark: SparkSession, lines: str, run: Run, window: Sliding = WORD_WINDOW
 ) -> DataFrame:
     """Estimate the different words of each sliding window, into ``distinct_words``."""
-    feed = with_watermark(with_end_markers(read_feed(spark, lines, "text_lines", run), run), run)
+    feed = with_watermark(with_end_marker(read_feed(spark, lines, "text_lines", run), run), run)
     estimates = sliding_distinct(tokenize(feed), "word", "event_time", window).select(
         from_instant("window_end").alias("window_end"), "occurrences", F.expr("estimate AS est_words")
     )
@@ -132,5 +136,5 @@ def _publish_counts(feed: DataFrame, run: Run, window: Sliding) -> DataFrame:
         stored = read_stored(spark, table, WORD_COUNTS, f"batch = {number}")
         write_report(word_count_report(stored), f"{run.output}/report/batch={number}")
 
-    run_batches(_closed_counts(with_end_markers(feed, run), run, window), run, publish)
+    run_batches(_closed_counts(with_end_marker(feed, run), run, window), run, publish)
     return word_count_report(read_stored(spark, table, WORD_COUNTS))
