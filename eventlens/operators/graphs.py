@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.joins import lookup_table
 from eventlens.sources.folders import Workspace
 
 # Steps chained into one job between two checks for convergence.
@@ -22,20 +23,19 @@ PATH_STEPS_PER_PASS = 6
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node on an edge between two different nodes.
 
-    Edges count in both directions, and ``component`` is the id of one of its nodes. Each pass merges
-    every node into the neighbour, or itself, with the smallest hash. That shrinks any graph by a
-    constant factor on average, so long chains take logarithmically many passes (Bögeholz et al.,
-    "In-database connected component analysis", 2020).
+    Edges count in both directions, and ``component`` is the id of one of its nodes. In each pass a node
+    points to its neighbour with the smallest hash, follows two such pointers, and merges into the
+    smaller of the nodes it meets. A hub thus absorbs its leaves at once, and even a chain shrinks by a
+    constant factor (after Bögeholz et al., "In-database connected component analysis", 2020).
     """
     workspace = Workspace(edges.sparkSession, "components")
     links = workspace.save(_undirected(edges))
     merges = []
     for seed in itertools.count():
-        merge = workspace.save(
-            links.selectExpr("src AS node", "explode(array(src, dst)) AS choice")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
-        )
+        pointers = lookup_table(links, "src", F.expr(f"min_by(dst, xxhash64({seed}, dst)) AS near"))
+        smaller = f"if(xxhash64({seed}, near) < xxhash64({seed}, far), near, far)"
+        two_steps = pointers.join(pointers.toDF("near", "far"), "near")
+        merge = workspace.save(two_steps.selectExpr("src AS node", f"{smaller} AS component"))
         merges.append(merge)
         contracted = _undirected(_rename(_rename(links, "src", merge), "dst", merge))
         links = workspace.save(contracted, replacing=links)

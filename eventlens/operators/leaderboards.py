@@ -11,6 +11,7 @@ from eventlens.operators.windows import (
     REVENUE_WINDOW,
     WORD_WINDOW,
     Sliding,
+    combine_panes,
     rewindow,
     sliding_sum,
 )
@@ -41,9 +42,28 @@ def repeat_leaderboard(places: DataFrame, window: Sliding = REVENUE_WINDOW) -> D
     return rewindow(places, window, "window_end", "emitted_at").select("emitted_at", *places.columns)
 
 
-def word_leaderboard(counts: DataFrame, n: int = TOP_WORDS) -> DataFrame:
-    """``window_end, rnk, word, cnt`` for each window's ``n`` most frequent words."""
-    return top_n_per_window(counts.select("window_end", "word", "cnt"), "cnt", n, ["word"])
+def most_frequent(
+    panes: DataFrame, key: str, n: int = TOP_WORDS, window: Sliding = WORD_WINDOW
+) -> DataFrame:
+    """``window_end, rnk``, the key and ``cnt`` for each window's ``n`` most frequent keys.
+
+    ``panes`` are :func:`~eventlens.operators.windows.pane_counts`. A window's winner counts at least
+    as much as the n-th key of any of its panes, and has its fair part of that in one of them. The
+    long tail of keys that never do cannot win, and is not added up into windows (Cao and Wang,
+    "Efficient top-k query calculation in distributed networks", 2004).
+    """
+    # Every key clears a bar of up to one occurrence per pane, so such bars need not be found.
+    high = panes.where(f"cnt > {window.panes}").selectExpr("pane_end AS bar_at", "cnt AS bar")
+    bars = top_n_per_window(high, "bar", n, [], ["bar_at"]).where(f"rnk = {n}")
+    contenders = (
+        panes.join(bars, F.expr("pane_end <=> bar_at"), "left")
+        .where(f"cnt * {window.panes} >= coalesce(bar, 0)")
+        .selectExpr(f"{key} AS contender")
+        .distinct()
+    )
+    in_play = panes.join(contenders, F.expr(f"{key} <=> contender"), "left_semi")
+    counts = combine_panes(in_play, [key], window).drop("window_start")
+    return top_n_per_window(counts, "cnt", n, [key])
 
 
 def best_recent_counts(
@@ -52,7 +72,7 @@ def best_recent_counts(
     """At every slide, the ``n`` highest counts among the windows that closed in the last ``size``.
 
     The counts are ranked together without being summed, so a word can take several places. Only a
-    window's own top ``n`` can win, hence ``leaders`` is a :func:`word_leaderboard`.
+    window's own top ``n`` can win, hence ``leaders`` are the :func:`most_frequent` words.
     """
     inner = leaders.selectExpr("word", "cnt", "window_end AS inner_end")
     recent = rewindow(inner, window, "inner_end", "window_end", lag=1)

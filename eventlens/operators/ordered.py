@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ SEGMENTS_PER_TASK = 4
 # Bounds the cuts, the sample and the broadcast summary, whatever the size of the data.
 MAX_SEGMENTS = 16_384
 SAMPLES_PER_SEGMENT = 50
+# A smaller group is quicker to scan in one task than to cut, whatever its share.
+MIN_HOT_ROWS = 20_000
 
 _SEGMENT = "_segment"
 
@@ -77,7 +79,8 @@ class OrderedGroups:
         self._place = f"struct({', '.join([*keys, *order])})"
         self._group_hash = f"hash({', '.join(keys)})" if keys else "0"
         self._place_type = like.select(*keys, *order).schema.toNullable().simpleString()
-        self._cuts, self._hot_hashes = self._choose_cuts(like)
+        self._cuts, hot_hashes = self._choose_cuts(like)
+        self._is_cut = f"{self._group_hash} IN ({', '.join(map(str, hot_hashes))})"
 
     @property
     def cut_count(self) -> int:
@@ -105,18 +108,18 @@ class OrderedGroups:
     def _choose_cuts(self, like: DataFrame) -> tuple[list[str], set[int]]:
         """The cuts as JSON values of ``struct(keys, order)``, and the hashes of their groups."""
         total = like.count()
-        if not total:
+        if total <= (MIN_HOT_ROWS if self._keys else 0):
             return [], set()
         segments = min(shuffle_partitions(like.sparkSession) * SEGMENTS_PER_TASK, MAX_SEGMENTS)
         sampled = min(total, segments * SAMPLES_PER_SEGMENT)
         stride = math.ceil(sampled / segments)
-        fair_share = stride * SEGMENTS_PER_TASK if self._keys else 0
+        fair_share = max(stride * SEGMENTS_PER_TASK, MIN_HOT_ROWS * sampled // total)
         cuts = (
             like.select(*self._keys, *self._order)
             .sample(fraction=sampled / total, seed=0)
             .groupBy(*self._keys)
             .agg(F.expr(f"sort_array(collect_list({self._place})) AS places"))
-            .where(f"size(places) > {fair_share}")
+            .where(f"size(places) > {fair_share if self._keys else 0}")
             .selectExpr(f"{self._group_hash} AS group_hash", "posexplode(places) AS (i, place)")
             .where(f"i > 0 AND i % {stride} = 0")
             .selectExpr("to_json(place) AS place", "group_hash")
@@ -125,17 +128,17 @@ class OrderedGroups:
         return [cut.place for cut in cuts], {cut.group_hash for cut in cuts}
 
     def _with_segment(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row, by a binary search unrolled into projections."""
-        cuts = F.sort_array(self._cut_array())
-        place = F.expr(self._place)
-        rows = rows.withColumn(_SEGMENT, F.lit(0))
+        """Count the cuts at or before each row of a cut group, by an unrolled binary search."""
+        listed = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), f"array<{self._place_type}>")
+        cuts, place = F.sort_array(listed), F.col("_place")
+        rows = rows.selectExpr(
+            "*", f"if({self._is_cut}, {self._place}, NULL) AS _place", f"0 AS {_SEGMENT}"
+        )
         for bit in reversed(range(len(self._cuts).bit_length())):
-            passed = F.get(cuts, F.expr(f"{_SEGMENT} + {2**bit - 1}")) <= place
-            rows = rows.withColumn(_SEGMENT, F.when(passed, 2**bit).otherwise(0) + F.col(_SEGMENT))
-        return rows
-
-    def _cut_array(self):
-        return F.from_json(F.lit(f"[{','.join(self._cuts)}]"), f"array<{self._place_type}>")
+            further = F.expr(f"{_SEGMENT} | {2**bit}")
+            passed = F.try_element_at(cuts, further) <= place
+            rows = rows.withColumn(_SEGMENT, F.when(passed, further).otherwise(F.expr(_SEGMENT)))
+        return rows.drop("_place")
 
     def _carried(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """What each segment of a cut group takes over from the group's other segments.
@@ -147,12 +150,9 @@ class OrderedGroups:
             F.expr(running.summary.format(value=running.value, place=self._place)).alias(name)
             for name, running in aggregates.items()
         ]
-        over_summaries = {
-            name: Running(name, running.window, running.summary, running.merge)
-            for name, running in aggregates.items()
-        }
+        over_summaries = {name: replace(each, value=name) for name, each in aggregates.items()}
         return (
-            rows.where(f"{self._group_hash} IN ({', '.join(map(str, self._hot_hashes))})")
+            rows.where(self._is_cut)
             .groupBy(*piece)
             .agg(*summaries)
             .selectExpr(

@@ -6,7 +6,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from eventlens.session import concurrently, scratch_folder
 from eventlens.sources import feeds
 from eventlens.sources.feed_store import QUARANTINE_COLUMNS, FeedStore
 from eventlens.sources.feeds import FARES, LAYOUTS, RIDES, InvalidRecordError, Layout, check_lines
+from eventlens.sources.folders import Folder
 from eventlens.sources.tables import read_spread, read_table, write_table
 from eventlens.sources.text_files import read_numbered_lines, restore_files
 
@@ -27,7 +29,7 @@ def load_feed(spark: SparkSession, folder: str, layout: Layout, output: str) ->
 
 
 def load_clean_files(spark: SparkSession, folder: str, layout: Layout, output: str) -> DataFrame:
-    """Load only the files without an invalid line into ``<output>/<feed>s``.
+    """Load only the files without an invalid line into ``<output>/clean_<feed>s``.
 
     Returns one row per file: its size, its first invalid line if any, and the records ``loaded``.
     """
@@ -46,10 +48,10 @@ def load_clean_files(spark: SparkSession, folder: str, layout: Layout, output: s
             f"concat('{feeds.INVALID_RECORD}', bad.line) AS message",
         )
     )
-    files = write_table(findings, output, f"{layout.feed}_files")
+    files = write_table(findings, output, f"{layout.feed}_findings")
     clean = lines.join(files.where("first_bad_line IS NULL"), "file_name", "left_semi")
     records = feeds.with_event_time(feeds.validate_records(clean, layout, "skip"), layout)
-    loaded = write_table(records, output, f"{layout.feed}s").groupBy("file_name").count()
+    loaded = write_table(records, output, f"clean_{layout.feed}s").groupBy("file_name").count()
     return files.join(loaded, "file_name", "left").selectExpr(
         f"'{layout.feed}' AS feed", *files.columns, "coalesce(count, 0) AS loaded"
     )
@@ -67,14 +69,12 @@ def load_strictly(spark: SparkSession, fares: str, rides: str, output: str) -> D
 
 def fare_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived fare files into a typed table, with event time in epoch milliseconds."""
-    output = output or scratch_folder(spark, "fares")
-    return load_feed(spark, _restore(spark, data_dir, FARES), FARES, output).drop("event_time")
+    return _reload(spark, data_dir, load_feed, output, FARES).drop("event_time")
 
 
 def ride_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived ride files into a typed table of start and end events, with event time."""
-    output = output or scratch_folder(spark, "rides")
-    return load_feed(spark, _restore(spark, data_dir, RIDES), RIDES, output).drop("event_ms")
+    return _reload(spark, data_dir, load_feed, output, RIDES).drop("event_ms")
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,17 +90,25 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def feed_strict_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load both archived feeds file by file, all or nothing, and report on every file."""
-    output = output or scratch_folder(spark, "strict")
-    return _both_feeds(
-        spark, lambda layout: load_clean_files(spark, _restore(spark, data_dir, layout), layout, output)
-    )
+    return _both_feeds(spark, partial(_reload, spark, data_dir, load_clean_files, output))
 
 
-def _both_feeds(spark: SparkSession, load) -> DataFrame:
+def _both_feeds(spark: SparkSession, load: Callable[[Layout], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, concurrently(spark, load, LAYOUTS))
 
 
-def _restore(spark: SparkSession, data_dir: str, layout: Layout) -> str:
-    folder = scratch_folder(spark, f"{layout.feed}_files")
-    restore_files(read_table(spark, data_dir, f"{layout.feed}_lines"), folder)
-    return folder
+def _reload(
+    spark: SparkSession,
+    data_dir: str,
+    load: Callable[[SparkSession, str, Layout, str], DataFrame],
+    output: str | None,
+    layout: Layout,
+) -> DataFrame:
+    """Restore a feed's archived files for as long as it takes to ``load`` them."""
+    scratch = Folder(spark, scratch_folder(spark, "reload"))
+    files = scratch.claim("files")
+    try:
+        restore_files(read_table(spark, data_dir, f"{layout.feed}_lines"), files)
+        return load(spark, files, layout, output or f"{scratch.path}/output")
+    finally:
+        scratch.release()

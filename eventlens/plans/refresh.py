@@ -18,7 +18,7 @@ from eventlens.operators.windows import sliding_sum, total_to_date
 from eventlens.session import scratch_folder
 from eventlens.sources.feed_store import FeedStore
 from eventlens.sources.feeds import FARES, check_lines
-from eventlens.sources.tables import read_spread, read_stored, read_table
+from eventlens.sources.tables import append_batch, read_spread, read_stored, read_table
 from eventlens.sources.versioned import VersionedTable, by_date, by_hash
 
 FARE_TABLE = f"{FARES.schema}, added_in INT, changed_in INT"
@@ -59,12 +59,11 @@ def refresh_revenue(fares: DataFrame, output: str, through: date) -> None:
         total_to_date("total", "load_date", _REVENUE_KEY).cast(TOTAL).alias("total"),
         (total_to_date("1", "load_date", _REVENUE_KEY) > 1).alias("restated"),
     ).where("load_date IS NOT NULL")
-    writer = log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("load_date").parquet(f"{output}/changes")
+    batch = table.version + 1
+    append_batch(log, f"{output}/changes", batch, split_by="load_date")
 
     totals = (
-        revenue_changes(spark, output)
-        .where(is_new)
+        read_stored(spark, f"{output}/changes", CHANGE_LOG, f"batch = {batch}")
         .groupBy(*_REVENUE_KEY)
         .agg(F.expr("max_by(total, load_date) AS total"))
     )

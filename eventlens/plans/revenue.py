@@ -71,7 +71,7 @@ def top_drivers_rewindowed(
     output = output or scratch_folder(spark, "leaderboard")
     repeated = leaderboards.repeat_leaderboard(top_drivers(spark, data_dir))
     places = write_table(leaderboards.leaderboard_report(repeated), output, "leaderboard")
-    write_report(places, f"{output}/report", ["emitted_at", "window_end"])
+    write_report(places, output, ["emitted_at", "window_end"])
     return places
 
 

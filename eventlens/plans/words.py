@@ -57,8 +57,8 @@ def top_words(
     spark: SparkSession, data_dir: str, n: int = TOP_WORDS, window: Sliding = WORD_WINDOW
 ) -> DataFrame:
     """The most frequent words of each sliding window."""
-    counts = sliding_count(_words(spark, data_dir), ["word"], "arrived_at", window)
-    return leaderboards.word_leaderboard(counts, n)
+    panes = pane_counts(_words(spark, data_dir), ["word"], "arrived_at", window)
+    return leaderboards.most_frequent(panes, "word", n, window)
 
 
 def top_words_rewindowed(
@@ -79,8 +79,8 @@ def top_words_per_sender(spark: SparkSession, data_dir: str, n: int = TOP_WORDS)
 def top_phrases(spark: SparkSession, data_dir: str, n: int = TOP_WORDS) -> DataFrame:
     """The most frequent two-word phrases of each sliding window."""
     lines = read_spread(spark, data_dir, "text_lines")
-    counts = sliding_count(phrases(lines), ["phrase"], "arrived_at")
-    return top_n_per_window(counts.drop("window_start"), "cnt", n, ["phrase"])
+    panes = pane_counts(phrases(lines), ["phrase"], "arrived_at", WORD_WINDOW)
+    return leaderboards.most_frequent(panes, "phrase", n)
 
 
 def trending_words(

@@ -60,9 +60,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unique_name() -> str:
+    """A file name that no other run or attempt uses."""
+    return uuid.uuid4().hex
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/eventlens/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/eventlens/{name}-{unique_name()}"
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:

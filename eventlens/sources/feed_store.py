@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.sources.feeds import Layout, with_event_time
-from eventlens.sources.tables import append_batch, read_stored
+from eventlens.sources.tables import append_batch, read_stored, write_table
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason", "field_no")
 
@@ -20,15 +20,17 @@ class FeedStore:
     def __init__(self, spark: SparkSession, output: str, layout: Layout) -> None:
         self._spark = spark
         self._layout = layout
-        self._path = f"{output}/{layout.feed}_feed"
+        self._output = output
+        self._name = f"{layout.feed}_feed"
+        self._path = f"{output}/{self._name}"
 
     def replace(self, checked: DataFrame) -> None:
         """Make numbered and checked lines the whole contents of the store."""
-        self._routed(checked).write.mode("overwrite").partitionBy("status").parquet(self._path)
+        write_table(self._routed(checked), self._output, self._name, ["status"])
 
     def add(self, checked: DataFrame, batch_id: int) -> None:
         """Add numbered and checked lines as one batch. Adding it again does not double it."""
-        append_batch(self._routed(checked), self._path, batch_id, ["status"])
+        append_batch(self._routed(checked), self._path, batch_id, split_by="status")
 
     def records(self) -> DataFrame:
         """The valid records with their origin and event time."""

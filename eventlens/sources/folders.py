@@ -1,12 +1,18 @@
-"""Small bookkeeping files, on any file system that Spark can write to."""
+"""Folders and small bookkeeping files, on any file system that Spark can write to.
+
+A run removes only what it wrote itself. Output that it replaces is set aside, never deleted.
+"""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.session import scratch_folder
+from eventlens.session import scratch_folder, unique_name
+
+# Readers skip folders that begin with an underscore.
+REPLACED = "_replaced"
 
 
 class Folder:
@@ -17,7 +23,7 @@ class Folder:
         self._jvm = spark._jvm
         self._root = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
+        self._claimed: set[str] = set()
 
     @property
     def is_posix(self) -> bool:
@@ -49,7 +55,7 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Add a small file, which readers see whole or not at all."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        draft = self._child(f"_draft-{unique_name()}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -60,20 +66,27 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry. Both names may lead through subfolders."""
-        if not self._files.rename(self._child(name), self._child(new_name)):
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._child(name), target):
             raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
 
-    def new_child(self) -> str:
-        """The name for a new subfolder, which this object may later discard."""
-        name = uuid.uuid4().hex
-        self._made.add(name)
-        return name
+    def set_aside(self, name: str) -> None:
+        """Keep an entry in ``_replaced`` from now on, if there is one of this name."""
+        if self.has(name):
+            self.move(name, f"{REPLACED}/{unique_name()}/{name}")
+
+    def claim(self, name: str) -> str:
+        """The path at which to write a new subfolder, once anything there is set aside."""
+        self.set_aside(name)
+        self._claimed.add(name)
+        return f"{self.path}/{name}"
 
-    def discard_children(self, keep: set[str]) -> None:
-        """Remove the subfolders named by :meth:`new_child`, except ``keep``. Others always stay."""
-        for name in self._made - keep:
+    def release(self, keep: Iterable[str] = ()) -> None:
+        """Remove the subfolders claimed through this object, except ``keep``. Others always stay."""
+        for name in self._claimed.difference(keep):
             self._files.delete(self._child(name), True)
-        self._made &= keep
+            self._claimed.remove(name)
 
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
@@ -92,10 +105,10 @@ class Workspace:
 
     def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Write ``rows`` and return them as read back, freeing the saved table ``replacing``."""
-        name = self._folder.new_child()
-        path = f"{self._folder.path}/{name}"
+        name = unique_name()
+        path = self._folder.claim(name)
         rows.write.parquet(path)
         self._saved = {key: kept for key, kept in self._saved.items() if kept is not replacing}
         self._saved[name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        self._folder.discard_children(keep=set(self._saved))
+        self._folder.release(keep=self._saved)
         return self._saved[name]

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.session import scratch_folder
+from eventlens.session import scratch_folder, unique_name
 from eventlens.sources.folders import Folder
 
 SCHEMAS = {
@@ -46,37 +45,48 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(
     rows: DataFrame, output: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store ``rows`` as the table ``<output>/<name>``, in place of its earlier contents.
+    """Store ``rows`` as the table ``<output>/<name>``, and return it as read back.
 
-    Returns the table as read back. Nothing else in ``output`` is touched.
+    An earlier table of that name is replaced, and kept in ``<output>/_replaced``.
     """
     spark = rows.sparkSession
-    path = f"{output or scratch_folder(spark, name)}/{name}"
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    path = Folder(spark, output or scratch_folder(spark, name)).claim(name)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_report(rows: DataFrame, path: str, sections: Sequence[str] = ()) -> None:
-    """Write the column ``report`` as text files.
+def write_report(
+    rows: DataFrame, output: str, sections: Sequence[str] = (), batch_id: int | None = None
+) -> None:
+    """Write the column ``report`` as the text files ``<output>/report``, or as one batch of them.
 
     With ``sections``, the lines of a section stay together in one file, in order of ``rnk``.
     """
     if sections:
         rows = rows.repartition(*sections).sortWithinPartitions(*sections, "rnk")
-    rows.select("report").write.mode("overwrite").text(path)
+    name = "report" if batch_id is None else f"report/batch={batch_id}"
+    rows.select("report").write.text(Folder(rows.sparkSession, output).claim(name))
 
 
-def append_batch(
-    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
-) -> None:
-    """Add a numbered batch to a table. A batch that is run again replaces its own earlier files."""
-    (
-        rows.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch")
-        .parquet(path)
-    )
+def append_batch(rows: DataFrame, path: str, batch_id: int, split_by: str | None = None) -> None:
+    """Add a numbered batch to a table. A batch that is run again replaces its earlier attempt.
+
+    With ``split_by``, the table has a folder per value of that column, each with its own batches.
+    """
+    spark = rows.sparkSession
+    table, batch = Folder(spark, path), f"batch={batch_id}"
+    if split_by is None:
+        rows.write.parquet(table.claim(batch))
+        return
+
+    attempt = f"_attempt-{unique_name()}"
+    written = Folder(spark, table.claim(attempt))
+    rows.write.partitionBy(split_by).parquet(written.path)
+    for part in table.names():
+        table.set_aside(f"{part}/{batch}")
+    for part in written.names():
+        table.move(f"{attempt}/{part}", f"{part}/{batch}")
+    table.release()
 
 
 def read_stored(

@@ -9,6 +9,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.session import unique_name
 from eventlens.sources.folders import Folder
 
 # Partition numbers wrap around here, which bounds the size of a commit.
@@ -70,6 +71,11 @@ class VersionedTable:
         """The rows as of the last merge."""
         return self._read(self._spark, self._current.partitions)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the last merge does not use, for housekeeping while no job runs."""
+        unused = set(self._data.names()) - set(self._current.partitions.values())
+        return [f"{self._data.path}/{name}" for name in sorted(unused)]
+
     def merge(
         self, changes: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
@@ -82,8 +88,8 @@ class VersionedTable:
             return
         number = F.expr(self._partition)
         before = self._current.partitions
-        name = self._data.new_child()
-        path = f"{self._data.path}/{name}"
+        name = unique_name()
+        path = self._data.claim(name)
         touched: set[str] = set()
         try:
             if before:
@@ -102,7 +108,7 @@ class VersionedTable:
         self._commits.publish(f"{version:020d}.json", json.dumps(asdict(commit)))
         self._current = commit
         # The previous version stays for readers that are still on it.
-        self._data.discard_children(keep={*before.values(), *after.values()})
+        self._data.release(keep=[*before.values(), *after.values()])
 
     def _read(self, spark: SparkSession, partitions: Iterable[str]) -> DataFrame:
         folders = self._current.partitions

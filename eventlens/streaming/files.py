@@ -88,7 +88,7 @@ def rank_drivers(
         "unpaired_rides": _left_out(starts, pairs, "ride"),
     }
     board, *_ = concurrently(spark, lambda name: write_table(results[name], run.output, name), list(results))
-    write_report(board, f"{run.output}/report", ["emitted_at", "window_end"])
+    write_report(board, run.output, ["emitted_at", "window_end"])
     return board
 
 

@@ -40,19 +40,21 @@ def deliver(
     ``stage(feed, path)`` writes all of a feed's files at once, partitioned by ``delivery``.
     """
     root = Folder(spark, scratch_folder(spark, "replay"))
-    concurrently(spark, lambda feed: stage(feed, f"{root.path}/staged/{feed}"), feeds)
-    landings = [f"{root.path}/{feed}" for feed in feeds]
-    for landing in landings:
-        Folder(spark, landing).create()
-
-    result = None
-    for number in range(deliveries):
-        for part in (f"{feed}/delivery={number}" for feed in feeds):
-            if root.has(f"staged/{part}"):
-                root.move(f"staged/{part}", part)
-        run = Run(f"{root.path}/output", f"{root.path}/checkpoint", final=number == deliveries - 1)
-        result = job(spark, *landings, run)
-    return result
+    staged, landings = root.claim("staged"), [root.claim(feed) for feed in feeds]
+    try:
+        concurrently(spark, lambda feed: stage(feed, f"{staged}/{feed}"), feeds)
+        for landing in landings:
+            Folder(spark, landing).create()
+        for number in range(deliveries):
+            for part in (f"{feed}/delivery={number}" for feed in feeds):
+                if root.has(f"staged/{part}"):
+                    root.move(f"staged/{part}", part)
+            is_last = number == deliveries - 1
+            run = Run(f"{root.path}/output", f"{root.path}/checkpoint", final=is_last)
+            result = job(spark, *landings, run)
+        return result
+    finally:
+        root.release()
 
 
 def replay_records(
@@ -67,7 +69,8 @@ def replay_records(
     delivery = F.least(F.greatest(stretch, F.lit(0)), F.lit(deliveries - 1))
 
     def stage(table: str, path: str) -> None:
-        numbered = read_spread(spark, data_dir, table).withColumn("delivery", delivery)
+        read = read_spread if table == "text_lines" else read_table
+        numbered = read(spark, data_dir, table).withColumn("delivery", delivery)
         numbered.write.partitionBy("delivery").parquet(path)
 
     return deliver(spark, job, tables, stage, deliveries)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import threading
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.functions.clock import MILLISECOND, duration_text, from_instant, to_instant
-from eventlens.session import is_local
+from eventlens.session import is_local, unique_name
 from eventlens.sources.folders import Folder
 from eventlens.sources.tables import SCHEMAS, read_stored
 
@@ -153,7 +152,7 @@ def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], ru
         if run.max_files:
             process()
         # A new marker each time also completes a final run that was interrupted.
-        _end_markers(spark, run).publish(uuid.uuid4().hex, "end\n")
+        _end_markers(spark, run).publish(unique_name(), "end\n")
     process()
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from eventlens.functions.clock import MICROSECOND, period_number, period_start
 from eventlens.session import concurrently
+from eventlens.sources.folders import Folder
 from eventlens.sources.tables import append_batch, no_rows, write_report
 from eventlens.streaming.runner import END_OF_INPUT, Run, run_batches
 
@@ -26,10 +27,12 @@ _BEFORE_ALL_INPUT = "TIMESTAMP_NTZ '-10001-01-01 00:00:00'"
 class Step:
     """One micro-batch: what it takes over from the last, and what it stores when it is done."""
 
-    def __init__(self, spark: SparkSession, run: Run, number: int) -> None:
+    def __init__(self, spark: SparkSession, output: str, carried: Folder, number: int) -> None:
         self._spark = spark
-        self._run = run
+        self._output = output
         self._number = number
+        self._taken_over = f"{carried.path}/{number - 1}"
+        self._handed_on = carried.claim(str(number))
         self._cached: list[DataFrame] = []
         self._writes: list[Callable[[], None]] = []
 
@@ -42,22 +45,20 @@ class Step:
         """The rows that the previous step remembered under ``name``."""
         if self._number == 0:
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self._slot(name, self._number - 1))
+        return self._spark.read.schema(schema).parquet(f"{self._taken_over}/{name}")
 
     def remember(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next step, which may belong to a later run."""
-        path = self._slot(name, self._number)
-        self._writes.append(lambda: rows.write.mode("overwrite").parquet(path))
+        self._writes.append(lambda: rows.write.parquet(f"{self._handed_on}/{name}"))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
         """Add ``rows`` to the table ``<output>/<name>``."""
-        path = f"{self._run.output}/{name}"
-        self._writes.append(lambda: append_batch(rows, path, self._number, partition_by))
+        path = f"{self._output}/{name}"
+        self._writes.append(lambda: append_batch(rows, path, self._number, split_by))
 
     def report(self, rows: DataFrame, sections: Sequence[str]) -> None:
         """Add ranked report lines to the text files under ``<output>/report``."""
-        path = f"{self._run.output}/report/batch={self._number}"
-        self._writes.append(lambda: write_report(rows, path, sections))
+        self._writes.append(lambda: write_report(rows, self._output, sections, self._number))
 
     def __enter__(self) -> Step:
         return self
@@ -70,10 +71,6 @@ class Step:
             for rows in reversed(self._cached):
                 rows.unpersist()
 
-    def _slot(self, name: str, number: int) -> str:
-        # Spark only ever repeats the latest step, so two alternating slots are all the history needed.
-        return f"{self._run.checkpoint}/carried/{name}/{number % 2}"
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -95,15 +92,18 @@ def run_in_arrival_order(
     neither ties across micro-batches nor a lagging feed change a result. ``feeds`` are conditions
     that tell merged feeds apart.
     """
+    carried = Folder(stream.sparkSession, f"{run.checkpoint}/carried")
 
     def handle(batch: DataFrame, number: int) -> None:
-        with Step(batch.sparkSession, run, number) as step:
+        with Step(batch.sparkSession, run.output, carried, number) as step:
             held = step.recall("held_back", batch.schema).selectExpr("*", "false AS is_new")
             rows = step.cache(held.union(batch.selectExpr("*", "true AS is_new")))
             progress = _progress(rows, feeds, run.disorder)
             rows, is_settled = rows.drop("is_new"), F.col("arrived_at") < progress.now
             step.remember("held_back", rows.where(~is_settled))
             process(step, rows.where(is_settled).where(f"arrived_at < {END_OF_INPUT}"), progress)
+        # Spark only ever repeats the latest step, which needs nothing older than the one before.
+        carried.release(keep=[str(number - 1), str(number)])
 
     run_batches(stream, run, handle)
 

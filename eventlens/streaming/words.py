@@ -14,18 +14,12 @@ from eventlens.operators.leaderboards import (
     TOP_WORDS,
     WORD_COUNTS,
     best_recent_counts,
+    most_frequent,
     word_count_report,
-    word_leaderboard,
 )
 from eventlens.operators.sketches import sliding_distinct
 from eventlens.operators.text import tokenize
-from eventlens.operators.windows import (
-    WORD_WINDOW,
-    Sliding,
-    combine_panes,
-    pane_counts,
-    sliding_count,
-)
+from eventlens.operators.windows import WORD_WINDOW, Sliding, sliding_count
 from eventlens.sources.tables import append_batch, read_stored, write_report
 from eventlens.sources.text_files import scan_files
 from eventlens.sources.versioned import VersionedTable, by_hash
@@ -69,11 +63,13 @@ def rank_words(
     """At every slide, write the highest recent word counts to ``top_words`` and ``report``."""
 
     def publish(step: Step, settled: DataFrame, progress: Progress) -> None:
-        new = pane_counts(tokenize(settled), ["word"], "arrived_at", window)
-        panes = step.cache(new.union(step.recall("panes", new.schema)))
+        pane_end = window.pane_of("arrived_at")["end"].alias("pane_end")
+        new = tokenize(settled).select(pane_end, "word", F.expr("1L AS cnt"))
+        known = new.union(step.recall("panes", new.schema))
+        panes = step.cache(known.groupBy("pane_end", "word").agg(F.expr("sum(cnt) AS cnt")))
         # A ranking looks back over one window's length of results, and each of those over another.
         step.remember("panes", panes.where(F.col("pane_end") > progress.now - 2 * window.size))
-        leaders = word_leaderboard(combine_panes(panes, ["word"], window), n)
+        leaders = most_frequent(panes, "word", n, window)
         last_entrant = F.col("window_end") - window.slide
         is_due = (last_entrant > progress.before) & (last_entrant <= progress.now)
         places = step.cache(word_count_report(best_recent_counts(leaders, n, window).where(is_due)))
@@ -134,7 +130,7 @@ def _publish_counts(feed: DataFrame, run: Run, window: Sliding) -> DataFrame:
     def publish(closed: DataFrame, number: int) -> None:
         append_batch(closed, table, number)
         stored = read_stored(spark, table, WORD_COUNTS, f"batch = {number}")
-        write_report(word_count_report(stored), f"{run.output}/report/batch={number}")
+        write_report(word_count_report(stored), run.output, batch_id=number)
 
     run_batches(_closed_counts(with_end_marker(feed, run), run, window), run, publish)
     return word_count_report(read_stored(spark, table, WORD_COUNTS))

@@ -50,6 +50,14 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_groups_can_be_hot():
+    """Cut hot groups however small they are, so that small tables take the path of large ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("eventlens.operators.ordered.MIN_HOT_ROWS", 0)
+        yield
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

@@ -171,5 +171,5 @@ def test_a_strict_load_keeps_clean_files_and_then_fails(spark, tmp_path):
 
     with pytest.raises(InvalidRecordError, match=r"Invalid record: first \(dirty.gz:2\)"):
         ingest.load_strictly(spark, fares, rides, f"{tmp_path}/out")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/fares"), "file_name") == [("clean.gz",)] * 2
-    assert spark.read.parquet(f"{tmp_path}/out/rides").count() == 1
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/clean_fares"), "file_name") == [("clean.gz",)] * 2
+    assert spark.read.parquet(f"{tmp_path}/out/clean_rides").count() == 1

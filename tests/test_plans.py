@@ -74,7 +74,7 @@ def test_a_summary_is_broadcast_only_within_the_limit(spark, monkeypatch, rows,
     assert joined.count() == rows
 
 
-@pytest.mark.parametrize("job", [timeliness.feed_lag_profile, words.word_bursts])
+@pytest.mark.parametrize("job", [timeliness.feed_lag_profile, words.word_bursts, words.top_words])
 def test_counts_that_are_used_twice_are_computed_once(spark, recorded, job):
     result = job(spark, recorded)
     result.collect()

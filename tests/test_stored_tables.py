@@ -10,7 +10,7 @@ from eventlens import session
 from eventlens.plans import refresh, refresh_sql, words
 from eventlens.plans.shared_sql import revenue_of
 from eventlens.sources.folders import Folder, Workspace
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import append_batch, read_stored, read_table, write_table
 from eventlens.sources.versioned import VersionedTable
 from tests.tables import assert_matches_sql, at, line, rows_of, write_tables
 
@@ -53,9 +53,25 @@ def test_a_run_frees_its_own_old_versions_but_never_another_runs(spark, tmp_path
     remaining = set((tmp_path / "data").iterdir())
     assert from_earlier_run < remaining
     assert len(remaining) == 3
+    assert from_earlier_run < set(map(Path, table.unused_folders())) < remaining
     assert table.read().count() == 5
 
 
+def test_a_replaced_table_is_kept_aside(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers/notes.txt").write_text("not ours")
+    assert rows_of(write_table(spark.range(1), str(tmp_path), "numbers")) == [(0,)]
+    assert [file.read_text() for file in tmp_path.glob("_replaced/*/numbers/*")] == ["not ours"]
+
+
+@pytest.mark.parametrize("split_by", [None, "parity"])
+def test_a_repeated_batch_replaces_all_of_its_first_attempt(spark, tmp_path, split_by):
+    for batch_id, first, last in [(0, 0, 2), (1, 2, 4), (1, 4, 5)]:
+        rows = spark.range(first, last).selectExpr("id", "id % 2 AS parity")
+        append_batch(rows, str(tmp_path), batch_id, split_by)
+    assert rows_of(read_stored(spark, str(tmp_path), rows.schema)) == [(0, 0), (1, 1), (4, 0)]
+
+
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, str(tmp_path))

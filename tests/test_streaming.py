@@ -118,7 +118,7 @@ def test_an_expired_record_is_reported_and_forgotten_while_others_wait(spark, tm
 
     assert rows_of(pairing.pair_feeds(spark, fares, rides, run)) == [(1, None, 1, "unmatched_fare")]
     assert Path(run.output, "pairs/outcome=unmatched_fare").is_dir()
-    assert rows_of(spark.read.parquet(f"{run.checkpoint}/carried/waiting/0"), "ride_id") == [(2,)]
+    assert rows_of(spark.read.parquet(f"{run.checkpoint}/carried/0/waiting"), "ride_id") == [(2,)]
 
 
 def test_a_published_leaderboard_is_never_revised(spark, tmp_path, run):
