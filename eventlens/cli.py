@@ -38,6 +38,7 @@ STREAMING_JOBS = {
     "count-words": (live_words.count_words, ["lines"]),
     "count-words-by-wall-clock": (live_words.count_words_by_wall_clock, ["files"]),
     "rank-words": (live_words.rank_words, ["lines"]),
+    "rank-words-by-wall-clock": (live_words.rank_words_by_wall_clock, ["files"]),
     "estimate-distinct-words": (live_words.estimate_distinct_words, ["lines"]),
     "track-word-totals": (live_words.track_word_totals, ["lines"]),
     "ingest-text-files": (live_words.ingest_text_files, ["files"]),

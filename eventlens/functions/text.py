@@ -1,4 +1,4 @@
-"""Words and phrases of a text."""
+"""The words of a text."""
 
 from __future__ import annotations
 
@@ -14,12 +14,3 @@ UNICODE_WORD = r"[\p{L}\p{M}\p{Nd}_]+"
 def words(text: str, pattern: str = ASCII_WORD) -> Column:
     """The words of a text in order, with case and spelling as they are."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def two_word_phrases(word_list: str) -> Column:
-    """Each two consecutive words of an array, joined by a space."""
-    count = f"greatest(size({word_list}) - 1, 0)"
-    return F.expr(
-        f"zip_with(slice({word_list}, 1, {count}), slice({word_list}, 2, {count}),"
-        " (one, other) -> concat(one, ' ', other))"
-    )

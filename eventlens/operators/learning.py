@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,8 +15,6 @@ from eventlens.sources.folders import Workspace
 
 # Keeps the normal equations solvable when features are collinear or rows are few.
 RIDGE = 1e-4
-# A centre has settled when it is this close to the mean of its points, in the points' unit.
-SETTLED = 5e-4
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 
@@ -45,28 +44,30 @@ def fit_log_linear(
     return F.expr(f"exp(least(greatest({model.intercept}D + {linear}, {low}D), {high}D))")
 
 
-def k_means(points: DataFrame, x: str, y: str, k: int) -> DataFrame:
+def k_means(points: DataFrame, x: str, y: str, k: int, tolerance: float) -> DataFrame:
     """``cluster``, its centre ``x, y`` and its ``size``, numbered from 1 in order of the centres.
 
-    There are exactly ``k`` clusters, none empty, unless there are fewer distinct points.
+    There are exactly ``k`` clusters, none empty, unless there are fewer distinct points. Each centre
+    lies within ``tolerance`` of the mean of its points. The search runs on the counts of a grid that
+    fine, which stop growing with the data, and only the last steps read every point.
     """
-    sites = Workspace(points.sparkSession, "sites").save(
-        points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.expr("count(*) AS weight"))
-    )
-    centres = [(site.x, site.y) for site in sites.take(k + 1)]
+    workspace = Workspace(points.sparkSession, "clusters")
+    sites = workspace.save(points.selectExpr(f"{x} AS x", f"{y} AS y"))
+    squares = sites.groupBy(F.expr(f"floor(x / {tolerance}D)"), F.expr(f"floor(y / {tolerance}D)"))
+    grid = squares.agg(F.expr("array(avg(x), avg(y)) AS mean"), F.expr("count(*) AS weight"))
+    grid = workspace.save(grid.select("mean", "weight"))
+
+    centres = [tuple(square.mean) for square in grid.take(k + 1)]
     if len(centres) > k:
-        vectors = sites.select(array_to_vector(F.array("x", "y")).alias("features"), "weight")
-        model = KMeans(k=k, weightCol="weight", seed=0, maxIter=100, tol=SETTLED / 2).fit(vectors)
+        search = KMeans(k=k, weightCol="weight", seed=0, maxIter=100, tol=tolerance / 2)
+        model = search.fit(grid.select(array_to_vector("mean").alias("features"), "weight"))
         centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
-    # MLlib may stop early or leave a cluster empty, so go on until its result holds up.
-    while True:
-        centres = sorted(set(centres))
-        clusters = _clusters(sites, centres)
-        better = _improve(clusters.collect(), k)
-        if better is None:
-            return clusters.selectExpr("cluster", f"x AS {x}", f"y AS {y}", "size")
-        centres = better
+    clusters = None
+    while centres is not None:
+        clusters = workspace.save(_clusters(sites, sorted(set(centres))), replacing=clusters)
+        centres = _improve(clusters.collect(), k, tolerance)
+    return clusters.selectExpr("cluster", f"x AS {x}", f"y AS {y}", "size")
 
 
 def robust_z_scores(rows: DataFrame, spreads: dict[str, float]) -> dict[str, Column]:
@@ -88,31 +89,27 @@ def robust_z_scores(rows: DataFrame, spreads: dict[str, float]) -> dict[str, Col
 
 def _clusters(sites: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Assign each site to its nearest centre, the first on ties, and sum up each centre's sites."""
-    options = ", ".join(
-        f"struct((x - {x}D) * (x - {x}D) + (y - {y}D) * (y - {y}D) AS distance,"
-        f" {number}L AS cluster, {x}D AS x, {y}D AS y)"
-        for number, (x, y) in enumerate(centres or [(0.0, 0.0)], 1)
-    )
+    xs, ys = (", ".join(f"{centre[axis]}D" for centre in centres) or "0D" for axis in (0, 1))
+    squared = ", ".join(f"(x - {x}D) * (x - {x}D) + (y - {y}D) * (y - {y}D)" for x, y in centres)
     return (
-        sites.selectExpr("*", f"array_min(array({options})) AS centre")
-        .groupBy("centre.cluster", "centre.x", "centre.y")
+        sites.selectExpr("*", f"array({squared or '0D'}) AS distances")
+        .selectExpr("*", "array_min(distances) AS distance")
+        .groupBy(F.expr("array_position(distances, distance) AS cluster"))
         .agg(
-            F.expr("sum(weight) AS size"),
-            F.expr("sum(x * weight) / sum(weight) AS mean_x"),
-            F.expr("sum(y * weight) / sum(weight) AS mean_y"),
-            F.expr("count(*) AS sites"),
-            F.expr("max(struct(centre.distance, x, y)) AS farthest"),
+            F.expr("count(*) AS size"),
+            F.expr("array(avg(x), avg(y)) AS mean"),
+            F.expr("min(x) < max(x) OR min(y) < max(y) AS can_split"),
+            F.expr("max(distance) AS reach"),
+            F.expr("array(max_by(x, distance), max_by(y, distance)) AS farthest"),
         )
+        .selectExpr("*", f"array({xs})[cluster - 1] AS x", f"array({ys})[cluster - 1] AS y")
     )
 
 
-def _improve(clusters: Sequence[Row], k: int) -> list[Point] | None:
-    """The next centres to try, or nothing if these clusters are final."""
-    means = [(cluster.mean_x, cluster.mean_y) for cluster in clusters]
-    strays = sorted((cluster.farthest for cluster in clusters if cluster.sites > 1), reverse=True)
-    added = [(stray.x, stray.y) for stray in strays[: k - len(clusters)]]
-    settled = all(
-        (cluster.x - cluster.mean_x) ** 2 + (cluster.y - cluster.mean_y) ** 2 <= SETTLED**2
-        for cluster in clusters
-    )
-    return None if settled and not added else means + added
+def _improve(clusters: Sequence[Row], k: int, tolerance: float) -> list[Point] | None:
+    """The next centres to try, or nothing if these are final. Outlying points replace missing ones."""
+    widest = sorted((each for each in clusters if each.can_split), key=lambda each: -each.reach)
+    added = [tuple(each.farthest) for each in widest[: k - len(clusters)]]
+    if not added and all(math.dist((each.x, each.y), each.mean) <= tolerance for each in clusters):
+        return None
+    return [tuple(each.mean) for each in clusters] + added

@@ -18,10 +18,11 @@ from eventlens.session import shuffle_partitions
 
 # Several segments per task even out hash collisions between segments.
 SEGMENTS_PER_TASK = 4
-# Bounds the cuts, the sample and the broadcast summary, whatever the size of the data.
-MAX_SEGMENTS = 16_384
+# The tasks to plan for. The maximum bounds the cuts, the sample and the broadcast summary.
+MIN_TASKS = 4
+MAX_TASKS = 4096
 SAMPLES_PER_SEGMENT = 50
-# A smaller group is quicker to scan in one task than to cut, whatever its share.
+# Fewer rows than this are quicker to scan in one task than to cut.
 MIN_HOT_ROWS = 20_000
 
 _SEGMENT = "_segment"
@@ -106,39 +107,45 @@ class OrderedGroups:
         )
 
     def _choose_cuts(self, like: DataFrame) -> tuple[list[str], set[int]]:
-        """The cuts as JSON values of ``struct(keys, order)``, and the hashes of their groups."""
+        """The cuts in order, as JSON of ``struct(keys, order)``, and the hashes of their groups."""
         total = like.count()
         if total <= (MIN_HOT_ROWS if self._keys else 0):
             return [], set()
-        segments = min(shuffle_partitions(like.sparkSession) * SEGMENTS_PER_TASK, MAX_SEGMENTS)
+        worthwhile = max(total // MIN_HOT_ROWS, MIN_TASKS)
+        segments = min(shuffle_partitions(like.sparkSession), worthwhile, MAX_TASKS) * SEGMENTS_PER_TASK
         sampled = min(total, segments * SAMPLES_PER_SEGMENT)
         stride = math.ceil(sampled / segments)
-        fair_share = max(stride * SEGMENTS_PER_TASK, MIN_HOT_ROWS * sampled // total)
+        fair_share = stride * SEGMENTS_PER_TASK if self._keys else 0
         cuts = (
             like.select(*self._keys, *self._order)
             .sample(fraction=sampled / total, seed=0)
             .groupBy(*self._keys)
             .agg(F.expr(f"sort_array(collect_list({self._place})) AS places"))
-            .where(f"size(places) > {fair_share if self._keys else 0}")
+            .where(f"size(places) > {fair_share}")
             .selectExpr(f"{self._group_hash} AS group_hash", "posexplode(places) AS (i, place)")
             .where(f"i > 0 AND i % {stride} = 0")
+            .orderBy("place")
+            # About one cut per segment is expected; fewer cuts would only make segments longer.
+            .limit(2 * segments)
             .selectExpr("to_json(place) AS place", "group_hash")
             .collect()
         )
         return [cut.place for cut in cuts], {cut.group_hash for cut in cuts}
 
     def _with_segment(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row of a cut group, by an unrolled binary search."""
-        listed = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), f"array<{self._place_type}>")
-        cuts, place = F.sort_array(listed), F.col("_place")
-        rows = rows.selectExpr(
-            "*", f"if({self._is_cut}, {self._place}, NULL) AS _place", f"0 AS {_SEGMENT}"
-        )
+        """Count the cuts at or before each row of a cut group, by a binary search.
+
+        Each projection settles one bit of the count, from its own level of the search tree.
+        """
+        search = rows.selectExpr("*", f"if({self._is_cut}, {self._place}, NULL) AS _place", "0 AS _bits")
         for bit in reversed(range(len(self._cuts).bit_length())):
-            further = F.expr(f"{_SEGMENT} | {2**bit}")
-            passed = F.try_element_at(cuts, further) <= place
-            rows = rows.withColumn(_SEGMENT, F.when(passed, further).otherwise(F.expr(_SEGMENT)))
-        return rows.drop("_place")
+            listed = ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            level = F.from_json(F.lit(f"[{listed}]"), f"array<{self._place_type}>")
+            passed = F.when(F.get(level, "_bits") <= F.expr("_place"), 1).otherwise(0)
+            search = search.withColumn("_bits", F.expr("2 * _bits") + passed)
+        # Generating the result hides the search from the optimizer, which would otherwise expand it
+        # into one expression that doubles in size with every level.
+        return search.selectExpr(*rows.columns, f"explode(array(_bits)) AS {_SEGMENT}")
 
     def _carried(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """What each segment of a cut group takes over from the group's other segments.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import ASCII_WORD, two_word_phrases, words
+from eventlens.functions.text import ASCII_WORD, words
 
 
 def tokenize(lines: DataFrame, text: str = "line", pattern: str = ASCII_WORD) -> DataFrame:
@@ -19,4 +19,6 @@ def phrases(lines: DataFrame, text: str = "line", pattern: str = ASCII_WORD) ->
     """Replace the column ``text`` by one row per ``phrase`` of two consecutive words."""
     others = [column for column in lines.columns if column != text]
     split = lines.select(*others, words(text, pattern).alias("_words"))
-    return split.select(*others, F.explode(two_word_phrases("_words")).alias("phrase"))
+    # With a plain posexplode, Spark would infer a filter that finds the words a second time.
+    tokens = split.selectExpr("*", "posexplode_outer(_words) AS (_i, _word)").where("_i > 0")
+    return tokens.selectExpr(*others, "concat(_words[_i - 1], ' ', _word) AS phrase")

@@ -20,6 +20,9 @@ from eventlens.sources.tables import read_table
 # One ride id in five is kept from training, to measure the models on.
 IS_TEST_RIDE = "ride_id % 5 = 0"
 
+# In degrees; about a hundred metres.
+ZONE_TOLERANCE = 0.001
+
 FORECAST_FROM = date(2024, 3, 8)
 FORECAST_HOURS = 72
 
@@ -39,7 +42,8 @@ DAMPING_RECORDS = 3
 def pickup_zones(spark: SparkSession, data_dir: str, zones: int = 12) -> DataFrame:
     """The centres around which pickups cluster, as candidate sites for taxi stands."""
     starts = records.pickups(read_table(spark, data_dir, "ride_events"))
-    return k_means(starts, "start_lon", "start_lat", zones).toDF("zone_no", "lon", "lat", "pickups")
+    clusters = k_means(starts, "start_lon", "start_lat", zones, ZONE_TOLERANCE)
+    return clusters.toDF("zone_no", "lon", "lat", "pickups")
 
 
 def lost_fare_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

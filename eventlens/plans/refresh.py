@@ -18,7 +18,7 @@ from eventlens.operators.windows import sliding_sum, total_to_date
 from eventlens.session import scratch_folder
 from eventlens.sources.feed_store import FeedStore
 from eventlens.sources.feeds import FARES, check_lines
-from eventlens.sources.tables import append_batch, read_spread, read_stored, read_table
+from eventlens.sources.tables import read_spread, read_stored, read_table, route_batch
 from eventlens.sources.versioned import VersionedTable, by_date, by_hash
 
 FARE_TABLE = f"{FARES.schema}, added_in INT, changed_in INT"
@@ -60,7 +60,7 @@ def refresh_revenue(fares: DataFrame, output: str, through: date) -> None:
         (total_to_date("1", "load_date", _REVENUE_KEY) > 1).alias("restated"),
     ).where("load_date IS NOT NULL")
     batch = table.version + 1
-    append_batch(log, f"{output}/changes", batch, split_by="load_date")
+    route_batch(log, f"{output}/changes", batch, split_by="load_date")
 
     totals = (
         read_stored(spark, f"{output}/changes", CHANGE_LOG, f"batch = {batch}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.sources.feeds import Layout, with_event_time
-from eventlens.sources.tables import append_batch, read_stored, write_table
+from eventlens.sources.tables import read_stored, route_batch, write_table
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason", "field_no")
 
@@ -30,7 +30,7 @@ class FeedStore:
 
     def add(self, checked: DataFrame, batch_id: int) -> None:
         """Add numbered and checked lines as one batch. Adding it again does not double it."""
-        append_batch(self._routed(checked), self._path, batch_id, split_by="status")
+        route_batch(self._routed(checked), self._path, batch_id, split_by="status")
 
     def records(self) -> DataFrame:
         """The valid records with their origin and event time."""

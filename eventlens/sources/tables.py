@@ -68,17 +68,15 @@ def write_report(
     rows.select("report").write.text(Folder(rows.sparkSession, output).claim(name))
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int, split_by: str | None = None) -> None:
-    """Add a numbered batch to a table. A batch that is run again replaces its earlier attempt.
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Add a numbered batch to a table, in place of any earlier attempt, and return it as read back."""
+    return write_table(rows, path, f"batch={batch_id}")
 
-    With ``split_by``, the table has a folder per value of that column, each with its own batches.
-    """
+
+def route_batch(rows: DataFrame, path: str, batch_id: int, split_by: str) -> None:
+    """Like :func:`append_batch`, for a table with a folder of batches per value of ``split_by``."""
     spark = rows.sparkSession
     table, batch = Folder(spark, path), f"batch={batch_id}"
-    if split_by is None:
-        rows.write.parquet(table.claim(batch))
-        return
-
     attempt = f"_attempt-{unique_name()}"
     written = Folder(spark, table.claim(attempt))
     rows.write.partitionBy(split_by).parquet(written.path)

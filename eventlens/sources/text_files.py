@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.joins import fetch_if_small
-from eventlens.session import shuffle_partitions
+
+LINES_PER_TASK = 2_000_000
 
 # Spark cannot name the files that it writes, so a restored file lies in a folder with its name.
 _NAME_FOLDER = "delivered_as"
@@ -35,11 +35,14 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, line`` of the files under ``path``."""
-    return number_lines(scan_files(spark, path))
+    # Each action deals files to tasks anew, by the number of cores that are alive. Numbering needs
+    # both of its passes to see the same deal, which a round trip through the JVM's RDD fixes.
+    scan = scan_files(spark, path)._jdf
+    return number_lines(DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn a batch or micro-batch of :func:`scan_files` into ``file_name, line_no, line``.
+    """``file_name, line_no, line`` of a :func:`scan_files` with fixed partitions, such as a micro-batch.
 
     A task reads a block's lines in order and gives them consecutive ids. One pass finds how each
     block's ids map to line numbers, so the lines themselves are never sorted or grouped by file.
@@ -60,10 +63,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     fetched = fetch_if_small(blocks)
     if fetched is not None:
         blocks = F.broadcast(spark.createDataFrame(fetched, blocks.schema))
-        sizes, tasks = fetched["lines"], shuffle_partitions(spark)
+        sizes, cores = fetched["lines"].to_pylist(), spark.sparkContext.defaultParallelism
         # One task must unpack a gzip file, but it need not also parse an outsized one.
-        if len(sizes) and pc.max(sizes).as_py() * tasks > 2 * pc.sum(sizes).as_py():
-            lines = lines.repartition(tasks, "row_id")
+        if max(sizes, default=0) > 2 * sum(sizes) / cores:
+            lines = lines.repartition(max(cores, sum(sizes) // LINES_PER_TASK), "row_id")
     return lines.join(blocks, ["file_path", "block"]).selectExpr(
         "file_name", "row_id + shift AS line_no", "line"
     )
@@ -82,7 +85,7 @@ def restore_files(lines: DataFrame, path: str, partition_by: Sequence[str] = ())
             "line_no",
             protect_first_line("line", F.expr("line_no = 1")).alias("line"),
         )
-        .repartition(shuffle_partitions(lines.sparkSession), _NAME_FOLDER)
+        .repartition(_NAME_FOLDER)
         .sortWithinPartitions(*partition_by, _NAME_FOLDER, "line_no")
         .drop("line_no")
         .write.mode("append")

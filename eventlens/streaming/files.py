@@ -103,7 +103,8 @@ def _load(spark: SparkSession, fares: str, rides: str, run: Run, strict: bool) -
                 raise error
             FeedStore(spark, run.output, layout).add(checked, number)
 
-        return scan_files(spark, folder, True, run.source_options).writeStream.foreachBatch(store)
+        files = scan_files(spark, folder, streaming=True, options=run.source_options)
+        return files.writeStream.foreachBatch(store)
 
     # Loading leaves nothing open, so a final run has nothing more to do here than any other.
     writers = {"fares": loader(FARES, fares), "rides": loader(RIDES, rides)}

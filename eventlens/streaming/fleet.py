@@ -163,9 +163,8 @@ def track_revenue(
         )
 
     def upsert(batch: DataFrame, number: int) -> None:
-        append_batch(latest_fares(batch, *fields), ledger, number)
-        arrived = read_stored(spark, ledger, batch.schema, f"batch = {number}")
-        history = read_stored(spark, ledger, batch.schema, f"batch < {number}")
+        arrived = append_batch(latest_fares(batch, *fields), ledger, number)
+        history = read_stored(batch.sparkSession, ledger, batch.schema, f"batch < {number}")
         before = latest_fares(history.join(arrived, "ride_id", "left_semi"), *fields)
         after = latest_fares(before.union(arrived), *fields)
         changes = net(book(after, 1).union(book(before, -1)))

@@ -41,7 +41,7 @@ def pair_feeds(
 
     def store(step: Step, decided: DataFrame, progress: Progress) -> None:
         ids = decided.select("fare.fare_id", "ride.event_id", "ride_id", "outcome")
-        step.append("pairs", ids, split_by="outcome")
+        step.route("pairs", ids, split_by="outcome")
 
     _run_pairing(spark, fares, rides, run, timeout, [], store)
     return read_stored(spark, f"{run.output}/pairs", PAIRS)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from eventlens.functions.clock import MICROSECOND, period_number, period_start
 from eventlens.session import concurrently
 from eventlens.sources.folders import Folder
-from eventlens.sources.tables import append_batch, no_rows, write_report
+from eventlens.sources.tables import append_batch, no_rows, route_batch, write_report
 from eventlens.streaming.runner import END_OF_INPUT, Run, run_batches
 
 _BEFORE_ALL_INPUT = "TIMESTAMP_NTZ '-10001-01-01 00:00:00'"
@@ -34,7 +34,7 @@ class Step:
         self._taken_over = f"{carried.path}/{number - 1}"
         self._handed_on = carried.claim(str(number))
         self._cached: list[DataFrame] = []
-        self._writes: list[Callable[[], None]] = []
+        self._writes: list[Callable[[], object]] = []
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are used more than once, until the step ends."""
@@ -51,10 +51,15 @@ class Step:
         """Hand ``rows`` to the next step, which may belong to a later run."""
         self._writes.append(lambda: rows.write.parquet(f"{self._handed_on}/{name}"))
 
-    def append(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table ``<output>/<name>``."""
         path = f"{self._output}/{name}"
-        self._writes.append(lambda: append_batch(rows, path, self._number, split_by))
+        self._writes.append(lambda: append_batch(rows, path, self._number))
+
+    def route(self, name: str, rows: DataFrame, split_by: str) -> None:
+        """Add ``rows`` to ``<output>/<name>``, in a folder per value of the column ``split_by``."""
+        path = f"{self._output}/{name}"
+        self._writes.append(lambda: route_batch(rows, path, self._number, split_by))
 
     def report(self, rows: DataFrame, sections: Sequence[str]) -> None:
         """Add ranked report lines to the text files under ``<output>/report``."""

@@ -50,35 +50,22 @@ def count_words(
 def count_words_by_wall_clock(
     spark: SparkSession, files: str, run: Run, window: Sliding = WORD_WINDOW
 ) -> DataFrame:
-    """Like :func:`count_words`, for lines without a time: they count when the job reads them."""
-    lines = scan_files(spark, files, True, run.source_options).select("line")
-    # An empty line in every micro-batch keeps the clock going, so windows close on a silent feed.
-    pulse = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    return _publish_counts(with_arrival_time(lines.union(pulse.select(F.lit("")))), run, window)
+    """Count words of lines without a time: they count when the job reads them."""
+    return _publish_counts(_clocked_lines(spark, files, run), run, window)
 
 
 def rank_words(
     spark: SparkSession, lines: str, run: Run, n: int = TOP_WORDS, window: Sliding = WORD_WINDOW
 ) -> DataFrame:
     """At every slide, write the highest recent word counts to ``top_words`` and ``report``."""
+    return _publish_ranking(read_feed(spark, lines, "text_lines", run), run, n, window)
 
-    def publish(step: Step, settled: DataFrame, progress: Progress) -> None:
-        pane_end = window.pane_of("arrived_at")["end"].alias("pane_end")
-        new = tokenize(settled).select(pane_end, "word", F.expr("1L AS cnt"))
-        known = new.union(step.recall("panes", new.schema))
-        panes = step.cache(known.groupBy("pane_end", "word").agg(F.expr("sum(cnt) AS cnt")))
-        # A ranking looks back over one window's length of results, and each of those over another.
-        step.remember("panes", panes.where(F.col("pane_end") > progress.now - 2 * window.size))
-        leaders = most_frequent(panes, "word", n, window)
-        last_entrant = F.col("window_end") - window.slide
-        is_due = (last_entrant > progress.before) & (last_entrant <= progress.now)
-        places = step.cache(word_count_report(best_recent_counts(leaders, n, window).where(is_due)))
-        step.append("top_words", places)
-        step.report(places, ["window_end"])
 
-    feed = read_feed(spark, lines, "text_lines", run).select("arrived_at", "line")
-    run_in_arrival_order(with_end_marker(feed, run), run, publish)
-    return read_stored(spark, f"{run.output}/top_words", TOP_COUNTS)
+def rank_words_by_wall_clock(
+    spark: SparkSession, files: str, run: Run, n: int = TOP_WORDS, window: Sliding = WORD_WINDOW
+) -> DataFrame:
+    """Rank recent word counts for lines without a time: they count when the job reads them."""
+    return _publish_ranking(_clocked_lines(spark, files, run), run, n, window)
 
 
 def estimate_distinct_words(
@@ -115,10 +102,17 @@ def track_word_totals(spark: SparkSession, lines: str, run: Run) -> DataFrame:
 
 def ingest_text_files(spark: SparkSession, files: str, run: Run) -> DataFrame:
     """Append every line of the text files, with its length in characters, to ``lines``."""
-    lines = scan_files(spark, files, True, run.source_options)
+    lines = scan_files(spark, files, streaming=True, options=run.source_options)
     return run_to_table(lines.selectExpr("line", "BIGINT(length(line)) AS n_chars"), run, "lines")
 
 
+def _clocked_lines(spark: SparkSession, files: str, run: Run) -> DataFrame:
+    lines = scan_files(spark, files, streaming=True, options=run.source_options).select("line")
+    # An empty line in every micro-batch keeps the clock going, so windows close on a silent feed.
+    pulse = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return with_arrival_time(lines.union(pulse.select(F.lit(""))))
+
+
 def _closed_counts(feed: DataFrame, run: Run, window: Sliding) -> DataFrame:
     counts = sliding_count(tokenize(with_watermark(feed, run)), ["word"], "event_time", window)
     return counts.withColumns({name: from_instant(name) for name in ("window_start", "window_end")})
@@ -128,9 +122,27 @@ def _publish_counts(feed: DataFrame, run: Run, window: Sliding) -> DataFrame:
     spark, table = feed.sparkSession, f"{run.output}/word_counts"
 
     def publish(closed: DataFrame, number: int) -> None:
-        append_batch(closed, table, number)
-        stored = read_stored(spark, table, WORD_COUNTS, f"batch = {number}")
+        stored = append_batch(closed, table, number)
         write_report(word_count_report(stored), run.output, batch_id=number)
 
     run_batches(_closed_counts(with_end_marker(feed, run), run, window), run, publish)
     return word_count_report(read_stored(spark, table, WORD_COUNTS))
+
+
+def _publish_ranking(feed: DataFrame, run: Run, n: int, window: Sliding) -> DataFrame:
+    def publish(step: Step, settled: DataFrame, progress: Progress) -> None:
+        pane_end = window.pane_of("arrived_at")["end"].alias("pane_end")
+        new = tokenize(settled).select(pane_end, "word", F.expr("1L AS cnt"))
+        known = new.union(step.recall("panes", new.schema))
+        panes = step.cache(known.groupBy("pane_end", "word").agg(F.expr("sum(cnt) AS cnt")))
+        # A ranking looks back over one window's length of results, and each of those over another.
+        step.remember("panes", panes.where(F.col("pane_end") > progress.now - 2 * window.size))
+        leaders = most_frequent(panes, "word", n, window)
+        last_entrant = F.col("window_end") - window.slide
+        is_due = (last_entrant > progress.before) & (last_entrant <= progress.now)
+        places = step.cache(word_count_report(best_recent_counts(leaders, n, window).where(is_due)))
+        step.append("top_words", places)
+        step.report(places, ["window_end"])
+
+    run_in_arrival_order(with_end_marker(feed.select("arrived_at", "line"), run), run, publish)
+    return read_stored(feed.sparkSession, f"{run.output}/top_words", TOP_COUNTS)

@@ -54,7 +54,7 @@ def empty(tmp_path_factory):
 def small_groups_can_be_hot():
     """Cut hot groups however small they are, so that small tables take the path of large ones."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("eventlens.operators.ordered.MIN_HOT_ROWS", 0)
+        patch.setattr("eventlens.operators.ordered.MIN_HOT_ROWS", 1)
         yield
 
 

@@ -144,6 +144,15 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(
     ]
 
 
+def test_line_numbers_hold_if_files_are_dealt_to_tasks_differently_later(spark, settings, tmp_path):
+    for name in "abcd":
+        land_gzip(tmp_path, f"{name}.gz", range(1, 4))
+    numbered = read_numbered_lines(spark, str(tmp_path))
+    # What losing all executors but one does to the planning of file scans.
+    settings({"spark.sql.leafNodeDefaultParallelism": "1"})
+    assert rows_of(numbered) == [(f"{name}.gz", n, str(n)) for name in "abcd" for n in range(1, 4)]
+
+
 def test_restored_files_read_back_exactly(spark, tmp_path):
     texts = ["﻿marked", "", " padded ", "券", ""]
     rows = sorted((name, n, text) for name in (".a", "b%20.gz") for n, text in enumerate(texts, 1))

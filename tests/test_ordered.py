@@ -65,6 +65,14 @@ def test_a_hot_group_is_spread_even_if_its_rows_share_one_time(spark):
     assert scanned.where("key = -1 AND seq * 3 != id").isEmpty()
 
 
+def test_the_cuts_for_thousands_of_tasks_can_be_planned(spark, monkeypatch):
+    monkeypatch.setattr("eventlens.operators.ordered.shuffle_partitions", lambda _: 10_000)
+    rows = spark.range(16_000).selectExpr("0 * id AS key", "id")
+    groups = OrderedGroups(rows, ["key"], ["id"])
+    assert groups.cut_count > 15_000
+    assert groups.scan(rows, seq=sum_before("1")).where("seq != id").isEmpty()
+
+
 def test_evenly_sized_groups_are_not_cut(spark):
     rows = spark.range(10_000).selectExpr("id % 100 AS key", "id")
     assert OrderedGroups(rows, ["key"], ["id"]).cut_count == 0

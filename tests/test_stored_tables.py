@@ -1,6 +1,7 @@
 """Tables that jobs maintain survive repeats and interruptions, and only own files are removed."""
 
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from eventlens import session
 from eventlens.plans import refresh, refresh_sql, words
 from eventlens.plans.shared_sql import revenue_of
 from eventlens.sources.folders import Folder, Workspace
-from eventlens.sources.tables import append_batch, read_stored, read_table, write_table
+from eventlens.sources.tables import append_batch, read_stored, read_table, route_batch, write_table
 from eventlens.sources.versioned import VersionedTable
 from tests.tables import assert_matches_sql, at, line, rows_of, write_tables
 
@@ -64,11 +65,11 @@ def test_a_replaced_table_is_kept_aside(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("_replaced/*/numbers/*")] == ["not ours"]
 
 
-@pytest.mark.parametrize("split_by", [None, "parity"])
-def test_a_repeated_batch_replaces_all_of_its_first_attempt(spark, tmp_path, split_by):
+@pytest.mark.parametrize("add", [append_batch, partial(route_batch, split_by="parity")])
+def test_a_repeated_batch_replaces_all_of_its_first_attempt(spark, tmp_path, add):
     for batch_id, first, last in [(0, 0, 2), (1, 2, 4), (1, 4, 5)]:
         rows = spark.range(first, last).selectExpr("id", "id % 2 AS parity")
-        append_batch(rows, str(tmp_path), batch_id, split_by)
+        add(rows, str(tmp_path), batch_id)
     assert rows_of(read_stored(spark, str(tmp_path), rows.schema)) == [(0, 0), (1, 1), (4, 0)]
 
 

@@ -220,6 +220,23 @@ def test_wall_clock_windows_close_while_the_feed_is_silent(spark, tmp_path, run)
     assert all(began < row.window_end < began + 120 * second for row in counts.collect())
 
 
+def test_ranking_by_the_wall_clock(spark, tmp_path, run):
+    folder = land_gzip(tmp_path / "in", "text.gz", ["a a a b"])
+    ranked = words.rank_words_by_wall_clock(spark, folder, replace(run, final=True))
+    runners_up = [word for _, word in rows_of(ranked.where("rnk = 2"), "window_end", "word")]
+    assert runners_up == ["b", *"a" * 9, "b"]
+
+
+def test_a_load_without_new_files_changes_nothing(spark, tmp_path, run):
+    fares = land_gzip(tmp_path / "fares", "a.gz", ["1,1,5,2024-03-10 02:10:00,CSH,0,0,8"] * 2)
+    rides = land_gzip(tmp_path / "rides", "a.gz", [])
+    loaded = rows_of(files.load_feeds(spark, fares, rides, run))
+    stored = set(Path(run.output).rglob("*"))
+
+    assert rows_of(files.load_feeds(spark, fares, rides, run)) == loaded == [("fare", at().date(), 2, 1, 1)]
+    assert set(Path(run.output).rglob("*")) == stored
+
+
 def test_a_final_run_cannot_keep_going(run):
     with pytest.raises(ValueError, match="final"):
         replace(run, final=True, every=timedelta(seconds=1))
