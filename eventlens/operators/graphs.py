@@ -130,15 +130,16 @@ def _extrapolation_weights(history: DataFrame, steps: int) -> list[float]:
     This cancels the errors that fade slowest, and saves most of the steps (reduced rank
     extrapolation; Sidi, "Vector extrapolation methods with applications to PageRank", 2008).
     """
-    upper = np.triu_indices(steps)
-    products = ", ".join(
-        f"(v{i + 1} - v{i}) * (v{j + 1} - v{j}) / v{steps}" for i, j in zip(*upper, strict=True)
+    changes = f"array({', '.join(f'v{i + 1} - v{i}' for i in range(steps))})"
+    products = (
+        history.selectExpr("*", f"posexplode({changes}) AS (i, one)")
+        .selectExpr("*", f"posexplode({changes}) AS (j, other)")
+        .groupBy("i", "j")
+        .agg(F.expr(f"sum(one * other / v{steps})"))
     )
-    sums = history.selectExpr(f"posexplode(array({products}))").groupBy("pos").sum("col").collect()
     gram = np.zeros((steps, steps))
-    for position, total in sums:
-        i, j = upper[0][position], upper[1][position]
-        gram[i, j] = gram[j, i] = total
+    for i, j, total in products.collect():
+        gram[i, j] = total
     sizes = np.sqrt(np.diag(gram))
     if not sizes.all():
         return np.eye(steps)[-1].tolist()

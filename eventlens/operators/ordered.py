@@ -96,15 +96,15 @@ class OrderedGroups:
             rows = self._with_segment(rows)
         piece = [*self._keys, _SEGMENT]
         same_piece = " AND ".join(f"{column} <=> _carried_{column}" for column in piece)
+        within = rows.selectExpr("*", *_windows(aggregates, piece, self._order))
         merged = [
-            f"{running.merge.format(name, f'_carried_{name}')} AS {name}"
+            F.expr(running.merge.format(name, f"_carried_{name}"))
+            .cast(within.schema.toNullable()[name].dataType)
+            .alias(name)
             for name, running in aggregates.items()
         ]
-        return (
-            rows.selectExpr("*", *_windows(aggregates, piece, self._order))
-            .join(F.broadcast(self._carried(rows, aggregates)), F.expr(same_piece), "left")
-            .selectExpr(*rows.columns, *merged)
-        )
+        carried = F.broadcast(self._carried(rows, aggregates))
+        return within.join(carried, F.expr(same_piece), "left").select(*rows.columns, *merged)
 
     def _choose_cuts(self, like: DataFrame) -> tuple[list[str], set[int]]:
         """The cuts in order, as JSON of ``struct(keys, order)``, and the hashes of their groups."""
@@ -137,7 +137,8 @@ class OrderedGroups:
 
         Each projection settles one bit of the count, from its own level of the search tree.
         """
-        search = rows.selectExpr("*", f"if({self._is_cut}, {self._place}, NULL) AS _place", "0 AS _bits")
+        place = f"CAST(if({self._is_cut}, {self._place}, NULL) AS {self._place_type})"
+        search = rows.selectExpr("*", f"{place} AS _place", "0 AS _bits")
         for bit in reversed(range(len(self._cuts).bit_length())):
             listed = ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
             level = F.from_json(F.lit(f"[{listed}]"), f"array<{self._place_type}>")

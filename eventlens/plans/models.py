@@ -170,7 +170,7 @@ def _driver_days(spark: SparkSession, data_dir: str) -> DataFrame:
     who_and_when = ("driver_id", "start_time")
     fares = latest_fares(read_table(spark, data_dir, "taxi_fares"), *who_and_when, "tip", "total_fare")
     starts = latest_starts(read_table(spark, data_dir, "ride_events"), *who_and_when)
-    # Each record counts for the driver and date that it names itself.
+    # Each record counts under its own driver_id and date.
     entries = (
         fares.selectExpr("ride_id", "struct(*) AS fare")
         .join(starts.selectExpr("ride_id", "struct(*) AS ride"), "ride_id", "full")

@@ -102,4 +102,5 @@ def read_stored(
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the planner knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).to(columns.toNullable()).limit(0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.session import unique_name
 from eventlens.sources.folders import Folder
+from eventlens.sources.tables import no_rows
 
 # Partition numbers wrap around here, which bounds the size of a commit.
 MAX_PARTITIONS = 4096
@@ -113,4 +114,5 @@ class VersionedTable:
     def _read(self, spark: SparkSession, partitions: Iterable[str]) -> DataFrame:
         folders = self._current.partitions
         paths = [f"{self._data.path}/{folders[key]}/{_PARTITION}={key}" for key in partitions]
-        return spark.read.schema(self._current.schema).parquet(*paths)
+        schema = self._current.schema
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

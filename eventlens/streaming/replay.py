@@ -110,7 +110,7 @@ def word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The driver leaderboard from raw files, with its report lines."""
+    """The revenue leaderboard from raw files, with its report lines."""
     return replay_files(spark, data_dir, files.rank_drivers)
 
 
@@ -130,7 +130,7 @@ def ride_fare_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drivers_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The driver leaderboards as they would have been published live."""
+    """The revenue leaderboards as they would have been published live."""
     return replay_records(spark, data_dir, pairing.rank_drivers_live, "taxi_fares", "ride_events")
 
 

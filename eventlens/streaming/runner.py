@@ -44,6 +44,8 @@ _POSIX_SETTINGS = {
 }
 _settings_lock = threading.Lock()
 
+_JOB_ID = "_job_id"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -56,6 +58,7 @@ class Run:
         every: Keep running, and look for new files at this interval.
         max_files: The most files per feed and micro-batch.
         disorder: How far a row's ``arrived_at`` may lie behind that of rows which landed before it.
+            It must be the same in all runs on one checkpoint.
     """
 
     output: str
@@ -69,6 +72,13 @@ class Run:
         if self.final and self.every is not None:
             raise ValueError("A run cannot both keep going and be the final one")
 
+    @property
+    def trigger(self) -> dict[str, object]:
+        """The arguments for a stream writer's ``trigger``."""
+        if self.every is None:
+            return {"availableNow": True}
+        return {"processingTime": duration_text(self.every)}
+
     @property
     def source_options(self) -> dict[str, str]:
         """Options for a file source. No file is too old, since copies may keep their dates."""
@@ -89,6 +99,8 @@ def with_end_marker(feed: DataFrame, run: Run, **values: str) -> DataFrame:
     given as SQL in ``values``.
     """
     markers = _end_markers(feed.sparkSession, run)
+    if markers.names() and not run.final:
+        raise ValueError(f"The input of {run.checkpoint} has ended; any further row would be late")
     markers.create()
     rows = (
         feed.sparkSession.readStream.text(markers.path)
@@ -128,32 +140,41 @@ def run_to_table(stream: DataFrame, run: Run, name: str) -> DataFrame:
 
 def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], run: Run) -> None:
     """Run named queries side by side until all are done. If one fails, the others are stopped."""
-    if run.every is None:
-        trigger = {"availableNow": True}
-    else:
-        trigger = {"processingTime": duration_text(run.every)}
-
-    def process() -> None:
-        queries: list[StreamingQuery] = []
-        with ThreadPoolExecutor(len(writers)) as waiters:
-            try:
-                with _stream_settings(spark, run):
-                    for name, writer in writers.items():
-                        location = f"{run.checkpoint}/{name}"
-                        queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
-                for ended in as_completed(waiters.submit(q.awaitTermination) for q in queries):
-                    ended.result()
-            finally:
-                for query in queries:
-                    query.stop()
-
+    _bind_output(spark, run)
     if run.final:
-        # In limited micro-batches, the markers would overtake files that are still queued.
+        # In limited micro-batches, the marker would overtake files that are still queued.
         if run.max_files:
-            process()
+            _process(spark, writers, run)
         # A new marker each time also completes a final run that was interrupted.
         _end_markers(spark, run).publish(unique_name(), "end\n")
-    process()
+    _process(spark, writers, run)
+
+
+def _process(spark: SparkSession, writers: Mapping[str, DataStreamWriter], run: Run) -> None:
+    queries: list[StreamingQuery] = []
+    with ThreadPoolExecutor(len(writers)) as waiters:
+        try:
+            with _stream_settings(spark, run):
+                for name, writer in writers.items():
+                    location = f"{run.checkpoint}/{name}"
+                    queries.append(writer.trigger(**run.trigger).start(checkpointLocation=location))
+            for ended in as_completed(waiters.submit(query.awaitTermination) for query in queries):
+                ended.result()
+        finally:
+            for query in queries:
+                query.stop()
+
+
+def _bind_output(spark: SparkSession, run: Run) -> None:
+    """Refuse an output written under another checkpoint, whose batch numbers would pass for ours."""
+    checkpoint, output = Folder(spark, run.checkpoint), Folder(spark, run.output)
+    if not checkpoint.has(_JOB_ID):
+        checkpoint.publish(_JOB_ID, unique_name())
+    job_id = checkpoint.read(_JOB_ID)
+    if not output.has(_JOB_ID):
+        output.publish(_JOB_ID, job_id)
+    elif output.read(_JOB_ID) != job_id:
+        raise ValueError(f"{run.output} belongs to another checkpoint than {run.checkpoint}")
 
 
 def _end_markers(spark: SparkSession, run: Run) -> Folder:

@@ -33,6 +33,8 @@ COLUMNS = {
     "documents": {"doc_id": ID, "text": TEXT},
 }
 
+SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
+
 # New York's clocks skip from 02:00 to 03:00 on this day.
 MIDNIGHT = datetime(2024, 3, 10)
 
@@ -114,9 +116,10 @@ def run_sql(folder, sql):
 
 
 def assert_matches_sql(frame, folder, sql):
-    """The result has the columns and, in any order, exactly the rows that ``sql`` gives."""
+    """The result has the columns, the types and, in any order, exactly the rows that ``sql`` gives."""
     expected = run_sql(folder, sql)
-    assert frame.columns == [column[0] for column in expected.description]
+    types = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
+    assert frame.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in types]
     found, wanted = Counter(map(tuple, frame.collect())), Counter(expected.fetchall())
     extra, missing = list(found - wanted), list(wanted - found)
     assert found == wanted, f"unexpected: {extra[:3]}, missing: {missing[:3]}"

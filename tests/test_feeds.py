@@ -30,7 +30,7 @@ READINGS = {
         "+007": 7,
         "-9223372036854775808": -(2**63),
         "0" * 30 + "1": 1,
-        **dict.fromkeys(["9223372036854775808", "", " 1", "1 ", "1.0", "1e1", "+", "١", "1 "]),
+        **dict.fromkeys(["9223372036854775808", "", " 1", "1 ", "1.0", "1e1", "+", "\u0661", "1\u2028"]),
     },
     (FARES.feed, "start_time", "time"): {
         "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
@@ -123,9 +123,9 @@ def test_a_reader_gives_the_same_records_as_a_stream(spark, tmp_path):
 
 
 def test_only_lf_and_cr_end_a_line(spark, tmp_path):
-    (tmp_path / "text").write_bytes(" a\r\nb\rc d\x0be\n\nf\n".encode())
+    (tmp_path / "text").write_bytes(" a\r\nb\rc\u2028d\x0be\n\nf\n".encode())
     lines = [row.line for row in read_lines(spark, str(tmp_path)).collect()]
-    assert lines == [" a", "b", "c d\x0be", "", "f"]
+    assert lines == [" a", "b", "c\u2028d\x0be", "", "f"]
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, 2])
@@ -154,7 +154,7 @@ def test_line_numbers_hold_if_files_are_dealt_to_tasks_differently_later(spark,
 
 
 def test_restored_files_read_back_exactly(spark, tmp_path):
-    texts = ["﻿marked", "", " padded ", "券", ""]
+    texts = ["\ufeffmarked", "", " padded ", "券", ""]
     rows = sorted((name, n, text) for name in (".a", "b%20.gz") for n, text in enumerate(texts, 1))
     archive = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING")
     restore_files(archive, str(tmp_path))

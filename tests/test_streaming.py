@@ -8,14 +8,23 @@ from pathlib import Path
 
 import pytest
 
+from eventlens.functions.clock import from_instant
 from eventlens.operators.leaderboards import WORD_COUNTS
-from eventlens.operators.windows import Sliding
+from eventlens.operators.windows import Sliding, sliding_sum
 from eventlens.plans import words_sql
 from eventlens.sources.feed_store import FeedStore
 from eventlens.sources.feeds import FARES, InvalidRecordError
 from eventlens.sources.tables import read_stored
 from eventlens.streaming import files, fleet, pairing, replay, replay_sql, words
-from eventlens.streaming.runner import ROCKSDB_STATE, Run
+from eventlens.streaming.runner import (
+    ROCKSDB_STATE,
+    Run,
+    read_feed,
+    run_to_table,
+    with_arrival_time,
+    with_end_marker,
+    with_watermark,
+)
 from tests.tables import (
     assert_matches_sql,
     at,
@@ -100,6 +109,15 @@ def test_windows_are_reported_as_they_close_and_the_rest_at_the_end(spark, tmp_p
     for _ in range(2):
         assert words.count_words(spark, lines, replace(run, final=True)).count() == 12
     assert spark.conf.getAll == settings_before
+    with pytest.raises(ValueError, match="has ended"):
+        words.count_words(spark, lines, run)
+
+
+def test_an_output_cannot_be_continued_from_another_checkpoint(spark, tmp_path, run):
+    lines = land(tmp_path / "in", "text_lines", [line(at(), "a")])
+    words.track_word_totals(spark, lines, run)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        words.track_word_totals(spark, lines, replace(run, checkpoint=f"{tmp_path}/other"))
 
 
 @pytest.mark.parametrize(("job", "rows"), [(words.count_words, 18), (words.rank_words, 60)])
@@ -111,6 +129,19 @@ def test_limited_micro_batches_with_files_out_of_order(spark, tmp_path, run, job
     assert job(spark, lines, patient).count() == rows
 
 
+def test_a_watermarked_sum_leaves_late_rows_out_of_closed_windows_only(spark, tmp_path, run):
+    deliveries = [[(40, 1), (70, 10)], [(71, 0)], [(45, 100), (5, 1000)]]
+    for delivery in deliveries:
+        rows = [fare(1, 1, at(9), total, start_time=at(0, minute)) for minute, total in delivery]
+        this_run = replace(run, final=delivery is deliveries[-1])
+        fares = read_feed(spark, land(tmp_path / "in", "taxi_fares", rows), "taxi_fares", this_run)
+        feed = with_end_marker(with_arrival_time(fares, clock="start_time"), this_run)
+        sums = sliding_sum(with_watermark(feed, this_run), ["driver_id"], "total_fare", "event_time")
+        totals = sums.select(from_instant("window_end").alias("window_end"), "total")
+        stored = run_to_table(totals, this_run, "sums")
+    assert rows_of(stored) == [(at(1), 1), (at(1, 30), 111), (at(2), 10)]
+
+
 def test_an_expired_record_is_reported_and_forgotten_while_others_wait(spark, tmp_path, run):
     feed = [fare(1, 1, at(0)), fare(2, 2, at(0, 20)), fare(3, 3, at(0, 40))]
     fares = land(tmp_path / "fares", "taxi_fares", feed)
