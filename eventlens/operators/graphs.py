@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
 from eventlens.operators.joins import lookup_table
-from eventlens.sources.folders import Workspace
 
 # Steps chained into one job between two checks for convergence.
 WALK_STEPS_PER_PASS = 10

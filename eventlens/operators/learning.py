@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventlens.sources.folders import Workspace
+from eventlens.folders import Workspace
 
 # Keeps the normal equations solvable when features are collinear or rows are few.
 RIDGE = 1e-4

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
 from eventlens.operators.ordered import OrderedGroups, following, max_before, sum_before
-from eventlens.sources.folders import Workspace
 
 
 def top_n_per_window(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
 from eventlens.functions import geo
 from eventlens.functions.clock import DAY, HOUR
 from eventlens.operators import intervals, records
@@ -13,7 +14,6 @@ from eventlens.operators.quantiles import exact_percentiles
 from eventlens.operators.ranking import top_n_per_window
 from eventlens.operators.records import POSITIONS, ROUTE, latest_ends, latest_fares, with_route
 from eventlens.operators.windows import REVENUE_WINDOW, with_window_end
-from eventlens.sources.folders import Workspace
 from eventlens.sources.tables import read_table
 
 # A fare is an outlier beyond this factor of its distance's median, given enough rides to compare.

@@ -12,11 +12,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.folders import Folder
 from eventlens.session import concurrently, scratch_folder
 from eventlens.sources import feeds
 from eventlens.sources.feed_store import QUARANTINE_COLUMNS, FeedStore
 from eventlens.sources.feeds import FARES, LAYOUTS, RIDES, InvalidRecordError, Layout, check_lines
-from eventlens.sources.folders import Folder
 from eventlens.sources.tables import read_spread, read_table, write_table
 from eventlens.sources.text_files import read_numbered_lines, restore_files
 

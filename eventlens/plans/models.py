@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
 from eventlens.functions import geo
 from eventlens.functions.clock import HOUR, SECOND, elapsed
 from eventlens.operators import records
@@ -14,7 +15,6 @@ from eventlens.operators.forecast import weekly_forecast
 from eventlens.operators.learning import fit_log_linear, k_means, robust_z_scores
 from eventlens.operators.records import POSITIONS, latest_ends, latest_fares, latest_starts
 from eventlens.plans.fleet import overlapping_rides
-from eventlens.sources.folders import Workspace
 from eventlens.sources.tables import read_table
 
 # One ride id in five is kept from training, to measure the models on.

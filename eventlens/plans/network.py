@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
 from eventlens.functions import geo
 from eventlens.functions.clock import SECOND, elapsed
 from eventlens.operators.graphs import connected_components, random_walk_scores, shortest_paths
 from eventlens.operators.joins import lookup_table
 from eventlens.operators.quantiles import exact_percentiles
 from eventlens.operators.records import POSITIONS, has_plausible_times, latest_ends, with_route
-from eventlens.sources.folders import Workspace
 from eventlens.sources.tables import read_table
 
 

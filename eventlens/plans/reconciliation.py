@@ -7,18 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
 from eventlens.functions.clock import MINUTE, SECOND, elapsed
 from eventlens.operators import pairing
 from eventlens.operators.joins import lookup_table, nearest_in_time
-from eventlens.operators.records import (
-    FARE_FIELDS,
-    latest_fares,
-    latest_starts,
-    modulo_holdout,
-    ride_starts,
-)
+from eventlens.operators.records import FARE_FIELDS, latest_fares, latest_starts, modulo_holdout, ride_starts
 from eventlens.session import concurrently
-from eventlens.sources.folders import Workspace
 from eventlens.sources.tables import read_table, write_table
 
 RECOVERY_TOLERANCE = 5 * MINUTE

@@ -7,13 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.records import (
-    FARE_FIELDS,
-    TOTAL,
-    earning_fares,
-    latest_fares,
-    latest_per_key,
-)
+from eventlens.operators.records import FARE_FIELDS, TOTAL, earning_fares, latest_fares, latest_per_key
 from eventlens.operators.windows import sliding_sum, total_to_date
 from eventlens.session import scratch_folder
 from eventlens.sources.feed_store import FeedStore

@@ -11,20 +11,8 @@ from eventlens.operators.intervals import consecutive_runs, trailing_sum
 from eventlens.operators.leaderboards import TOP_DRIVERS, driver_leaderboard, revenue_per_driver
 from eventlens.operators.pairing import pair_once
 from eventlens.operators.ranking import standings, top_n_distinct_scores, top_n_per_window
-from eventlens.operators.records import (
-    HOLDOUT_MODULUS,
-    TOTAL,
-    earning_fares,
-    latest_fares,
-    ride_starts,
-)
-from eventlens.operators.windows import (
-    REVENUE_WINDOW,
-    Sliding,
-    sliding_sum,
-    total_to_date,
-    tumbling,
-)
+from eventlens.operators.records import HOLDOUT_MODULUS, TOTAL, earning_fares, latest_fares, ride_starts
+from eventlens.operators.windows import REVENUE_WINDOW, Sliding, sliding_sum, total_to_date, tumbling
 from eventlens.session import scratch_folder
 from eventlens.sources.tables import read_table, write_report, write_table
 

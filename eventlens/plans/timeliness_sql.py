@@ -90,9 +90,8 @@ WITH records AS (
 ), hours AS (
     SELECT kind, date_trunc('hour', arrived_at) AS arrival_hour, count(*) AS records,
            count(event_time) AS n,
-           list_sort(list(floor((epoch_us(arrived_at) - epoch_us(event_time)) / 1000)::BIGINT),
-                     'ASC', 'NULLS LAST') AS lags
-    FROM records GROUP BY ALL
+           list_sort(list(if(micros < 0, micros - 999, micros) // 1000), 'ASC', 'NULLS LAST') AS lags
+    FROM (SELECT *, epoch_us(arrived_at) - epoch_us(event_time) AS micros FROM records) GROUP BY ALL
 )
 SELECT kind, arrival_hour, records, records - n AS untimed, lags[1] AS min_ms,
        lags[(n + 1) // 2] AS median_ms, lags[(99 * n + 99) // 100] AS p99_ms, lags[n] AS max_ms

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventlens.folders import Folder
 from eventlens.session import scratch_folder, unique_name
-from eventlens.sources.folders import Folder
 
 SCHEMAS = {
     "taxi_fares": """

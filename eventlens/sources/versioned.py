@@ -9,8 +9,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.folders import Folder
 from eventlens.session import unique_name
-from eventlens.sources.folders import Folder
 from eventlens.sources.tables import no_rows
 
 # Partition numbers wrap around here, which bounds the size of a commit.

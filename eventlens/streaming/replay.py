@@ -12,9 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.folders import Folder
 from eventlens.functions.clock import SECOND, period_number
 from eventlens.session import concurrently, scratch_folder
-from eventlens.sources.folders import Folder
 from eventlens.sources.tables import read_spread, read_table
 from eventlens.sources.text_files import restore_files
 from eventlens.streaming import files, fleet, pairing, words

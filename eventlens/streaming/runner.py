@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventlens.folders import Folder
 from eventlens.functions.clock import MILLISECOND, duration_text, from_instant, to_instant
 from eventlens.session import is_local, unique_name
-from eventlens.sources.folders import Folder
 from eventlens.sources.tables import SCHEMAS, read_stored
 
 # No real record is this late. Rows from here on are end markers; see :func:`with_end_marker`.

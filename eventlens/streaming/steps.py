@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.folders import Folder
 from eventlens.functions.clock import MICROSECOND, period_number, period_start
 from eventlens.session import concurrently
-from eventlens.sources.folders import Folder
 from eventlens.sources.tables import append_batch, no_rows, route_batch, write_report
 from eventlens.streaming.runner import END_OF_INPUT, Run, run_batches
 

@@ -12,7 +12,7 @@ from tests.tables import at
 
 RECORDS = 900
 ODD_RIDE_IDS = [0, -1000, 2000, -7, -(2**63), 2**63 - 1]
-ODD_TIMES = [datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2000, 1, 1)]
+ODD_TIMES = [datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(1500, 3, 1), datetime(2000, 1, 1)]
 ODD_DEGREES = [0.0, -999.0, 180.0, -90.0, 91.0, float("inf")]
 AMOUNTS = [Decimal(text) for text in "10 10 10 20 30 30.01 3.33 0 -10 9999999999.99".split()]
 VOCABULARY = "a a a b B b_1 42 café cafe\u0301 don't 中文 \U0001f695 x\u00a0y \t".split(" ")

@@ -122,7 +122,7 @@ def assert_matches_sql(frame, folder, sql):
     assert frame.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in types]
     found, wanted = Counter(map(tuple, frame.collect())), Counter(expected.fetchall())
     extra, missing = list(found - wanted), list(wanted - found)
-    assert found == wanted, f"unexpected: {extra[:3]}, missing: {missing[:3]}"
+    assert found == wanted, f"{folder}: unexpected: {extra[:3]}, missing: {missing[:3]}"
 
 
 def _write(path, table, rows):

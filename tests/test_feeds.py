@@ -8,14 +8,7 @@ from pyspark.errors import PySparkException
 
 from eventlens.plans import ingest
 from eventlens.sources.feed_store import FeedStore
-from eventlens.sources.feeds import (
-    FARES,
-    RIDES,
-    InvalidRecordError,
-    check_lines,
-    read_fares,
-    read_rides,
-)
+from eventlens.sources.feeds import FARES, RIDES, InvalidRecordError, check_lines, read_fares, read_rides
 from eventlens.sources.text_files import read_lines, read_numbered_lines, restore_files
 from eventlens.streaming.runner import Run, run_to_table
 from tests.tables import land_gzip, rows_of

@@ -20,6 +20,7 @@ from eventlens.plans import (
     words,
     words_sql,
 )
+from eventlens.session import concurrently
 from eventlens.streaming import replay, replay_sql
 from tests.tables import assert_matches_sql
 
@@ -92,8 +93,9 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["recorded", "awkward", "empty"])
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), folder, EXPECTED[job])
+def test_job_matches_sql(spark, recorded, awkward, empty, job):
+    def compare(folder):
+        assert_matches_sql(job(spark, folder), folder, EXPECTED[job])
+
+    concurrently(spark, compare, [recorded, awkward, empty])

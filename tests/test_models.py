@@ -10,13 +10,7 @@ import numpy as np
 import pytest
 
 from eventlens.plans import models
-from eventlens.plans.shared_sql import (
-    LATEST_FARES,
-    LATEST_STARTS,
-    PLAUSIBLE_TIMES,
-    ROUTES,
-    USABLE_START,
-)
+from eventlens.plans.shared_sql import LATEST_FARES, LATEST_STARTS, PLAUSIBLE_TIMES, ROUTES, USABLE_START
 from tests.tables import at, end, fare, read_rows, rows_of, run_sql, start, write_tables
 
 CUTOFF = datetime(2024, 3, 8)

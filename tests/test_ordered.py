@@ -4,13 +4,7 @@ import random
 
 import pytest
 
-from eventlens.operators.ordered import (
-    OrderedGroups,
-    following,
-    max_before,
-    min_after,
-    sum_before,
-)
+from eventlens.operators.ordered import OrderedGroups, following, max_before, min_after, sum_before
 from tests.tables import rows_of
 
 SCHEMA = "key STRING, tick INT, id INT, value INT"

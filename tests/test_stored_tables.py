@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from eventlens import session
+from eventlens.folders import Folder, Workspace
 from eventlens.plans import refresh, refresh_sql, words
 from eventlens.plans.shared_sql import revenue_of
-from eventlens.sources.folders import Folder, Workspace
 from eventlens.sources.tables import append_batch, read_stored, read_table, route_batch, write_table
 from eventlens.sources.versioned import VersionedTable
 from tests.tables import assert_matches_sql, at, line, rows_of, write_tables
