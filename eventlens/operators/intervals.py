@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.clock import period_number, period_start
+from eventlens.functions.clock import floor_time, period_number, period_start
 from eventlens.operators.ordered import OrderedGroups, Running, max_before, sum_before
 
 
@@ -39,20 +39,14 @@ def peak_concurrency(
     intervals: DataFrame, width: timedelta, like: DataFrame | None = None
 ) -> DataFrame:
     """Per ``period_start``: the ``intervals`` open in it, the ``peak`` at once and first ``peak_at``."""
-
-    def changes(rows: DataFrame) -> DataFrame:
-        return cut_at_periods(rows.select("start_time", "end_time"), width).selectExpr(
-            "period_start", "stack(2, start_time, 1, end_time, -1) AS (instant, change)"
-        )
-
     instants = (
-        changes(intervals)
+        cut_at_periods(intervals, width)
+        .selectExpr("period_start", "stack(2, start_time, 1, end_time, -1) AS (instant, change)")
         .groupBy("period_start", "instant")
         .agg(F.expr("sum(change) AS net"), F.expr("count_if(change > 0) AS opened"))
     )
-    periods = OrderedGroups(
-        changes(intervals if like is None else like), ["period_start"], ["instant"]
-    )
+    starts = _in_first_period(intervals if like is None else like, width)
+    periods = OrderedGroups(starts.withColumnRenamed("start_time", "instant"), ["period_start"], ["instant"])
     return (
         periods.scan(instants, open_before=sum_before("net"))
         .groupBy("period_start")
@@ -72,14 +66,9 @@ def busy_stretches(
     Returns the key, ``period_start``, the number of ``stretches``, their total length ``busy`` and
     the ``longest_idle`` gap between two of them.
     """
-    pieces = _sweep(
-        intervals,
-        like,
-        lambda rows: cut_at_periods(rows.select(key, row_id, "start_time", "end_time"), width),
-        [key, "period_start"],
-        ["start_time", row_id],
-        reach=max_before("end_time"),
-    )
+    starts = _in_first_period(intervals if like is None else like, width)
+    groups = OrderedGroups(starts, [key, "period_start"], ["start_time", row_id])
+    pieces = groups.scan(cut_at_periods(intervals, width), reach=max_before("end_time"))
     return pieces.groupBy(key, "period_start").agg(
         F.expr("count_if(reach IS NULL OR start_time > reach) AS stretches"),
         F.expr("sum(greatest(end_time, reach) - greatest(start_time, reach)) AS busy"),
@@ -164,6 +153,11 @@ def consecutive_runs(rows: DataFrame, key: str, time: str, step: timedelta) -> G
     return rows.withColumn("run", period_number(time, step) - place).groupBy(key, "run")
 
 
+def _in_first_period(intervals: DataFrame, width: timedelta) -> DataFrame:
+    """A cheap likeness of :func:`cut_at_periods`, good enough to find hot groups."""
+    return intervals.withColumn("period_start", floor_time("start_time", width))
+
+
 def _sweep(
     rows: DataFrame,
     like: DataFrame | None,

@@ -96,14 +96,11 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timed_rides(spark: SparkSession, data_dir: str, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """The rides with plausible times and known ``keys``: once each, and as they were received."""
-
-    def counted(ends: DataFrame) -> DataFrame:
-        return ends.where(records.has_plausible_times()).dropna(subset=["ride_id", *keys])
-
+    """The rides with plausible times and known ``keys``, and the raw end events as their likeness."""
     events = _events(spark, data_dir)
-    once = latest_ends(events, *keys, "start_time", "end_time")
-    return counted(once), counted(records.ride_ends(events))
+    rides = latest_ends(events, *keys, "start_time", "end_time").where(records.has_plausible_times())
+    known = ["ride_id", *keys]
+    return rides.dropna(subset=known), records.ride_ends(events).dropna(subset=known)
 
 
 def _priced_routes(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
@@ -18,6 +19,8 @@ from eventlens.functions.clock import MILLISECOND, duration_text, from_instant,
 from eventlens.session import is_local, unique_name
 from eventlens.sources.tables import SCHEMAS, read_stored
 
+log = logging.getLogger(__name__)
+
 # No real record is this late. Rows from here on are end markers; see :func:`with_end_marker`.
 END_OF_INPUT = "TIMESTAMP_NTZ '+10001-01-01 00:00:00'"
 
@@ -126,6 +129,13 @@ def with_arrival_time(rows: DataFrame, clock: str | None = None) -> DataFrame:
     return rows.withColumn("arrived_at", F.col(clock) if clock else from_instant("current_timestamp()"))
 
 
+def warn_of_late_rows(run: Run) -> None:
+    """Tell the operator that a feed broke its promise of order."""
+    log.warning(
+        "Rows landed more than %s out of order, and may be missing from %s", run.disorder, run.output
+    )
+
+
 def run_batches(stream: DataFrame, run: Run, handle: Callable[[DataFrame, int], None]) -> None:
     """Run a stream, passing each micro-batch and its number to the idempotent ``handle``."""
     run_queries(stream.sparkSession, {"query": stream.writeStream.foreachBatch(handle)}, run)
@@ -163,6 +173,9 @@ def _process(spark: SparkSession, writers: Mapping[str, DataStreamWriter], run:
         finally:
             for query in queries:
                 query.stop()
+    states = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
+        warn_of_late_rows(run)
 
 
 def _bind_output(spark: SparkSession, run: Run) -> None:

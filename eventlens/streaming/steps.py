@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from eventlens.folders import Folder
 from eventlens.functions.clock import MICROSECOND, period_number, period_start
 from eventlens.session import concurrently
 from eventlens.sources.tables import append_batch, no_rows, route_batch, write_report
-from eventlens.streaming.runner import END_OF_INPUT, Run, run_batches
+from eventlens.streaming.runner import END_OF_INPUT, Run, run_batches, warn_of_late_rows
 
 _BEFORE_ALL_INPUT = "TIMESTAMP_NTZ '-10001-01-01 00:00:00'"
 
@@ -103,7 +102,7 @@ def run_in_arrival_order(
         with Step(batch.sparkSession, run.output, carried, number) as step:
             held = step.recall("held_back", batch.schema).selectExpr("*", "false AS is_new")
             rows = step.cache(held.union(batch.selectExpr("*", "true AS is_new")))
-            progress = _progress(rows, feeds, run.disorder)
+            progress = _progress(rows, feeds, run)
             rows, is_settled = rows.drop("is_new"), F.col("arrived_at") < progress.now
             step.remember("held_back", rows.where(~is_settled))
             process(step, rows.where(is_settled).where(f"arrived_at < {END_OF_INPUT}"), progress)
@@ -113,7 +112,7 @@ def run_in_arrival_order(
     run_batches(stream, run, handle)
 
 
-def _progress(rows: DataFrame, feeds: Sequence[str], disorder: timedelta) -> Progress:
+def _progress(rows: DataFrame, feeds: Sequence[str], run: Run) -> Progress:
     """Each feed's latest row is always among those held back, so they tell where it stood."""
 
     def reached(among: str) -> Column:
@@ -121,5 +120,8 @@ def _progress(rows: DataFrame, feeds: Sequence[str], disorder: timedelta) -> Pro
         clocks = ", ".join(f"coalesce({time}, {_BEFORE_ALL_INPUT})" for time in latest)
         return period_number(f"array_min(array({clocks}))", MICROSECOND)
 
-    micros = rows.agg(reached("NOT is_new"), reached("true")).first()
-    return Progress(*(period_start(f"{n}L", MICROSECOND) - disorder for n in micros))
+    earliest_new = period_number("min(arrived_at) FILTER (WHERE is_new)", MICROSECOND)
+    before, now, earliest = rows.agg(reached("NOT is_new"), reached("true"), earliest_new).first()
+    if earliest is not None and before - earliest > run.disorder // MICROSECOND:
+        warn_of_late_rows(run)
+    return Progress(*(period_start(f"{micros}L", MICROSECOND) - run.disorder for micros in (before, now)))

@@ -146,6 +146,13 @@ def test_line_numbers_hold_if_files_are_dealt_to_tasks_differently_later(spark,
     assert rows_of(numbered) == [(f"{name}.gz", n, str(n)) for name in "abcd" for n in range(1, 4)]
 
 
+def test_the_lines_of_an_outsized_file_are_parsed_by_many_tasks(spark, tmp_path):
+    land_gzip(tmp_path, "small.gz", range(10))
+    lines = read_numbered_lines(spark, land_gzip(tmp_path, "huge.gz", range(4000)))
+    per_task = lines.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 1000
+
+
 def test_restored_files_read_back_exactly(spark, tmp_path):
     texts = ["\ufeffmarked", "", " padded ", "券", ""]
     rows = sorted((name, n, text) for name in (".a", "b%20.gz") for n, text in enumerate(texts, 1))

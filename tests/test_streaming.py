@@ -129,6 +129,13 @@ def test_limited_micro_batches_with_files_out_of_order(spark, tmp_path, run, job
     assert job(spark, lines, patient).count() == rows
 
 
+@pytest.mark.parametrize("job", [words.count_words, words.rank_words])
+def test_rows_that_land_too_late_are_warned_of(spark, tmp_path, run, caplog, job):
+    for minute, is_late in [(5, False), (5, False), (0, True)]:
+        job(spark, land(tmp_path / "in", "text_lines", [line(at(0, minute), "a")]), run)
+        assert ("out of order" in caplog.text) == is_late
+
+
 def test_a_watermarked_sum_leaves_late_rows_out_of_closed_windows_only(spark, tmp_path, run):
     deliveries = [[(40, 1), (70, 10)], [(71, 0)], [(45, 100), (5, 1000)]]
     for delivery in deliveries:
