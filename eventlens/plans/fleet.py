@@ -24,7 +24,11 @@ FARE_BAND = 100
 
 
 def busiest_pickup_cells(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """The map cells with the most pickups in each sliding hour."""
+    """The map cells with the most pickups in each sliding hour.
+
+    A ride counts once, by its latest start event, if that has a time and a usable position. Ties go
+    to the cell further west, then further south.
+    """
     starts = records.pickups(_events(spark, data_dir), "start_time", "passenger_cnt")
     counts = (
         with_window_end(starts, "start_time", REVENUE_WINDOW)
@@ -35,7 +39,10 @@ def busiest_pickup_cells(spark: SparkSession, data_dir: str, n: int = 3) -> Data
 
 
 def top_routes(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Each day's routes between map cells that bring in the most money."""
+    """Each day's routes between map cells that bring in the most money.
+
+    Route and date come from a ride's latest end event, and the money from its latest fare.
+    """
     totals = (
         _priced_routes(spark, data_dir, from_end=["start_time"], from_fare=[])
         .groupBy(F.to_date("start_time").alias("ride_date"), *ROUTE)
@@ -45,7 +52,11 @@ def top_routes(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fares far above or below the median of rides that cross as many map cells."""
+    """The fares far above or below the median of rides that cross as many map cells.
+
+    ``distance`` counts cells east-west plus north-south. Distances with too few rides for a
+    trustworthy median flag nothing.
+    """
     rides = Workspace(spark, "priced_rides").save(
         _priced_routes(spark, data_dir, from_end=[], from_fare=["driver_id"]).selectExpr(
             "ride_id", "driver_id", "abs(to_x - from_x) + abs(to_y - from_y) AS distance", "total_fare"
@@ -66,14 +77,22 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per clock hour: the rides under way in it, and the most at one instant."""
+    """Per clock hour: the rides under way in it, and the most at one instant.
+
+    This sizes the fleet that the peak needs. Times come from each ride's latest end event; rides
+    that last no time or over a day are clock errors and do not count.
+    """
     rides, received = _timed_rides(spark, data_dir)
     hours = intervals.peak_concurrency(rides, HOUR, like=received)
     return hours.withColumnsRenamed({"period_start": "hour_start", "intervals": "rides"})
 
 
 def taxi_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per taxi and day: the time spent on rides and the longest wait between two."""
+    """Per taxi and day: the time spent on rides and the longest wait between two.
+
+    Overlapping or touching rides merge into one stretch, so no time counts twice, and a stretch
+    that crosses midnight is divided between the days.
+    """
     rides, received = _timed_rides(spark, data_dir, "taxi_id")
     return intervals.busy_stretches(rides, "taxi_id", "ride_id", DAY, like=received).selectExpr(
         "taxi_id",
@@ -85,7 +104,10 @@ def taxi_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides during which the same driver was on others, a sign of a shared account."""
+    """The rides during which the same driver was on others, a sign of a shared account.
+
+    ``n_overlaps`` counts those other rides, in any taxi. Rides that merely touch do not overlap.
+    """
     rides, received = _timed_rides(spark, data_dir, "driver_id")
     counted = intervals.count_overlaps(rides, "driver_id", "ride_id", like=received)
     return counted.where("n_overlaps > 0")

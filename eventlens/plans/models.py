@@ -40,14 +40,20 @@ DAMPING_RECORDS = 3
 
 
 def pickup_zones(spark: SparkSession, data_dir: str, zones: int = 12) -> DataFrame:
-    """The centres around which pickups cluster, as candidate sites for taxi stands."""
+    """The centres around which pickups cluster, as candidate sites for taxi stands.
+
+    Zones are k-means clusters of start positions, in plain degrees, numbered from west to east.
+    """
     starts = records.pickups(read_table(spark, data_dir, "ride_events"))
     clusters = k_means(starts, "start_lon", "start_lat", zones, ZONE_TOLERANCE)
     return clusters.toDF("zone_no", "lon", "lat", "pickups")
 
 
 def lost_fare_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price the rides whose fare is ``missing``, beside ``test`` rides that show the model's error."""
+    """Price the rides whose fare is ``missing``, beside ``test`` rides that show the model's error.
+
+    The model learns the fare from distance, duration and passengers, on all other rides.
+    """
     fares = latest_fares(read_table(spark, data_dir, "taxi_fares"), "total_fare")
     rides = Workspace(spark, "priced_rides").save(
         _measured_rides(spark, data_dir)
@@ -69,7 +75,10 @@ def lost_fare_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict how long the test rides take from where and when they go, beside what they took."""
+    """Predict how long the test rides take from where and when they go, beside what they took.
+
+    The model learns from the distance, time of day, kind of day and passengers of all other rides.
+    """
     rides = Workspace(spark, "timed_rides").save(_measured_rides(spark, data_dir))
     # Traffic follows the time of day, in one way on workdays and in another on weekends.
     waves = [f"{wave}(day_angle * {n})" for n in (1, 2, 3) for wave in ("sin", "cos")]
@@ -90,7 +99,10 @@ def ride_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = FORECAST_FROM, hours: int = FORECAST_HOURS
 ) -> DataFrame:
-    """Forecast each area's hourly pickups from ``cutoff`` on, using only the pickups before it."""
+    """Forecast each area's hourly pickups from ``cutoff`` on, using only the pickups before it.
+
+    Every area with earlier pickups gets a row per hour, with the ``actual`` count for comparison.
+    """
     starts = records.pickups(read_table(spark, data_dir, "ride_events"), "start_time")
     zero_hour = f"TIMESTAMP_NTZ '{cutoff}'"
     area = ["area_x", "area_y"]

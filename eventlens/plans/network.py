@@ -16,7 +16,10 @@ from eventlens.sources.tables import read_table
 
 
 def driver_taxi_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's fleet: all drivers and taxis connected to them through shared taxis."""
+    """Each driver's fleet: all drivers and taxis connected to them through shared taxis.
+
+    Any ride event links its driver and taxi. A fleet is named by its smallest ``driver_id``.
+    """
     workspace = Workspace(spark, "fleets")
     events = read_table(spark, data_dir, "ride_events")
     links = workspace.save(events.select("driver_id", "taxi_id").dropna().distinct())
@@ -41,7 +44,11 @@ def driver_taxi_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score map cells by how much time a taxi that keeps following rides would spend there."""
+    """Score map cells by how much time a taxi that keeps following rides would spend there.
+
+    This is PageRank over cells, with one link per finished ride. Unlike ``arrivals``, the score
+    also rewards being reached from other busy cells. Scores sum to 1.
+    """
     rides = _rides_between_cells(spark, data_dir)
     flows = Workspace(spark, "flows").save(rides.groupBy("src", "dst").agg(F.expr("count(*) AS weight")))
     traffic = (
@@ -54,7 +61,11 @@ def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quickest way from the busiest pickup cell to every other, chaining typical ride times."""
+    """The quickest way from the busiest pickup cell to every other, chaining typical ride times.
+
+    The rides from one cell to another form a one-way leg, which takes their median duration. Cells
+    that no chain of legs reaches are left out.
+    """
     timed = _rides_between_cells(spark, data_dir, "start_time", "end_time")
     seconds_rounded_up = -elapsed("end_time", "start_time", SECOND)
     rides = Workspace(spark, "rides").save(

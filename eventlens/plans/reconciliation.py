@@ -28,7 +28,11 @@ def ride_start_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_fare_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fare beside each start of its ride, whichever arrived first."""
+    """Each fare beside each start of its ride, whichever arrived first.
+
+    Repeats multiply, which shows every version of a ride but must not be summed; :func:`pair_once`
+    is for that.
+    """
     joined = pairing.join_rides_fares(_fares(spark, data_dir), _starts(spark, data_dir))
     return joined.selectExpr(
         "fare.fare_id",
@@ -70,7 +74,11 @@ def unmatched_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fares and starts paired in arrival order, so that repeated ride ids do not multiply."""
+    """Fares and starts paired in arrival order, so that repeated ride ids do not multiply.
+
+    Every record appears once: ``matched``, ``overwritten`` by a repeat while it waited, or left as
+    ``unmatched_fare`` or ``unmatched_ride``.
+    """
     pairs = pairing.pair_once(
         _fares(spark, data_dir).select("ride_id", "arrived_at", "fare_id", "total_fare"),
         _starts(spark, data_dir).select("ride_id", "arrived_at", "event_id"),
@@ -124,7 +132,11 @@ def pair_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_fare_recovery(
     spark: SparkSession, data_dir: str, within: timedelta = RECOVERY_TOLERANCE
 ) -> DataFrame:
-    """Suggest a ride for each unmatched fare: the same taxi's unmatched start nearest in time."""
+    """Suggest a ride for each unmatched fare: the same taxi's unmatched start nearest in time.
+
+    Terminals that are offline make up ride ids, which strands both halves of a ride. A fare without
+    a start ``within`` reach gets nulls, and one start may be suggested for several fares.
+    """
     fares = _fares(spark, data_dir).select("fare_id", "ride_id", "taxi_id", "start_time")
     starts = _starts(spark, data_dir).select("event_id", "ride_id", "taxi_id", "start_time")
     # Orphans are read several times, and their skew cannot be told from the feeds'.
@@ -139,7 +151,11 @@ def orphan_fare_recovery(
 
 
 def trip_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one row per ride as ``<output>/trips``, from its latest start, end and fare."""
+    """Store one row per ride as ``<output>/trips``, from its latest start, end and fare.
+
+    Where they disagree, the start is trusted over the end and the end over the fare. ``has_start``,
+    ``has_end`` and ``has_fare`` say which of them exist.
+    """
     events = read_table(spark, data_dir, "ride_events")
     pickup = ("start_lon", "start_lat", "passenger_cnt")
     payment = ("payment_type", "tip", "total_fare")

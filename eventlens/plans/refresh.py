@@ -44,7 +44,7 @@ def refresh_revenue(fares: DataFrame, output: str, through: date) -> None:
     entries = entries.select("load_date", *_REVENUE_KEY, "total")
     if table.version > 0:
         # Stored totals have no load date, so they sort first, as the opening balance.
-        opening = table.read().join(entries, _REVENUE_KEY, "left_semi")
+        opening = table.read_around(entries).join(entries, _REVENUE_KEY, "left_semi")
         entries = entries.unionByName(opening, allowMissingColumns=True)
     log = entries.select(
         "load_date",

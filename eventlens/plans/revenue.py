@@ -22,7 +22,11 @@ _EARNINGS = ("driver_id", "start_time", "total_fare")
 def driver_revenue(
     spark: SparkSession, data_dir: str, window: Sliding = REVENUE_WINDOW
 ) -> DataFrame:
-    """Each driver's fares per sliding window, counting every record received."""
+    """Each driver's fares per sliding window, counting every record received.
+
+    Repeats count again and no ride is required, which makes this the gross figure to compare the
+    leaderboards with.
+    """
     return revenue_per_driver(read_table(spark, data_dir, "taxi_fares"), window)
 
 
@@ -64,7 +68,10 @@ def top_drivers_rewindowed(
 
 
 def hourly_top_tips(spark: SparkSession, data_dir: str, n: int = TOP_DRIVERS) -> DataFrame:
-    """The drivers with the most tips in each clock hour, after corrections."""
+    """The drivers with the most tips in each clock hour, after corrections.
+
+    Equal sums each take a place, the smaller ``driver_id`` first.
+    """
     fares = read_table(spark, data_dir, "taxi_fares")
     tipped = latest_fares(fares, "driver_id", "start_time", "tip").dropna()
     sums = sliding_sum(tipped, ["driver_id"], "tip", "start_time", tumbling(HOUR))
@@ -73,7 +80,10 @@ def hourly_top_tips(spark: SparkSession, data_dir: str, n: int = TOP_DRIVERS) ->
 
 
 def driver_trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ride's final fare with what its driver took in the hour up to it."""
+    """Each ride's final fare with what its driver took in the hour up to it.
+
+    The hour includes the fare itself and any others that start at the same instant.
+    """
     fares = read_table(spark, data_dir, "taxi_fares")
     final = earning_fares(latest_fares(fares, *_EARNINGS))
     trailing = trailing_sum(
@@ -83,7 +93,11 @@ def driver_trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every driver's rank per sliding window, their rank one slide before, and the gap to the top."""
+    """Every driver's rank per sliding window, their rank one slide before, and the gap to the top.
+
+    Each ride's latest fare counts. Equal totals share a rank, and ``prev_rnk`` is null after a
+    window without fares.
+    """
     revenue = _corrected_revenue(spark, data_dir).select("window_end", "driver_id", "total")
     # A driver has one row per window, however many fares they have.
     history = Window.partitionBy("driver_id").orderBy("window_end")
@@ -97,7 +111,10 @@ def driver_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard_streaks(spark: SparkSession, data_dir: str, n: int = TOP_DRIVERS) -> DataFrame:
-    """The unbroken runs of windows in which a driver stayed on the leaderboard."""
+    """The unbroken runs of windows in which a driver stayed on the leaderboard.
+
+    The leaderboards here count each ride's latest fare, whether or not a start backs it.
+    """
     places = driver_leaderboard(_corrected_revenue(spark, data_dir), n)
     streaks = consecutive_runs(places, "driver_id", "window_end", REVENUE_WINDOW.slide).agg(
         F.expr("min(window_end) AS first_end"),
@@ -109,7 +126,10 @@ def leaderboard_streaks(spark: SparkSession, data_dir: str, n: int = TOP_DRIVERS
 
 
 def top_drivers_per_area(spark: SparkSession, data_dir: str, n: int = TOP_DRIVERS) -> DataFrame:
-    """The best-earning drivers of each day in each pickup area."""
+    """The best-earning drivers of each day in each pickup area.
+
+    A ride's latest fare gives the date, the earner and the amount, and its latest start the area.
+    """
     fares = earning_fares(latest_fares(read_table(spark, data_dir, "taxi_fares"), *_EARNINGS))
     areas = records.with_pickup_area(records.pickups(read_table(spark, data_dir, "ride_events")))
     per = ["ride_date", "area_x", "area_y"]
@@ -148,7 +168,11 @@ def driver_daily_statements(
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides, drivers, revenue and tips by day and payment type, with subtotals and a grand total."""
+    """Rides, drivers, revenue and tips by day and payment type, with subtotals and a grand total.
+
+    Each ride's latest fare counts. Payment types are not cleaned up, and ``grain`` tells a
+    subtotal's null from a payment type that is null.
+    """
     fares = read_table(spark, data_dir, "taxi_fares")
     # Reducing to one row per driver first keeps the cube from multiplying single fares.
     per_driver = (

@@ -24,14 +24,21 @@ _FARE_ARRIVAL = ("arrived_at", "fare_id")
 
 
 def fare_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watermark that each fare met on arrival, and whether it was out of order."""
+    """The watermark that each fare met on arrival, and whether it was out of order.
+
+    The watermark is the latest start time among all fares that came earlier, less a millisecond, so
+    one terminal with a fast clock moves it for everyone.
+    """
     fares = read_table(spark, data_dir, "taxi_fares").select(*_FARE_ARRIVAL, "start_time")
     met = ascending_watermark(fares, "start_time", _FARE_ARRIVAL)
     return met.select("fare_id", "start_time", "watermark", "out_of_order")
 
 
 def driver_revenue_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding driver revenue as a live job that allows no lateness would report it."""
+    """Sliding driver revenue as a live job that allows no lateness would report it.
+
+    A fare counts only in those of its windows that no earlier fare's start time has closed.
+    """
     fares = read_table(spark, data_dir, "taxi_fares")
     return (
         earning_fares(drop_late(fares, "start_time", REVENUE_WINDOW, _FARE_ARRIVAL))
@@ -58,7 +65,10 @@ def late_fares(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def watermark_delay_tradeoff(
     spark: SparkSession, data_dir: str, delays: Sequence[int] = WATERMARK_DELAYS
 ) -> DataFrame:
-    """For each watermark delay in seconds: the fares by windows missed, and the revenue lost."""
+    """For each watermark delay in seconds: the fares by windows missed, and the revenue lost.
+
+    A fare lies in two windows. ``lost_total`` sums the fares that would miss both.
+    """
     fares = read_table(spark, data_dir, "taxi_fares")
     met = ascending_watermark(
         fares.select(*_FARE_ARRIVAL, "start_time", "total_fare"), "start_time", _FARE_ARRIVAL
@@ -84,7 +94,11 @@ def watermark_delay_tradeoff(
 def pairing_timeout_tradeoff(
     spark: SparkSession, data_dir: str, timeouts: Sequence[int] = PAIRING_TIMEOUTS
 ) -> DataFrame:
-    """For each pairing timeout in seconds: the rides paired, those given up, and their revenue."""
+    """For each pairing timeout in seconds: the rides paired, those given up, and their revenue.
+
+    A ride waits from the first arrival of one half to the first arrival of the other. Rides that
+    never get both halves are not the timeout's doing, and are left out.
+    """
     first_fares = (
         read_table(spark, data_dir, "taxi_fares")
         .groupBy("ride_id")
@@ -112,7 +126,10 @@ def pairing_timeout_tradeoff(
 
 
 def pairing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At the end of each half hour with arrivals: the rides still missing a half, and those paired."""
+    """At the end of each half hour with arrivals: the rides still missing a half, and those paired.
+
+    Nothing times out here, so the waiting counts show the state that unbounded pairing would hold.
+    """
     fares = read_table(spark, data_dir, "taxi_fares")
     starts = ride_starts(read_table(spark, data_dir, "ride_events"))
     both = fares.selectExpr("ride_id", "arrived_at", "true AS is_fare").union(
@@ -150,7 +167,11 @@ def pairing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per kind of record and hour of arrival: exact percentiles of the time taken to arrive."""
+    """Per kind of record and hour of arrival: exact percentiles of the time taken to arrive.
+
+    A lag runs from the record's own time to its arrival, and is negative under a fast clock.
+    Records without a time of their own are ``untimed``.
+    """
     fares = read_table(spark, data_dir, "taxi_fares").selectExpr(
         "'fare' AS kind", "arrived_at", "start_time AS event_time"
     )

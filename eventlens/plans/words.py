@@ -77,7 +77,10 @@ def top_words_per_sender(spark: SparkSession, data_dir: str, n: int = TOP_WORDS)
 
 
 def top_phrases(spark: SparkSession, data_dir: str, n: int = TOP_WORDS) -> DataFrame:
-    """The most frequent two-word phrases of each sliding window."""
+    """The most frequent two-word phrases of each sliding window.
+
+    A phrase is two consecutive words of one line, whatever separates them.
+    """
     lines = read_spread(spark, data_dir, "text_lines")
     panes = pane_counts(phrases(lines), ["phrase"], "arrived_at", WORD_WINDOW)
     return leaderboards.most_frequent(panes, "phrase", n)
@@ -86,7 +89,10 @@ def top_phrases(spark: SparkSession, data_dir: str, n: int = TOP_WORDS) -> DataF
 def trending_words(
     spark: SparkSession, data_dir: str, n: int = TOP_WORDS, window: Sliding = WORD_WINDOW
 ) -> DataFrame:
-    """The words that gained most in each sliding window over the equally long one before it."""
+    """The words that gained most in each sliding window over the equally long one before it.
+
+    Ranking by gain brings out what is new, where the plain top words are always the same few.
+    """
     # One window of twice the length holds both, which saves joining the counts to themselves.
     both = Sliding(2 * window.size, window.slide)
     gains = (
@@ -117,7 +123,11 @@ def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of minutes in which a word took a far larger share of the feed than usual."""
+    """The runs of minutes in which a word took a far larger share of the feed than usual.
+
+    The usual share is the word's share of the whole input. A minute in which it does not surge, or
+    in which the feed is silent, ends a burst.
+    """
     counts = _counts_per_minute(spark, data_dir)
     minutes = (
         counts.groupBy("pane_end")

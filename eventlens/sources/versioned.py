@@ -72,6 +72,10 @@ class VersionedTable:
         """The rows as of the last merge."""
         return self._read(self._spark, self._current.partitions)
 
+    def read_around(self, changes: DataFrame) -> DataFrame:
+        """The rows of those partitions that ``changes`` fall in, without a scan of the others."""
+        return self._read(self._spark, self._touched_by(changes))
+
     def unused_folders(self) -> list[str]:
         """The data folders that the last merge does not use, for housekeeping while no job runs."""
         unused = set(self._data.names()) - set(self._current.partitions.values())
@@ -87,19 +91,13 @@ class VersionedTable:
         """
         if version <= self.version:
             return
-        number = F.expr(self._partition)
         before = self._current.partitions
         name = unique_name()
         path = self._data.claim(name)
-        touched: set[str] = set()
         try:
-            if before:
-                numbers = changes.persist().select(number).distinct().collect()
-                touched = {str(row[0]) for row in numbers} & set(before)
-            rows = changes
-            if touched:
-                rows = combine(self._read(changes.sparkSession, touched), changes)
-            rows.withColumn(_PARTITION, number).write.partitionBy(_PARTITION).parquet(path)
+            touched = self._touched_by(changes.persist()) if before else set()
+            rows = combine(self._read(changes.sparkSession, touched), changes) if touched else changes
+            rows.withColumn(_PARTITION, F.expr(self._partition)).write.partitionBy(_PARTITION).parquet(path)
         finally:
             changes.unpersist()
 
@@ -111,6 +109,10 @@ class VersionedTable:
         # The previous version stays for readers that are still on it.
         self._data.release(keep=[*before.values(), *after.values()])
 
+    def _touched_by(self, changes: DataFrame) -> set[str]:
+        numbers = changes.selectExpr(self._partition).distinct().collect()
+        return {str(number) for (number,) in numbers} & set(self._current.partitions)
+
     def _read(self, spark: SparkSession, partitions: Iterable[str]) -> DataFrame:
         folders = self._current.partitions
         paths = [f"{self._data.path}/{folders[key]}/{_PARTITION}={key}" for key in partitions]

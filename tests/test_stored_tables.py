@@ -35,6 +35,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches_and_only_once(spark, tm
     assert rows_of(current) == [(n,) for n in range(8, 13)]
     kept = first_files & set(current.inputFiles())
     assert kept == {file for file in first_files if "/part=0/" in file}
+    assert set(table.read_around(spark.range(1)).inputFiles()) == kept
 
 
 def test_a_partition_that_loses_its_last_row_disappears(spark, tmp_path):
