@@ -9,10 +9,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.session import scratch_folder, unique_name
+from eventlens.session import changed_settings, scratch_folder, unique_name
 
 # Readers skip folders that begin with an underscore.
 REPLACED = "_replaced"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Folder:
@@ -53,12 +54,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Add a small file, which readers see whole or not at all."""
         draft = self._child(f"_draft-{unique_name()}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
@@ -104,11 +105,28 @@ class Workspace:
         self._saved: dict[str, DataFrame] = {}
 
     def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Write ``rows`` and return them as read back, freeing the saved table ``replacing``."""
-        name = unique_name()
+        """Write ``rows`` and return them as read back, freeing the saved table ``replacing``.
+
+        The shuffle files that led to ``rows`` are freed too, as nothing needs them any more.
+        """
+        spark, name = rows.sparkSession, unique_name()
         path = self._folder.claim(name)
-        rows.write.parquet(path)
-        self._saved = {key: kept for key, kept in self._saved.items() if kept is not replacing}
-        self._saved[name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        self._folder.release(keep=self._saved)
+        with changed_settings(spark, {FREE_SHUFFLES: "true"}):
+            rows.write.parquet(path, compression="zstd")
+        self._saved[name] = spark.read.schema(rows.schema).parquet(path)
+        self.free(replacing)
         return self._saved[name]
+
+    def finish(self, rows: DataFrame) -> DataFrame:
+        """Save the final result and free every table that led to it."""
+        earlier = list(self._saved.values())
+        result = self.save(rows)
+        self.free(*earlier)
+        return result
+
+    def free(self, *tables: DataFrame | None) -> None:
+        """Remove tables that were saved here and will not be read again."""
+        self._saved = {
+            name: kept for name, kept in self._saved.items() if not any(kept is table for table in tables)
+        }
+        self._folder.release(keep=self._saved)
