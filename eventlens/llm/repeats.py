@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import Workspace
-from eventlens.llm.arrays import Ragged, even_slices, ranges, run_starts
+from eventlens.llm.arrays import Ragged, even_slices, run_starts
 from eventlens.llm.documents import content_hash
 from eventlens.llm.suffixes import Runs, anchored_runs, first_occurrences
 from eventlens.llm.workers import BATCH_BYTES, map_batches
@@ -81,7 +81,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
         segments.select(*firsts.columns, F.lit(1).alias("sign"))
         .union(firsts.withColumn("sign", F.lit(-1)))
         .groupBy(*DOCUMENT)
-        .agg(F.expr("flatten(collect_list(array(start, windows, sign))) AS stretches"))
+        .agg(F.expr("flatten(collect_set(array(start, windows, sign))) AS stretches"))
     )
     marked = texts.join(stretches, DOCUMENT, "left").selectExpr(
         "doc_id", "text", "coalesce(stretches, array()) AS stretches"
