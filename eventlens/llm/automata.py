@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections import Counter, defaultdict, deque
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from itertools import chain, pairwise
@@ -45,9 +45,13 @@ class Automaton:
 
 
 class OrdinaryStrings:
-    """A character bigram model. Without examples, it expects runs of one kind, mostly small letters."""
+    """Two character bigram models, of which the better fit counts.
 
-    # The weight of that expectation, in examples per character.
+    One is learned from the examples. The other expects only runs of one kind of character, mostly
+    small letters, so that words of a language without examples do not look extraordinary.
+    """
+
+    # The weight of the general model within the learned one, in examples per character.
     PRIOR = 20
 
     def __init__(self, examples: Iterable[str] = ()) -> None:
@@ -55,15 +59,17 @@ class OrdinaryStrings:
         for example in examples:
             for before, symbol in pairwise([END, *example, END]):
                 seen[before][symbol] += 1
-        self._bits = {}
+        general, learned = {}, {}
         for before in [*ALPHABET, END]:
-            prior, total = _usual_after(before), seen[before].total() + self.PRIOR
-            for symbol, chance in prior.items():
-                self._bits[before, symbol] = math.log2((seen[before][symbol] + self.PRIOR * chance) / total)
+            total = seen[before].total() + self.PRIOR
+            for symbol, chance in _usual_after(before).items():
+                general[before, symbol] = math.log2(chance)
+                learned[before, symbol] = math.log2((seen[before][symbol] + self.PRIOR * chance) / total)
+        self._models = general, learned
 
     def log_likelihood(self, text: str) -> float:
         """The base-2 logarithm of the probability of exactly ``text``, which must be over ``ALPHABET``."""
-        return sum(map(self._bits.__getitem__, pairwise(chain([END], text, [END]))))
+        return max(sum(map(bits.get, pairwise(chain([END], text, [END])))) for bits in self._models)
 
 
 def learn_automaton(examples: Sequence[str], significance: float = 0.05) -> Automaton:
@@ -85,26 +91,31 @@ def learn_automaton(examples: Sequence[str], significance: float = 0.05) -> Auto
 
 @dataclass(eq=False)
 class _State:
-    # How often each symbol came next, and each class of symbols.
+    # What is left of each example that comes by, and how often each symbol and each class begins that.
+    futures: list[str] = field(default_factory=list)
     symbols: Counter = field(default_factory=Counter)
     classes: Counter = field(default_factory=Counter)
     edges: dict[str, _State] = field(default_factory=dict)
 
+    def observe(self, future: str) -> None:
+        self.futures.append(future)
+        self.symbols[future[:1]] += 1
+        self.classes[_CLASS_OF[future[:1]]] += 1
+
 
 def _prefix_tree(examples: Sequence[str]) -> _State:
     root = _State()
-    pending = deque([(root, examples, 0)])
+    pending = [(root, examples)]
     while pending:
-        state, strings, depth = pending.popleft()
-        state.symbols.update(text[depth : depth + 1] for text in strings)
-        state.classes.update(_CLASS_OF[symbol] for symbol in state.symbols.elements())
-        often, branches = max(MIN_LITERAL_COUNT, MIN_LITERAL_SHARE * len(strings)), defaultdict(list)
-        for text in strings:
-            if len(text) > depth:
-                branches[text[depth] if state.symbols[text[depth]] >= often else ANY].append(text)
+        state, futures = pending.pop()
+        for future in futures:
+            state.observe(future)
+        often, branches = max(MIN_LITERAL_COUNT, MIN_LITERAL_SHARE * len(futures)), defaultdict(list)
+        for future in filter(None, futures):
+            branches[future[0] if state.symbols[future[0]] >= often else ANY].append(future[1:])
         for label in sorted(branches):
             state.edges[label] = _State()
-            pending.append((state.edges[label], branches[label], depth + 1))
+            pending.append((state.edges[label], branches[label]))
     return root
 
 
@@ -130,16 +141,13 @@ def _compatible(kept: _State, tree: _State, margin: float) -> bool:
 
 
 def _fold(tree: _State, into: _State) -> None:
-    pending = [(tree, into)]
-    while pending:
-        source, target = pending.pop()
-        target.symbols.update(source.symbols)
-        target.classes.update(source.classes)
-        for label, end in source.edges.items():
-            if label in target.edges:
-                pending.append((end, target.edges[label]))
-            else:
-                target.edges[label] = end
+    """Lead the examples that reached ``tree`` on from ``into``, adding states where no edge fits."""
+    for future in tree.futures:
+        state = into
+        for done, symbol in enumerate(future):
+            state.observe(future[done:])
+            state = state.edges.get(symbol) or state.edges.get(ANY) or state.edges.setdefault(ANY, _State())
+        state.observe(END)
 
 
 def _steps(state: _State, numbers: dict[_State, int]) -> dict[str, tuple[float, int]]:
@@ -159,8 +167,8 @@ def _steps(state: _State, numbers: dict[_State, int]) -> dict[str, tuple[float,
 def _usual_after(before: str) -> dict[str, float]:
     kinds = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
     same = next((kind for kind in kinds if before in kind), string.ascii_lowercase)
-    weights = {symbol: 0.2 / (len(ALPHABET) + 1) for symbol in [*ALPHABET, END]}
-    for members, share in ((same, 0.5), (string.ascii_lowercase, 0.3)):
+    weights = {symbol: 0.1 / (len(ALPHABET) + 1) for symbol in [*ALPHABET, END]}
+    for members, share in ((same, 0.6), (string.ascii_lowercase, 0.3)):
         for symbol in members:
             weights[symbol] += share / len(members)
     return weights

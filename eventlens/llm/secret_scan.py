@@ -119,13 +119,15 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
     """``format, value``: labelled strings from a corpus itself, for :func:`learn_formats`.
 
     Assigned values are examples of the corpus's own credentials, which can then be recognised without
-    the telling name in front. Long strings that no rule matches are ordinary and have a null format.
+    the telling name in front. Those without a digit are words or names of variables, and no format.
+    Long strings that no rule matches are ordinary and have a null format.
     """
 
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
         examples = set()
         for _, hits, candidates in _matches(batch["text"]):
-            examples.update(("assigned", match[RULES[kind].value]) for kind, match in hits if kind == "assign")
+            assigned = (match[RULES[kind].value] for kind, match in hits if kind == "assign")
+            examples.update(("assigned", value) for value in assigned if any(map(str.isdigit, value)))
             examples.update((None, candidate[0]) for candidate in candidates)
         labelled = pa.array(list(examples), pa.struct({"format": pa.string(), "value": pa.string()}))
         return pa.RecordBatch.from_struct_array(labelled)
