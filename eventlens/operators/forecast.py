@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WEEK = 168
-# Only the latest weeks shape the forecast.
-HISTORY_HOURS = 4 * WEEK
 # A key's own daily rhythm outweighs the common one at an hour of day that it has seen this often.
 OWN_RHYTHM_COUNT = 40
 # Likewise for an hour of the week, against the same hour of all days.
@@ -24,29 +22,43 @@ def weekly_forecast(history: DataFrame, keys: Sequence[str], hours: int) -> Data
     hour of the week. A key gets its share of that rate: its share at that time of day where it is
     busy enough to tell, and its overall share where it is not.
     """
-    recent = f"if(hour >= {-HISTORY_HOURS}, cnt, 0)"
-    totals = np.zeros(HISTORY_HOURS)
-    for hour, count in history.where(f"{recent} > 0").groupBy("hour").sum("cnt").collect():
-        totals[hour] = count
-    by_time_of_day = totals.reshape(-1, 24).sum(axis=0)
+    totals, recorded = _week_of_totals(history)
+    by_time_of_day = totals.sum(axis=0)
 
     shares = history.groupBy(*keys).agg(
-        F.expr(f"sum({recent}) / {max(totals.sum(), 1)}D AS share"),
-        F.array(*(F.expr(f"sum(if(pmod(hour, 24) = {h}, {recent}, 0))") for h in range(24))).alias("seen"),
+        F.expr(f"sum(cnt) / {max(totals.sum(), 1)}D AS share"),
+        F.array(*(F.expr(f"sum(if(pmod(hour, 24) = {h}, cnt, 0))") for h in range(24))).alias("seen"),
     )
+    rates = _array(_weekly_rates(totals, recorded))
     expected = f"share * {_array(by_time_of_day)}[hour % 24]"
     rhythm = f"(seen[hour % 24] + {OWN_RHYTHM_COUNT}) / ({expected} + {OWN_RHYTHM_COUNT})"
     return shares.selectExpr("*", f"explode(sequence(0, {hours - 1})) AS hour").selectExpr(
-        *keys, "hour", f"{_array(_weekly_rates(totals))}[hour % {WEEK}] * share * {rhythm} AS forecast"
+        *keys, "hour", f"{rates}[hour % {WEEK}] * share * {rhythm} AS forecast"
     )
 
 
-def _weekly_rates(totals: np.ndarray) -> np.ndarray:
-    """The expected count in each hour of the week. Days without any count are taken as unrecorded."""
-    days = totals.reshape(-1, 7, 24)
-    recorded = days.any(axis=2).sum(axis=0)[:, None]
-    usual = days.sum(axis=(0, 1)) / max(recorded.sum(), 1)
-    return (usual * (days.sum(axis=0) + WEEKDAY_COUNT) / (usual * recorded + WEEKDAY_COUNT)).ravel()
+def _week_of_totals(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All history summed by weekday and hour of day, and how many days of each weekday it amounts to.
+
+    Days count by their volume, so that a few records from a wrong clock do not pass for an idle day.
+    """
+    hourly = [f"sum(if(pmod(hour, 24) = {h}, cnt, 0)) AS at_{h}" for h in range(24)]
+    days = history.groupBy(F.expr("floor(hour / 24) AS day")).agg(
+        F.expr("double(sum(cnt)) AS cnt"), *map(F.expr, hourly)
+    )
+    weekdays = days.groupBy(F.expr("pmod(day, 7)")).agg(
+        F.expr("sum(cnt) * sum(cnt) / sum(cnt * cnt)"), *(F.sum(f"at_{h}") for h in range(24))
+    )
+    totals, recorded = np.zeros((7, 24)), np.zeros((7, 1))
+    for weekday, day_count, *counts in weekdays.collect():
+        totals[weekday], recorded[weekday] = counts, day_count
+    return totals, recorded
+
+
+def _weekly_rates(totals: np.ndarray, recorded: np.ndarray) -> np.ndarray:
+    """The expected count in each hour of the week. A weekday without records gets the usual day."""
+    usual = totals.sum(axis=0) / max(recorded.sum(), 1)
+    return (usual * (totals + WEEKDAY_COUNT) / (usual * recorded + WEEKDAY_COUNT)).ravel()
 
 
 def _array(values: np.ndarray) -> str:

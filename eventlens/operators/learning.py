@@ -24,24 +24,23 @@ Point = tuple[float, float]
 def fit_log_linear(
     training: DataFrame, label: str, features: Sequence[str], default: float
 ) -> Column:
-    """Fit the logarithm of a positive ``label`` to SQL ``features`` and return the prediction.
+    """Fit ``label`` on a logarithmic scale to SQL ``features`` and return the prediction.
 
-    On the log scale a few absurd labels barely move the fit, and the prediction is near the median.
-    It stays within the range of the training labels, and is ``default`` if there are none.
+    On that scale a few absurd labels barely move the fit, and the prediction is near the median. The
+    scale is ``asinh``, which also takes zero and negative labels. The prediction stays within the
+    range of the training labels, and is ``default`` if there are none.
     """
     vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
-    examples = training.where(f"{label} > 0").select(
-        F.log(label).alias("label"), vector.alias("features")
-    )
+    examples = training.select(F.asinh(label).alias("label"), vector.alias("features"))
     low, high = examples.selectExpr("min(label)", "max(label)").first()
     if low is None:
         return F.lit(float(default))
     if low == high:
-        return F.exp(F.lit(low))
+        return F.sinh(F.lit(low))
     model = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
     terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
     linear = " + ".join(f"({feature}) * {weight}D" for feature, weight in terms)
-    return F.expr(f"exp(least(greatest({model.intercept}D + {linear}, {low}D), {high}D))")
+    return F.expr(f"sinh(least(greatest({model.intercept}D + {linear}, {low}D), {high}D))")
 
 
 def k_means(points: DataFrame, x: str, y: str, k: int, tolerance: float) -> DataFrame:

@@ -20,6 +20,9 @@ from eventlens.sources.tables import read_table
 # One ride id in five is kept from training, to measure the models on.
 IS_TEST_RIDE = "ride_id % 5 = 0"
 
+# In seconds. A ride of 0 whole seconds still took some time.
+SHORTEST_PREDICTION = 0.5
+
 # In degrees; about a hundred metres.
 ZONE_TOLERANCE = 0.001
 
@@ -90,7 +93,8 @@ def ride_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
         *waves,
         *(f"weekend * {wave}" for wave in waves),
     ]
-    seconds = fit_log_linear(rides.where(f"NOT {IS_TEST_RIDE}"), "seconds", features, default=1)
+    fitted = fit_log_linear(rides.where(f"NOT {IS_TEST_RIDE}"), "seconds", features, default=1)
+    seconds = F.greatest(fitted, F.lit(SHORTEST_PREDICTION))
     return rides.where(IS_TEST_RIDE).select(
         "ride_id", F.expr("seconds AS actual_seconds"), F.round(seconds, 1).alias("predicted_seconds")
     )

@@ -146,10 +146,23 @@ def test_the_forecast_beats_a_flat_one_and_ignores_the_future(spark, recorded_me
     assert [row[-1] for row in rows_of(again)] == [row[-1] for row in found]
 
 
-def test_an_area_with_only_ancient_history_is_forecast_as_idle(spark, tmp_path):
-    ancient = start(1, 1, datetime(2000, 1, 1), start_lon=1.0, start_lat=1.0)
-    found = models.pickup_demand_forecast(spark, write_tables(tmp_path, ride_events=[ancient]))
-    assert rows_of(found, "actual", "forecast") == [(0, 0.0)] * 72
+@pytest.mark.parametrize("weeks_ago", [6, 1200])
+def test_history_of_any_age_shapes_the_forecast(spark, tmp_path, weeks_ago):
+    hours = [CUTOFF + timedelta(weeks=-weeks_ago, hours=hour) for hour in range(168)]
+    starts = [start(n, n, time, start_lon=1.0, start_lat=1.0) for n, time in enumerate(hours)]
+    found = models.pickup_demand_forecast(spark, write_tables(tmp_path, ride_events=starts))
+    assert rows_of(found, "actual", "forecast") == [(0, 1.0)] * 72
+
+
+def test_refunds_and_instant_rides_train_the_models_too(spark, tmp_path):
+    route = {"start_lon": 1.0, "start_lat": 1.0, "end_lon": 1.0, "end_lat": 1.0}
+    tables = write_tables(
+        tmp_path,
+        ride_events=[end(n, n, at(microseconds=1), start_time=at(), **route) for n in (2, 3, 4, 5)],
+        taxi_fares=[fare(n, n, at(), total) for n, total in [(2, 10), (3, 0), (4, -10), (5, 1)]],
+    )
+    assert models.lost_fare_estimate(spark, tables).first().estimate == 0
+    assert models.ride_duration_model(spark, tables).first().predicted_seconds == 0.5
 
 
 def test_each_kind_of_unusual_day_tops_the_audit_list(spark, tmp_path):
