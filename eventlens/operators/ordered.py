@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
 from eventlens.session import shuffle_partitions
 
 # Several segments per task even out hash collisions between segments.
@@ -26,6 +27,11 @@ SAMPLES_PER_SEGMENT = 50
 MIN_HOT_ROWS = 20_000
 
 _SEGMENT = "_segment"
+# By default JSON keeps only milliseconds, and a cut would fall before the instant that it should divide.
+_EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 @dataclass(frozen=True)
@@ -88,6 +94,13 @@ class OrderedGroups:
         """How many cuts were made, over all groups."""
         return len(self._cuts)
 
+    def with_hot_rows_saved(self, rows: DataFrame) -> DataFrame:
+        """``rows`` for several scans, whose summaries then read a copy of the cut groups and not the input."""
+        if not self._cuts:
+            return rows
+        hot = Workspace(rows.sparkSession, "hot_rows").save(self._with_segment(rows.where(self._is_cut)))
+        return hot.union(rows.where(f"NOT {self._is_cut}").withColumn(_SEGMENT, F.lit(-1)))
+
     def scan(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add one column per aggregate. Scanning the result again needs no further shuffle."""
         if not self._cuts:
@@ -127,7 +140,7 @@ class OrderedGroups:
             .orderBy("place")
             # About one cut per segment is expected; fewer cuts would only make segments longer.
             .limit(2 * segments)
-            .selectExpr("to_json(place) AS place", "group_hash")
+            .select(F.to_json("place", _EXACT_TIMES).alias("place"), "group_hash")
             .collect()
         )
         return [cut.place for cut in cuts], {cut.group_hash for cut in cuts}
@@ -160,7 +173,7 @@ class OrderedGroups:
         ]
         over_summaries = {name: replace(each, value=name) for name, each in aggregates.items()}
         return (
-            rows.where(self._is_cut)
+            rows.where(f"{self._is_cut} AND {_SEGMENT} >= 0")
             .groupBy(*piece)
             .agg(*summaries)
             .selectExpr(

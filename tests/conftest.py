@@ -26,16 +26,23 @@ def spark():
     session.stop()
 
 
+def recorded_tables(scale):
+    """The folder of the recorded tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def recorded():
     """The smallest recorded tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return recorded_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def recorded_medium():
     """Recorded tables with enough rides to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return recorded_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -50,11 +50,17 @@ def test_scans_equal_a_brute_force_pass(spark, keys, sample):
     assert found == sorted(brute_force(rows, keyed=bool(keys)))
 
 
-def test_a_hot_group_is_spread_even_if_its_rows_share_one_time(spark):
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS tick", "id")
-    scanned = OrderedGroups(rows, ["key"], ["tick", "id"]).scan(rows, seq=sum_before("1"))
+@pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "global"])
+@pytest.mark.parametrize("kind", ["TIMESTAMP_NTZ", "TIMESTAMP"])
+def test_a_hot_group_is_spread_even_if_its_rows_share_one_time(spark, keys, kind):
+    rows = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, -1, id) AS key",
+        f"{kind} '2024-03-01 12:00:00.123456' + INTERVAL 1 SECOND * (key + 1) AS tick",
+        "id",
+    )
+    scanned = OrderedGroups(rows, keys, ["tick", "id"]).scan(rows, seq=sum_before("1"))
 
-    largest = scanned.groupBy("key", "_segment").count().agg({"count": "max"}).first()[0]
+    largest = scanned.groupBy(*keys, "_segment").count().agg({"count": "max"}).first()[0]
     assert largest < 90_000 / 16
     assert scanned.where("key = -1 AND seq * 3 != id").isEmpty()
 
