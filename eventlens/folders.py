@@ -31,6 +31,11 @@ class Folder:
         """Whether the folder is on a mounted file system, as opposed to HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._files.makeQualified(self._root).depth()
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._root)
@@ -97,13 +102,19 @@ class Workspace:
     """Intermediate tables in the shared folder.
 
     Saving a result cuts its lineage, lets it survive the loss of executors and tells the planner
-    its true size.
+    its true size. Used as a context manager, it frees all its tables at the end.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self._folder = Folder(spark, scratch_folder(spark, name))
         self._saved: dict[str, DataFrame] = {}
 
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self.free(*self._saved.values())
+
     def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Write ``rows`` and return them as read back, freeing the saved table ``replacing``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -10,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.ordered import OrderedGroups, max_before, min_after
+from eventlens.session import shuffle_partitions
 
 # For rows of a few short columns, some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
+# A key that multiplies the rows of a join by more than this is spread over all tasks.
+MAX_FAN_OUT = 100
 
 
 def lookup_table(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -45,6 +49,35 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(summary.sparkSession.createDataFrame(small, summary.schema))
 
 
+def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key that is frequent on both sides does not fall to one task.
+
+    Adaptive execution judges skew by the input, which is small for such a key; its output is not. So
+    its rows meet in a grid of tasks: each left row joins one row of it, and each right row one column.
+    """
+    spark = left.sparkSession
+    counts = lookup_table(right.select(key), key, F.count("*").alias("_rows"))
+    hot = counts.where(f"_rows > {MAX_FAN_OUT}").select(key)
+    if (fetched := fetch_if_small(hot)) is not None:
+        if not fetched.num_rows:
+            return left.join(right, key)
+        hot = F.broadcast(spark.createDataFrame(fetched, hot.schema))
+    tasks = shuffle_partitions(spark)
+    side, cell = math.isqrt(4 * tasks), [key, "_row", "_column"]
+
+    def in_grid(rows: DataFrame, own: str, every: str) -> DataFrame:
+        return (
+            rows.join(hot, key, "left_semi")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.lit(side)))
+            .withColumn(every, F.expr(f"explode(sequence(0L, {side - 1}L))"))
+            .repartition(tasks, *cell)
+        )
+
+    spread = in_grid(left, "_row", "_column").join(in_grid(right, "_column", "_row"), cell)
+    plain = left.join(hot, key, "left_anti").join(right, key)
+    return plain.unionByName(spread.drop("_row", "_column"))
+
+
 def nearest_in_time(
     probes: DataFrame,
     targets: DataFrame,

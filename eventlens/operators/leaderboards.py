@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
+from eventlens.functions.clock import MICROSECOND, from_instant, period_start
+from eventlens.operators.joins import broadcast_if_small
 from eventlens.operators.ranking import top_n_distinct_scores, top_n_per_window
-from eventlens.operators.records import earning_fares
+from eventlens.operators.records import TOTAL, earning_fares
 from eventlens.operators.windows import (
     REVENUE_WINDOW,
     WORD_WINDOW,
@@ -32,6 +35,11 @@ def revenue_per_driver(fares: DataFrame, window: Sliding = REVENUE_WINDOW) -> Da
     return sums.withColumnRenamed("cnt", "fares")
 
 
+def add_up_totals(parts: DataFrame) -> DataFrame:
+    """One exact ``total`` per ``window_end`` and ``driver_id``, from amounts or from partial totals."""
+    return parts.groupBy("window_end", "driver_id").agg(F.expr(f"CAST(sum(total) AS {TOTAL}) AS total"))
+
+
 def driver_leaderboard(revenue: DataFrame, n: int = TOP_DRIVERS) -> DataFrame:
     """``window_end, rnk, driver_id, total`` for each window's ``n`` highest distinct totals."""
     return top_n_distinct_scores(revenue, "total", n, "driver_id")
@@ -52,16 +60,17 @@ def most_frequent(
     long tail of keys that never do cannot win, and is not added up into windows (Cao and Wang,
     "Efficient top-k query calculation in distributed networks", 2004).
     """
+    panes = Workspace(panes.sparkSession, "panes").save(panes)
     # Every key clears a bar of up to one occurrence per pane, so such bars need not be found.
     high = panes.where(f"cnt > {window.panes}").selectExpr("pane_end AS bar_at", "cnt AS bar")
     bars = top_n_per_window(high, "bar", n, [], ["bar_at"]).where(f"rnk = {n}")
     contenders = (
-        panes.join(bars, F.expr("pane_end <=> bar_at"), "left")
+        panes.join(broadcast_if_small(bars), F.expr("pane_end = bar_at"), "left")
         .where(f"cnt * {window.panes} >= coalesce(bar, 0)")
         .selectExpr(f"{key} AS contender")
         .distinct()
     )
-    in_play = panes.join(contenders, F.expr(f"{key} <=> contender"), "left_semi")
+    in_play = panes.join(broadcast_if_small(contenders), F.expr(f"{key} <=> contender"), "left_semi")
     counts = combine_panes(in_play, [key], window).drop("window_start")
     return top_n_per_window(counts, "cnt", n, [key])
 
@@ -79,6 +88,35 @@ def best_recent_counts(
     return top_n_per_window(recent, "cnt", n, [F.desc("inner_end"), "word"])
 
 
+def best_recent_counts_live(
+    counts: DataFrame, n: int = TOP_WORDS, window: Sliding = WORD_WINDOW
+) -> DataFrame:
+    """:func:`best_recent_counts` for a stream of :func:`~eventlens.operators.windows.closed_counts`.
+
+    Streams cannot rank, so the best are kept in short sorted lists: first for each core's share of a
+    closed window's words, then for the windows of the second stage. Only the short lists are state
+    that outlasts a micro-batch.
+    """
+    share = F.pmod(F.xxhash64("word"), F.lit(counts.sparkSession.sparkContext.defaultParallelism))
+    entry = "struct(-cnt AS lack, -unix_micros(window.end) AS age, word)"
+    return (
+        counts.groupBy("window", share)
+        .agg(F.expr(f"slice(sort_array(collect_list({entry})), 1, {n}) AS best"))
+        .withColumnRenamed("window", "counted")
+        .groupBy(window.of("counted"))
+        .agg(F.expr(f"slice(sort_array(flatten(collect_list(best))), 1, {n}) AS best"))
+        .selectExpr("window", "posexplode(best) AS (place, entry)")
+        .select(
+            # A count appears just after its window has ended, so it falls into the next slide.
+            (from_instant("window.end") + window.slide).alias("window_end"),
+            F.expr("place + 1L AS rnk"),
+            "entry.word",
+            F.expr("-entry.lack AS cnt"),
+            period_start("-entry.age", MICROSECOND).alias("inner_end"),
+        )
+    )
+
+
 def word_count_report(counts: DataFrame) -> DataFrame:
     """Add the ``report`` line of each word count."""
     return _with_report(counts, WORD_COUNT_LINE, "window_end", "word", "cnt")

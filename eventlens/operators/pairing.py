@@ -7,20 +7,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.joins import lookup_table
+from eventlens.operators.joins import lookup_table, many_to_many
 from eventlens.operators.ordered import OrderedGroups, following, max_before, sum_before
 
 # Starts come before fares that arrive at the same instant.
 ARRIVAL_ORDER = ("arrived_at", "is_fare", "record_id")
 
 
-def join_rides_fares(fares: DataFrame, starts: DataFrame) -> DataFrame:
+def join_rides_fares(fares: DataFrame, starts: DataFrame, repeats: bool = True) -> DataFrame:
     """``ride_id`` with the structs ``fare`` and ``ride``, for every fare and start of a ride.
 
-    Repeats multiply; see :func:`pair_once` for pairing that uses each record once.
+    Repeats multiply; see :func:`pair_once` for pairing that uses each record once. ``repeats=False``
+    promises one start per ride, which saves the search for ids that multiply a lot.
     """
     left = fares.selectExpr("ride_id", "struct(*) AS fare")
-    return left.join(starts.selectExpr("ride_id", "struct(*) AS ride"), "ride_id")
+    right = starts.selectExpr("ride_id", "struct(*) AS ride")
+    return many_to_many(left, right, "ride_id") if repeats else left.join(right, "ride_id")
 
 
 def matched_fares(fares: DataFrame, starts: DataFrame) -> DataFrame:
@@ -61,10 +63,12 @@ def arrivals(fares: DataFrame, events: DataFrame) -> DataFrame:
 
 def pair_once(fares: DataFrame, starts: DataFrame, timeout: timedelta | None = None) -> DataFrame:
     """Pair fares and starts in arrival order, each at most once; see :func:`pair_arrivals`."""
-    return pair_arrivals(arrivals(fares, starts), timeout)
+    return pair_arrivals(arrivals(fares, starts), timeout, save_hot_rows=True)
 
 
-def pair_arrivals(records: DataFrame, timeout: timedelta | None = None) -> DataFrame:
+def pair_arrivals(
+    records: DataFrame, timeout: timedelta | None = None, save_hot_rows: bool = False
+) -> DataFrame:
     """One row per pair or leftover among :func:`arrivals`.
 
     At most one record of a ride waits. The next record pairs with it if it is of the other kind
@@ -75,9 +79,14 @@ def pair_arrivals(records: DataFrame, timeout: timedelta | None = None) -> DataF
     struct and ``partner_at`` is its arrival.
 
     No state machine is needed. Where neighbours cannot pair, the later one always waits. Between
-    such breaks every second record waits, and the record after it decides its outcome.
+    such breaks every second record waits, and the record after it decides its outcome. The rows of a
+    hot ride are read three times, so ``save_hot_rows`` pays unless ``records`` are cached.
     """
-    rides = OrderedGroups(records, ["ride_id"], ARRIVAL_ORDER)
+    # Records without a ride id meet nobody, and must not form one large group.
+    records = records.withColumn("loner", F.expr("if(ride_id IS NULL, record_id, 0)"))
+    rides = OrderedGroups(records, ["ride_id", "loner"], ARRIVAL_ORDER)
+    if save_hot_rows:
+        records = rides.with_hot_rows_saved(records)
     in_time = F.expr("next IS NOT NULL AND ride_id IS NOT NULL")
     if timeout is not None:
         in_time &= F.expr("next.arrived_at - arrived_at") <= timeout
@@ -101,3 +110,26 @@ def pair_arrivals(records: DataFrame, timeout: timedelta | None = None) -> DataF
             "outcome",
         )
     )
+
+
+def whole_records(outcomes: DataFrame) -> DataFrame:
+    """``ride_id, outcome, fare, ride`` of :func:`pair_arrivals`, each struct with its ``arrived_at``."""
+    return outcomes.select(
+        "ride_id",
+        "outcome",
+        F.col("fare").withField("arrived_at", F.expr("if(is_fare, arrived_at, partner_at)")).alias("fare"),
+        F.col("ride").withField("arrived_at", F.expr("if(is_fare, partner_at, arrived_at)")).alias("ride"),
+    )
+
+
+def left_out(records: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """The file records that are not the struct ``name`` of their ride's pair.
+
+    The ``reason`` is ``no_partner``, or ``repeat`` of the record that is.
+    """
+    used = pairs.selectExpr("ride_id", f"{name}.file_name AS used_file", f"{name}.line_no AS used_line")
+    return (
+        records.join(used, "ride_id", "left")
+        .where("NOT (file_name <=> used_file AND line_no <=> used_line)")
+        .selectExpr(*records.columns, "if(used_line IS NULL, 'no_partner', 'repeat') AS reason")
+    )

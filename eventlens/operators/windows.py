@@ -72,15 +72,19 @@ def sliding_count(
     Rows are counted once per pane, and only those counts are repeated for the overlapping windows
     (Li et al., "No Pane, No Gain", 2005). A stream needs a watermark on ``time``.
     """
-    if window.panes == 1:
-        counts = rows.groupBy(window.of(time), *keys).agg(F.expr("count(*) AS cnt"))
-        return _with_bounds(counts)
-    if rows.isStreaming:
-        panes = rows.groupBy(window.pane_of(time).alias("pane"), *keys).count()
-        return _with_bounds(panes.groupBy(window.of("pane"), *keys).agg(F.expr("sum(count) AS cnt")))
+    if rows.isStreaming or window.panes == 1:
+        return _with_bounds(closed_counts(rows, keys, time, window))
     return combine_panes(pane_counts(rows, keys, time, window), keys, window)
 
 
+def closed_counts(rows: DataFrame, keys: Sequence[str], time: str, window: Sliding) -> DataFrame:
+    """Like :func:`sliding_count`, but with the struct ``window``, by which a stream can be grouped again."""
+    if window.panes == 1:
+        return rows.groupBy(window.of(time), *keys).agg(F.expr("count(*) AS cnt"))
+    panes = rows.groupBy(window.pane_of(time).alias("pane"), *keys).count()
+    return panes.groupBy(window.of("pane"), *keys).agg(F.expr("sum(count) AS cnt"))
+
+
 def combine_panes(panes: DataFrame, keys: Sequence[str], window: Sliding) -> DataFrame:
     """Add :func:`pane_counts` up to the counts of all windows that hold one of the panes."""
     # With a key's panes in one partition, repeating them for their windows adds nothing to the

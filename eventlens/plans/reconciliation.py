@@ -91,13 +91,7 @@ def route_outcomes(spark: SparkSession, data_dir: str, output: str | None = None
 
     Returns the daily counts and totals of what was stored, for checking against the feeds.
     """
-    pairs = pairing.pair_once(_fares(spark, data_dir), _starts(spark, data_dir))
-    outcomes = pairs.select(
-        "ride_id",
-        "outcome",
-        F.col("fare").withField("arrived_at", F.expr("if(is_fare, arrived_at, partner_at)")).alias("fare"),
-        F.col("ride").withField("arrived_at", F.expr("if(is_fare, partner_at, arrived_at)")).alias("ride"),
-    )
+    outcomes = pairing.whole_records(pairing.pair_once(_fares(spark, data_dir), _starts(spark, data_dir)))
     arrival_date = F.expr("to_date(greatest(fare.arrived_at, ride.arrived_at)) AS arrival_date")
     return (
         write_table(outcomes, output, "outcomes", ["outcome"])
@@ -115,7 +109,7 @@ def pair_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     fares = latest_fares(_fares(spark, data_dir), *_SHARED, "total_fare")
     starts = latest_starts(read_table(spark, data_dir, "ride_events"), *_SHARED)
     return (
-        pairing.join_rides_fares(fares, starts)
+        pairing.join_rides_fares(fares, starts, repeats=False)
         .selectExpr(
             "ride_id",
             "fare.driver_id AS fare_driver_id",

@@ -44,7 +44,7 @@ def top_drivers(
     fares = read_table(spark, data_dir, "taxi_fares").where("ride_id IS NOT NULL")
     starts = ride_starts(read_table(spark, data_dir, "ride_events")).where("ride_id IS NOT NULL")
     if holdout:
-        starts = records.modulo_holdout(starts, "ride_id", holdout)
+        fares, starts = (records.modulo_holdout(rows, "ride_id", holdout) for rows in (fares, starts))
     pairs = pair_once(
         fares.select("ride_id", "arrived_at", "fare_id", *_EARNINGS),
         starts.select("ride_id", "arrived_at", "event_id"),

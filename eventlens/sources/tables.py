@@ -35,11 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows cost far more to process than to move.
 
-    A table of fewer files than there are cores is dealt out over all of them first.
+    A table that is read by fewer tasks than there are cores is dealt out over all of them first.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
 def write_table(
@@ -103,4 +103,4 @@ def read_stored(
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the planner knows to be empty."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).to(columns.toNullable()).limit(0)
+    return spark.range(0).drop("id").to(columns.toNullable()).limit(0)

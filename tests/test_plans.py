@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators import joins, pairing
 from eventlens.plans import fleet, reconciliation, revenue, timeliness, words
@@ -74,8 +75,35 @@ def test_a_summary_is_broadcast_only_within_the_limit(spark, monkeypatch, rows,
     assert joined.count() == rows
 
 
-@pytest.mark.parametrize("job", [timeliness.feed_lag_profile, words.word_bursts, words.top_words])
+@pytest.mark.parametrize("job", [timeliness.feed_lag_profile, words.word_bursts])
 def test_counts_that_are_used_twice_are_computed_once(spark, recorded, job):
     result = job(spark, recorded)
     result.collect()
     assert "ReusedExchange" in plan_of(result)
+
+
+def test_top_words_shuffles_only_contenders_once_the_panes_are_counted(spark, recorded):
+    plan = plan_of(words.top_words(spark, recorded))
+    assert plan.count("FileScan") == 1 and "text_lines" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_pairing_a_hot_ride_scans_each_feed_once_more(spark, awkward):
+    plan = plan_of(reconciliation.pair_once(spark, awkward))
+    assert "hot_rows" in plan
+    assert plan.count("taxi_fares.parquet") == plan.count("ride_events.parquet") == 1
+
+
+def test_records_without_a_ride_id_are_no_hot_group(spark):
+    records = spark.range(3000).selectExpr("if(id % 2 = 0, id, NULL) AS ride_id", "0 AS arrived_at", "id")
+    paired = pairing.pair_once(*(records.withColumnRenamed("id", name) for name in ("fare_id", "event_id")))
+    assert "_segment" not in plan_of(paired)
+
+
+def test_no_task_writes_most_of_the_combinations_of_a_ride_that_is_hot_on_both_sides(spark):
+    records = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS ride_id", "id")
+    joined = pairing.join_rides_fares(records, records)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == joined.distinct().count() == 300 * 300 + 600
+    assert max(per_task) < sum(per_task) / 3
