@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.clock import HOUR, MILLISECOND, MINUTE, elapsed, floor_time
 from eventlens.operators.lateness import ascending_watermark, drop_late, mark_late
+from eventlens.operators.ordered import OrderedGroups, max_before
 from eventlens.operators.quantiles import exact_percentiles
 from eventlens.operators.records import earning_fares, ride_starts
 from eventlens.operators.windows import REVENUE_WINDOW, total_to_date, tumbling, with_window_end
+from eventlens.session import concurrently
 from eventlens.sources.tables import read_table, write_table
 
 WATERMARK_DELAYS = (0, 10, 60, 600, 3600, 21600, 86400)
@@ -21,6 +23,7 @@ BACKLOG_PERIOD = 30 * MINUTE
 LAG_BAND = 60_000
 
 _FARE_ARRIVAL = ("arrived_at", "fare_id")
+_DELIVERY_KINDS = ("first", "repeat", "correction")
 
 
 def fare_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +193,54 @@ def feed_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.selectExpr("kind", "arrival_hour", "records", "records - n AS untimed", *percents)
 
 
+def feed_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day: the shares of first deliveries, exact repeats and corrections.
+
+    A record is a repeat if an equal one came before, however long ago, and otherwise a correction if its
+    ride already had a record of its kind. The gaps between copies show what deduplication must remember.
+    """
+    fares, events = (
+        read_table(spark, data_dir, table).withColumnRenamed(record_id, "record_id").withColumn("feed", F.lit(feed))
+        for feed, table, record_id in (("fare", "taxi_fares", "fare_id"), ("ride", "ride_events", "event_id"))
+    )
+    day, gaps = ["feed", "arrival_date"], {"median_gap_ms": 50, "p99_gap_ms": 99, "max_gap_ms": 100}
+    timed = DataFrame.union(*concurrently(spark, _gaps_between_copies, [fares, events]))
+    repeats = exact_percentiles(timed, day, "gap_ms", gaps, LAG_BAND)
+    firsts = _first_arrivals(fares, ["ride_id"]).union(_first_arrivals(events, ["ride_id", "is_start"]))
+    firsts = firsts.groupBy(*day).count()
+    counts = repeats.join(firsts, day, "left").selectExpr(
+        *day, "records", "coalesce(count, 0) AS firsts", "n AS repeats", *gaps
+    )
+    return counts.withColumn("corrections", F.expr("records - firsts - repeats")).selectExpr(
+        *day,
+        "records",
+        *(f"{kind}s" for kind in _DELIVERY_KINDS),
+        *(f"{kind}s / records AS {kind}_share" for kind in _DELIVERY_KINDS),
+        *gaps,
+    )
+
+
+def _content(records: DataFrame) -> list[str]:
+    return records.drop("record_id", "arrived_at").columns
+
+
+def _gaps_between_copies(records: DataFrame) -> DataFrame:
+    """``feed, arrival_date, gap_ms`` of every record; the gap is null if no equal record came before."""
+    copies = OrderedGroups(records, _content(records), ["arrived_at", "record_id"])
+    return copies.scan(records, last_copy=max_before("arrived_at")).select(
+        "feed",
+        F.to_date("arrived_at").alias("arrival_date"),
+        elapsed("last_copy", "arrived_at", MILLISECOND).alias("gap_ms"),
+    )
+
+
+def _first_arrivals(records: DataFrame, subject: Sequence[str]) -> DataFrame:
+    """``feed, arrival_date`` of each subject's first record. Without a ride id, the content is the subject."""
+    unowned = F.when(F.isnull("ride_id"), F.struct(*_content(records)))
+    firsts = records.groupBy("feed", *subject, unowned).agg(F.expr("to_date(min(arrived_at)) AS arrival_date"))
+    return firsts.select("feed", "arrival_date")
+
+
 def _compare_settings(
     rows: DataFrame, name: str, seconds: Sequence[int], measures: Callable[[str], dict[str, str]]
 ) -> DataFrame:

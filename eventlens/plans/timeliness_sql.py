@@ -97,3 +97,28 @@ SELECT kind, arrival_hour, records, records - n AS untimed, lags[1] AS min_ms,
        lags[(n + 1) // 2] AS median_ms, lags[(99 * n + 99) // 100] AS p99_ms, lags[n] AS max_ms
 FROM hours
 """
+
+
+def _deliveries(feed: str, table: str, record_id: str, subject: str) -> str:
+    order = f"ORDER BY arrived_at, {record_id}"
+    return f"""
+    SELECT '{feed}' AS feed, arrived_at::DATE AS arrival_date,
+           (epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (PARTITION BY content {order})) // 1000 AS gap,
+           ride_id IS NOT NULL AND row_number() OVER (PARTITION BY {subject} {order}) > 1 AS is_known
+    FROM (SELECT *, row(*COLUMNS(* EXCLUDE ({record_id}, arrived_at))) AS content FROM {table})"""
+
+
+FEED_REPEAT_RATES = f"""
+WITH days AS (
+    SELECT feed, arrival_date, count(*) AS records, count(*) FILTER (gap IS NULL AND NOT is_known) AS firsts,
+           count(gap) AS repeats, count(*) FILTER (gap IS NULL AND is_known) AS corrections,
+           list_sort(list(gap), 'ASC', 'NULLS LAST') AS gaps
+    FROM ({_deliveries("fare", "taxi_fares", "fare_id", "ride_id")}
+          UNION ALL {_deliveries("ride", "ride_events", "event_id", "ride_id, is_start")})
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (gaps), firsts / records AS first_share, repeats / records AS repeat_share,
+       corrections / records AS correction_share, gaps[(repeats + 1) // 2] AS median_gap_ms,
+       gaps[(99 * repeats + 99) // 100] AS p99_gap_ms, gaps[repeats] AS max_gap_ms
+FROM days
+"""
