@@ -6,13 +6,17 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.folders import Workspace
+from eventlens.operators.windows import Sliding
 from eventlens.plans import (
     estimates,
     fleet,
+    history,
     ingest,
     models,
     network,
@@ -29,7 +33,7 @@ from eventlens.sources.text_files import read_numbered_lines
 from eventlens.streaming import files as live_files
 from eventlens.streaming import fleet as live_fleet
 from eventlens.streaming import pairing as live_pairing
-from eventlens.streaming import replay
+from eventlens.streaming import replay, settlement, shipments
 from eventlens.streaming import words as live_words
 from eventlens.streaming.runner import Run
 
@@ -44,6 +48,8 @@ STREAMING_JOBS = {
     "ingest-text-files": (live_words.ingest_text_files, ["files"]),
     "load-feeds": (live_files.load_feeds, ["fares", "rides"]),
     "rank-drivers": (live_files.rank_drivers, ["fares", "rides"]),
+    "publish-leaderboards": (shipments.publish_leaderboards, ["fares", "rides"]),
+    "pair-and-settle": (settlement.pair_and_settle, ["fares", "rides"]),
     "pair-feeds": (live_pairing.pair_feeds, ["fares", "rides"]),
     "join-feeds": (live_pairing.join_feeds, ["fares", "rides"]),
     "rank-drivers-live": (live_pairing.rank_drivers_live, ["fares", "rides"]),
@@ -57,6 +63,7 @@ STREAMING_JOBS = {
 _QUERY_MODULES = (
     estimates,
     fleet,
+    history,
     ingest,
     models,
     network,
@@ -111,21 +118,26 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("feed", choices=[layout.feed for layout in LAYOUTS])
     command("load-strictly", ingest.load_strictly, _load_strictly, "fares", "rides")
     command("merge-fares", refresh.merge_fare_lines, _merge_fares, "files")
+    command("load-fare-history", history.load_fare_history, _load_fare_history, "data")
+    command("settle-pairs", settlement.settle_pairs, _settle_pairs)
     daily = command("refresh-revenue", refresh.refresh_revenue, _refresh_revenue, "data")
     daily.add_argument("--through", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
 
     for name, (job, landings) in STREAMING_JOBS.items():
         stream = command(name, job, _stream, *landings, "checkpoint")
         stream.set_defaults(job=job, landings=landings)
-        _add_run_options(stream, "strict" in inspect.signature(job).parameters)
+        _add_run_options(stream)
+        _add_job_options(stream, job)
     return parser
 
 
-def _add_run_options(parser: argparse.ArgumentParser, can_be_strict: bool) -> None:
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
     ending = parser.add_mutually_exclusive_group()
     ending.add_argument("--final", action="store_true", help="the input has ended: emit the rest")
     ending.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running")
-    parser.add_argument("--max-files", type=int, metavar="N", help="per feed and micro-batch")
+    limit = parser.add_mutually_exclusive_group()
+    limit.add_argument("--max-files", type=int, metavar="N", help="per feed and micro-batch")
+    limit.add_argument("--max-bytes", type=int, metavar="N", help="per feed and micro-batch")
     parser.add_argument(
         "--disorder",
         type=_seconds,
@@ -133,8 +145,25 @@ def _add_run_options(parser: argparse.ArgumentParser, can_be_strict: bool) -> No
         metavar="SECONDS",
         help="how far out of arrival order rows may land",
     )
-    if can_be_strict:
-        parser.add_argument("--strict", action="store_true", help="fail at the first invalid line")
+
+
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer the job's own parameters, with the job's defaults."""
+    span = {"type": _seconds, "metavar": "SECONDS"}
+    options = {
+        "strict": ("--strict", "fail at the first invalid line", {"action": "store_true"}),
+        "n": ("--top", "places per ranking", {"type": int}),
+        "holdout": ("--holdout", "leave out one ride id in so many; 0 keeps all", {"type": int}),
+        "window": ("--window", "in seconds", {"type": _window, "metavar": "SIZE/SLIDE"}),
+        "timeout": ("--timeout", "how long a record waits for its partner", span),
+        "lateness": ("--lateness", "how long after its end a window stays open", span),
+        "lanes": ("--lanes", "tasks that share a burst of one ride id", {"type": int}),
+    }
+    offered = [each for each in inspect.signature(job).parameters.values() if each.name in options]
+    for parameter in offered:
+        flag, about, details = options[parameter.name]
+        parser.add_argument(flag, dest=parameter.name, default=parameter.default, help=about, **details)
+    parser.set_defaults(job_options=[parameter.name for parameter in offered])
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +183,16 @@ def _load_strictly(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge_fares(spark: SparkSession, args: argparse.Namespace) -> None:
-    refresh.merge_fare_lines(read_numbered_lines(spark, args.files), args.output)
+    with Workspace(spark, "lines") as workspace:
+        refresh.merge_fare_lines(read_numbered_lines(spark, args.files, workspace), args.output)
+
+
+def _load_fare_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    history.load_fare_history(read_table(spark, args.data, "taxi_fares"), args.output)
+
+
+def _settle_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
+    settlement.settle_pairs(spark, args.output)
 
 
 def _refresh_revenue(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,8 +200,8 @@ def _refresh_revenue(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = Run(args.output, args.checkpoint, args.final, args.every, args.max_files, args.disorder)
-    options = {"strict": args.strict} if "strict" in args else {}
+    run = Run(**{field.name: getattr(args, field.name) for field in fields(Run)})
+    options = {name: getattr(args, name) for name in args.job_options}
     args.job(spark, *(getattr(args, landing) for landing in args.landings), run, **options)
 
 
@@ -171,6 +209,11 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _window(text: str) -> Sliding:
+    size, _, slide = text.partition("/")
+    return Sliding(_seconds(size), _seconds(slide or size))
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.folders import Folder
+from eventlens.folders import Folder, Workspace
 from eventlens.session import concurrently, scratch_folder
 from eventlens.sources import feeds
 from eventlens.sources.feed_store import QUARANTINE_COLUMNS, FeedStore
@@ -24,7 +24,8 @@ from eventlens.sources.text_files import read_numbered_lines, restore_files
 def load_feed(spark: SparkSession, folder: str, layout: Layout, output: str) -> DataFrame:
     """Load a folder of feed files into a typed table, quarantining invalid lines."""
     store = FeedStore(spark, output, layout)
-    store.replace(check_lines(read_numbered_lines(spark, folder), layout))
+    with Workspace(spark, "lines") as workspace:
+        store.replace(check_lines(read_numbered_lines(spark, folder, workspace), layout))
     return store.records()
 
 
@@ -33,25 +34,12 @@ def load_clean_files(spark: SparkSession, folder: str, layout: Layout, output: s
 
     Returns one row per file: its size, its first invalid line if any, and the records ``loaded``.
     """
-    lines = read_numbered_lines(spark, folder)
-    findings = (
-        check_lines(lines, layout)
-        .groupBy("file_name")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("min(if(reason IS NULL, NULL, struct(line_no, line))) AS bad"),
-        )
-        .selectExpr(
-            "file_name",
-            "line_count",
-            "bad.line_no AS first_bad_line",
-            f"concat('{feeds.INVALID_RECORD}', bad.line) AS message",
-        )
-    )
-    files = write_table(findings, output, f"{layout.feed}_findings")
-    clean = lines.join(files.where("first_bad_line IS NULL"), "file_name", "left_semi")
-    records = feeds.with_event_time(feeds.validate_records(clean, layout, "skip"), layout)
-    loaded = write_table(records, output, f"clean_{layout.feed}s").groupBy("file_name").count()
+    with Workspace(spark, "lines") as workspace:
+        lines = read_numbered_lines(spark, folder, workspace)
+        files = write_table(_findings(check_lines(lines, layout)), output, f"{layout.feed}_findings")
+        clean = lines.join(files.where("first_bad_line IS NULL"), "file_name", "left_semi")
+        records = feeds.with_event_time(feeds.validate_records(clean, layout, "skip"), layout)
+        loaded = write_table(records, output, f"clean_{layout.feed}s").groupBy("file_name").count()
     return files.join(loaded, "file_name", "left").selectExpr(
         f"'{layout.feed}' AS feed", *files.columns, "coalesce(count, 0) AS loaded"
     )
@@ -93,6 +81,22 @@ def feed_strict_load(spark: SparkSession, data_dir: str, output: str | None = No
     return _both_feeds(spark, partial(_reload, spark, data_dir, load_clean_files, output))
 
 
+def _findings(checked: DataFrame) -> DataFrame:
+    return (
+        checked.groupBy("file_name")
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("min(if(reason IS NULL, NULL, struct(line_no, line))) AS bad"),
+        )
+        .selectExpr(
+            "file_name",
+            "line_count",
+            "bad.line_no AS first_bad_line",
+            f"concat('{feeds.INVALID_RECORD}', bad.line) AS message",
+        )
+    )
+
+
 def _both_feeds(spark: SparkSession, load: Callable[[Layout], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, concurrently(spark, load, LAYOUTS))
 

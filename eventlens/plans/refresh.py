@@ -12,16 +12,22 @@ from eventlens.operators.windows import sliding_sum, total_to_date
 from eventlens.session import scratch_folder
 from eventlens.sources.feed_store import FeedStore
 from eventlens.sources.feeds import FARES, check_lines
+from eventlens.sources.layered import LayeredTable, Upsert, latest_by
 from eventlens.sources.tables import read_spread, read_stored, read_table, route_batch
-from eventlens.sources.versioned import VersionedTable, by_date, by_hash
+from eventlens.sources.versioned import VersionedTable, by_date
 
-FARE_TABLE = f"{FARES.schema}, added_in INT, changed_in INT"
+FARE_TABLE = Upsert(
+    f"{FARES.schema}, added_in INT, changed_in INT",
+    key=["ride_id"],
+    combine=["min(added_in) AS added_in", *latest_by(["changed_in"], *FARE_FIELDS)],
+)
 REVENUE = f"window_end TIMESTAMP_NTZ, driver_id BIGINT, total {TOTAL}"
 CHANGE_LOG = f"""
     load_date DATE, window_end TIMESTAMP_NTZ, driver_id BIGINT,
     added {TOTAL}, total {TOTAL}, restated BOOLEAN"""
 
 _REVENUE_KEY = ["window_end", "driver_id"]
+_BEFORE_ALL_MERGES = -1
 
 
 def refresh_revenue(fares: DataFrame, output: str, through: date) -> None:
@@ -90,8 +96,13 @@ def revenue_daily_refresh(
 
 
 def create_fare_table(fares: DataFrame, output: str) -> None:
-    """Store the latest fare of each ride as ``<output>/fares``, unless that table exists."""
-    _merge_fares(_fare_table(fares.sparkSession, output), latest_fares(fares, *FARE_FIELDS), 0)
+    """Store the latest fare of each ride as the start of ``<output>/fares``, unless it has one.
+
+    Deliveries that were merged before stay on top of these fares.
+    """
+    table = _fare_table(fares.sparkSession, output)
+    if table.read().where(f"added_in = {_BEFORE_ALL_MERGES}").isEmpty():
+        _merge_fares(table, latest_fares(fares, *FARE_FIELDS), _BEFORE_ALL_MERGES)
 
 
 def merge_fare_lines(lines: DataFrame, output: str) -> DataFrame:
@@ -122,17 +133,9 @@ def fare_table_merge(spark: SparkSession, data_dir: str, output: str | None = No
     return merge_fare_lines(read_spread(spark, data_dir, "fare_lines"), output)
 
 
-def _fare_table(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/fares", FARE_TABLE, by_hash("ride_id"))
-
+def _fare_table(spark: SparkSession, output: str) -> LayeredTable:
+    return LayeredTable(spark, f"{output}/fares", FARE_TABLE)
 
-def _merge_fares(table: VersionedTable, fares: DataFrame, version: int) -> None:
-    def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = F.expr(f"max(struct(changed_in, {', '.join(FARE_FIELDS)})) AS newest")
-        merged = stored.unionByName(changes).groupBy("ride_id")
-        return merged.agg(F.expr("min(added_in) AS added_in"), newest).select(
-            "ride_id", "added_in", "newest.*"
-        )
 
-    stamped = fares.withColumns({"added_in": F.lit(version), "changed_in": F.lit(version)})
-    table.merge(stamped, version, upsert)
+def _merge_fares(table: LayeredTable, fares: DataFrame, stamp: int) -> None:
+    table.merge(fares.withColumns({"added_in": F.lit(stamp), "changed_in": F.lit(stamp)}), table.version + 1)

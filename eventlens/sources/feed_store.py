@@ -32,11 +32,14 @@ class FeedStore:
         """Add numbered and checked lines as one batch. Adding it again does not double it."""
         route_batch(self._routed(checked), self._path, batch_id, split_by="status")
 
-    def records(self) -> DataFrame:
-        """The valid records with their origin and event time."""
+    def records(self, batch_id: int | None = None) -> DataFrame:
+        """The valid records with their origin and event time: all of them, or those of one batch."""
         origin = "file_name STRING, line_no BIGINT"
         stamps = "event_time TIMESTAMP_NTZ, event_ms BIGINT"
-        return self._read("loaded", f"{origin}, {self._layout.schema}, {stamps}")
+        schema = f"{origin}, {self._layout.schema}, {stamps}"
+        if batch_id is None:
+            return self._read("loaded", schema)
+        return read_stored(self._spark, f"{self._path}/status=loaded/batch={batch_id}", schema)
 
     def quarantined(self) -> DataFrame:
         """The invalid lines, unchanged, with the reason for rejecting each."""

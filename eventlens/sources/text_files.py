@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.folders import Folder, Workspace
 from eventlens.operators.joins import fetch_if_small
 
 LINES_PER_TASK = 2_000_000
@@ -19,12 +21,18 @@ _BYTE_ORDER_MARK = "\ufeff"
 def scan_files(
     spark: SparkSession, path: str, streaming: bool = False, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Each ``line`` under ``path``, with the ``file_path`` and ``block`` that it was read from."""
+    """Each ``line`` under ``path``, with the ``file_path`` and ``block`` that it was read from.
+
+    ``depth`` is the number of leading folders in ``file_path`` that belong to ``path`` itself.
+    """
     reader = spark.readStream if streaming else spark.read
+    depth = Folder(spark, re.sub(r"/[^/]*[*?\[{].*", "/", path)).depth
     return (
         reader.options(recursiveFileLookup=True, **(options or {}))
         .text(path)
-        .selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS line")
+        .selectExpr(
+            "_metadata.file_path", f"{depth} AS depth", "_metadata.file_block_start AS block", "value AS line"
+        )
     )
 
 
@@ -33,30 +41,27 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     return scan_files(spark, path, streaming).select("line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no, line`` of the files under ``path``."""
-    # Each action deals files to tasks anew, by the number of cores that are alive. Numbering needs
-    # both of its passes to see the same deal, which a round trip through the JVM's RDD fixes.
-    scan = scan_files(spark, path)._jdf
-    return number_lines(DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark))
+def read_numbered_lines(spark: SparkSession, path: str, workspace: Workspace | None = None) -> DataFrame:
+    """``file_name, line_no, line`` of the files under ``path``. A file's name is its path from there."""
+    return number_lines(scan_files(spark, path), workspace or Workspace(spark, "lines"))
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """``file_name, line_no, line`` of a :func:`scan_files` with fixed partitions, such as a micro-batch.
+def number_lines(scanned: DataFrame, workspace: Workspace) -> DataFrame:
+    """``file_name, line_no, line`` of a :func:`scan_files`, and any columns added to that.
 
-    A task reads a block's lines in order and gives them consecutive ids. One pass finds how each
-    block's ids map to line numbers, so the lines themselves are never sorted or grouped by file.
+    A task reads a block's lines in order and saves them with consecutive ids, so a file is unpacked
+    once. A summary of the blocks maps ids to line numbers; the lines are never sorted or grouped by file.
     """
     spark = scanned.sparkSession
-    lines = scanned.withColumn("row_id", F.monotonically_increasing_id())
+    lines = workspace.save(scanned.withColumn("row_id", F.monotonically_increasing_id()))
     blocks = (
-        lines.groupBy("file_path", "block")
+        lines.groupBy("file_path", "depth", "block")
         .agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_id"))
         .select(
             "file_path",
             "block",
             "lines",
-            _file_name("file_path").alias("file_name"),
+            _file_name("file_path", "depth").alias("file_name"),
             F.expr("sum(lines) OVER (PARTITION BY file_path ORDER BY block) - last_id AS shift"),
         )
     )
@@ -68,7 +73,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         if max(sizes, default=0) > 2 * sum(sizes) / cores:
             lines = lines.repartition(max(cores, sum(sizes) // LINES_PER_TASK), "row_id")
     return lines.join(blocks, ["file_path", "block"]).selectExpr(
-        "file_name", "row_id + shift AS line_no", "line"
+        "file_name", "row_id + shift AS line_no", *scanned.drop("file_path", "depth", "block").columns
     )
 
 
@@ -78,10 +83,11 @@ def restore_files(lines: DataFrame, path: str, partition_by: Sequence[str] = ())
     The files are added to ``path``, from where :func:`read_numbered_lines` returns the same rows.
     A gzip file is one stream, so each is written by one task.
     """
+    # If the optimizer saw a constant among these, the writer would sort anew and lose the lines' order.
+    folders = F.inline(F.array(F.struct(*partition_by, F.url_encode("file_name").alias(_NAME_FOLDER))))
     (
         lines.select(
-            *partition_by,
-            F.url_encode("file_name").alias(_NAME_FOLDER),
+            folders,
             "line_no",
             protect_first_line("line", F.expr("line_no = 1")).alias("line"),
         )
@@ -100,8 +106,9 @@ def protect_first_line(text: str, is_first: Column) -> Column:
     return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(F.col(text))
 
 
-def _file_name(uri: str) -> Column:
+def _file_name(uri: str, depth: str) -> Column:
     # A restored name is escaped by restore_files, by the partition writer and by the URI.
     restored = f"nullif(regexp_extract({uri}, '/{_NAME_FOLDER}=([^/]+)/[^/]+$'), '')"
-    own = f"replace(substring_index({uri}, '/', -1), '+', '%2B')"
+    levels = f"regexp_count(regexp_replace({uri}, '^[^/]*//[^/]*', ''), '/')"
+    own = f"replace(substring_index({uri}, '/', -greatest({levels} - {depth}, 1)), '+', '%2B')"
     return F.expr(f"url_decode(coalesce(url_decode(url_decode({restored})), {own}))")

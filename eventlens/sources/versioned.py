@@ -1,4 +1,4 @@
-"""A Parquet table that can be upserted safely, for jobs that keep a result current."""
+"""A Parquet table whose partitions can be replaced safely, for batch jobs that restate whole dates."""
 
 from __future__ import annotations
 
@@ -15,16 +15,10 @@ from eventlens.sources.tables import no_rows
 
 # Partition numbers wrap around here, which bounds the size of a commit.
 MAX_PARTITIONS = 4096
-HASH_BUCKETS = 8
 
 _PARTITION = "part"
 
 
-def by_hash(key: str, buckets: int = HASH_BUCKETS) -> str:
-    """Partition a table by the hash of its key."""
-    return f"pmod(hash({key}), {buckets})"
-
-
 def by_date(time: str) -> str:
     """Partition a table by date, so that a merge leaves the other dates alone."""
     return f"unix_date(CAST({time} AS DATE))"

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from eventlens.folders import Workspace
 from eventlens.operators import leaderboards
 from eventlens.operators.leaderboards import TOP_DRIVERS
+from eventlens.operators.pairing import left_out
 from eventlens.operators.records import HOLDOUT_MODULUS, modulo_holdout, ride_starts
+from eventlens.operators.windows import REVENUE_WINDOW, Sliding
 from eventlens.session import concurrently
 from eventlens.sources.feed_store import FeedStore
 from eventlens.sources.feeds import (
@@ -28,6 +31,31 @@ from eventlens.sources.text_files import number_lines, scan_files
 from eventlens.streaming.runner import Run, run_queries
 
 
+class FeedLoad:
+    """Stores the lines of micro-batches. Run the stream inside it, to get a strict load's own error."""
+
+    def __init__(self, output: str, strict: bool) -> None:
+        self._output = output
+        self._strict = strict
+        self._rejections: list[InvalidRecordError] = []
+
+    def add(self, lines: DataFrame, layout: Layout, batch_id: int) -> None:
+        """Store numbered lines as one batch of their feed, unless the load is strict and one is invalid."""
+        checked = check_lines(lines.select("file_name", "line_no", "line"), layout)
+        if self._strict and (error := first_invalid(checked)):
+            self._rejections.append(error)
+            raise error
+        FeedStore(lines.sparkSession, self._output, layout).add(checked, batch_id)
+
+    def __enter__(self) -> FeedLoad:
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        # Spark hands back only the text of an exception raised in a sink.
+        if self._rejections and isinstance(error, StreamingQueryException):
+            raise self._rejections[0] from error
+
+
 def load_feeds(
     spark: SparkSession, fares: str, rides: str, run: Run, strict: bool = False
 ) -> DataFrame:
@@ -62,6 +90,7 @@ def rank_drivers(
     strict: bool = False,
     n: int = TOP_DRIVERS,
     holdout: int | None = HOLDOUT_MODULUS,
+    window: Sliding = REVENUE_WINDOW,
 ) -> DataFrame | None:
     """From raw files to the report of the best-earning drivers per sliding hour.
 
@@ -81,11 +110,12 @@ def rank_drivers(
     first_fares = _first_delivered(all_fares, "fare", "driver_id", "start_time", "total_fare")
     pairs = write_table(first_fares.join(_first_delivered(starts, "ride"), "ride_id"), run.output, "pairs")
 
-    places = leaderboards.driver_leaderboard(leaderboards.revenue_per_driver(pairs.select("fare.*")), n)
+    revenue = leaderboards.revenue_per_driver(pairs.select("fare.*"), window)
+    places = leaderboards.repeat_leaderboard(leaderboards.driver_leaderboard(revenue, n), window)
     results = {
-        "leaderboard": leaderboards.leaderboard_report(leaderboards.repeat_leaderboard(places)),
-        "unpaired_fares": _left_out(all_fares, pairs, "fare"),
-        "unpaired_rides": _left_out(starts, pairs, "ride"),
+        "leaderboard": leaderboards.leaderboard_report(places),
+        "unpaired_fares": left_out(all_fares, pairs, "fare"),
+        "unpaired_rides": left_out(starts, pairs, "ride"),
     }
     board, *_ = concurrently(spark, lambda name: write_table(results[name], run.output, name), list(results))
     write_report(board, run.output, ["emitted_at", "window_end"])
@@ -93,41 +123,24 @@ def rank_drivers(
 
 
 def _load(spark: SparkSession, fares: str, rides: str, run: Run, strict: bool) -> None:
-    rejections: list[InvalidRecordError] = []
+    load = FeedLoad(run.output, strict)
 
     def loader(layout: Layout, folder: str) -> DataStreamWriter:
         def store(batch: DataFrame, number: int) -> None:
-            checked = check_lines(number_lines(batch), layout)
-            if strict and (error := first_invalid(checked)):
-                rejections.append(error)
-                raise error
-            FeedStore(spark, run.output, layout).add(checked, number)
+            with workspace:
+                load.add(number_lines(batch, workspace), layout, number)
 
+        workspace = Workspace(spark, "lines")
         files = scan_files(spark, folder, streaming=True, options=run.source_options)
         return files.writeStream.foreachBatch(store)
 
     # Loading leaves nothing open, so a final run has nothing more to do here than any other.
     writers = {"fares": loader(FARES, fares), "rides": loader(RIDES, rides)}
-    try:
+    with load:
         run_queries(spark, writers, replace(run, final=False))
-    except StreamingQueryException as failure:
-        # Spark hands back only the text of an exception raised in a sink.
-        if rejections:
-            raise rejections[0] from failure
-        raise
 
 
 def _first_delivered(records: DataFrame, name: str, *columns: str) -> DataFrame:
     """Each ride's first record, by file and line, as the struct ``name``."""
     first = F.min(F.struct("file_name", "line_no", *columns))
     return records.groupBy("ride_id").agg(first.alias(name))
-
-
-def _left_out(records: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
-    """The records that are in no pair. The ``reason`` is ``no_partner``, or ``repeat`` of one that is."""
-    used = pairs.selectExpr("ride_id", f"{name}.file_name AS used_file", f"{name}.line_no AS used_line")
-    return (
-        records.join(used, "ride_id", "left")
-        .where("NOT (file_name <=> used_file AND line_no <=> used_line)")
-        .selectExpr(*records.columns, "if(used_line IS NULL, 'no_partner', 'repeat') AS reason")
-    )

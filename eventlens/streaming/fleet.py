@@ -8,23 +8,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.clock import HOUR, duration_text, period_number, to_instant
+from eventlens.functions.clock import HOUR, duration_text, to_instant
 from eventlens.operators.joins import nearest_in_time
-from eventlens.operators.records import (
-    FARE_FIELDS,
-    TOTAL,
-    earning_fares,
-    latest_fares,
-    latest_per_key,
-    ride_ends,
-    ride_starts,
-)
+from eventlens.operators.records import FARE_FIELDS, TOTAL, earning_fares, ride_ends, ride_starts
 from eventlens.operators.windows import REVENUE_WINDOW, Sliding, with_window_end
-from eventlens.sources.tables import SCHEMAS, append_batch, read_stored
-from eventlens.sources.versioned import VersionedTable, by_date, by_hash
+from eventlens.sources.layered import LayeredTable, Upsert, latest_by
+from eventlens.sources.tables import read_stored
 from eventlens.streaming.runner import (
     END_OF_INPUT,
     Run,
@@ -42,40 +34,42 @@ SHIFT_BREAK = 2 * HOUR
 SHIFT_FARE_DELAY = 2 * HOUR
 
 ALERTS = "event_id BIGINT, ride_id BIGINT, taxi_id BIGINT, driver_id BIGINT, alert_at TIMESTAMP_NTZ"
-REVENUE = f"window_end TIMESTAMP_NTZ, driver_id BIGINT, rides BIGINT, total {TOTAL}"
-TAXI_STATUS = """
-    taxi_id BIGINT, as_of TIMESTAMP_NTZ, occupied BOOLEAN, ride_id BIGINT, driver_id BIGINT,
-    lon DOUBLE, lat DOUBLE, arrived_at TIMESTAMP_NTZ, event_id BIGINT"""
+REVENUE = Upsert(
+    f"window_end TIMESTAMP_NTZ, driver_id BIGINT, rides BIGINT, total {TOTAL}",
+    key=["window_end", "driver_id"],
+    combine=["sum(rides) AS rides", "sum(total) AS total"],
+    keep="rides != 0 OR total != 0",
+)
+LATEST_FARES = Upsert(
+    """ride_id BIGINT, arrived_at TIMESTAMP_NTZ, fare_id BIGINT,
+    driver_id BIGINT, start_time TIMESTAMP_NTZ, total_fare DECIMAL(12,2)""",
+    key=["ride_id"],
+    combine=latest_by(["arrived_at", "fare_id"], "driver_id", "start_time", "total_fare"),
+)
+TAXI_STATUS = Upsert(
+    """taxi_id BIGINT, as_of TIMESTAMP_NTZ, occupied BOOLEAN, ride_id BIGINT, driver_id BIGINT,
+    lon DOUBLE, lat DOUBLE, arrived_at TIMESTAMP_NTZ, event_id BIGINT""",
+    key=["taxi_id"],
+    combine=latest_by(["as_of", "occupied", "arrived_at", "event_id"], "ride_id", "driver_id", "lon", "lat"),
+)
 
 
 def drop_repeated_fares(
     spark: SparkSession, fares: str, run: Run, horizon: timedelta = REPEAT_HORIZON
 ) -> DataFrame:
-    """Append to ``fares`` each fare unless an equal one, kept or not, came within ``horizon``."""
-    content = ["ride_id", *FARE_FIELDS]
+    """Append to ``fares`` each fare unless an equal one, kept or not, came within ``horizon``.
 
-    def keep_first_copies(step: Step, settled: DataFrame, progress: Progress) -> None:
-        # Remembered sightings have no fare_id: they suppress copies but are not emitted again.
-        sightings = settled.union(step.recall("last_seen", settled.schema))
-        # Only the first copy in a period of one horizon can be new, so copies collapse before the
-        # shuffle, and the window sees one row per period.
-        periods = sightings.groupBy(*content, period_number("arrived_at", horizon).alias("period")).agg(
-            F.expr("min(struct(arrived_at, fare_id)) AS first"), F.expr("max(arrived_at) AS last_at")
-        )
-        copies = Window.partitionBy(*content).orderBy("period")
-        periods = step.cache(periods.withColumn("seen_at", F.lag("last_at").over(copies)))
-
-        is_new = F.expr("seen_at IS NULL") | (F.expr("first.arrived_at - seen_at") > horizon)
-        kept = periods.where(is_new).select("first.fare_id", "first.arrived_at", *content)
-        step.append("fares", kept.where("fare_id IS NOT NULL"))
-        recent = periods.where(F.col("last_at") + horizon >= progress.now)
-        step.remember(
-            "last_seen", recent.selectExpr("BIGINT(NULL) AS fare_id", "last_at AS arrived_at", *content)
-        )
-
-    feed = with_end_marker(read_feed(spark, fares, "taxi_fares", run), run)
-    run_in_arrival_order(feed, run, keep_first_copies)
-    return read_stored(spark, f"{run.output}/fares", SCHEMAS["taxi_fares"])
+    Copies that follow each other within ``horizon`` form a session, whose first fare is appended once
+    no further copy can join it.
+    """
+    content = ["ride_id", *FARE_FIELDS]
+    firsts = (
+        with_watermark(with_end_marker(read_feed(spark, fares, "taxi_fares", run), run), run)
+        .where(F.col("event_time") < to_instant(END_OF_INPUT))
+        .groupBy(*content, F.session_window("event_time", duration_text(horizon)))
+        .agg(F.expr("min(struct(arrived_at, fare_id)) AS first"))
+    )
+    return run_to_table(firsts.select("first.fare_id", "first.arrived_at", *content), run, "fares")
 
 
 def alert_on_open_rides(
@@ -84,21 +78,22 @@ def alert_on_open_rides(
     """Append to ``alerts`` each start for which no end arrives within ``limit``, before or after."""
 
     def check(step: Step, settled: DataFrame, progress: Progress) -> None:
-        events = settled.where("ride_id IS NOT NULL").union(step.recall("open", settled.schema))
-        ends = ride_ends(events)
+        events = settled.where("ride_id IS NOT NULL")
+        starts, ends = ride_starts(events), ride_ends(events).select("ride_id", "arrived_at", "event_id")
+        # A start is judged once, when its time is up. An end counts until the last start it can clear is.
+        alert_at, due = F.col("arrived_at") + limit, progress.less(limit)
+        step.keep("starts", starts.where(alert_at >= progress.now), under="arrived_at")
+        step.keep("ends", ends.where(alert_at + limit >= progress.now), under="arrived_at")
         checked = nearest_in_time(
-            ride_starts(events),
-            ends.select("ride_id", "arrived_at", "event_id"),
+            step.recall("starts", starts.schema, due.start, due.end).union(starts.where(alert_at < progress.now)),
+            step.recall("ends", ends.schema, due.less(limit).start).union(ends),
             ["ride_id"],
             "arrived_at",
             ("event_id", "event_id"),
             limit,
         )
-        unended = step.cache(checked.where("nearest IS NULL").drop("nearest"))
-        alert_at = F.col("arrived_at") + limit
-        step.remember("open", unended.union(ends).where(alert_at >= progress.now))
-        due = unended.where(alert_at < progress.now)
-        step.append("alerts", due.withColumn("alert_at", alert_at).drop("arrived_at", "is_start"))
+        unended = checked.where("nearest IS NULL").withColumn("alert_at", alert_at)
+        step.append("alerts", unended.drop("nearest", "arrived_at", "is_start"))
 
     feed = read_feed(spark, rides, "ride_events", run).select(
         "event_id", "ride_id", "taxi_id", "driver_id", "arrived_at", "is_start"
@@ -144,18 +139,11 @@ def track_revenue(
 ) -> DataFrame:
     """Keep ``revenue`` per window and driver current, counting each ride's latest fare.
 
-    Fares may come in any order and however late. ``ledger`` keeps the fares seen, so that what a ride
-    had added can be taken back.
+    Fares may come in any order and however late. ``ledger`` keeps each ride's latest fare, so that what
+    it had added can be taken back.
     """
-    table = VersionedTable(spark, f"{run.output}/revenue", REVENUE, by_date("window_end"))
-    ledger = f"{run.output}/ledger"
-    fields = ("arrived_at", "fare_id", "driver_id", "start_time", "total_fare")
-
-    def net(entries: DataFrame) -> DataFrame:
-        sums = entries.groupBy("window_end", "driver_id").agg(
-            F.expr("sum(rides) AS rides"), F.expr(f"CAST(sum(total) AS {TOTAL}) AS total")
-        )
-        return sums.where("rides != 0 OR total != 0")
+    table = LayeredTable(spark, f"{run.output}/revenue", REVENUE)
+    ledger = LayeredTable(spark, f"{run.output}/ledger", LATEST_FARES)
 
     def book(rides: DataFrame, sign: int) -> DataFrame:
         return with_window_end(earning_fares(rides), "start_time", window).selectExpr(
@@ -163,20 +151,20 @@ def track_revenue(
         )
 
     def upsert(batch: DataFrame, number: int) -> None:
-        arrived = append_batch(latest_fares(batch, *fields), ledger, number)
-        history = read_stored(batch.sparkSession, ledger, batch.schema, f"batch < {number}")
-        before = latest_fares(history.join(arrived, "ride_id", "left_semi"), *fields)
-        after = latest_fares(before.union(arrived), *fields)
-        changes = net(book(after, 1).union(book(before, -1)))
-        table.merge(changes, number, lambda stored, new: net(stored.union(new)))
-
-    run_batches(read_feed(spark, fares, "taxi_fares", run).select("ride_id", *fields), run, upsert)
+        arrived = LATEST_FARES.apply(batch)
+        before = ledger.look_up(arrived)
+        after = LATEST_FARES.apply(before.union(arrived))
+        # In this order, a micro-batch that is repeated after a crash still finds the ledger as it was.
+        table.merge(book(after, 1).union(book(before, -1)), number)
+        ledger.merge(arrived, number)
+
+    run_batches(read_feed(spark, fares, "taxi_fares", run).where("ride_id IS NOT NULL"), run, upsert)
     return table.read()
 
 
 def track_taxis(spark: SparkSession, rides: str, run: Run) -> DataFrame:
     """Keep ``taxi_status`` current: each taxi's latest state and position. Any order will do."""
-    table = VersionedTable(spark, f"{run.output}/taxi_status", TAXI_STATUS, by_hash("taxi_id"))
+    table = LayeredTable(spark, f"{run.output}/taxi_status", TAXI_STATUS)
     reports = (
         read_feed(spark, rides, "ride_events", run)
         .selectExpr(
@@ -190,15 +178,7 @@ def track_taxis(spark: SparkSession, rides: str, run: Run) -> DataFrame:
             "arrived_at",
             "event_id",
         )
-        .where("as_of IS NOT NULL")
+        .where("taxi_id IS NOT NULL AND as_of IS NOT NULL")
     )
-
-    def latest(rows: DataFrame) -> DataFrame:
-        precedence = ("as_of", "occupied", "arrived_at", "event_id")
-        return latest_per_key(rows, "taxi_id", precedence, *reports.columns[1:])
-
-    def upsert(batch: DataFrame, number: int) -> None:
-        table.merge(latest(batch), number, lambda stored, new: latest(stored.union(new)))
-
-    run_batches(reports, run, upsert)
+    run_batches(reports, run, table.merge)
     return table.read().drop("arrived_at", "event_id")

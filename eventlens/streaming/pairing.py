@@ -12,13 +12,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.clock import MINUTE, period_number
-from eventlens.operators.leaderboards import TOP_DRIVERS, driver_leaderboard
-from eventlens.operators.pairing import arrivals, pair_arrivals
+from eventlens.folders import Workspace
+from eventlens.functions.clock import MICROSECOND, MINUTE, period_number
+from eventlens.operators.leaderboards import TOP_DRIVERS, add_up_totals, driver_leaderboard
+from eventlens.operators.pairing import ARRIVAL_ORDER, arrivals, pair_arrivals, whole_records
 from eventlens.operators.records import TOTAL, earning_fares, ride_starts
 from eventlens.operators.windows import REVENUE_WINDOW, Sliding, with_window_end
-from eventlens.sources.tables import read_stored
-from eventlens.streaming.runner import Run, read_feed, run_to_table, with_end_marker, with_watermark
+from eventlens.sources.tables import SCHEMAS, append_batch, read_stored
+from eventlens.streaming.runner import Run, read_feed, run_batches, with_end_marker, with_watermark
 from eventlens.streaming.steps import Progress, Step, run_in_arrival_order
 
 PAIRING_TIMEOUT = 30 * MINUTE
@@ -26,8 +27,10 @@ PAIRING_TIMEOUT = 30 * MINUTE
 PUBLISH_AFTER = 10 * MINUTE
 # The stream join works in spans of this many times its time bound.
 SPAN_FACTOR = 8
+JOIN_LANES = 8
 
-PAIRS = "fare_id BIGINT, event_id BIGINT, ride_id BIGINT, outcome STRING"
+_FARE, _RIDE = (SCHEMAS[table].replace("ride_id BIGINT,", "") for table in ("taxi_fares", "ride_events"))
+PAIRS = f"ride_id BIGINT, fare STRUCT<{_FARE}>, ride STRUCT<{_RIDE}>, outcome STRING"
 LEADERBOARD = f"window_end TIMESTAMP_NTZ, rnk BIGINT, driver_id BIGINT, total {TOTAL}"
 
 
@@ -36,15 +39,21 @@ def pair_feeds(
 ) -> DataFrame:
     """Pair fares and starts at most once each, into one folder of ``pairs`` per outcome.
 
-    A record that has waited longer than ``timeout`` is reported as unmatched and forgotten.
+    A record that has waited longer than ``timeout`` is reported as unmatched and forgotten. Returns the
+    ids and outcomes; :func:`stored_pairs` has the whole records.
     """
 
     def store(step: Step, decided: DataFrame, progress: Progress) -> None:
-        ids = decided.select("fare.fare_id", "ride.event_id", "ride_id", "outcome")
-        step.route("pairs", ids, split_by="outcome")
+        step.route("pairs", whole_records(decided), split_by="outcome")
 
-    _run_pairing(spark, fares, rides, run, timeout, [], store)
-    return read_stored(spark, f"{run.output}/pairs", PAIRS)
+    fare_feed = read_feed(spark, fares, "taxi_fares", run)
+    _run_pairing(fare_feed, read_feed(spark, rides, "ride_events", run), run, timeout, store)
+    return stored_pairs(spark, run.output).select("fare.fare_id", "ride.event_id", "ride_id", "outcome")
+
+
+def stored_pairs(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`pair_feeds` has stored: ``ride_id``, the records ``fare`` and ``ride``, and ``outcome``."""
+    return read_stored(spark, f"{output}/pairs", PAIRS)
 
 
 def rank_drivers_live(
@@ -73,38 +82,44 @@ def rank_drivers_live(
         in_time = F.greatest("completed_at", progress.before) < due_at
         step.append("missed", entries.where(~in_time))
 
-        earned = entries.where(in_time).selectExpr(
-            "window_end", "driver_id", f"CAST(total_fare AS {TOTAL}) AS total"
-        )
-        totals = step.cache(
-            earned.union(step.recall("open_totals", earned.schema))
-            .groupBy("window_end", "driver_id")
-            .agg(F.expr(f"CAST(sum(total) AS {TOTAL}) AS total"))
-        )
-        step.remember("open_totals", totals.where(due_at > progress.now))
-        step.append("leaderboard", driver_leaderboard(totals.where(due_at <= progress.now), n))
-
-    _run_pairing(spark, fares, rides, run, timeout, ["driver_id", "start_time", "total_fare"], publish)
+        counted = entries.where(in_time).selectExpr("window_end", "driver_id", "total_fare AS total")
+        earned = step.cache(add_up_totals(counted))
+        step.keep("open_totals", earned.where(due_at > progress.now), under="window_end")
+        due = progress.less(publish_after - MICROSECOND)
+        earlier = step.recall("open_totals", earned.schema, due.start, due.end)
+        totals = add_up_totals(earlier.union(earned.where(due_at <= progress.now)))
+        step.append("leaderboard", driver_leaderboard(totals, n))
+
+    fare_feed = read_feed(spark, fares, "taxi_fares", run).drop("taxi_id", "payment_type", "tip", "tolls")
+    ride_feed = read_feed(spark, rides, "ride_events", run).select("ride_id", "arrived_at", "event_id", "is_start")
+    _run_pairing(fare_feed, ride_feed, run, timeout, publish)
     return read_stored(spark, f"{run.output}/leaderboard", LEADERBOARD)
 
 
 def join_feeds(
-    spark: SparkSession, fares: str, rides: str, run: Run, within: timedelta = PAIRING_TIMEOUT
+    spark: SparkSession,
+    fares: str,
+    rides: str,
+    run: Run,
+    within: timedelta = PAIRING_TIMEOUT,
+    lanes: int = JOIN_LANES,
 ) -> DataFrame:
     """Append to ``joined`` every fare and start of a ride that arrive ``within`` each other.
 
-    Records that find no partner are appended too, and then dropped from the join's state.
+    Records that find no partner are appended too, and then dropped from the join's state. A burst of
+    one ride id is spread over ``lanes`` tasks: each fare takes one lane and each start waits in all, so
+    more lanes cost more state. Their number must be the same in all runs on one checkpoint.
     """
     fare_feed = with_end_marker(read_feed(spark, fares, "taxi_fares", run), run)
     start_feed = with_end_marker(ride_starts(read_feed(spark, rides, "ride_events", run)), run)
-    fare = _in_spans(with_watermark(fare_feed, run), "fare_id", within).alias("fare")
-    ride = _in_spans(with_watermark(start_feed, run), "event_id", within).alias("ride")
+    fare = _in_spans(with_watermark(fare_feed, run), "fare_id", within)
+    ride = _in_spans(with_watermark(start_feed, run), "event_id", within)
+    fare = fare.withColumn("lane", F.expr(f"int(pmod(xxhash64(fare_id), {lanes}))")).alias("fare")
+    ride = ride.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))")).alias("ride")
+    same_key = F.expr("fare.ride_id = ride.ride_id AND fare.span = ride.span AND fare.lane = ride.lane")
     fare_time = F.col("fare.event_time")
-    partners = F.expr("fare.ride_id = ride.ride_id AND fare.span = ride.span") & F.col(
-        "ride.event_time"
-    ).between(fare_time - within, fare_time + within)
     joined = (
-        fare.join(ride, partners, "full")
+        fare.join(ride, same_key & F.col("ride.event_time").between(fare_time - within, fare_time + within), "full")
         .where("coalesce(fare.is_home, ride.is_home) AND coalesce(fare_id, event_id) IS NOT NULL")
         .selectExpr(
             "fare_id",
@@ -117,7 +132,17 @@ def join_feeds(
             "passenger_cnt",
         )
     )
-    return run_to_table(joined, run, "joined")
+    table, workspace = f"{run.output}/joined", Workspace(spark, "joined")
+
+    def store(batch: DataFrame, number: int) -> None:
+        with workspace:
+            rows = workspace.save(batch)
+            # A start's time is up in all lanes at once, and it is unmatched if it was so in each.
+            lonely = rows.where("fare_id IS NULL").groupBy(*rows.columns).count().where(f"count = {lanes}")
+            append_batch(rows.where("fare_id IS NOT NULL").union(lonely.drop("count")), table, number)
+
+    run_batches(joined, run, store)
+    return read_stored(spark, table, joined.schema)
 
 
 def _in_spans(records: DataFrame, record_id: str, within: timedelta) -> DataFrame:
@@ -140,32 +165,32 @@ def _in_spans(records: DataFrame, record_id: str, within: timedelta) -> DataFram
 
 
 def _run_pairing(
-    spark: SparkSession,
-    fares: str,
-    rides: str,
+    fares: DataFrame,
+    events: DataFrame,
     run: Run,
     timeout: timedelta,
-    fare_columns: list[str],
     use: Callable[[Step, DataFrame, Progress], None],
 ) -> None:
-    """Pass each step's final pairing outcomes to ``use``, and carry over the records that wait."""
+    """Pass each step's final pairing outcomes to ``use``, and keep the records that wait.
 
-    def feed(folder: str, table: str, *columns: str) -> DataFrame:
-        records = read_feed(spark, folder, table, run).select("ride_id", "arrived_at", *columns)
-        return with_end_marker(records, run)
+    A waiting record is written once. If it is answered before its time is up, that is noted beside it.
+    """
+    record = list(ARRIVAL_ORDER)
 
     def pair(step: Step, settled: DataFrame, progress: Progress) -> None:
         # End events have served their purpose by moving the ride feed's clock.
-        records = settled.where("is_fare OR ride.is_start")
-        outcomes = step.cache(pair_arrivals(records.union(step.recall("waiting", records.schema)), timeout))
-        waits = F.expr("outcome LIKE 'unmatched%' AND ride_id IS NOT NULL") & (
-            F.col("arrived_at") + timeout >= progress.now
-        )
-        step.remember("waiting", outcomes.where(waits).select(*records.columns))
+        new, since = settled.where("is_fare OR ride.is_start"), progress.less(timeout).start
+        answered = step.recall("answered", new.select(record).schema, since)
+        waited = step.recall("waiting", new.schema, since).join(answered, record, "left_anti")
+        outcomes = step.cache(pair_arrivals(new.unionByName(waited), timeout))
+
+        has_time = F.col("arrived_at") + timeout >= progress.now
+        waits = F.expr("outcome LIKE 'unmatched%' AND ride_id IS NOT NULL") & has_time
+        waiting = outcomes.where(waits).select(*new.columns)
+        step.keep("waiting", waiting.join(waited, record, "left_anti"), under="arrived_at")
+        no_longer = waited.where(has_time).select(record).join(waiting, record, "left_anti")
+        step.keep("answered", no_longer, under="arrived_at")
         use(step, outcomes.where(~waits), progress)
 
-    both = arrivals(
-        feed(fares, "taxi_fares", "fare_id", *fare_columns),
-        feed(rides, "ride_events", "event_id", "is_start"),
-    )
+    both = arrivals(with_end_marker(fares, run), with_end_marker(events, run))
     run_in_arrival_order(both, run, pair, feeds=("is_fare", "NOT is_fare"))

@@ -6,10 +6,9 @@ checkpoint, as it would under a scheduler, and the last run is final.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
@@ -17,12 +16,11 @@ from eventlens.functions.clock import SECOND, period_number
 from eventlens.session import concurrently, scratch_folder
 from eventlens.sources.tables import read_spread, read_table
 from eventlens.sources.text_files import restore_files
-from eventlens.streaming import files, fleet, pairing, words
+from eventlens.streaming import files, fleet, pairing, settlement, shipments, words
 from eventlens.streaming.runner import Run
 
-MIN_DELIVERIES = 2
-# A delivery is one micro-batch, whose rows are all in a job's state before any can be evicted.
-DELIVERY_ROWS_PER_CORE = 100_000
+# A delivery is one micro-batch. Replay a long recording in more of them, to keep each small.
+DELIVERIES = 2
 
 # A streaming job: it takes the session, one landing folder per feed, and the run.
 Job = Callable[..., DataFrame | None]
@@ -58,15 +56,13 @@ def deliver(
 
 
 def replay_records(
-    spark: SparkSession, data_dir: str, job: Job, *tables: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, job: Job, *tables: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Replay tables in order of ``arrived_at``. Each delivery covers an equal stretch of time."""
-    bounds = (period_number(f"{bound}(arrived_at)", SECOND) for bound in ("min", "max"))
-    rows, first, last = read_table(spark, data_dir, tables[0]).agg(F.count("*"), *bounds).fillna(0).first()
-    capacity = DELIVERY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    deliveries = deliveries or max(math.ceil(rows / capacity), MIN_DELIVERIES)
-    stretch = F.floor((period_number("arrived_at", SECOND) - first) * deliveries / (last - first + 1))
-    delivery = F.least(F.greatest(stretch, F.lit(0)), F.lit(deliveries - 1))
+    """Replay tables in order of ``arrived_at``. Each delivery has about an equal share of the first."""
+    second = period_number("arrived_at", SECOND)
+    shares = [number / deliveries for number in range(deliveries)]
+    (firsts,) = read_table(spark, data_dir, tables[0]).select(F.percentile_approx(second, shares, 1000)).first()
+    delivery = _delivery_of(second, firsts or [])
 
     def stage(table: str, path: str) -> None:
         read = read_spread if table == "text_lines" else read_table
@@ -76,17 +72,19 @@ def replay_records(
     return deliver(spark, job, tables, stage, deliveries)
 
 
-def replay_files(
-    spark: SparkSession, data_dir: str, job: Job, deliveries: int = MIN_DELIVERIES
-) -> DataFrame:
+def replay_files(spark: SparkSession, data_dir: str, job: Job, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the archived fare and ride files, which come in no particular order."""
-    delivery = F.expr(f"pmod(xxhash64(file_name), {deliveries})")
+    return _replay_files(spark, data_dir, job, F.expr(f"pmod(xxhash64(file_name), {deliveries})"), deliveries)
 
-    def stage(table: str, path: str) -> None:
-        numbered = read_table(spark, data_dir, table).withColumn("delivery", delivery)
-        restore_files(numbered, path, ["delivery"])
 
-    return deliver(spark, job, ["fare_lines", "ride_lines"], stage, deliveries)
+def replay_shipments(spark: SparkSession, data_dir: str, job: Job, deliveries: int = DELIVERIES) -> DataFrame:
+    """Replay the archived fare and ride files in order of their shipments, equally many per delivery."""
+    shipment = F.expr(shipments.SHIPMENT)
+    names = read_table(spark, data_dir, "fare_lines").select("file_name").distinct()
+    listed = names.select(shipment.alias("name")).distinct()
+    firsts = listed.selectExpr("name", f"ntile({deliveries}) OVER (ORDER BY name) AS part").groupBy("part")
+    delivery = _delivery_of(shipment, sorted(first for _, first in firsts.agg(F.min("name")).collect()))
+    return _replay_files(spark, data_dir, job, delivery, deliveries)
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +155,34 @@ def open_ride_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taxi's state and position after the whole feed."""
     return replay_records(spark, data_dir, fleet.track_taxis, "ride_events")
+
+
+def top_drivers_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard report from raw files as it would have been published while they landed."""
+    return replay_shipments(spark, data_dir, shipments.publish_leaderboards)
+
+
+def pair_settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fare and start with its live outcome, or with the partner that settlement recovered."""
+    return replay_records(spark, data_dir, settlement.pair_and_settle, "taxi_fares", "ride_events")
+
+
+def leaderboard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place of the live leaderboard beside the standing once all fares and corrections are in."""
+    fares, events = (read_table(spark, data_dir, table) for table in ("taxi_fares", "ride_events"))
+    return settlement.audit_leaderboard(top_drivers_live_stream(spark, data_dir), fares, events)
+
+
+def _delivery_of(position: Column, firsts: Sequence[int | str]) -> Column:
+    """The number of the delivery that holds ``position``, given where each one begins."""
+    if len(firsts) < 2:
+        return F.lit(0)
+    return F.size(F.filter(F.lit(list(firsts[1:])), lambda first: first <= position))
+
+
+def _replay_files(spark: SparkSession, data_dir: str, job: Job, delivery: Column, deliveries: int) -> DataFrame:
+    def stage(table: str, path: str) -> None:
+        numbered = read_table(spark, data_dir, table).withColumn("delivery", delivery)
+        restore_files(numbered, path, ["delivery"])
+
+    return deliver(spark, job, ["fare_lines", "ride_lines"], stage, deliveries)

@@ -98,3 +98,57 @@ FROM ride_events WHERE taxi_id IS NOT NULL AND as_of IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY taxi_id ORDER BY as_of DESC, is_start DESC, arrived_at DESC, event_id DESC) = 1
 """
+
+SETTLED_PAIRS = f"""
+WITH live AS MATERIALIZED (
+    SELECT p.* EXCLUDE (next_at), coalesce(f.arrived_at, e.arrived_at) AS arrived_at
+    FROM {_LIVE_PAIRING} p LEFT JOIN taxi_fares f USING (fare_id) LEFT JOIN ride_events e USING (event_id)
+), marked AS (
+    SELECT *, ride_id IS NOT NULL AND outcome LIKE 'unmatched%'
+              AND NOT bool_or(outcome = 'matched') OVER (PARTITION BY ride_id)
+              AND row_number() OVER (
+                  PARTITION BY ride_id, outcome ORDER BY arrived_at DESC, fare_id DESC, event_id DESC) = 1 AS is_last
+    FROM live
+), judged AS (
+    SELECT *, is_last AND count(*) FILTER (is_last) OVER (PARTITION BY ride_id) = 2 AS is_recovered FROM marked
+), settled AS (
+    SELECT fare_id, event_id, ride_id, outcome FROM judged WHERE NOT is_recovered
+    UNION ALL
+    SELECT max(fare_id), max(event_id), ride_id, 'recovered' FROM judged WHERE is_recovered GROUP BY ride_id
+)
+SELECT s.*, f.arrived_at AS fare_arrived_at, f.taxi_id AS fare_taxi_id, f.driver_id AS fare_driver_id,
+       f.start_time AS fare_start_time, payment_type, tip, tolls, total_fare,
+       e.arrived_at AS ride_arrived_at, e.taxi_id AS ride_taxi_id, e.driver_id AS ride_driver_id,
+       e.start_time AS ride_start_time, end_time, start_lon, start_lat, end_lon, end_lat, passenger_cnt
+FROM settled s LEFT JOIN taxi_fares f USING (fare_id) LEFT JOIN ride_events e USING (event_id)
+"""
+
+_FINAL_FARES = f"(SELECT * FROM {LATEST_FARES} WHERE ride_id IN (SELECT ride_id FROM {STARTS}))"
+
+LEADERBOARD_AUDIT = f"""
+SELECT window_end, rnk, l.driver_id AS live_driver_id, l.total AS live_total,
+       f.driver_id AS final_driver_id, f.total AS final_total,
+       CASE WHEN l.total IS NULL THEN 'added' WHEN f.total IS NULL THEN 'withdrawn'
+            WHEN l.driver_id <> f.driver_id THEN 'driver_changed'
+            WHEN l.total <> f.total THEN 'total_changed' ELSE 'confirmed' END AS verdict
+FROM ({LIVE_LEADERBOARD}) l FULL JOIN {leaders_of(revenue_of(_FINAL_FARES))} f USING (window_end, rnk)
+"""
+
+
+def _first_shipped(records: str) -> str:
+    return f"""(
+    SELECT *, regexp_extract(file_name, '-(.*)-', 1) AS shipment FROM {records}
+    QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY shipment, file_name, line_no) = 1)"""
+
+
+_TOTALS_IN_TIME = f"""(
+    WITH pairs AS MATERIALIZED (
+        SELECT f.driver_id, f.start_time, f.total_fare, greatest(f.shipment, s.shipment) AS shipment
+        FROM {_first_shipped(f"({VALID_FARES})")} f
+        JOIN {_first_shipped(f"({VALID_RIDES}) WHERE is_start AND ride_id % 1000 <> 0")} s USING (ride_id)
+    )
+    SELECT window_end, driver_id, sum(total_fare)::DECIMAL(22,2) AS total FROM {in_sliding_hours("pairs")} p
+    WHERE coalesce(window_end > (SELECT max(start_time) FROM pairs WHERE shipment < p.shipment), true)
+    GROUP BY ALL)"""
+
+LIVE_FILE_LEADERBOARD_REPORT = reported_twice(leaders_of(_TOTALS_IN_TIME))

@@ -49,6 +49,9 @@ _settings_lock = threading.Lock()
 
 _JOB_ID = "_job_id"
 
+# How often a running query's progress is looked at.
+WATCH_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Run:
@@ -62,6 +65,7 @@ class Run:
         max_files: The most files per feed and micro-batch.
         disorder: How far a row's ``arrived_at`` may lie behind that of rows which landed before it.
             It must be the same in all runs on one checkpoint.
+        max_bytes: Instead of ``max_files``, about the most bytes of files per feed and micro-batch.
     """
 
     output: str
@@ -70,6 +74,7 @@ class Run:
     every: timedelta | None = None
     max_files: int | None = None
     disorder: timedelta = timedelta(0)
+    max_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if self.final and self.every is not None:
@@ -85,8 +90,8 @@ class Run:
     @property
     def source_options(self) -> dict[str, str]:
         """Options for a file source. No file is too old, since copies may keep their dates."""
-        limit = {"maxFilesPerTrigger": str(self.max_files)} if self.max_files else {}
-        return {"maxFileAge": "36500d", **limit}
+        limits = {"maxFilesPerTrigger": self.max_files, "maxBytesPerTrigger": self.max_bytes}
+        return {"maxFileAge": "36500d", **{name: str(most) for name, most in limits.items() if most}}
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, run: Run) -> DataFrame:
@@ -153,7 +158,7 @@ def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], ru
     _bind_output(spark, run)
     if run.final:
         # In limited micro-batches, the marker would overtake files that are still queued.
-        if run.max_files:
+        if run.max_files or run.max_bytes:
             _process(spark, writers, run)
         # A new marker each time also completes a final run that was interrupted.
         _end_markers(spark, run).publish(unique_name(), "end\n")
@@ -168,14 +173,23 @@ def _process(spark: SparkSession, writers: Mapping[str, DataStreamWriter], run:
                 for name, writer in writers.items():
                     location = f"{run.checkpoint}/{name}"
                     queries.append(writer.trigger(**run.trigger).start(checkpointLocation=location))
-            for ended in as_completed(waiters.submit(query.awaitTermination) for query in queries):
+            for ended in as_completed(waiters.submit(_watch, query, run) for query in queries):
                 ended.result()
         finally:
             for query in queries:
                 query.stop()
-    states = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        warn_of_late_rows(run)
+
+
+def _watch(query: StreamingQuery, run: Run) -> None:
+    """Wait for a query to end, and meanwhile warn whenever its watermark has dropped rows."""
+    checked, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(WATCH_SECONDS)
+        # Idle reports bear the number of the batch that is yet to come.
+        batches = [batch for batch in query.recentProgress if batch.batchId > checked and batch.numInputRows]
+        if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
+            warn_of_late_rows(run)
+        checked = max([checked, *(batch.batchId for batch in batches)])
 
 
 def _bind_output(spark: SparkSession, run: Run) -> None:

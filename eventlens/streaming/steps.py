@@ -1,18 +1,22 @@
-"""Running batch operators on a stream, with small tables carried between micro-batches.
+"""Running batch operators on a stream, with tables of open records kept between micro-batches.
 
-This is for logic that Spark's stateful operators cannot express. A per-key state function would
-call Python once per ride and give a hot key to one task. A carried table keeps the work in the JVM
-and lets it use the batch operators, which split hot keys.
+This is for logic that Spark's stateful operators cannot express without giving a hot key to one task.
+An open record is written once, in the micro-batch that opens it, under the time at which it will be
+needed. Later micro-batches read only the files whose times have come, so a backlog costs nothing
+while it waits.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from eventlens.folders import Folder
 from eventlens.functions.clock import MICROSECOND, period_number, period_start
@@ -20,18 +24,40 @@ from eventlens.session import concurrently
 from eventlens.sources.tables import append_batch, no_rows, route_batch, write_report
 from eventlens.streaming.runner import END_OF_INPUT, Run, run_batches, warn_of_late_rows
 
-_BEFORE_ALL_INPUT = "TIMESTAMP_NTZ '-10001-01-01 00:00:00'"
+# In microseconds from the epoch, more than ten thousand years before it.
+BEFORE_ALL_INPUT = -(2**59)
+
+_HANDOVER = "_handover.json"
+
+# What open records are filed under: a time in microseconds from the epoch, or a name.
+Position = int | str
+
+
+class _Kept(NamedTuple):
+    """The rows that one step added to a table of open records."""
+
+    step: int
+    name: str
+    first: Position
+    last: Position
 
 
 class Step:
-    """One micro-batch: what it takes over from the last, and what it stores when it is done."""
+    """One micro-batch: what it takes over from earlier ones, and what it stores when it is done.
+
+    ``notes`` are a few plain values that each step hands to the next, which may belong to a later run.
+    """
 
     def __init__(self, spark: SparkSession, output: str, carried: Folder, number: int) -> None:
+        self.number = number
         self._spark = spark
         self._output = output
-        self._number = number
-        self._taken_over = f"{carried.path}/{number - 1}"
-        self._handed_on = carried.claim(str(number))
+        self._carried = carried
+        handover = json.loads(carried.read(f"{number - 1}/{_HANDOVER}")) if number else {}
+        self.notes = handover.get("notes", {})
+        self._taken_over = [_Kept(*kept) for kept in handover.get("kept", [])]
+        self._handed_on = set(self._taken_over)
+        self._folder = carried.claim(str(number))
         self._cached: list[DataFrame] = []
         self._writes: list[Callable[[], object]] = []
 
@@ -40,29 +66,48 @@ class Step:
         self._cached.append(rows.persist())
         return rows
 
-    def recall(self, name: str, schema: StructType) -> DataFrame:
-        """The rows that the previous step remembered under ``name``."""
-        if self._number == 0:
+    def keep(self, name: str, rows: DataFrame, under: str) -> None:
+        """Add ``rows`` to the open records ``name``, filed under their time or text column ``under``."""
+        is_time = isinstance(rows.schema[under].dataType, TimestampNTZType)
+        filed = rows.withColumn("_at", period_number(under, MICROSECOND) if is_time else F.col(under))
+
+        def write() -> None:
+            filed.write.parquet(f"{self._folder}/{name}")
+            written = self._spark.read.schema(filed.schema).parquet(f"{self._folder}/{name}")
+            first, last = written.selectExpr("min(_at)", "max(_at)").first()
+            if first is not None:
+                self._handed_on.add(_Kept(self.number, name, first, last))
+
+        self._writes.append(write)
+
+    def recall(
+        self, name: str, schema: StructType, since: Position, until: Position | None = None
+    ) -> DataFrame:
+        """The rows that earlier steps kept, from ``since`` to before ``until``. Older ones are forgotten."""
+        own = {kept for kept in self._taken_over if kept.name == name}
+        expired = {kept for kept in own if kept.last < since}
+        self._handed_on -= expired
+        steps = sorted(kept.step for kept in own - expired if until is None or kept.first < until)
+        if not steps:
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(f"{self._taken_over}/{name}")
-
-    def remember(self, name: str, rows: DataFrame) -> None:
-        """Hand ``rows`` to the next step, which may belong to a later run."""
-        self._writes.append(lambda: rows.write.parquet(f"{self._handed_on}/{name}"))
+        reader = self._spark.read.schema(StructType(list(schema)).add("_at", _sql_type(since)))
+        rows = reader.parquet(*(f"{self._carried.path}/{step}/{name}" for step in steps))
+        rows = rows.where(F.col("_at") >= since)
+        return (rows if until is None else rows.where(F.col("_at") < until)).drop("_at")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table ``<output>/<name>``."""
         path = f"{self._output}/{name}"
-        self._writes.append(lambda: append_batch(rows, path, self._number))
+        self._writes.append(lambda: append_batch(rows, path, self.number))
 
     def route(self, name: str, rows: DataFrame, split_by: str) -> None:
         """Add ``rows`` to ``<output>/<name>``, in a folder per value of the column ``split_by``."""
         path = f"{self._output}/{name}"
-        self._writes.append(lambda: route_batch(rows, path, self._number, split_by))
+        self._writes.append(lambda: route_batch(rows, path, self.number, split_by))
 
     def report(self, rows: DataFrame, sections: Sequence[str]) -> None:
         """Add ranked report lines to the text files under ``<output>/report``."""
-        self._writes.append(lambda: write_report(rows, self._output, sections, self._number))
+        self._writes.append(lambda: write_report(rows, self._output, sections, self.number))
 
     def __enter__(self) -> Step:
         return self
@@ -70,18 +115,52 @@ class Step:
     def __exit__(self, error_type, error, traceback) -> None:
         try:
             if error is None:
-                concurrently(self._spark, lambda write: write(), self._writes)
+                self._finish()
         finally:
             for rows in reversed(self._cached):
                 rows.unpersist()
 
+    def _finish(self) -> None:
+        if self._writes:
+            concurrently(self._spark, lambda write: write(), self._writes)
+        handover = {"notes": self.notes, "kept": sorted(self._handed_on)}
+        Folder(self._spark, self._folder).publish(_HANDOVER, json.dumps(handover))
+        # Spark only ever repeats the latest step, which needs nothing but what it took over.
+        needed = [kept.step for kept in self._taken_over] + [self.number - 1, self.number]
+        self._carried.release(keep=map(str, needed))
+
+
+def run_steps(stream: DataFrame, run: Run, process: Callable[[Step, DataFrame], None]) -> None:
+    """Run a stream, passing each micro-batch to ``process`` with its :class:`Step`."""
+    carried = Folder(stream.sparkSession, f"{run.checkpoint}/carried")
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with Step(batch.sparkSession, run.output, carried, number) as step:
+            process(step, batch)
+
+    run_batches(stream, run, handle)
+
 
 @dataclass(frozen=True)
 class Progress:
-    """The arrival time that all feeds had reached ``before`` a step, and have reached ``now``."""
+    """The arrival time that all feeds had reached at the ``start`` and ``end`` of a step, in microseconds."""
+
+    start: int
+    end: int
+
+    @property
+    def before(self) -> Column:
+        """The time reached before the step."""
+        return period_start(f"{self.start}L", MICROSECOND)
 
-    before: Column
-    now: Column
+    @property
+    def now(self) -> Column:
+        """The time reached with the step."""
+        return period_start(f"{self.end}L", MICROSECOND)
+
+    def less(self, span: timedelta) -> Progress:
+        """The same stretch of time, ``span`` earlier."""
+        return Progress(self.start - span // MICROSECOND, self.end - span // MICROSECOND)
 
 
 def run_in_arrival_order(
@@ -96,32 +175,29 @@ def run_in_arrival_order(
     neither ties across micro-batches nor a lagging feed change a result. ``feeds`` are conditions
     that tell merged feeds apart.
     """
-    carried = Folder(stream.sparkSession, f"{run.checkpoint}/carried")
 
-    def handle(batch: DataFrame, number: int) -> None:
-        with Step(batch.sparkSession, run.output, carried, number) as step:
-            held = step.recall("held_back", batch.schema).selectExpr("*", "false AS is_new")
-            rows = step.cache(held.union(batch.selectExpr("*", "true AS is_new")))
-            progress = _progress(rows, feeds, run)
-            rows, is_settled = rows.drop("is_new"), F.col("arrived_at") < progress.now
-            step.remember("held_back", rows.where(~is_settled))
-            process(step, rows.where(is_settled).where(f"arrived_at < {END_OF_INPUT}"), progress)
-        # Spark only ever repeats the latest step, which needs nothing older than the one before.
-        carried.release(keep=[str(number - 1), str(number)])
+    def settle(step: Step, batch: DataFrame) -> None:
+        bounds = ["min(arrived_at)", *(f"max(arrived_at) FILTER (WHERE {feed})" for feed in feeds)]
+        earliest, *latest = batch.select(*(period_number(bound, MICROSECOND) for bound in bounds)).first()
+        clocks = step.notes.get("clocks", [BEFORE_ALL_INPUT] * len(feeds))
+        step.notes["clocks"] = advanced(clocks, latest)
+        progress = Progress(min(clocks), min(step.notes["clocks"])).less(run.disorder)
+        if has_late_rows := earliest is not None and earliest < progress.start:
+            warn_of_late_rows(run)
 
-    run_batches(stream, run, handle)
+        rows, is_settled = batch.where(f"arrived_at < {END_OF_INPUT}"), F.col("arrived_at") < progress.now
+        step.keep("held_back", rows.where(~is_settled), under="arrived_at")
+        if has_late_rows or progress.end > progress.start:
+            released = step.recall("held_back", rows.schema, progress.start, progress.end)
+            process(step, released.union(rows.where(is_settled)), progress)
+
+    run_steps(stream, run, settle)
 
 
-def _progress(rows: DataFrame, feeds: Sequence[str], run: Run) -> Progress:
-    """Each feed's latest row is always among those held back, so they tell where it stood."""
+def advanced(clocks: Sequence[Position], latest: Sequence[Position | None]) -> list[Position]:
+    """Each feed's clock after a micro-batch whose ``latest`` rows are given; a silent feed has none."""
+    return [clock if new is None else max(clock, new) for clock, new in zip(clocks, latest, strict=True)]
 
-    def reached(among: str) -> Column:
-        latest = (f"max(arrived_at) FILTER (WHERE {feed} AND {among})" for feed in feeds)
-        clocks = ", ".join(f"coalesce({time}, {_BEFORE_ALL_INPUT})" for time in latest)
-        return period_number(f"array_min(array({clocks}))", MICROSECOND)
 
-    earliest_new = period_number("min(arrived_at) FILTER (WHERE is_new)", MICROSECOND)
-    before, now, earliest = rows.agg(reached("NOT is_new"), reached("true"), earliest_new).first()
-    if earliest is not None and before - earliest > run.disorder // MICROSECOND:
-        warn_of_late_rows(run)
-    return Progress(*(period_start(f"{micros}L", MICROSECOND) - run.disorder for micros in (before, now)))
+def _sql_type(position: Position) -> str:
+    return "string" if isinstance(position, str) else "long"

@@ -10,19 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import from_instant
-from eventlens.operators.leaderboards import (
-    TOP_WORDS,
-    WORD_COUNTS,
-    best_recent_counts,
-    most_frequent,
-    word_count_report,
-)
+from eventlens.operators.leaderboards import TOP_WORDS, WORD_COUNTS, best_recent_counts_live, word_count_report
 from eventlens.operators.sketches import sliding_distinct
 from eventlens.operators.text import tokenize
-from eventlens.operators.windows import WORD_WINDOW, Sliding, sliding_count
+from eventlens.operators.windows import WORD_WINDOW, Sliding, closed_counts
+from eventlens.sources.layered import LayeredTable, Upsert
 from eventlens.sources.tables import append_batch, read_stored, write_report
 from eventlens.sources.text_files import scan_files
-from eventlens.sources.versioned import VersionedTable, by_hash
 from eventlens.streaming.runner import (
     Run,
     read_feed,
@@ -32,12 +26,15 @@ from eventlens.streaming.runner import (
     with_end_marker,
     with_watermark,
 )
-from eventlens.streaming.steps import Progress, Step, run_in_arrival_order
 
 TOP_COUNTS = """
     window_end TIMESTAMP_NTZ, rnk BIGINT, word STRING, cnt BIGINT, inner_end TIMESTAMP_NTZ,
     report STRING"""
-WORD_TOTALS = "word STRING, cnt BIGINT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ"
+WORD_TOTALS = Upsert(
+    "word STRING, cnt BIGINT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ",
+    key=["word"],
+    combine=["sum(cnt) AS cnt", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen"],
+)
 
 
 def count_words(
@@ -81,22 +78,11 @@ def estimate_distinct_words(
 
 def track_word_totals(spark: SparkSession, lines: str, run: Run) -> DataFrame:
     """Keep ``word_totals`` current: how often and when each word was seen. Any order will do."""
-    table = VersionedTable(spark, f"{run.output}/word_totals", WORD_TOTALS, by_hash("word"))
-
-    def totals(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy("word").agg(
-            F.expr("sum(cnt) AS cnt"),
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("max(last_seen) AS last_seen"),
-        )
-
-    def upsert(batch: DataFrame, number: int) -> None:
-        table.merge(totals(batch), number, lambda stored, new: totals(stored.union(new)))
-
+    table = LayeredTable(spark, f"{run.output}/word_totals", WORD_TOTALS)
     sightings = tokenize(read_feed(spark, lines, "text_lines", run)).selectExpr(
         "word", "1L AS cnt", "arrived_at AS first_seen", "arrived_at AS last_seen"
     )
-    run_batches(sightings, run, upsert)
+    run_batches(sightings, run, table.merge)
     return table.read()
 
 
@@ -114,15 +100,15 @@ def _clocked_lines(spark: SparkSession, files: str, run: Run) -> DataFrame:
 
 
 def _closed_counts(feed: DataFrame, run: Run, window: Sliding) -> DataFrame:
-    counts = sliding_count(tokenize(with_watermark(feed, run)), ["word"], "event_time", window)
-    return counts.withColumns({name: from_instant(name) for name in ("window_start", "window_end")})
+    return closed_counts(tokenize(with_watermark(feed, run)), ["word"], "event_time", window)
 
 
 def _publish_counts(feed: DataFrame, run: Run, window: Sliding) -> DataFrame:
     spark, table = feed.sparkSession, f"{run.output}/word_counts"
 
     def publish(closed: DataFrame, number: int) -> None:
-        stored = append_batch(closed, table, number)
+        bounds = (from_instant(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end"))
+        stored = append_batch(closed.select(*bounds, "word", "cnt"), table, number)
         write_report(word_count_report(stored), run.output, batch_id=number)
 
     run_batches(_closed_counts(with_end_marker(feed, run), run, window), run, publish)
@@ -130,19 +116,12 @@ def _publish_counts(feed: DataFrame, run: Run, window: Sliding) -> DataFrame:
 
 
 def _publish_ranking(feed: DataFrame, run: Run, n: int, window: Sliding) -> DataFrame:
-    def publish(step: Step, settled: DataFrame, progress: Progress) -> None:
-        pane_end = window.pane_of("arrived_at")["end"].alias("pane_end")
-        new = tokenize(settled).select(pane_end, "word", F.expr("1L AS cnt"))
-        known = new.union(step.recall("panes", new.schema))
-        panes = step.cache(known.groupBy("pane_end", "word").agg(F.expr("sum(cnt) AS cnt")))
-        # A ranking looks back over one window's length of results, and each of those over another.
-        step.remember("panes", panes.where(F.col("pane_end") > progress.now - 2 * window.size))
-        leaders = most_frequent(panes, "word", n, window)
-        last_entrant = F.col("window_end") - window.slide
-        is_due = (last_entrant > progress.before) & (last_entrant <= progress.now)
-        places = step.cache(word_count_report(best_recent_counts(leaders, n, window).where(is_due)))
-        step.append("top_words", places)
-        step.report(places, ["window_end"])
-
-    run_in_arrival_order(with_end_marker(feed.select("arrived_at", "line"), run), run, publish)
-    return read_stored(feed.sparkSession, f"{run.output}/top_words", TOP_COUNTS)
+    spark, table = feed.sparkSession, f"{run.output}/top_words"
+
+    def publish(places: DataFrame, number: int) -> None:
+        stored = append_batch(word_count_report(places), table, number)
+        write_report(stored, run.output, ["window_end"], number)
+
+    counts = _closed_counts(with_end_marker(feed, run), run, window)
+    run_batches(best_recent_counts_live(counts, n, window), run, publish)
+    return read_stored(spark, table, TOP_COUNTS)

@@ -95,6 +95,11 @@ def land_gzip(folder, name, lines):
     return str(folder)
 
 
+def rows_per_file(folder):
+    """The number of rows in each Parquet file under ``folder``."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}
+
+
 def report_lines(folder):
     """The lines of all text files under ``folder``, file by file."""
     files = sorted(Path(folder).rglob("part-*"))

@@ -4,7 +4,7 @@ import pytest
 
 from eventlens import cli
 from eventlens.plans import reconciliation_sql
-from eventlens.sources.versioned import VersionedTable
+from eventlens.sources.layered import LayeredTable
 from tests.tables import assert_matches_sql, at, land, land_gzip, line, report_lines, rows_of
 
 FARE = "1,10,100,2013-01-01 00:00:00,CSH,1.5,0,12.5"
@@ -36,7 +36,7 @@ def test_delivered_files_can_be_loaded_and_merged(spark, tmp_path):
     assert cli.main(["load-feed", "fare", *locations]) == 0
     assert spark.read.parquet(f"{tmp_path}/fare_feed/status=loaded").count() == 1
     assert cli.main(["merge-fares", *locations]) == 0
-    assert rows_of(VersionedTable(spark, f"{tmp_path}/fares").read(), "total_fare") == [(12.5,)]
+    assert rows_of(LayeredTable(spark, f"{tmp_path}/fares").read(), "total_fare") == [(12.5,)]
 
 
 def test_revenue_is_refreshed_through_a_date(spark, recorded, tmp_path):
@@ -51,3 +51,13 @@ def test_a_strict_load_ends_with_the_error(spark, tmp_path, capsys):
     locations = ["--fares", files, "--rides", files, "--output", f"{tmp_path}/out"]
     assert cli.main(["load-strictly", *locations]) == 1
     assert "Invalid record: cut,off" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["rank-drivers", "publish-leaderboards"])
+def test_the_holdout_the_places_and_the_window_can_be_chosen(spark, tmp_path, command):
+    time = "2013-01-01 00:00:00"
+    fares = land_gzip(tmp_path / "fares", "a.gz", [f"{n},1,{n},{time},CSH,0,0,{n}" for n in (1, 1000)])
+    rides = land_gzip(tmp_path / "rides", "a.gz", [f"{n},START,{time},{time},,,,,1,1,5" for n in (1, 1000)])
+    locations = ["--fares", fares, "--rides", rides, "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/c"]
+    assert cli.main([command, *locations, "--final", "--holdout", "0", "--top", "1", "--window", "60"]) == 0
+    assert report_lines(tmp_path / "out/report") == ["driverId: 1000 total：1000.00 at 2013-01-01 00:01:00"]

@@ -182,3 +182,17 @@ def test_a_strict_load_keeps_clean_files_and_then_fails(spark, tmp_path):
         ingest.load_strictly(spark, fares, rides, f"{tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/clean_fares"), "file_name") == [("clean.gz",)] * 2
     assert spark.read.parquet(f"{tmp_path}/out/clean_rides").count() == 1
+
+
+@pytest.mark.parametrize("pattern", ["", "/", "/d*/*.gz"])
+def test_a_bad_file_does_not_fail_its_namesake_in_another_folder(spark, tmp_path, pattern):
+    land_gzip(tmp_path / "in/d1", "fares.gz", [FARE])
+    land_gzip(tmp_path / "in/d2", "fares.gz", ["made-up junk"])
+    files = ingest.load_clean_files(spark, f"{tmp_path}/in{pattern}", FARES, f"{tmp_path}/out")
+    assert rows_of(files, "file_name", "loaded") == [("d1/fares.gz", 1), ("d2/fares.gz", 0)]
+
+
+def test_a_file_is_unpacked_only_once(spark, tmp_path):
+    numbered = read_numbered_lines(spark, land_gzip(tmp_path, "a.gz", "xy") + "/a.gz")
+    (tmp_path / "a.gz").unlink()
+    assert rows_of(numbered) == [("a.gz", 1, "x"), ("a.gz", 2, "y")]

@@ -5,6 +5,8 @@ import pytest
 from eventlens.plans import (
     fleet,
     fleet_sql,
+    history,
+    history_sql,
     ingest,
     ingest_sql,
     network,
@@ -30,6 +32,7 @@ EXPECTED = {
     ingest.feed_quarantine: ingest_sql.INVALID_LINES,
     ingest.feed_strict_load: ingest_sql.FILE_VERDICTS,
     refresh.fare_table_merge: refresh_sql.MERGED_FARES,
+    history.fare_version_history: history_sql.FARE_VERSIONS,
     refresh.revenue_daily_refresh: refresh_sql.REVENUE_CHANGE_LOG,
     reconciliation.ride_start_holdout: reconciliation_sql.KEPT_STARTS,
     reconciliation.ride_fare_join: reconciliation_sql.FARES_WITH_STARTS,
@@ -45,6 +48,7 @@ EXPECTED = {
     timeliness.driver_revenue_drop_late: timeliness_sql.REVENUE_WITHOUT_LATE_FARES,
     timeliness.late_fares: timeliness_sql.LATE_FARES,
     timeliness.watermark_delay_tradeoff: timeliness_sql.LOSSES_BY_WATERMARK_DELAY,
+    timeliness.feed_repeat_rates: timeliness_sql.FEED_REPEAT_RATES,
     timeliness.feed_lag_profile: timeliness_sql.FEED_LAG_PROFILE,
     timeliness.pairing_timeout_tradeoff: timeliness_sql.LOSSES_BY_PAIRING_TIMEOUT,
     timeliness.pairing_backlog: timeliness_sql.PAIRING_BACKLOG,
@@ -80,6 +84,9 @@ EXPECTED = {
     replay.word_count_job: replay_sql.WORD_COUNT_REPORT,
     replay.top_words_job: words_sql.TOP_RECENT_COUNTS,
     replay.top_drivers_job: replay_sql.FILE_LEADERBOARD_REPORT,
+    replay.top_drivers_live_job: replay_sql.LIVE_FILE_LEADERBOARD_REPORT,
+    replay.pair_settlement_job: replay_sql.SETTLED_PAIRS,
+    replay.leaderboard_audit: replay_sql.LEADERBOARD_AUDIT,
     replay.feed_incremental_load: replay_sql.LOADED_PER_DAY,
     replay.pair_once_stream: replay_sql.LIVE_PAIRING_OUTCOMES,
     replay.ride_fare_join_stream: replay_sql.FARES_WITH_NEARBY_STARTS,

@@ -11,6 +11,7 @@ from eventlens import session
 from eventlens.folders import Folder, Workspace
 from eventlens.plans import refresh, refresh_sql, words
 from eventlens.plans.shared_sql import revenue_of
+from eventlens.sources.layered import LayeredTable
 from eventlens.sources.tables import append_batch, read_stored, read_table, route_batch, write_table
 from eventlens.sources.versioned import VersionedTable
 from tests.tables import assert_matches_sql, at, line, rows_of, write_tables
@@ -82,11 +83,11 @@ def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
 def test_an_interrupted_fare_merge_can_be_run_again(spark, awkward, monkeypatch, tmp_path):
     output, lines = str(tmp_path), read_table(spark, awkward, "fare_lines")
     refresh.create_fare_table(read_table(spark, awkward, "taxi_fares"), output)
-    before = rows_of(VersionedTable(spark, f"{output}/fares").read())
+    before = rows_of(LayeredTable(spark, f"{output}/fares").read())
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Folder, "publish", fail_to_publish)
         refresh.merge_fare_lines(lines, output)
-    assert rows_of(VersionedTable(spark, f"{output}/fares").read()) == before
+    assert rows_of(LayeredTable(spark, f"{output}/fares").read()) == before
 
     merged = refresh.merge_fare_lines(lines, output)
     assert_matches_sql(merged, awkward, refresh_sql.MERGED_FARES)

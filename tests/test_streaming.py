@@ -15,7 +15,7 @@ from eventlens.plans import words_sql
 from eventlens.sources.feed_store import FeedStore
 from eventlens.sources.feeds import FARES, InvalidRecordError
 from eventlens.sources.tables import read_stored
-from eventlens.streaming import files, fleet, pairing, replay, replay_sql, words
+from eventlens.streaming import files, fleet, pairing, replay, replay_sql, settlement, shipments, words
 from eventlens.streaming.runner import (
     ROCKSDB_STATE,
     Run,
@@ -36,6 +36,7 @@ from tests.tables import (
     read_rows,
     report_lines,
     rows_of,
+    rows_per_file,
     start,
 )
 
@@ -91,7 +92,7 @@ def test_cuts_through_ties_lagging_feeds_and_a_crash_change_nothing(
         assert written == [text for (text,) in rows_of(result, "report")]
 
 
-@pytest.mark.parametrize("job", [words.count_words, pairing.join_feeds, fleet.group_shifts])
+@pytest.mark.parametrize("job", [words.count_words, words.rank_words, pairing.join_feeds, fleet.group_shifts])
 def test_the_state_store_used_on_clusters(spark, settings, awkward, job):
     settings(ROCKSDB_STATE)
     tables, sql = JOBS[job]
@@ -278,3 +279,106 @@ def test_a_load_without_new_files_changes_nothing(spark, tmp_path, run):
 def test_a_final_run_cannot_keep_going(run):
     with pytest.raises(ValueError, match="final"):
         replace(run, final=True, every=timedelta(seconds=1))
+
+
+def wait_for(condition, job):
+    """Wait until a job that keeps running has made ``condition`` true."""
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert not job.done() and time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_a_job_that_keeps_running_warns_of_late_rows_meanwhile(spark, tmp_path, run, caplog, monkeypatch):
+    monkeypatch.setattr("eventlens.streaming.runner.WATCH_SECONDS", 0.2)
+    lines = land(tmp_path / "in", "text_lines", [line(at(0, 5), "a")])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(words.count_words, spark, lines, replace(run, every=timedelta(seconds=0.2)))
+        try:
+            wait_for(Path(run.checkpoint, "query/commits/1").exists, job)
+            land(lines, "text_lines", [line(at(0, 0), "late")])
+            wait_for(lambda: "out of order" in caplog.text, job)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_text_files_are_ingested_once_across_a_crash(spark, tmp_path, run):
+    folder = land_gzip(tmp_path / "in", "a.gz", ["één", ""])
+    words.ingest_text_files(spark, folder, run)
+    forget_last_commit(run)
+    land_gzip(folder, "b.gz", ["één"])
+    stored = words.ingest_text_files(spark, folder, replace(run, max_bytes=1))
+    assert rows_of(stored) == [("", 0), ("één", 3), ("één", 3)]
+
+
+def test_a_backlog_is_written_once_while_the_other_feed_is_silent(spark, tmp_path, run):
+    rides = land(tmp_path / "rides", "ride_events", [])
+    for batch in range(10):
+        arrivals = [fare(n, n, at(0, batch)) for n in range(100 * batch, 100 * batch + 100)]
+        fares = land(tmp_path / "fares", "taxi_fares", arrivals)
+    assert pairing.pair_feeds(spark, fares, rides, replace(run, max_files=1)).isEmpty()
+    written = [sum(rows_per_file(f"{run.checkpoint}/carried/{batch}").values()) for batch in range(10)]
+    assert written == [100] * 10
+
+    land(rides, "ride_events", [start(n, n, at(0, 20)) for n in range(1000)])
+    paired = pairing.pair_feeds(spark, fares, rides, replace(run, final=True))
+    assert rows_of(paired) == [(n, n, n, "matched") for n in range(1000)]
+
+
+def test_a_waiting_record_is_written_once_and_answered_once(spark, tmp_path, run):
+    for minute in range(4):
+        arrivals = [fare(n, n, at()) for n in (1, 2) if minute == 0] + [fare(-minute, None, at(0, minute, 30))]
+        events = [start(minute, 1, at(0, minute))] * (minute > 1) + [end(-minute, 1, at(0, minute, 30))]
+        feeds = land(tmp_path / "fares", "taxi_fares", arrivals), land(tmp_path / "rides", "ride_events", events)
+        pairing.pair_feeds(spark, *feeds, run)
+    written = [sum(rows_per_file(f"{run.checkpoint}/carried/{batch}/waiting").values()) for batch in range(4)]
+    assert written == [2, 0, 0, 1]
+    paired = pairing.pair_feeds(spark, *feeds, replace(run, final=True)).where("ride_id IS NOT NULL")
+    assert rows_of(paired) == [(None, 3, 1, "unmatched_ride"), (1, 2, 1, "matched"), (2, None, 2, "unmatched_fare")]
+
+
+def test_a_burst_of_one_ride_is_joined_by_many_tasks(spark, tmp_path, run):
+    fares = land(tmp_path / "fares", "taxi_fares", [fare(n, 1, at(1)) for n in range(200)])
+    rides = land(tmp_path / "rides", "ride_events", [start(n, 1 + n // 200, at(1)) for n in range(201)])
+    joined = pairing.join_feeds(spark, fares, rides, replace(run, final=True))
+    assert rows_of(joined.groupBy("outcome").count()) == [("matched", 40_000), ("unmatched_ride", 1)]
+    assert max(rows_per_file(f"{run.output}/joined").values()) < 20_000
+
+
+def test_settlement_recovers_a_slow_fare_and_can_be_repeated(spark, tmp_path, run):
+    fares = land(tmp_path / "fares", "taxi_fares", [fare(1, 7, at(2), 5), fare(2, 7, at(3), 6)])
+    rides = land(tmp_path / "rides", "ride_events", [start(1, 7, at(0), passenger_cnt=4)])
+    columns = ("fare_id", "outcome", "total_fare", "passenger_cnt")
+    settled = rows_of(settlement.pair_and_settle(spark, fares, rides, replace(run, final=True)), *columns)
+    live = rows_per_file(f"{run.output}/pairs")
+
+    assert settled == [(1, "unmatched_fare", 5, None), (2, "recovered", 6, 4)]
+    assert rows_of(settlement.settle_pairs(spark, run.output), *columns) == settled
+    assert rows_per_file(f"{run.output}/pairs") == live
+
+
+def test_reports_come_from_raw_files_while_they_land_and_are_never_revised(spark, tmp_path, run):
+    def ship(shipment, fares, starts, final=False):
+        fare_lines = [f"{ride},1,5,{time},CSH,0,0,{total}" for ride, time, total in fares]
+        start_lines = [f"{ride},START,{at()},{at()},,,,,3,1,5" for ride in starts]
+        shipments.publish_leaderboards(
+            spark,
+            land_gzip(tmp_path / "fares", f"fares-{shipment}-d1.gz", fare_lines),
+            land_gzip(tmp_path / "rides", f"rides-{shipment}-d1.gz", start_lines),
+            replace(run, final=final),
+        )
+        return sorted(text.removeprefix("driverId: 5 total：") for text in report_lines(f"{run.output}/report"))
+
+    def stored(name, *columns):
+        return rows_of(spark.read.parquet(f"{run.output}/{name}"), "ride_id", *columns)
+
+    first = [f"1.00 at {at(0, 30)}"] * 2
+    assert ship("a", [(1, at(0, 10), 1), (2, at(0, 30), 10), (3, at(0, 20), 100)], [1, 2]) == []
+    assert ship("b", [(1, at(5), 999)], [3, 4]) == first
+    forget_last_commit(run)
+    rest = [f"10.00 at {at(1, 30)}"] * 2 + [f"111.00 at {at(1)}"] * 2
+    assert ship("c", [(5, at(9), 7)], [], final=True) == first + rest
+    assert stored("missed", "window_end", "fare.total_fare", "ride.passenger_cnt") == [(3, at(0, 30), 100, 3)]
+    assert stored("unpaired_fares", "reason", "total_fare") == [(1, "repeat", 999), (5, "no_partner", 7)]
+    assert stored("unpaired_rides", "reason") == [(4, "no_partner")]
