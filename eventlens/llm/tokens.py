@@ -11,32 +11,24 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from eventlens.llm.arrays import Ragged, even_slices
+from eventlens.llm.arrays import Ragged, byte_slices, even_slices
+from eventlens.llm.vocabularies import VOCABULARIES, split_segments
 from eventlens.llm.workers import text_function
 
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 22
 # The tokenizer needs a few hundred bytes of memory for each byte that it is given.
-CALL_BYTES = 1 << 13
-# Together these keep a worker's remembered segments to about 150 MB.
-MAX_REMEMBERED = 1_000_000
-MAX_REMEMBERED_BYTES = 32
-
-# A tokenizer is given segments only if it encodes this text alike whole and in segments.
-PROBE = "It's  one of the\tfew 12 345 cases ,\n\n of New York.\r\nÉté  é ΟΔΟΣ 中文 (x) 's \n end "
-
-# Marks the last two UTF-8 bytes of every white space character outside ASCII.
-_ENDS_WIDE_SPACE = np.zeros((256, 256), bool)
-for _space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
-    _ENDS_WIDE_SPACE[tuple(_space.encode()[-2:])] = True
+CALL_BYTES = 1 << 12
+# A worker starts afresh once it remembers this much text, which takes about 70 MB with its ids.
+MAX_REMEMBERED_BYTES = 1 << 24
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -70,21 +62,19 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def shared_encoder(spark: SparkSession, vocabulary: str) -> Callable[[], Encoder]:
     """Broadcast a vocabulary file, and return the function by which a task gets its worker's encoder."""
     suffix = Path(vocabulary).suffix
-    if suffix not in (".json", ".model"):
+    if suffix not in VOCABULARIES:
         raise ValueError(f"Expected a .json or .model vocabulary, not {vocabulary}")
     content = spark.sparkContext.broadcast(Path(vocabulary).read_bytes())
     return lambda: _worker_encoder(suffix, content.value)
 
 
 class Encoder:
-    """A tokenizer for columns of texts, which remembers the ids of short segments."""
+    """A tokenizer for columns of texts, which remembers the ids of the segments that it has seen."""
 
     def __init__(self, suffix: str, content: bytes) -> None:
-        self._encode = _load_json(content) if suffix == ".json" else _load_model(content)
-        self._remembered: dict[bytes, bytes] = {}
-        in_segments = split_segments(Ragged.of_bytes(pa.array([PROBE])))
-        pieces = self._encode([segment.tobytes().decode() for segment in in_segments])
-        self.splits = [token for piece in pieces for token in piece] == self._encode([PROBE])[0]
+        self._vocabulary = VOCABULARIES[suffix](content)
+        self.splits = self._vocabulary.takes_segments
+        self._forget()
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -112,37 +102,33 @@ class Encoder:
         column = segments.to_binary()
         for part in even_slices(segments.sizes, BATCH_BYTES):
             coded = column[part].dictionary_encode()
-            packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-            yield Ragged.of_sizes(np.frombuffer(b"".join(packed), np.uint32), sizes), coded.indices.to_numpy()
-
-    def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._remembered.get, segments))
-        missing = [i for i, ids in enumerate(packed) if ids is None]
-        if len(self._remembered) + len(missing) > MAX_REMEMBERED:
-            self._remembered = {key: ids for key, ids in zip(segments, packed) if ids is not None}
-        for part in even_slices(np.array([len(segments[i]) for i in missing]), CALL_BYTES):
-            encoded = self._encode([segments[i].decode(errors="replace") for i in missing[part]])
-            for i, ids in zip(missing[part], encoded, strict=True):
-                packed[i] = array("I", ids).tobytes()
-                if len(segments[i]) <= MAX_REMEMBERED_BYTES:
-                    self._remembered[segments[i]] = packed[i]
-        return packed
-
-
-def split_segments(texts: Ragged) -> Ragged:
-    """Cut UTF-8 texts before each space or line feed that follows something other than white space.
-
-    A tokenizer that splits into words first ends a word there, whether it attaches white space to
-    the next word or drops it. Runs of white space, which may be tokens themselves, stay whole.
-    """
-    content = texts.values
-    spaces = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
-    last, second_last = content.take(spaces - 1, mode="clip"), content.take(spaces - 2, mode="clip")
-    cuts = np.zeros(len(content) + 1, bool)
-    cuts[spaces[(last > ord(" ")) & ~_ENDS_WIDE_SPACE[second_last, last]]] = True
-    cuts[texts.offsets] = True
-    return Ragged(content, np.flatnonzero(cuts))
+            yield self._look_up(coded.dictionary), coded.indices.to_numpy()
+
+    def _look_up(self, different: pa.Array) -> Ragged:
+        places = pc.index_in(self._known, different).fill_null(-1).to_numpy()
+        rows, found = np.full(len(different), -1), np.flatnonzero(places >= 0)
+        rows[places[found]] = found
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(self._known) + np.arange(len(missing))
+        self._learn(different.take(missing))
+        ids = self._ids.take(rows)
+        if self._known.total_values_length > MAX_REMEMBERED_BYTES:
+            self._forget()
+        return ids
+
+    def _learn(self, segments: pa.Array) -> None:
+        ids, sizes = array("I"), array("q")
+        for part in byte_slices(segments, CALL_BYTES):
+            texts = [text.decode("utf-8", "replace") for text in segments[part].to_numpy(zero_copy_only=False)]
+            encoded = self._vocabulary.encode(texts)
+            ids.extend(chain.from_iterable(encoded))
+            sizes.extend(map(len, encoded))
+        ends = len(self._ids.values) + np.cumsum(sizes)
+        self._ids = Ragged(np.append(self._ids.values, ids), np.append(self._ids.offsets, ends))
+        self._known = pa.concat_arrays([self._known, segments])
+
+    def _forget(self) -> None:
+        self._known, self._ids = pa.array([], pa.binary()), Ragged.of_sizes(np.empty(0, np.uint32), [])
 
 
 def _sums(parts: list[np.ndarray], bounds: np.ndarray) -> np.ndarray:
@@ -154,15 +140,3 @@ def _worker_encoder(suffix: str, content: bytes) -> Encoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(suffix, content)
-
-
-def _load_json(content: bytes) -> Callable[[list[str]], list[list[int]]]:
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _load_model(content: bytes) -> Callable[[list[str]], list[list[int]]]:
-    processor = SentencePieceProcessor(model_proto=content)
-    return lambda texts: processor.encode(texts, num_threads=1)

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from eventlens.llm import queries, tokens
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, stored_rows
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85    　​́'sΣé1.中😀", " ", "the", "'ll", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u200b"
+FRAGMENTS = [*SPACES, *"\u0301'sΣéİЖß×1.,中😀", " ", ". ", " The", " a", "'ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5)
 
 
@@ -39,9 +40,16 @@ def test_ids_and_counts_equal_the_librarys(name, texts):
     assert ours.count(column).tolist() == [len(ids) for ids in expected]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_character_of_the_common_scripts_in_and_after_a_word(name):
+    ours, theirs = ours_and_theirs(name)
+    text = "".join(f" {c} a{c}b {c}{c}. x{c}, {c}{chr(ord(c) + 1)}\n" for c in map(chr, range(0x3100)))
+    assert ours.ids(pa.array([text])).values.tolist() == theirs(text)
+
+
 def test_small_batches_and_a_full_memory_change_nothing(monkeypatch):
     monkeypatch.setattr(tokens, "BATCH_BYTES", 500)
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED", 100)
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 1000)
     (ours, theirs), text = ours_and_theirs("byte_bpe_50k.json"), prose(1, 3000) + "x" * 2000
     assert ours.ids(pa.array([text])).values.tolist() == theirs(text)
 
