@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from eventlens.folders import Workspace
 from eventlens.llm.documents import WORD, content_hash, with_decisions
 from eventlens.operators.ordered import OrderedGroups, sum_before
+from eventlens.session import shuffle_partitions
 
 # Adds ``weight`` to a table with one row per ``source``.
 Weights = Callable[[DataFrame], DataFrame]
 
 # Fractions of a copy are counted in these units, so that their sums do not depend on partitioning.
 COPY = 1 << 24
+# The copies of a row that is repeated very often are written by many tasks, in lots of this size.
+COPIES_PER_LOT = 10_000
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weights:
@@ -95,13 +98,18 @@ def mix_sources(
 
     Rows that agree in id, source and text pool their copies, and one of them stands for all.
     """
-    plan = plan_mix(docs, weights, total_share, max_epochs, seed)
-    taken = plan.where("copies > 0").select("doc_id", "content", "copies")
-    return (
-        with_decisions(docs, content_hash("source", "text"), taken)
-        .select("doc", F.expr("explode(sequence(1, copies))"))
-        .select("doc.*")
-    )
+    plan = plan_mix(docs, weights, total_share, max_epochs, seed).where("copies > 0")
+    taken = Workspace(docs.sparkSession, "mix").save(plan.groupBy("doc_id", "content").agg(F.sum("copies").alias("n")))
+    chosen = with_decisions(docs, content_hash("source", "text"), taken).select("doc", "n")
+    if not taken.where(f"n > {COPIES_PER_LOT}").isEmpty():
+        lots = (
+            chosen.where(f"n > {COPIES_PER_LOT}")
+            .withColumn("done", F.expr(f"explode(sequence(0L, n - 1, {COPIES_PER_LOT}L))"))
+            .repartition(shuffle_partitions(docs.sparkSession), "n", "done")
+            .selectExpr("doc", f"least(n - done, {COPIES_PER_LOT})")
+        )
+        chosen = chosen.where(f"n <= {COPIES_PER_LOT}").union(lots)
+    return chosen.selectExpr("doc", "explode(sequence(1, n))").select("doc.*")
 
 
 def _targets(sources: DataFrame, total_share: float, max_epochs: float) -> DataFrame:

@@ -60,7 +60,9 @@ def test_awkward_documents_meet_their_targets_however_they_are_partitioned(spark
     assert bag(plan_mix(docs, **queries.MIX, seed=1)) != Counter(plan)
 
 
-def test_the_mix_holds_whole_rows_as_often_as_planned(spark):
+@pytest.mark.parametrize("lot", [7, 10_000])
+def test_the_mix_holds_whole_rows_as_often_as_planned(spark, monkeypatch, lot):
+    monkeypatch.setattr("eventlens.llm.mixing.COPIES_PER_LOT", lot)
     docs = documents(spark, awkward_rows())
     mixed = mix_sources(docs, **queries.MIX)
     planned = Counter()
