@@ -39,6 +39,8 @@ MAX_LEVEL = 8
 # A block, and the visitors that meet it in one tile, are about this large at most.
 BLOCK_NODES = 256
 BLOCK_SHINGLES = 1_000_000
+# Up to this many 8-byte keys are sent to the texts. Beyond that, the texts are shuffled to the keys.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -68,7 +70,10 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     rows = workspace.save(outlines.drop("shingles", "node"), replacing=outlines)
 
     contenders = classes.where("may_link")
-    needed = texts.join(contenders, F.expr("xxhash64(doc_id, content) = specimen"), "left_semi")
+    specimens = contenders.select("specimen")
+    if specimens.count() <= MAX_BROADCAST_KEYS:
+        specimens = F.broadcast(specimens)
+    needed = texts.join(specimens, F.expr("xxhash64(doc_id, content) = specimen"), "left_semi")
     sets = workspace.save(
         _shingled(needed, width)
         .dropDuplicates(["digest"])
