@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT [--tokens]
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written to the shared folder and read back, so a lost executor costs one stage at most. All
@@ -11,6 +11,7 @@ further columns are treated as each operator describes; an empty table stays emp
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,12 @@ from eventlens.folders import Workspace
 from eventlens.llm.jaccard import drop_near_duplicates
 from eventlens.llm.language import keep_languages, learn_languages
 from eventlens.llm.mixing import mix_sources
-from eventlens.llm.queries import MIX, packing_layout, read_documents
+from eventlens.llm.queries import MIX, packing_layout, read_documents, training_sequences
 from eventlens.llm.secret_scan import corpus_scanner, redact_secrets
 from eventlens.session import build_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those in none of the languages that the labels teach."""
@@ -57,17 +60,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the table ``documents`` in ``sf_dir``, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]] = STAGES) -> DataFrame:
+    """Apply ``stages`` to the table ``documents`` in ``sf_dir``, and return the last one's result."""
     workspace, docs = Workspace(spark, "corpus"), read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = workspace.save(stage(spark, docs, sf_dir), replacing=docs)
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    parser.add_argument("--tokens", action="store_true", help="write the sequences' token ids, not their layout")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    result = training_sequences(run(spark, args.data_dir, STAGES[:-1])) if args.tokens else run(spark, args.data_dir)
+    result.write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,7 +9,7 @@ from eventlens.llm.embedding_dedup import link_embeddings
 from eventlens.llm.jaccard import jaccard_join
 from eventlens.llm.language import identify_languages, learn_languages
 from eventlens.llm.mixing import cycled_weights, plan_mix
-from eventlens.llm.packing import cut_pieces, pack_pieces
+from eventlens.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from eventlens.llm.repeats import remove_repeats
 from eventlens.llm.secret_scan import LEARNED, RULES, corpus_scanner, scan_secrets
 from eventlens.llm.tokens import count_tokens, vocabulary_path
@@ -69,8 +69,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack ``docs`` into sequences of 4,096 tokens; a checksum stands for the ids of each piece."""
-    pieces = cut_pieces(docs, vocabulary_path("word_bpe_49k.json", tokenizer_dir), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs`` as :func:`packing_layout` does, and return the sequences with their token ids."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +104,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     model = learn_languages(docs.where("NOT held_out"))
     return identify_languages(docs.drop("lang"), model).drop("text")
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return cut_pieces(docs, vocabulary_path("word_bpe_49k.json", tokenizer_dir), SEQUENCE_TOKENS, END_ID)

@@ -31,8 +31,11 @@ def test_planted_cases(spark, tmp_path):
     assert bag(redacted) == bag(documents(spark, [*clean, (102, f"{prose(102, 80)} [REDACTED]", "en", "s0")]))
     assert set(bag(mixed)) <= set(bag(redacted)) and max(bag(mixed).values()) == 2
     assert bag(packed.where("piece = 0"), "doc_id") == bag(mixed, "doc_id")
-    pieces = ("doc_id", "piece", "length", "ids_crc32")
-    assert bag(corpus_pipeline.run(spark, str(tmp_path)), *pieces) == bag(packed, *pieces)
+
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences", "--tokens"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert bag(sequences.selectExpr("explode(doc_ids)")) == bag(packed, "doc_id")
+    assert bag(sequences.selectExpr("sum(length(ids))")) == bag(packed.selectExpr("4 * sum(length)"))
 
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
