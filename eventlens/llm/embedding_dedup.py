@@ -66,19 +66,21 @@ def link_embeddings(
     pivot_count = min(max(classes.count() // cell_rows, MIN_PIVOTS), max_pivots)
     placed = workspace.save(_place(classes, _choose_pivots(classes, pivot_count, radius), radius))
 
-    load, room = F.lit(1 / cell_rows), F.expr("shiftleft(bigint(size(vector)), 32) + cell")
-    homes = placed.withColumn("cell", F.col("home")).withColumn("room", room)
-    hosts = workspace.save(in_blocks(homes, "room", load), replacing=placed)
+    # A room is a cell's vectors of one length.
+    parts, room = F.count("*") / cell_rows, F.expr("shiftleft(bigint(size(vector)), 32) + home")
+    hosts = workspace.save(in_blocks(placed.withColumn("room", room), "room", parts, workspace), replacing=placed)
     visitors = (
-        hosts.selectExpr("node", "copies", "vector", "home", "room", "explode(array_append(near, home)) AS cell")
+        hosts.withColumn("cell", F.expr("explode(array_append(near, home))"))
         .selectExpr("node", "copies", "vector", "home", "room - home + cell AS room")
-        .join(hosts.select("room", "block").distinct(), "room")
+        .join(workspace.save(hosts.select("room", "block").distinct()), "room")
     )
-    tallies = tally_links(visitors, hosts, load, partial(_match_tile, min_cosine=min_cosine))
+    tallies = tally_links(visitors, hosts, parts, partial(_match_tile, min_cosine=min_cosine), workspace)
 
-    labels = with_components(classes, tallies, workspace)
+    digest = F.expr("(xxhash64(vector), xxhash64(1, vector)) AS digest")
+    labels = with_components(classes.select(digest, "node", "first_id", "copies"), tallies, workspace)
     return workspace.finish(
-        rows.join(labels, "vector", "left")
+        rows.select("vec_id", digest)
+        .join(labels, "digest", "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
@@ -123,7 +125,7 @@ def _match_tile(
     visitors: pa.Table, hosts: pa.Table, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The links of one tile. A pair that was copied both ways belongs to the lower of its cells."""
-    cell, homes = hosts["cell"][0].as_py(), visitors["home"].to_numpy()
+    cell, homes = hosts["home"][0].as_py(), visitors["home"].to_numpy()
     nodes, host_nodes = visitors["node"].to_numpy(), hosts["node"].to_numpy()
     near = Ragged.of_lists(hosts["near"])
     copied_to = np.zeros((len(hosts), max(homes.max(), near.values.max(initial=0)) + 1), bool)

@@ -81,10 +81,10 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
         .selectExpr("node", "copies", "n_shingles AS size", "shingles")
     )
     prefixed = workspace.save(_with_prefixes(sets, similarity), replacing=sets)
-    load = F.expr(f"greatest(1 / {BLOCK_NODES}, size / {BLOCK_SHINGLES})")
-    hosts = workspace.save(in_blocks(prefixed, "family", load), replacing=prefixed)
+    parts = F.expr(f"sum(greatest(1 / {BLOCK_NODES}, size / {BLOCK_SHINGLES}))")
+    hosts = workspace.save(in_blocks(prefixed, "family", parts, workspace), replacing=prefixed)
     visitors = workspace.save(_visits(hosts, similarity)).join(hosts.drop("block"), "node")
-    tallies = tally_links(visitors, hosts, load, partial(_match_tile, similarity=similarity))
+    tallies = tally_links(visitors, hosts, parts, partial(_match_tile, similarity=similarity), workspace)
 
     labels = with_components(classes, tallies, workspace)
     return workspace.finish(

@@ -22,26 +22,28 @@ from eventlens.operators.joins import lookup_table
 Matcher = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
-def in_blocks(nodes: DataFrame, group: str, load: Column) -> DataFrame:
-    """Add ``block``, which divides each ``group`` so that the ``load`` of a block adds up to about 1."""
+def in_blocks(nodes: DataFrame, group: str, parts: Column, workspace: Workspace) -> DataFrame:
+    """Add ``block``, which divides each ``group`` evenly into as many as the aggregate ``parts`` says."""
     return (
-        nodes.join(_parts(nodes, group, load), group)
+        nodes.join(_count_parts(nodes, group, parts, workspace), group)
         .withColumn("block", F.expr(f"xxhash64({group}, pmod(xxhash64(node), parts))"))
         .drop("parts")
     )
 
 
-def tally_links(visitors: DataFrame, hosts: DataFrame, load: Column, match: Matcher) -> DataFrame:
+def tally_links(
+    visitors: DataFrame, hosts: DataFrame, parts: Column, match: Matcher, workspace: Workspace
+) -> DataFrame:
     """Match the visitors of each ``block`` with its hosts, and return ``node, root, links``.
 
     A node stands for ``copies`` equal rows, and a link to it counts that often. The visitors of a
-    busy block are divided by ``load`` into tiles, each of which gets all of the block's hosts.
+    block are divided into as many tiles as the aggregate ``parts`` says, and each gets all its hosts.
     """
     supply_library(hosts.sparkSession)
-    parts = _parts(visitors, "block", load)
+    counts = _count_parts(visitors, "block", parts, workspace)
     # Blocks were dealt by the plain hash of a node, so tiles need another.
-    visiting = visitors.join(parts, "block").withColumn("tile", F.expr("pmod(xxhash64(block, node), parts)"))
-    hosting = hosts.join(parts, "block").withColumn("tile", F.expr("explode(sequence(0L, parts - 1))"))
+    visiting = visitors.join(counts, "block").withColumn("tile", F.expr("pmod(xxhash64(block, node), parts)"))
+    hosting = hosts.join(counts, "block").withColumn("tile", F.expr("explode(sequence(0L, parts - 1))"))
 
     def tally(tile_visitors: pa.Table, tile_hosts: pa.Table) -> pa.Table:
         return _tally(tile_visitors, tile_hosts, match)
@@ -75,8 +77,9 @@ def with_components(classes: DataFrame, tallies: DataFrame, workspace: Workspace
     )
 
 
-def _parts(rows: DataFrame, key: str, load: Column) -> DataFrame:
-    return lookup_table(rows, key, F.ceil(F.sum(load)).cast("long").alias("parts"))
+def _count_parts(rows: DataFrame, key: str, parts: Column, workspace: Workspace) -> DataFrame:
+    # Once the planner knows that these counts are few, it broadcasts them and leaves the wide rows in place.
+    return workspace.save(rows.groupBy(key).agg(F.ceil(parts).cast("long").alias("parts")))
 
 
 def _tally(visitors: pa.Table, hosts: pa.Table, match: Matcher) -> pa.Table:
