@@ -20,7 +20,7 @@ SYLLABLES = {
     "de": "sch ein ung ich ber keit ü ä ge zu pf tz".split(),
     "ru": "ст но то на ен ов ни ра ко ый".split(),
 }
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "a\x00b", "é è  x", "😀 😀 😀 😀 😀 😀", "1 2 3 4 5"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "a\x00b", "é\u00a0è\u2003 x", "😀 " * 6, "1 2 3 4 5"]
 
 
 def prose(seed, words, lang="en"):
@@ -61,7 +61,7 @@ def bag(rows, *columns):
 
 
 def components(ids, linked):
-    """For each row, its number of links and the smallest id that they lead to. ``linked(i, j)`` is asked of all pairs."""
+    """For each row, its number of links and the smallest id that they lead to, by asking about all pairs."""
     neighbours = [[j for j in range(len(ids)) if j != i and linked(i, j)] for i in range(len(ids))]
     for i in range(len(ids)):
         reached, pending = {i}, [i]

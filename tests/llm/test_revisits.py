@@ -33,7 +33,8 @@ def resolved(spark, records):
 
 def test_files_give_back_their_records(spark, tmp_path):
     payloads = [full("inner", "http://x/", 1), bytes(range(256)) * 20_000, b""]
-    records = [record(f"r{i}", "response", "http://a/", i, 200, ["A: 1", " more", "B:"], p) for i, p in enumerate(payloads)]
+    headers = ["A: 1", " more", "B:"]
+    records = [record(f"r{i}", "response", "http://a/", i, 200, headers, p) for i, p in enumerate(payloads)]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     found = read_warc(spark, str(tmp_path)).collect()
@@ -106,7 +107,8 @@ def test_only_permitted_headers_are_merged(spark):
 
 def test_a_hot_url_resolves_like_a_search_of_all_responses(spark):
     draw = random.Random(0)
-    captures = [(f"http://{draw.choice('aaaaabcd')}/", draw.randrange(60), f"c{i}", draw.random() < 0.1) for i in range(600)]
+    urls = [f"http://{host}/" for host in draw.choices("aaaaabcd", k=600)]
+    captures = [(url, draw.randrange(60), f"c{i}", draw.random() < 0.1) for i, url in enumerate(urls)]
     records = [(full if is_full else revisit)(name, url, second) for url, second, name, is_full in captures]
     expected = Counter()
     for url, second, name, is_full in captures:
