@@ -79,8 +79,8 @@ def pair_arrivals(
     struct and ``partner_at`` is its arrival.
 
     No state machine is needed. Where neighbours cannot pair, the later one always waits. Between
-    such breaks every second record waits, and the record after it decides its outcome. The rows of a
-    hot ride are read three times, so ``save_hot_rows`` pays unless ``records`` are cached.
+    such breaks every second record waits, and the record after it decides its outcome. A hot ride
+    takes two further passes: over ``records``, or with ``save_hot_rows`` over a copy of its own rows.
     """
     # Records without a ride id meet nobody, and must not form one large group.
     records = records.withColumn("loner", F.expr("if(ride_id IS NULL, record_id, 0)"))

@@ -126,12 +126,13 @@ FROM settled s LEFT JOIN taxi_fares f USING (fare_id) LEFT JOIN ride_events e US
 _FINAL_FARES = f"(SELECT * FROM {LATEST_FARES} WHERE ride_id IN (SELECT ride_id FROM {STARTS}))"
 
 LEADERBOARD_AUDIT = f"""
+WITH l AS ({LIVE_LEADERBOARD}), f AS {leaders_of(revenue_of(_FINAL_FARES))}
 SELECT window_end, rnk, l.driver_id AS live_driver_id, l.total AS live_total,
        f.driver_id AS final_driver_id, f.total AS final_total,
        CASE WHEN l.total IS NULL THEN 'added' WHEN f.total IS NULL THEN 'withdrawn'
             WHEN l.driver_id <> f.driver_id THEN 'driver_changed'
             WHEN l.total <> f.total THEN 'total_changed' ELSE 'confirmed' END AS verdict
-FROM ({LIVE_LEADERBOARD}) l FULL JOIN {leaders_of(revenue_of(_FINAL_FARES))} f USING (window_end, rnk)
+FROM l FULL JOIN f USING (window_end, rnk)
 """
 
 
