@@ -17,6 +17,7 @@ the prefix filtering?", 2012).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -34,11 +35,13 @@ from eventlens.llm.links import in_blocks, tally_links, with_components
 from eventlens.llm.shingles import shingle_sets
 from eventlens.llm.workers import map_batches
 from eventlens.operators.joins import lookup_table
+from eventlens.session import shuffle_partitions
 
 MAX_LEVEL = 8
-# A block, and the visitors that meet it in one tile, are about this large at most.
-BLOCK_NODES = 256
-BLOCK_SHINGLES = 1_000_000
+# The bounds on a block that is part of a larger group, and on the visitors that meet it in one tile.
+MIN_BLOCK_NODES = 128
+MAX_BLOCK_NODES = 2048
+MAX_BLOCK_SHINGLES = 1_000_000
 # Up to this many 8-byte keys are sent to the texts. Beyond that, the texts are shuffled to the keys.
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -81,7 +84,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
         .selectExpr("node", "copies", "n_shingles AS size", "shingles")
     )
     prefixed = workspace.save(_with_prefixes(sets, similarity), replacing=sets)
-    parts = F.expr(f"sum(greatest(1 / {BLOCK_NODES}, size / {BLOCK_SHINGLES}))")
+    parts = _parts(shuffle_partitions(docs.sparkSession))
     hosts = workspace.save(in_blocks(prefixed, "family", parts, workspace), replacing=prefixed)
     visitors = workspace.save(_visits(hosts, similarity)).join(hosts.drop("block"), "node")
     tallies = tally_links(visitors, hosts, parts, partial(_match_tile, similarity=similarity), workspace)
@@ -229,6 +232,16 @@ def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
     return -(-sizes * share.numerator // share.denominator)
 
 
+def _parts(tasks: int) -> Column:
+    """Into how many parts to divide a group of nodes.
+
+    Each part of a group of near copies meets every other, so each is copied once per part. There are
+    thus only enough parts to give all tasks a few tiles, unless memory demands more.
+    """
+    to_fit = f"sum(greatest(1 / {MAX_BLOCK_NODES}, size / {MAX_BLOCK_SHINGLES}))"
+    return F.expr(f"greatest({to_fit}, least(count(*) / {MIN_BLOCK_NODES}, {math.isqrt(4 * tasks)}))")
+
+
 def _visits(nodes: DataFrame, similarity: Fraction) -> DataFrame:
     """``node, block`` wherever a block as a whole passes the node's size filter and count filter."""
     index = (

@@ -15,6 +15,7 @@ from eventlens.llm.shingles import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, bag, components, documents, edited, prose, stored_rows
 
 RESULT = ("doc_id", "n_shingles", "n_links", "component_id")
+TEXTS = st.none() | st.text("aAb é\n\x00", max_size=60) | st.text("ab", min_size=30)
 
 
 def shingles(text, width):
@@ -45,7 +46,7 @@ def awkward_rows():
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("aAb é\n\x00", max_size=60) | st.text("ab", min_size=30), max_size=6), st.integers(1, 5))
+@given(st.lists(TEXTS, max_size=6), st.integers(1, 5))
 def test_hashed_sets_overlap_like_the_true_sets(texts, width):
     hashed, true = shingle_sets(pa.array(texts, pa.string()), width), [shingles(text, width) for text in texts]
     assert arrays.overlaps(hashed, hashed).tolist() == [[len(a & b) for b in true] for a in true]
@@ -60,7 +61,7 @@ def test_overlaps_are_the_same_in_narrow_strips(monkeypatch):
 
 @pytest.mark.parametrize("width, percent, block_nodes", [(4, 85, 256), (5, 80, 6), (1, 40, 20)])
 def test_links_match_all_pairs(spark, monkeypatch, width, percent, block_nodes):
-    monkeypatch.setattr(jaccard, "BLOCK_NODES", block_nodes)
+    monkeypatch.setattr(jaccard, "MAX_BLOCK_NODES", block_nodes)
     rows = awkward_rows()
     joined = jaccard.jaccard_join(documents(spark, rows), width, percent / 100)
     assert bag(joined, *RESULT) == all_pairs(rows, width, percent)
