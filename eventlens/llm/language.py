@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import Workspace
 from eventlens.llm.arrays import GOLDEN, MAX_CELLS, Ragged, byte_slices, distinct, even_slices, loads, overlaps
+from eventlens.llm.examples import thin_out
 from eventlens.llm.workers import BATCH_BYTES, supply_library, text_function
 
 UNDETERMINED = "und"
@@ -163,15 +164,8 @@ def ngram_sets(texts: pa.Array) -> Ragged:
 
 def _draw_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
     """``lang, text, draw``: the texts with the smallest hashes of each language, and an excerpt of each."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).selectExpr(
-        "string(lang) AS lang", "text", "shiftrightunsigned(xxhash64(text), 1) AS draw"
-    )
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"Cannot learn more than {MAX_LANGUAGES} languages")
-    # Thinning each language out first keeps all but a few thousand texts out of the shuffle.
-    chances = (F.when(F.col("lang") == lang, (1.5 * max_examples + 30) / size) for lang, size in sizes)
-    thinned = usable.where(F.col("draw") / float(2**63) < F.coalesce(*chances, F.lit(0.0))).distinct()
+    usable = labelled.selectExpr("string(lang) AS lang", "text").dropna().where(F.col("text").rlike(LETTER))
+    thinned = thin_out(usable, "lang", "text", max_examples, MAX_LANGUAGES)
     size = f"least(length(text), 8 + int(draw % {MAX_EXCERPT_CHARS - 7}))"
     excerpt = f"substring(text, 1 + int(pmod(xxhash64(draw), length(text) - {size} + 1)), {size})"
     return _first_per_language(thinned, max_examples).selectExpr(

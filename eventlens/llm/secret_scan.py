@@ -19,10 +19,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
 from eventlens.llm.automata import Automaton, OrdinaryStrings, learn_automaton
+from eventlens.llm.examples import thin_out
 from eventlens.llm.workers import map_batches, text_function
 
 
@@ -156,21 +158,17 @@ def learn_formats(
     as the :func:`public_examples`. Repeats count once. Values that are null, empty, longer than
     ``MAX_EXAMPLE_LENGTH`` or not made of credential characters teach nothing.
     """
-    turn = F.row_number().over(Window.partitionBy("format").orderBy(F.xxhash64("value"), "value"))
-    drawn = (
-        labelled.select("format", "value")
-        .where(F.col("value").rlike(rf"\A[A-Za-z0-9+/_.=-]{{1,{MAX_EXAMPLE_LENGTH}}}\z"))
-        .distinct()
-        .withColumn("turn", turn)
-        .where(f"turn <= {max_examples}")
-        .limit((MAX_FORMATS + 1) * max_examples + 1)
-    )
-    examples = defaultdict(list, {name: list(values) for name, values in (known or {}).items()})
-    for name, value, _ in drawn.collect():
-        examples[name].append(value)
+    is_usable = F.col("value").rlike(rf"\A[A-Za-z0-9+/_.=-]{{1,{MAX_EXAMPLE_LENGTH}}}\z")
+    with Workspace(labelled.sparkSession, "formats") as workspace:
+        usable = workspace.save(labelled.select("format", "value").where(is_usable))
+        drawn = thin_out(usable, "format", "value", max_examples, MAX_FORMATS).collect()
+    examples = defaultdict(list)
+    for name, value, _ in sorted(drawn, key=lambda row: row.draw):
+        if len(examples[name]) < max_examples:
+            examples[name].append(value)
+    for name, values in (known or {}).items():
+        examples[name] += values
     ordinary = OrdinaryStrings(examples.pop(None, []))
-    if len(examples) > MAX_FORMATS:
-        raise ValueError(f"Cannot learn more than {MAX_FORMATS} formats")
     return Scanner({name: learn_automaton(values) for name, values in examples.items()}, ordinary, min_score)
 
 
