@@ -20,10 +20,13 @@ def with_decisions(docs: DataFrame, content: Column, decisions: DataFrame) -> Da
     Documents without a decision are left out. Of rows that agree in id and content one is kept, and
     each task drops its own repeats before the shuffle. Null ids equal each other.
     """
-    key = F.struct(F.expr("bigint(doc_id) AS doc_id"), content.alias("content"))
+    # Plain columns that are never null let the join reuse the window's shuffle.
+    identity = {"id": F.expr("coalesce(bigint(doc_id), 0)"), "has_id": F.expr("doc_id IS NOT NULL")}
+    key = [*identity, "content"]
     return (
-        docs.select(F.struct("*").alias("doc"), key.alias("key"))
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+        docs.select(F.struct("*"), *identity.values(), content)
+        .toDF("doc", *key)
+        .withColumn("repeat", F.row_number().over(Window.partitionBy(*key).orderBy("content")))
         .where("repeat = 1")
-        .join(decisions.withColumn("key", F.struct("doc_id", "content")), "key")
+        .join(decisions.withColumns(identity), key)
     )

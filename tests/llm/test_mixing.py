@@ -10,6 +10,7 @@ import pytest
 from eventlens.llm import queries
 from eventlens.llm.mixing import cycled_weights, mix_sources, named_weights, plan_mix
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, stored_rows
+from tests.test_plans import plan_of
 
 
 def size(text):
@@ -70,7 +71,13 @@ def test_the_mix_holds_whole_rows_as_often_as_planned(spark, monkeypatch, lot):
         planned[row.doc_id, row.source] += row.copies
     assert bag(mixed, "doc_id", "source") == +planned
     assert set(bag(mixed)) <= set(bag(docs))
-    assert not re.search("Python|Arrow|Pandas", mixed._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow|Pandas", plan_of(mixed))
+
+
+def test_texts_are_shuffled_once(spark, settings, recorded):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(mix_sources(queries.read_documents(spark, recorded), **queries.MIX))
+    assert plan.count("Exchange") == 2
 
 
 def test_sources_without_weight_give_nothing_even_if_the_others_run_out(spark):
