@@ -24,7 +24,8 @@ from eventlens.llm.arrays import Ragged, byte_slices, even_slices
 from eventlens.llm.vocabularies import VOCABULARIES, split_segments
 from eventlens.llm.workers import text_function
 
-BATCH_BYTES = 1 << 22
+# Somewhat more than Spark hands over at a time, so that those batches are not cut into a large and a tiny one.
+BATCH_BYTES = 5 << 20
 # The tokenizer needs a few hundred bytes of memory for each byte that it is given.
 CALL_BYTES = 1 << 12
 # A worker starts afresh once it remembers this much text, which takes about 70 MB with its ids.

@@ -20,11 +20,19 @@ from eventlens.session import scratch_folder, unique_name
 # Small enough for the arrays made from a batch of texts to stay in the processor's cache.
 BATCH_BYTES = 1 << 18
 
+# Spark's 64 MB are held several times over outside the heap, on both sides of every running task.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
 _supplied = weakref.WeakSet()
 
 
 def supply_library(spark: SparkSession) -> None:
-    """Send the library to the executors through the shared folder, once per application."""
+    """Send the library to the executors through the shared folder, once per application.
+
+    Unless the session says otherwise, this also limits its Arrow batches to ``TRANSFER_BYTES``.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
     context = spark.sparkContext
     if context in _supplied:
         return
