@@ -10,13 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
 from eventlens.operators.ordered import OrderedGroups, max_before, min_after
 from eventlens.session import shuffle_partitions
 
 # For rows of a few short columns, some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
-# A key that multiplies the rows of a join by more than this is spread over all tasks.
+# A key that multiplies the rows of a join by more than about this is spread over all tasks.
 MAX_FAN_OUT = 100
+# Such keys are sought in this share of the rows, which misses fewer than one in 10,000 at three times that.
+FAN_OUT_SAMPLE = 0.1
 
 
 def lookup_table(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -54,14 +57,18 @@ def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     Adaptive execution judges skew by the input, which is small for such a key; its output is not. So
     its rows meet in a grid of tasks: each left row joins one row of it, and each right row one column.
+    A sample tells which keys those are. It affects only the plan, never the result.
     """
     spark = left.sparkSession
-    counts = lookup_table(right.select(key), key, F.count("*").alias("_rows"))
-    hot = counts.where(f"_rows > {MAX_FAN_OUT}").select(key)
-    if (fetched := fetch_if_small(hot)) is not None:
-        if not fetched.num_rows:
-            return left.join(right, key)
+    counts = right.select(key).dropna().sample(FAN_OUT_SAMPLE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    hot = counts.where(F.col("_rows") > MAX_FAN_OUT * FAN_OUT_SAMPLE).select(key)
+    if (fetched := fetch_if_small(hot)) is None:
+        # All three joins below must see the same keys, even if a task is repeated.
+        hot = Workspace(spark, "hot-keys").save(hot)
+    elif fetched.num_rows:
         hot = F.broadcast(spark.createDataFrame(fetched, hot.schema))
+    else:
+        return left.join(right, key)
     tasks = shuffle_partitions(spark)
     side, cell = math.isqrt(4 * tasks), [key, "_row", "_column"]
 

@@ -101,7 +101,11 @@ def test_records_without_a_ride_id_are_no_hot_group(spark):
     assert "_segment" not in plan_of(paired)
 
 
-def test_no_task_writes_most_of_the_combinations_of_a_ride_that_is_hot_on_both_sides(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_no_task_writes_most_of_the_combinations_of_a_ride_that_is_hot_on_both_sides(
+    spark, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     records = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS ride_id", "id")
     joined = pairing.join_rides_fares(records, records)
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
