@@ -13,6 +13,9 @@ the prefix filtering?", 2012).
 4. Nodes are put into blocks of bounded size, similar ones together. A node visits each block whose
    prefixes match its own often enough, and there pairs are filtered and verified as matrices.
 5. Connected components join up what the blocks found.
+
+Counting the links within a group of near copies means verifying all its pairs. Deduplication needs only
+the components, so there a large group is first proved connected, and then visits only outsiders' blocks.
 """
 
 from __future__ import annotations
@@ -25,13 +28,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import Workspace
 from eventlens.llm.arrays import Ragged, overlaps
 from eventlens.llm.documents import content_hash, with_decisions
-from eventlens.llm.links import in_blocks, tally_links, with_components
+from eventlens.llm.links import find_clans, in_blocks, tally_links, with_components
 from eventlens.llm.shingles import shingle_sets
 from eventlens.llm.workers import map_batches
 from eventlens.operators.joins import lookup_table
@@ -44,15 +47,18 @@ MAX_BLOCK_NODES = 2048
 MAX_BLOCK_SHINGLES = 1_000_000
 # Up to this many 8-byte keys are sent to the texts. Beyond that, the texts are shuffled to the keys.
 MAX_BROADCAST_KEYS = 4_000_000
+# Clans are named after one of their nodes, and no node is negative.
+NO_CLAN = -1
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns per row ``doc_id, content, n_shingles, component_id, n_links``: a hash of the text, the
     size of its set, the smallest id that links lead to, and the number of other rows linked directly.
     No link is missed, and a similarity equal to the threshold links. Shingles are compared by their
-    64-bit hashes; :func:`~eventlens.llm.shingles.shingle_sets` defines them.
+    64-bit hashes; :func:`~eventlens.llm.shingles.shingle_sets` defines them. Without ``count_links`` there
+    is no ``n_links``, and the same components are found without comparing all pairs of a large group.
 
     A null text or one without words links with nothing, and texts of any length are read whole.
     Every row is a document of its own, so repeated rows link with each other. A null id never names a
@@ -84,13 +90,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
         .selectExpr("node", "copies", "n_shingles AS size", "shingles")
     )
     prefixed = workspace.save(_with_prefixes(sets, similarity), replacing=sets)
-    parts = _parts(shuffle_partitions(docs.sparkSession))
-    hosts = workspace.save(in_blocks(prefixed, "family", parts, workspace), replacing=prefixed)
-    visitors = workspace.save(_visits(hosts, similarity)).join(hosts.drop("block"), "node")
-    tallies = tally_links(visitors, hosts, parts, partial(_match_tile, similarity=similarity), workspace)
-
-    labels = with_components(classes, tallies, workspace)
-    return workspace.finish(
+    labels = with_components(classes, _link(prefixed, similarity, count_links, workspace), workspace)
+    joined = workspace.finish(
         rows.join(labels, "digest", "left").selectExpr(
             "doc_id",
             "content",
@@ -99,6 +100,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
             "coalesce(n_links, 0) AS n_links",
         )
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -107,7 +109,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Of rows that agree in id and text one stays. Rows that differ in text but share the smallest
     id, or of which none has an id, cannot be ranked and all stay.
     """
-    firsts = jaccard_join(docs, width, threshold).where("doc_id <=> component_id")
+    firsts = jaccard_join(docs, width, threshold, count_links=False).where("doc_id <=> component_id")
     kept = firsts.select("doc_id", "content").distinct()
     return with_decisions(docs, content_hash("text"), kept).select("doc.*")
 
@@ -196,7 +198,7 @@ def _with_prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
         .selectExpr("node", "copies", "size", "shared.shingle AS shingles", "shared.frequency AS frequencies")
     )
     schema = """node BIGINT, copies BIGINT, size BIGINT, shingles ARRAY<BIGINT>,
-        level BIGINT, probed BIGINT, indexed BIGINT, family BIGINT"""
+        level BIGINT, probed BIGINT, indexed BIGINT, family BIGINT, kin BIGINT"""
     return map_batches(shared, partial(_choose_prefixes, similarity=similarity), schema)
 
 
@@ -204,15 +206,15 @@ def _choose_prefixes(batch: pa.RecordBatch, similarity: Fraction) -> pa.RecordBa
     sizes, shared = batch["size"].to_numpy(), Ragged.of_lists(batch["shingles"])
     with_smaller = _share_of(sizes, similarity)
     with_larger = _share_of(sizes, 2 * similarity / (1 + similarity))
-    ordered, levels, families = [], [], []
+    ordered, levels, cores = [], [], []
     for row, (shingles, frequencies) in enumerate(zip(shared, Ragged.of_lists(batch["frequencies"]))):
         order = np.lexsort((shingles, frequencies))
         shingles, frequencies = shingles[order], frequencies[order]
         ordered.append(shingles)
         levels.append(choose_level(frequencies, sizes[row], with_smaller[row]))
-        # Near copies mostly agree in their smallest shingle, once edits and boilerplate are left out.
+        # Near copies mostly agree in their smallest and largest shingle, once edits and boilerplate are left out.
         typical = frequencies[len(frequencies) // 2]
-        families.append(shingles[(2 * frequencies >= typical) & (frequencies <= 2 * typical)].min())
+        cores.append(shingles[(2 * frequencies >= typical) & (frequencies <= 2 * typical)])
     return pa.record_batch(
         {
             "node": batch["node"],
@@ -222,7 +224,8 @@ def _choose_prefixes(batch: pa.RecordBatch, similarity: Fraction) -> pa.RecordBa
             "level": levels,
             "probed": shared.sizes - with_smaller + levels,
             "indexed": np.clip(shared.sizes - with_larger + levels, 0, shared.sizes),
-            "family": families,
+            "family": [core.min() for core in cores],
+            "kin": [core.max() for core in cores],
         }
     )
 
@@ -232,26 +235,57 @@ def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
     return -(-sizes * share.numerator // share.denominator)
 
 
+def _link(prefixed: DataFrame, similarity: Fraction, count_links: bool, workspace: Workspace) -> DataFrame:
+    """``node, root, links``, as the tiles report them. Links within a clan are neither sought nor counted."""
+    match, parts = partial(_match_tile, similarity=similarity), _parts(shuffle_partitions(prefixed.sparkSession))
+    nodes, clans = prefixed, None
+    if not count_links:
+        clans = find_clans(prefixed, ["family", "kin"], _parts_to_fit(MIN_BLOCK_NODES), match, workspace)
+    if clans is not None:
+        nodes = prefixed.join(clans, "node", "left").withColumn("family", F.coalesce("clan", "family"))
+    hosts = workspace.save(in_blocks(nodes.drop("kin"), "family", parts, workspace), replacing=prefixed)
+    visitors = workspace.save(_visits(hosts, similarity)).join(hosts.drop("block"), "node")
+    tallies = tally_links(visitors, hosts, parts, match, workspace)
+    return tallies if clans is None else tallies.union(clans.selectExpr("node", "clan AS root", "0L AS links"))
+
+
 def _parts(tasks: int) -> Column:
     """Into how many parts to divide a group of nodes.
 
     Each part of a group of near copies meets every other, so each is copied once per part. There are
     thus only enough parts to give all tasks a few tiles, unless memory demands more.
     """
-    to_fit = f"sum(greatest(1 / {MAX_BLOCK_NODES}, size / {MAX_BLOCK_SHINGLES}))"
-    return F.expr(f"greatest({to_fit}, least(count(*) / {MIN_BLOCK_NODES}, {math.isqrt(4 * tasks)}))")
+    to_spread = F.expr(f"least(count(*) / {MIN_BLOCK_NODES}, {math.isqrt(4 * tasks)})")
+    return F.greatest(_parts_to_fit(MAX_BLOCK_NODES), to_spread)
+
+
+def _parts_to_fit(nodes: int) -> Column:
+    """How many parts a group needs for each to hold at most so many ``nodes``, and fewer if they are large."""
+    return F.expr(f"sum(greatest(1 / {nodes}, size / {MAX_BLOCK_SHINGLES}))")
 
 
 def _visits(nodes: DataFrame, similarity: Fraction) -> DataFrame:
-    """``node, block`` wherever a block as a whole passes the node's size filter and count filter."""
+    """``node, block`` wherever a block as a whole passes the node's size filter and count filter.
+
+    If the nodes have a ``clan``, none visits the blocks of its own.
+    """
+    clan = ["clan"] if "clan" in nodes.columns else []
+    nodes = nodes.fillna(NO_CLAN, clan)
     index = (
-        nodes.selectExpr("block", "level", "size", "explode(slice(shingles, 1, int(indexed))) AS shingle")
-        .groupBy("shingle", "block")
+        nodes.selectExpr(*clan, "block", "level", "size", "explode(slice(shingles, 1, int(indexed))) AS shingle")
+        .groupBy("shingle", *clan, "block")
         .agg(F.expr("min(level) AS lowest"), F.expr("min(size) AS smallest"), F.expr("max(size) AS largest"))
     )
+    probes = nodes.selectExpr(*clan, "node", "level", "size", "explode(slice(shingles, 1, int(probed))) AS shingle")
+    if clan:
+        # Asking first which clans have a shingle spares a probe the list of all its own clan's blocks.
+        probes = (
+            probes.withColumnRenamed("clan", "own")
+            .join(index.select("shingle", "clan").distinct(), "shingle")
+            .where(f"clan != own OR clan = {NO_CLAN}")
+        )
     return (
-        nodes.selectExpr("node", "level", "size", "explode(slice(shingles, 1, int(probed))) AS shingle")
-        .join(index, "shingle")
+        probes.join(index, ["shingle", *clan])
         .where(f"smallest <= size AND largest * {similarity.denominator} >= size * {similarity.numerator}")
         .groupBy("node", "block")
         .agg(F.expr("count(*) >= min(least(level, lowest)) AS enough"))

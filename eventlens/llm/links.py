@@ -2,11 +2,12 @@
 
 A group of near copies has quadratically many links. A tile therefore reports one row per node: how
 many links it found for it, and one node of the piece of the graph that those links connect it to.
+Where only the groups matter, :func:`find_clans` saves looking for most of those links at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ from eventlens.operators.joins import lookup_table
 # Given a tile's visitors and hosts, yields the row numbers of linked visitors and of their hosts.
 Matcher = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
 
+TALLIES = "node BIGINT, root BIGINT, links BIGINT"
+# Fewer nodes than this are compared with each other faster than they are proved connected.
+MIN_CLAN_NODES = 4096
+
 
 def in_blocks(nodes: DataFrame, group: str, parts: Column, workspace: Workspace) -> DataFrame:
     """Add ``block``, which divides each ``group`` evenly into as many as the aggregate ``parts`` says."""
@@ -51,7 +56,35 @@ def tally_links(
     # Fresh column identities keep the two sides apart when both come from one table.
     hosting = hosting.toDF(*hosting.columns)
     tiles = visiting.groupBy("block", "tile").cogroup(hosting.groupBy("block", "tile"))
-    return tiles.applyInArrow(tally, "node BIGINT, root BIGINT, links BIGINT")
+    return tiles.applyInArrow(tally, TALLIES)
+
+
+def find_clans(
+    nodes: DataFrame, groupings: Sequence[str], parts: Column, match: Matcher, workspace: Workspace
+) -> DataFrame | None:
+    """``node, clan`` for large sets of nodes that are proved connected at a fixed cost per node.
+
+    Under each of the ``groupings``, a crowded group is dealt at random into as many blocks as the
+    aggregate ``parts`` says, and a block is matched only with itself. The deals cut across each other,
+    so these few links connect a group of near copies however large it is. ``clan`` is one of its nodes.
+    Returns nothing if no group is crowded.
+    """
+    supply_library(nodes.sparkSession)
+    groups = F.array(*(F.xxhash64(F.lit(grouping), grouping) for grouping in groupings))
+    members = nodes.withColumn("group", F.explode(groups))
+    crowded = members.groupBy("group").agg(F.count("*").alias("members"), F.ceil(parts).cast("long").alias("parts"))
+    crowds = workspace.save(crowded.where(f"members >= {MIN_CLAN_NODES}"))
+    if crowds.isEmpty():
+        return None
+
+    def tally(block: pa.Table) -> pa.Table:
+        return _tally(block, block, match)
+
+    dealt = members.join(crowds, "group").withColumn("part", F.expr("pmod(xxhash64(group, node), parts)"))
+    connected = workspace.save(_components(dealt.groupBy("group", "part").applyInArrow(tally, TALLIES)))
+    sizes = connected.groupBy("component").count()
+    large = workspace.save(sizes.where(f"count >= {MIN_CLAN_NODES}"))
+    return connected.join(large, "component").selectExpr("node", "component AS clan")
 
 
 def with_components(classes: DataFrame, tallies: DataFrame, workspace: Workspace) -> DataFrame:
@@ -61,11 +94,10 @@ def with_components(classes: DataFrame, tallies: DataFrame, workspace: Workspace
     ``component_id`` is the smallest ``first_id`` that links lead to.
     """
     tallies = workspace.save(tallies)
-    components = connected_components(tallies.where("node != root").selectExpr("node AS src", "root AS dst"))
     linked = workspace.save(
         tallies.groupBy("node")
         .agg(F.sum("links").alias("links"))
-        .join(components, "node")
+        .join(_components(tallies), "node")
         .join(classes.select("node", "first_id"), "node")
     )
     smallest = lookup_table(linked, "component", F.min("first_id").alias("smallest"))
@@ -77,6 +109,10 @@ def with_components(classes: DataFrame, tallies: DataFrame, workspace: Workspace
     )
 
 
+def _components(tallies: DataFrame) -> DataFrame:
+    return connected_components(tallies.where("node != root").selectExpr("node AS src", "root AS dst"))
+
+
 def _count_parts(rows: DataFrame, key: str, parts: Column, workspace: Workspace) -> DataFrame:
     # Once the planner knows that these counts are few, it broadcasts them and leaves the wide rows in place.
     return workspace.save(rows.groupBy(key).agg(F.ceil(parts).cast("long").alias("parts")))

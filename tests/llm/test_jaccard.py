@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from eventlens.llm import arrays, jaccard, queries
+from eventlens.llm import arrays, jaccard, links, queries
 from eventlens.llm.shingles import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, bag, components, documents, edited, prose, stored_rows
 
@@ -67,6 +67,33 @@ def test_links_match_all_pairs(spark, monkeypatch, width, percent, block_nodes):
     assert bag(joined, *RESULT) == all_pairs(rows, width, percent)
 
 
+def test_components_are_the_same_without_counting_links(spark, monkeypatch):
+    monkeypatch.setattr(links, "MIN_CLAN_NODES", 5)
+    monkeypatch.setattr(jaccard, "MIN_BLOCK_NODES", 4)
+    rows, expected = awkward_rows(), Counter()
+    for (doc_id, size, _, component_id), count in all_pairs(rows, 5, 80).items():
+        expected[doc_id, size, component_id] += count
+    joined = jaccard.jaccard_join(documents(spark, rows), count_links=False)
+    assert bag(joined.drop("content")) == expected
+
+
+def test_deduplicating_a_large_group_takes_a_fixed_number_of_comparisons_per_copy(spark, monkeypatch):
+    compared, match_tile = spark.sparkContext.accumulator(0), jaccard._match_tile
+
+    def counting(visitors, hosts, similarity):
+        compared.add(len(visitors) * len(hosts))
+        return match_tile(visitors, hosts, similarity)
+
+    monkeypatch.setattr(jaccard, "_match_tile", counting)
+    monkeypatch.setattr(jaccard, "MIN_BLOCK_NODES", 16)
+    monkeypatch.setattr(links, "MIN_CLAN_NODES", 50)
+    words, copies = prose(1, 200).split(), 4000
+    rows = [(i, " ".join([*words[: i % 200], f"edit{i}", *words[i % 200 + 1 :]])) for i in range(copies)]
+    kept = jaccard.drop_near_duplicates(documents(spark, [*rows, (copies, prose(2, 200))]))
+    assert bag(kept, "doc_id") == Counter([(0,), (copies,)])
+    assert copies < compared.value < 60 * copies
+
+
 def test_a_similarity_at_the_threshold_links(spark):
     words = [f"w{i}" for i in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
