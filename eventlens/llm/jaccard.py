@@ -14,8 +14,9 @@ the prefix filtering?", 2012).
    prefixes match its own often enough, and there pairs are filtered and verified as matrices.
 5. Connected components join up what the blocks found.
 
-Counting the links within a group of near copies means verifying all its pairs. Deduplication needs only
-the components, so there a large group is first proved connected, and then visits only outsiders' blocks.
+A large group of near copies would make step 4 quadratic, so it is first proved connected: a *clan*, whose
+members visit only outsiders' blocks. If links are counted, a clan keeps just the members that are so close
+to its common text that all of them must link with each other.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, count_
     size of its set, the smallest id that links lead to, and the number of other rows linked directly.
     No link is missed, and a similarity equal to the threshold links. Shingles are compared by their
     64-bit hashes; :func:`~eventlens.llm.shingles.shingle_sets` defines them. Without ``count_links`` there
-    is no ``n_links``, and the same components are found without comparing all pairs of a large group.
+    is no ``n_links``, and the same components take fewer comparisons within large, loose groups.
 
     A null text or one without words links with nothing, and texts of any length are read whole.
     Every row is a document of its own, so repeated rows link with each other. A null id never names a
@@ -236,17 +237,48 @@ def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
 
 
 def _link(prefixed: DataFrame, similarity: Fraction, count_links: bool, workspace: Workspace) -> DataFrame:
-    """``node, root, links``, as the tiles report them. Links within a clan are neither sought nor counted."""
+    """``node, root, links``, as the tiles report them, and once more for each member of a clan."""
     match, parts = partial(_match_tile, similarity=similarity), _parts(shuffle_partitions(prefixed.sparkSession))
-    nodes, clans = prefixed, None
-    if not count_links:
-        clans = find_clans(prefixed, ["family", "kin"], _parts_to_fit(MIN_BLOCK_NODES), match, workspace)
+    nodes = prefixed.drop("kin")
+    clans = find_clans(prefixed, ["family", "kin"], _parts_to_fit(MIN_BLOCK_NODES), match, workspace)
     if clans is not None:
-        nodes = prefixed.join(clans, "node", "left").withColumn("family", F.coalesce("clan", "family"))
-    hosts = workspace.save(in_blocks(nodes.drop("kin"), "family", parts, workspace), replacing=prefixed)
+        if count_links:
+            clans = _cliques(nodes.join(clans, "node"), similarity, workspace)
+        else:
+            clans = clans.withColumn("links", F.lit(0))
+        nodes = nodes.join(clans.drop("links"), "node", "left").withColumn("family", F.coalesce("clan", "family"))
+    hosts = workspace.save(in_blocks(nodes, "family", parts, workspace), replacing=prefixed)
     visitors = workspace.save(_visits(hosts, similarity)).join(hosts.drop("block"), "node")
     tallies = tally_links(visitors, hosts, parts, match, workspace)
-    return tallies if clans is None else tallies.union(clans.selectExpr("node", "clan AS root", "0L AS links"))
+    return tallies if clans is None else tallies.union(clans.select("node", "clan", "links"))
+
+
+def _cliques(members: DataFrame, similarity: Fraction, workspace: Workspace) -> DataFrame:
+    """``node, clan, links`` for those members of each clan that provably all link with each other.
+
+    A clan's core is the shingles that most members have. Two sets share at least the core less what either
+    lacks of it, and their union is at most the core plus what either adds. So they link if, for each,
+    ``lacked + similarity * added`` is at most half of ``(1 - similarity) * core``.
+    """
+    members = workspace.save(members.select("node", "clan", "copies", "size", "shingles"))
+    postings = members.selectExpr("node", "clan", "copies", "size", "explode(shingles) AS shingle")
+    cores = workspace.save(
+        postings.groupBy("clan", "shingle")
+        .count()
+        .join(lookup_table(members, "clan", F.count("*").alias("members")), "clan")
+        .where("2 * count > members")
+        .selectExpr("clan", "shingle", "count(*) OVER (PARTITION BY clan) AS core")
+    )
+    share, whole = similarity.as_integer_ratio()
+    close = workspace.save(
+        postings.join(cores, ["clan", "shingle"])
+        .groupBy("node", "clan", "copies", "size", "core")
+        .agg(F.count("*").alias("common"))
+        .where(f"2 * ((core - common) * {whole} + (size - common) * {share}) <= core * {whole - share}"),
+        replacing=members,
+    )
+    totals = workspace.save(close.groupBy("clan").agg(F.sum("copies").alias("total")))
+    return close.join(totals, "clan").selectExpr("node", "clan", "total - copies AS links")
 
 
 def _parts(tasks: int) -> Column:

@@ -2,7 +2,7 @@
 
 A group of near copies has quadratically many links. A tile therefore reports one row per node: how
 many links it found for it, and one node of the piece of the graph that those links connect it to.
-Where only the groups matter, :func:`find_clans` saves looking for most of those links at all.
+For the largest groups, :func:`find_clans` saves looking for most of those links at all.
 """
 
 from __future__ import annotations

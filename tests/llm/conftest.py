@@ -13,3 +13,20 @@ def byte_bpe():
 @pytest.fixture(scope="session")
 def word_bpe():
     return vocabulary_path("word_bpe_49k.json")
+
+
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """Given the module of a similarity join, returns an accumulator of the pairs that meet in its tiles."""
+
+    def watch(join):
+        compared, match_tile = spark.sparkContext.accumulator(0), join._match_tile
+
+        def counting(visitors, hosts, **threshold):
+            compared.add(len(visitors) * len(hosts))
+            return match_tile(visitors, hosts, **threshold)
+
+        monkeypatch.setattr(join, "_match_tile", counting)
+        return compared
+
+    return watch

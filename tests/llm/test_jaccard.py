@@ -67,30 +67,26 @@ def test_links_match_all_pairs(spark, monkeypatch, width, percent, block_nodes):
     assert bag(joined, *RESULT) == all_pairs(rows, width, percent)
 
 
-def test_components_are_the_same_without_counting_links(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_clans_change_no_result(spark, monkeypatch, count_links):
     monkeypatch.setattr(links, "MIN_CLAN_NODES", 5)
     monkeypatch.setattr(jaccard, "MIN_BLOCK_NODES", 4)
     rows, expected = awkward_rows(), Counter()
-    for (doc_id, size, _, component_id), count in all_pairs(rows, 5, 80).items():
-        expected[doc_id, size, component_id] += count
-    joined = jaccard.jaccard_join(documents(spark, rows), count_links=False)
+    for (doc_id, size, n_links, component_id), count in all_pairs(rows, 5, 80).items():
+        expected[(doc_id, size, component_id, n_links) if count_links else (doc_id, size, component_id)] += count
+    joined = jaccard.jaccard_join(documents(spark, rows), count_links=count_links)
     assert bag(joined.drop("content")) == expected
 
 
-def test_deduplicating_a_large_group_takes_a_fixed_number_of_comparisons_per_copy(spark, monkeypatch):
-    compared, match_tile = spark.sparkContext.accumulator(0), jaccard._match_tile
-
-    def counting(visitors, hosts, similarity):
-        compared.add(len(visitors) * len(hosts))
-        return match_tile(visitors, hosts, similarity)
-
-    monkeypatch.setattr(jaccard, "_match_tile", counting)
-    monkeypatch.setattr(jaccard, "MIN_BLOCK_NODES", 16)
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_large_group_takes_a_fixed_number_of_comparisons_per_copy(spark, monkeypatch, comparisons, count_links):
     monkeypatch.setattr(links, "MIN_CLAN_NODES", 50)
-    words, copies = prose(1, 200).split(), 4000
+    monkeypatch.setattr(jaccard, "MIN_BLOCK_NODES", 16)
+    compared, words, copies = comparisons(jaccard), prose(1, 200).split(), 4000
     rows = [(i, " ".join([*words[: i % 200], f"edit{i}", *words[i % 200 + 1 :]])) for i in range(copies)]
-    kept = jaccard.drop_near_duplicates(documents(spark, [*rows, (copies, prose(2, 200))]))
-    assert bag(kept, "doc_id") == Counter([(0,), (copies,)])
+    joined = jaccard.jaccard_join(documents(spark, [*rows, (copies, prose(2, 200))]), count_links=count_links)
+    assert bag(joined, "component_id") == {(0,): copies, (copies,): 1}
+    assert not count_links or bag(joined, "n_links") == {(copies - 1,): copies, (0,): 1}
     assert copies < compared.value < 60 * copies
 
 
