@@ -4,7 +4,8 @@ On unit vectors, a cosine of ``c`` or more is a distance of at most ``radius = s
 vector lives in the cell of its nearest pivot. By the triangle inequality, the distances of two vectors
 to the boundary between their cells add up to no more than their distance from each other. So one of
 any linked pair is within ``radius / 2`` of that boundary, and copying such vectors across it lets
-every cell be joined on its own.
+every cell be joined on its own. The same inequality links all vectors within half the angle of one
+pivot, so a crowd of those is counted instead of compared.
 
 The pivots decide only how much is copied. Clustered embeddings are copied little; vectors spread
 evenly over many dimensions are near many boundaries, and no exact method prunes them well.
@@ -64,17 +65,8 @@ def link_embeddings(
         .withColumn("node", F.monotonically_increasing_id())
     )
     pivot_count = min(max(classes.count() // cell_rows, MIN_PIVOTS), max_pivots)
-    placed = workspace.save(_place(classes, _choose_pivots(classes, pivot_count, radius), radius))
-
-    # A room is a cell's vectors of one length.
-    parts, room = F.count("*") / cell_rows, F.expr("shiftleft(bigint(size(vector)), 32) + home")
-    hosts = workspace.save(in_blocks(placed.withColumn("room", room), "room", parts, workspace), replacing=placed)
-    visitors = (
-        hosts.withColumn("cell", F.expr("explode(array_append(near, home))"))
-        .selectExpr("node", "copies", "vector", "home", "room - home + cell AS room")
-        .join(workspace.save(hosts.select("room", "block").distinct()), "room")
-    )
-    tallies = tally_links(visitors, hosts, parts, partial(_match_tile, min_cosine=min_cosine), workspace)
+    placed = workspace.save(_place(classes, _choose_pivots(classes, pivot_count, radius), radius, min_cosine))
+    tallies = _link(placed, min_cosine, cell_rows, workspace)
 
     digest = F.expr("(xxhash64(vector), xxhash64(1, vector)) AS digest")
     labels = with_components(classes.select(digest, "node", "first_id", "copies"), tallies, workspace)
@@ -96,13 +88,17 @@ def _choose_pivots(classes: DataFrame, count: int, radius: float) -> np.ndarray:
     return units[~np.tril(close, -1).any(axis=1)]
 
 
-def _place(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
-    """Add ``home``, the cell of a vector, and ``near``, the other cells that it must be copied to."""
+def _place(classes: DataFrame, pivots: np.ndarray, radius: float, min_cosine: float) -> DataFrame:
+    """Add ``home``, the cell of a vector, and ``near``, the other cells that it must be copied to.
+
+    A vector is ``central`` if its angle to the pivot is under half of the widest that links.
+    """
+    central_cosine = math.sqrt((1 + min_cosine) / 2) + ROUNDING
     shared = classes.sparkSession.sparkContext.broadcast((pivots, _distances(pivots)))
 
     def place(batch: pa.RecordBatch) -> pa.RecordBatch:
         pivots, apart = shared.value
-        homes, near = [], []
+        homes, central, near = [], [], []
         for start in range(0, len(batch), STRIP_ROWS):
             strip = Ragged.of_lists(batch["vector"][start : start + STRIP_ROWS])
             cosines = _unit_rows(strip, pivots.shape[1]) @ pivots.T
@@ -112,13 +108,45 @@ def _place(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
             crosses = lead <= apart[home] * radius / 2 + ROUNDING
             crosses[np.arange(len(home)), home] = False
             homes.append(home)
+            central.append(cosines.max(axis=1) >= central_cosine)
             near.append(Ragged.of_sizes(np.nonzero(crosses)[1].copy(), crosses.sum(axis=1)).to_lists())
-        return batch.append_column("home", pa.array(np.concatenate(homes))).append_column(
-            "near", pa.concat_arrays(near)
+        return (
+            batch.append_column("home", pa.array(np.concatenate(homes)))
+            .append_column("central", pa.array(np.concatenate(central)))
+            .append_column("near", pa.concat_arrays(near))
         )
 
     nodes = classes.select("node", "copies", "vector")
-    return map_batches(nodes, place, f"{nodes.schema.toDDL()}, home BIGINT, near ARRAY<BIGINT>")
+    return map_batches(nodes, place, f"{nodes.schema.toDDL()}, home BIGINT, central BOOLEAN, near ARRAY<BIGINT>")
+
+
+def _link(placed: DataFrame, min_cosine: float, cell_rows: int, workspace: Workspace) -> DataFrame:
+    """``node, root, links``, as the tiles report them, and once more for each vector of a clique.
+
+    A room is a cell's vectors of one length. If more than ``cell_rows`` of them are central, those move to
+    the room with the negative number: a clique, which takes all visitors but its own members.
+    """
+    nodes = placed.withColumn("room", F.expr("shiftleft(bigint(size(vector)), 32) + home"))
+    cliques = workspace.save(
+        nodes.where("central")
+        .groupBy("room", "central")
+        .agg(F.min("node").alias("root"), F.sum("copies").alias("total"), F.count("*").alias("members"))
+        .where(f"members > {cell_rows}")
+        .drop("members")
+    )
+    nodes = nodes.join(cliques, ["room", "central"], "left").withColumn("room", F.expr("nvl2(root, -room, room)"))
+    parts = F.count("*") / cell_rows
+    hosts = workspace.save(in_blocks(nodes, "room", parts, workspace), replacing=placed)
+    visitors = (
+        hosts.withColumn("cell", F.expr("explode(array_append(near, home))"))
+        .withColumn("visited", F.expr("explode(array(abs(room) - home + cell, home - cell - abs(room)))"))
+        .where("visited > 0 OR visited != room")
+        .selectExpr("node", "copies", "vector", "home", "visited AS room")
+        .join(workspace.save(hosts.select("room", "block").distinct()), "room")
+    )
+    hosting = hosts.select("block", "node", "copies", "vector", "home", "near")
+    tallies = tally_links(visitors, hosting, parts, partial(_match_tile, min_cosine=min_cosine), workspace)
+    return tallies.union(hosts.where("room < 0").selectExpr("node", "root", "total - copies"))
 
 
 def _match_tile(

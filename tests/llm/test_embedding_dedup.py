@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from eventlens.llm import queries
+from eventlens.llm import embedding_dedup, queries
 from eventlens.llm.embedding_dedup import link_embeddings
 from tests.llm.corpus import bag, components, stored_rows, with_clashes
 
@@ -40,6 +40,16 @@ def test_links_match_all_pairs(spark, dimensions, min_cosine, cell_rows):
     assert bag(link_embeddings(vectors(spark, rows), min_cosine, cell_rows)) == all_pairs(rows, min_cosine)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, comparisons):
+    compared, draw = comparisons(embedding_dedup), np.random.default_rng(0)
+    centre = draw.normal(size=32)
+    noise = np.repeat([0.01, 0.3, 5.0], [800, 20, 20])[:, None] * draw.normal(size=(840, 32))
+    points = (centre + noise).astype(np.float32).tolist()
+    rows = list(enumerate(points + points[:3]))
+    assert bag(link_embeddings(vectors(spark, rows), cell_rows=100)) == all_pairs(rows, 0.95)
+    assert 0 < compared.value < len(rows) ** 2 / 10
+
+
 def test_a_cosine_at_the_threshold_links_at_any_magnitude(spark):
     rows = [(1, [2.0**1000, 0.0]), (2, [4 * 2.0**-1000, 3 * 2.0**-1000]), (3, [4.0, -3.000001])]
     linked = link_embeddings(vectors(spark, rows, "DOUBLE"), min_cosine=0.8)
