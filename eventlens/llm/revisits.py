@@ -21,6 +21,9 @@ PROTECTED_HEADERS = (
     *("proxy-connection", "te", "trailer", "transfer-encoding", "upgrade"),
 )
 
+# The escapes of letters, digits and - . _ ~, which mean the same as those characters.
+_UNRESERVED_ESCAPE = r"^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)$"
+_ESCAPE = r"%[0-9A-Fa-f]{2}"
 _URL = r"^\s*<?(?:([A-Za-z][A-Za-z0-9+.-]*)://)?(?:[^/?#@]*@)?([^/?#>\s]*)([^?#>]*)(?:\?([^#>]*))?"
 
 
@@ -97,17 +100,45 @@ def canonical_url(url: Column | str) -> Column:
     """One spelling for the URLs of a page; null for a null or blank URL.
 
     Scheme and host are lower-cased, and credentials, the default port, the fragment and ``TRACKING``
-    parameters go. The other parameters are sorted and an empty path becomes ``/``. The path keeps its
-    case, and ``http`` and ``https`` stay apart, as they may serve different content.
+    parameters go. The other parameters are sorted and an empty path becomes ``/``. Percent escapes and
+    the segments ``.`` and ``..`` are normalised (RFC 3986, 6.2.2). The path keeps its case, and ``http``
+    and ``https`` stay apart, as they may serve different content.
     """
-    scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in range(1, 5))
+    url = F.trim(url, F.lit(" \t\r\n"))
+    scheme, host, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 5))
     origin = F.regexp_replace(
         F.lower(F.concat(scheme, F.lit("://"), host)), r"^(http://.*):80$|^(https://.*):443$", "$1$2"
     )
-    parameters = F.filter(F.split(query, "&"), lambda each: (each != "") & ~each.rlike(TRACKING))
-    page = F.concat(origin, F.regexp_replace(path, "^$", "/"))
+    parameters = F.filter(F.split(_plain_escapes(query), "&"), lambda each: (each != "") & ~each.rlike(TRACKING))
+    page = F.concat(origin, _without_dot_segments(_plain_escapes(path)))
     whole = F.concat_ws("?", page, F.array_join(F.sort_array(parameters), "&"))
-    return F.when(F.trim(url) != "", F.rtrim(whole, F.lit("?")))
+    return F.when(url != "", F.rtrim(whole, F.lit("?")))
+
+
+def _plain_escapes(text: Column) -> Column:
+    """``text`` with needless percent escapes decoded, once, and the others in upper case."""
+
+    def rewritten(piece: Column) -> Column:
+        escape = F.upper(F.regexp_extract(piece, f"^{_ESCAPE}", 0))
+        plain = F.when(escape.rlike(_UNRESERVED_ESCAPE), F.try_url_decode(escape)).otherwise(escape)
+        return F.concat(plain, F.substr(piece, F.length(escape) + 1))
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), rewritten), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """An absolute or empty ``path`` with ``.`` and ``..`` followed. The root is its own parent."""
+
+    def follow(walked: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == ".", walked)
+            .when(segment == "..", F.regexp_replace(walked, "/[^/]*$", ""))
+            .otherwise(F.concat(walked, F.lit("/"), segment))
+        )
+
+    # A path that ends in a dot segment names a folder.
+    closed = F.regexp_replace(path, r"^$|/\.\.?$", "$0/")
+    return F.aggregate(F.regexp_extract_all(closed, F.lit("/([^/]*)")), F.lit(""), follow)
 
 
 def _header(name: str) -> Column:

@@ -4,6 +4,7 @@ import gzip
 import random
 from collections import Counter
 from datetime import datetime
+from urllib.parse import quote
 
 from eventlens.llm.revisits import canonical_url, resolve_revisits
 from eventlens.llm.warc import parse_warc, read_warc
@@ -57,13 +58,24 @@ def test_spellings_of_a_url(spark):
         "HTTP://User@Example.COM:80?b=2&utm_source=x&a=1#top": "http://example.com/?a=1&b=2",
         " <https://example.com:443/Path?gclid=7> ": "https://example.com/Path",
         "https://example.com:80/a/?": "https://example.com:80/a/",
-        " ": None,
+        "http://a/%7euser/%41%2f%c3%a9?%71=%2b+&utm%5Fterm=x": "http://a/~user/A%2F%C3%A9?q=%2B+",
+        "http://a/100%/%zz%2541%4": "http://a/100%/%zz%2541%4",
+        "http://a/b/./c/../%2E%2e/d//e.": "http://a/d//e.",
+        "http://a/../../b/c/..?to=/../x": "http://a/b/?to=/../x",
+        "\thttp://a/.\r\n": "http://a/",
+        " \t\n": None,
         None: None,
     }
     urls = spark.createDataFrame([(url,) for url in spellings], "url STRING")
     assert dict(urls.select("url", canonical_url("url")).collect()) == spellings
 
 
+def test_every_escape_is_spelled_as_the_standard_library_spells_it(spark):
+    spellings = {f"http://a/x%{byte:02x}": f"http://a/x{quote(bytes([byte]), safe='')}" for byte in range(256)}
+    urls = spark.createDataFrame([(url,) for url in spellings], "url STRING")
+    assert dict(urls.select("url", canonical_url("url")).collect()) == spellings
+
+
 def test_outcomes(spark):
     date, profile = "Last-Modified: Fri, 01 Mar 2024", "WARC-Profile: http://x/revisit/server-not-modified"
     records = [
@@ -76,6 +88,7 @@ def test_outcomes(spark):
         revisit("too_early", "http://a/", 10, 'ETag: "1"'),
         *[revisit("weak", "http://A:80#x", 15, 'etag: W/"1"')] * 2,
         revisit("by_date", "http://a/", 20, date),
+        revisit("roundabout", "http://a/b/%2e%2e", 17, 'ETag: "1"'),
         revisit("tag_decides", "http://a/", 16, 'ETag: "9"', date),
         revisit("stale", "http://a/", 21, 'ETag: "1"'),
         revisit("other_kind", "http://a/", 22, date),
@@ -88,6 +101,7 @@ def test_outcomes(spark):
         ("too_early", "no_earlier_response", None, None): 1,
         ("weak", "resolved", "v1", b"v1"): 2,
         ("by_date", "resolved", "v1", b"v1"): 1,
+        ("roundabout", "resolved", "v1", b"v1"): 1,
         ("tag_decides", "validator_mismatch", "v1", None): 1,
         ("stale", "validator_mismatch", "v2", None): 1,
         ("other_kind", "unverifiable", "v2", None): 1,
