@@ -30,9 +30,9 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",), term_words: int
     ``MAX_TERM_WEIGHT``: longer words are rarer, and unlike a corpus frequency the length lets
     fingerprints of different corpora be compared. A bit is set if it wins the vote, and not on a tie.
 
-    A null text or one without words has the fingerprint 0, and texts of any length are read whole.
-    Rows with equal keys, null or not, vote together, so repeating a row changes nothing. Other
-    columns are ignored.
+    A null text or one without words has the fingerprint 0, and long texts are read whole. Rows with
+    equal keys, null or not, vote together, so repeating a row changes nothing. Votes are counted in 31
+    bits, which is enough for 700 MB of text under one key. Other columns are ignored.
     """
     aliases = [f"key_{i}" for i in range(len(keys))]
     places = [f"word_{i}" for i in range(term_words)]
