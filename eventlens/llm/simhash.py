@@ -96,8 +96,9 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 6)
         .selectExpr("fingerprint", "table_no", "xxhash64(table_no, fingerprint & mask) AS bucket")
     )
     crowds = lookup_table(entries, "bucket", F.count("*").alias("crowd")).where("crowd > 1")
+    # The planner takes exploded rows to be as few as their source, and would broadcast all the tables.
     shared = Workspace(fingerprints.sparkSession, "simhash").save(
-        entries.join(crowds, "bucket").withColumn("parts", F.expr(f"ceil(crowd / {TILE_ROWS})"))
+        entries.join(crowds.hint("merge"), "bucket").withColumn("parts", F.expr(f"ceil(crowd / {TILE_ROWS})"))
     )
 
     def side(name: str, own: str, other: str) -> DataFrame:
@@ -112,7 +113,7 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 6)
     agreeing = " ".join(f"WHEN (low ^ high) & {mask} = 0 THEN {i}" for i, mask in enumerate(masks))
     return (
         side("low", "row", "col")
-        .join(side("high", "col", "row"), ["table_no", "bucket", "row", "col"])
+        .join(side("high", "col", "row").hint("merge"), ["table_no", "bucket", "row", "col"])
         .where(f"low < high AND bit_count(low ^ high) <= {radius} AND table_no = CASE {agreeing} END")
         .selectExpr("low", "high", "bit_count(low ^ high) AS distance")
     )
@@ -128,12 +129,12 @@ def count_near(fingerprints: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
     neighbours = (
         near_fingerprints(fingerprints, radius, blocks)
         .selectExpr("stack(2, low, high, high, low) AS (own, fingerprint)")
-        .join(copies, "fingerprint")
+        .join(copies.hint("merge"), "fingerprint")
         .selectExpr("own AS fingerprint", "copies")
         .union(copies.selectExpr("fingerprint", "copies - 1"))
     )
     counts = lookup_table(neighbours, "fingerprint", F.sum("copies").alias("n_near"))
-    return fingerprints.drop("n_near").join(counts, "fingerprint", "left").fillna({"n_near": 0})
+    return fingerprints.drop("n_near").join(counts.hint("merge"), "fingerprint", "left").fillna({"n_near": 0})
 
 
 def _table_masks(radius: int, blocks: int) -> list[int]:

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from eventlens.folders import Workspace
 from eventlens.llm import simhash
 from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, prose, with_clashes
 
@@ -58,3 +59,19 @@ def test_the_tables_find_each_near_pair_once(spark, monkeypatch, radius, blocks,
     assert bag(simhash.near_fingerprints(rows, radius, blocks)) == Counter(pairs)
     counts = [(a, sum(distance(a, b) <= radius for b in values) - 1) for a in values]
     assert bag(simhash.count_near(rows, radius, blocks), "fingerprint", "n_near") == Counter([*counts, (None, 0)])
+
+
+def test_the_search_broadcasts_nothing_that_grows_with_the_corpus(spark, tmp_path, monkeypatch, capsys):
+    save = Workspace.save
+
+    def explained(workspace, rows):
+        rows.explain()
+        return save(workspace, rows)
+
+    monkeypatch.setattr(Workspace, "save", explained)
+    spark.range(200).selectExpr("xxhash64(id div 2) ^ (id % 2) AS fingerprint").write.parquet(f"{tmp_path}/prints")
+    counted = simhash.count_near(spark.read.parquet(f"{tmp_path}/prints"))
+    counted.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert bag(counted, "n_near") == {(1,): 200}
