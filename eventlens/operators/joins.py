@@ -52,6 +52,16 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(summary.sparkSession.createDataFrame(small, summary.schema))
 
 
+def frequent_keys(rows: DataFrame, key: str, workspace: Workspace) -> DataFrame | None:
+    """The values of ``key`` that a sample finds on more than ``MAX_FAN_OUT`` rows, if there are any."""
+    counts = rows.select(key).dropna().sample(FAN_OUT_SAMPLE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    hot = counts.where(F.col("_rows") > MAX_FAN_OUT * FAN_OUT_SAMPLE).select(key)
+    if (fetched := fetch_if_small(hot)) is None:
+        # Every join with these keys must see the same ones, even if a task is repeated.
+        return workspace.save(hot)
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, hot.schema)) if fetched.num_rows else None
+
+
 def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join in which a key that is frequent on both sides does not fall to one task.
 
@@ -60,14 +70,7 @@ def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     A sample tells which keys those are. It affects only the plan, never the result.
     """
     spark = left.sparkSession
-    counts = right.select(key).dropna().sample(FAN_OUT_SAMPLE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = counts.where(F.col("_rows") > MAX_FAN_OUT * FAN_OUT_SAMPLE).select(key)
-    if (fetched := fetch_if_small(hot)) is None:
-        # All three joins below must see the same keys, even if a task is repeated.
-        hot = Workspace(spark, "hot-keys").save(hot)
-    elif fetched.num_rows:
-        hot = F.broadcast(spark.createDataFrame(fetched, hot.schema))
-    else:
+    if (hot := frequent_keys(right, key, Workspace(spark, "hot-keys"))) is None:
         return left.join(right, key)
     tasks = shuffle_partitions(spark)
     side, cell = math.isqrt(4 * tasks), [key, "_row", "_column"]

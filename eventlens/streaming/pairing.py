@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import Workspace
 from eventlens.functions.clock import MICROSECOND, MINUTE, period_number
+from eventlens.operators.joins import frequent_keys
 from eventlens.operators.leaderboards import TOP_DRIVERS, add_up_totals, driver_leaderboard
 from eventlens.operators.pairing import ARRIVAL_ORDER, arrivals, pair_arrivals, whole_records
 from eventlens.operators.records import TOTAL, earning_fares, ride_starts
 from eventlens.operators.windows import REVENUE_WINDOW, Sliding, with_window_end
-from eventlens.sources.tables import SCHEMAS, append_batch, read_stored
-from eventlens.streaming.runner import Run, read_feed, run_batches, with_end_marker, with_watermark
+from eventlens.session import shuffle_partitions
+from eventlens.sources.tables import SCHEMAS, read_stored
+from eventlens.streaming.runner import Run, read_feed, with_end_marker
 from eventlens.streaming.steps import Progress, Step, run_in_arrival_order
 
 PAIRING_TIMEOUT = 30 * MINUTE
@@ -31,6 +33,9 @@ JOIN_LANES = 8
 
 _FARE, _RIDE = (SCHEMAS[table].replace("ride_id BIGINT,", "") for table in ("taxi_fares", "ride_events"))
 PAIRS = f"ride_id BIGINT, fare STRUCT<{_FARE}>, ride STRUCT<{_RIDE}>, outcome STRING"
+JOINED = """
+    fare_id BIGINT, event_id BIGINT, ride_id BIGINT, outcome STRING,
+    driver_id BIGINT, total_fare DECIMAL(12,2), passenger_cnt SMALLINT"""
 LEADERBOARD = f"window_end TIMESTAMP_NTZ, rnk BIGINT, driver_id BIGINT, total {TOTAL}"
 
 
@@ -106,43 +111,91 @@ def join_feeds(
 ) -> DataFrame:
     """Append to ``joined`` every fare and start of a ride that arrive ``within`` each other.
 
-    Records that find no partner are appended too, and then dropped from the join's state. A burst of
-    one ride id is spread over ``lanes`` tasks: each fare takes one lane and each start waits in all, so
-    more lanes cost more state. Their number must be the same in all runs on one checkpoint.
+    Records that find no partner are appended too, once their time is up. Only records that can still
+    match are kept between micro-batches, each once. A burst of one ride id is spread over ``lanes`` tasks.
     """
-    fare_feed = with_end_marker(read_feed(spark, fares, "taxi_fares", run), run)
-    start_feed = with_end_marker(ride_starts(read_feed(spark, rides, "ride_events", run)), run)
-    fare = _in_spans(with_watermark(fare_feed, run), "fare_id", within)
-    ride = _in_spans(with_watermark(start_feed, run), "event_id", within)
-    fare = fare.withColumn("lane", F.expr(f"int(pmod(xxhash64(fare_id), {lanes}))")).alias("fare")
-    ride = ride.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))")).alias("ride")
-    same_key = F.expr("fare.ride_id = ride.ride_id AND fare.span = ride.span AND fare.lane = ride.lane")
-    fare_time = F.col("fare.event_time")
-    joined = (
-        fare.join(ride, same_key & F.col("ride.event_time").between(fare_time - within, fare_time + within), "full")
-        .where("coalesce(fare.is_home, ride.is_home) AND coalesce(fare_id, event_id) IS NOT NULL")
+    workspace = Workspace(spark, "joined")
+    # Records that agree in these have the same partners.
+    arrival = ["ride_id", "is_fare", "arrived_at"]
+
+    def join(step: Step, new: DataFrame, progress: Progress) -> None:
+        since, has_time = progress.less(within).start, F.col("arrived_at") + within >= progress.now
+        waited = step.recall("waiting", new.schema, since)
+        answered = step.recall("answered", new.select(arrival).schema, since)
+        records = new.withColumn("is_new", F.lit(True)).union(waited.withColumn("is_new", F.lit(False)))
+        met = workspace.finish(_meet(_with_lanes(records, lanes, workspace), within))
+
+        pairs = met.where("outcome = 'matched'")
+        partners = pairs.selectExpr("ride_id", "stack(2, true, fare_at, false, start_at) AS (is_fare, arrived_at)")
+        step.keep("waiting", new.where(has_time), under="arrived_at")
+        step.keep("answered", partners.where(has_time).subtract(answered), under="arrived_at")
+
+        # A start is unmatched if it was so in each of its lanes.
+        lonely_lanes = "size(collect_set(lane) OVER (PARTITION BY fare_id, event_id, ride_id, arrived_at))"
+        lonely = (
+            met.where("outcome != 'matched'")
+            .selectExpr("*", "fare_at IS NOT NULL AS is_fare", "coalesce(fare_at, start_at) AS arrived_at")
+            .where(~has_time)
+            .withColumn("lonely_lanes", F.expr(lonely_lanes))
+            .where("lane = 0 AND lonely_lanes = lanes")
+            .join(answered, arrival, "left_anti")
+        )
+        matched = pairs.drop("fare_at", "start_at", "lane", "lanes")
+        step.append("joined", matched.union(lonely.select(matched.columns)))
+
+    fare_feed = read_feed(spark, fares, "taxi_fares", run)
+    start_feed = ride_starts(read_feed(spark, rides, "ride_events", run))
+    both = arrivals(
+        with_end_marker(fare_feed.select("ride_id", "arrived_at", "fare_id", "driver_id", "total_fare"), run),
+        with_end_marker(start_feed.select("ride_id", "arrived_at", "event_id", "passenger_cnt"), run),
+    )
+    with workspace:
+        run_in_arrival_order(both, run, join, feeds=("is_fare", "NOT is_fare"))
+    return read_stored(spark, f"{run.output}/joined", JOINED)
+
+
+def _with_lanes(records: DataFrame, lanes: int, workspace: Workspace) -> DataFrame:
+    """Add the number of ``lanes`` in which each record's ride is joined: one, unless it has a burst."""
+    if (bursts := frequent_keys(records, "ride_id", workspace)) is None:
+        return records.withColumn("lanes", F.lit(1))
+    return records.join(bursts.withColumn("lanes", F.lit(lanes)), "ride_id", "left").fillna({"lanes": 1})
+
+
+def _meet(records: DataFrame, within: timedelta) -> DataFrame:
+    """The outer join of fares and starts, without the pairs in which neither ``is_new``.
+
+    A fare takes one of its ride's ``lanes`` and a start takes all, so a start has an outcome per ``lane``.
+    """
+    key, tasks = ["ride_id", "span", "lane"], shuffle_partitions(records.sparkSession)
+
+    def side(condition: str, name: str, record_id: str, lane: str) -> DataFrame:
+        own = records.where(condition).select("ride_id", "arrived_at", "is_new", "lanes", f"{name}.*")
+        placed = _in_spans(own, record_id, within).withColumn("lane", F.expr(lane))
+        # Adaptive execution would merge the lanes again, as it sees only that their input is small.
+        return placed.repartition(tasks, *key).hint("merge").alias(name)
+
+    fare = side("is_fare", "fare", "fare_id", "int(pmod(xxhash64(fare_id), lanes))")
+    ride = side("NOT is_fare", "ride", "event_id", "explode(sequence(0, lanes - 1))")
+    same_key = F.expr(" AND ".join(f"fare.{column} = ride.{column}" for column in key))
+    is_near = F.expr("abs(fare.arrived_at - ride.arrived_at)") <= within
+    return (
+        fare.join(ride, same_key & is_near & F.expr("fare.is_new OR ride.is_new"), "full")
+        .where("coalesce(fare.is_home, ride.is_home)")
         .selectExpr(
             "fare_id",
             "event_id",
             "coalesce(fare.ride_id, ride.ride_id) AS ride_id",
             "CASE WHEN event_id IS NULL THEN 'unmatched_fare'"
             " WHEN fare_id IS NULL THEN 'unmatched_ride' ELSE 'matched' END AS outcome",
-            "fare.driver_id",
+            "driver_id",
             "total_fare",
             "passenger_cnt",
+            "fare.arrived_at AS fare_at",
+            "ride.arrived_at AS start_at",
+            "coalesce(ride.lane, 0) AS lane",
+            "coalesce(ride.lanes, 1) AS lanes",
         )
     )
-    table, workspace = f"{run.output}/joined", Workspace(spark, "joined")
-
-    def store(batch: DataFrame, number: int) -> None:
-        with workspace:
-            rows = workspace.save(batch)
-            # A start's time is up in all lanes at once, and it is unmatched if it was so in each.
-            lonely = rows.where("fare_id IS NULL").groupBy(*rows.columns).count().where(f"count = {lanes}")
-            append_batch(rows.where("fare_id IS NOT NULL").union(lonely.drop("count")), table, number)
-
-    run_batches(joined, run, store)
-    return read_stored(spark, table, joined.schema)
 
 
 def _in_spans(records: DataFrame, record_id: str, within: timedelta) -> DataFrame:

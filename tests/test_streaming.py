@@ -346,6 +346,22 @@ def test_a_burst_of_one_ride_is_joined_by_many_tasks(spark, tmp_path, run):
     assert max(rows_per_file(f"{run.output}/joined").values()) < 20_000
 
 
+def test_the_join_stores_only_the_records_that_can_still_match(spark, tmp_path, run):
+    minutes = range(20_000)
+    fares = land(tmp_path / "in/fares", "taxi_fares", [fare(n, n, at(0, n)) for n in minutes])
+    rides = land(tmp_path / "in/rides", "ride_events", [start(n, n, at(0, n)) for n in minutes])
+
+    def size(folder):
+        return sum(file.stat().st_size for file in Path(folder).rglob("*") if file.is_file())
+
+    assert not pairing.join_feeds(spark, fares, rides, run).isEmpty()
+    assert size(run.checkpoint) < size(tmp_path / "in") / 10
+
+    land(fares, "taxi_fares", [fare(-1, 19_970, at(0, 20_000)), fare(-2, 19_969, at(0, 20_000))])
+    joined = pairing.join_feeds(spark, fares, rides, replace(run, final=True))
+    assert rows_of(joined, "fare_id", "event_id") == [(-2, None), (-1, 19_970), *((n, n) for n in minutes)]
+
+
 def test_settlement_recovers_a_slow_fare_and_can_be_repeated(spark, tmp_path, run):
     fares = land(tmp_path / "fares", "taxi_fares", [fare(1, 7, at(2), 5), fare(2, 7, at(3), 6)])
     rides = land(tmp_path / "rides", "ride_events", [start(1, 7, at(0), passenger_cnt=4)])
