@@ -71,7 +71,7 @@ def most_frequent(
         .distinct()
     )
     in_play = panes.join(broadcast_if_small(contenders), F.expr(f"{key} <=> contender"), "left_semi")
-    counts = combine_panes(in_play, [key], window).drop("window_start")
+    counts = combine_panes(in_play, [key], window, panes.count()).drop("window_start")
     return top_n_per_window(counts, "cnt", n, [key])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import HOUR, MINUTE, SECOND, duration_text
+from eventlens.session import shuffle_partitions, tasks_for
 
 
 @dataclass(frozen=True)
@@ -55,26 +56,41 @@ def with_window_end(rows: DataFrame, time: str, window: Sliding) -> DataFrame:
     return rows.select("*", window.of(time)["end"].alias("window_end"))
 
 
-def pane_counts(rows: DataFrame, keys: Sequence[str], time: str, window: Sliding) -> DataFrame:
-    """``pane_end``, the keys and ``cnt``, for each key and pane that has rows."""
-    return (
-        rows.select(window.pane_of(time)["end"].alias("pane_end"), *keys)
-        .groupBy("pane_end", *keys)
-        .agg(F.expr("count(*) AS cnt"))
-    )
+def pane_counts(
+    rows: DataFrame, keys: Sequence[str], time: str, window: Sliding, sparse_rows: int = 0
+) -> DataFrame:
+    """``pane_end``, the keys and ``cnt``, for each key and pane that has rows.
+
+    If keys seldom recur within a pane, counting before the shuffle only fills memory. Give about the
+    number of rows as ``sparse_rows`` then, and they are first dealt out to tasks of a fixed size.
+    """
+    placed = rows.select(window.pane_of(time)["end"].alias("pane_end"), *keys)
+    if sparse_rows:
+        placed = _dealt_out(placed, ["pane_end", *keys], sparse_rows)
+    return placed.groupBy("pane_end", *keys).agg(F.expr("count(*) AS cnt"))
 
 
 def sliding_count(
-    rows: DataFrame, keys: Sequence[str], time: str, window: Sliding = WORD_WINDOW
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    window: Sliding = WORD_WINDOW,
+    expected_rows: int = 0,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
     """``window_start, window_end``, the keys and ``cnt``, for each key and window that has rows.
 
     Rows are counted once per pane, and only those counts are repeated for the overlapping windows
     (Li et al., "No Pane, No Gain", 2005). A stream needs a watermark on ``time``.
+
+    For a table, a rough number of ``expected_rows`` keeps tasks from growing with it. ``groups`` are
+    those of the keys that divide it into many small groups; the counts of each end up in one task,
+    ready to be ranked. Neither affects the result.
     """
     if rows.isStreaming or window.panes == 1:
         return _with_bounds(closed_counts(rows, keys, time, window))
-    return combine_panes(pane_counts(rows, keys, time, window), keys, window)
+    panes = pane_counts(rows, keys, time, window, expected_rows if groups else 0)
+    return combine_panes(panes, keys, window, expected_rows, groups)
 
 
 def closed_counts(rows: DataFrame, keys: Sequence[str], time: str, window: Sliding) -> DataFrame:
@@ -85,13 +101,27 @@ def closed_counts(rows: DataFrame, keys: Sequence[str], time: str, window: Slidi
     return panes.groupBy(window.of("pane"), *keys).agg(F.expr("sum(count) AS cnt"))
 
 
-def combine_panes(panes: DataFrame, keys: Sequence[str], window: Sliding) -> DataFrame:
-    """Add :func:`pane_counts` up to the counts of all windows that hold one of the panes."""
+def panes_in_windows(panes: DataFrame, by: Sequence[str], window: Sliding, expected_rows: int = 0) -> DataFrame:
+    """Repeat :func:`pane_counts` for every window that holds them, adding ``window_end``.
+
+    Rows that agree in ``by`` share a task. Adaptive execution would size the tasks by the rows before
+    they are repeated, so a large table should come with about its number of ``expected_rows``.
+    """
     # With a key's panes in one partition, repeating them for their windows adds nothing to the
     # shuffle. Even the hottest key has only one row per pane.
+    dealt = _dealt_out(panes, by, expected_rows * window.panes)
+    return dealt.withColumn("window_end", window.ends_from(F.col("pane_end")))
+
+
+def combine_panes(
+    panes: DataFrame, keys: Sequence[str], window: Sliding, expected_rows: int = 0, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add :func:`pane_counts` up to the counts of all windows that hold one of the panes.
+
+    ``expected_rows`` and ``groups`` are as for :func:`sliding_count`.
+    """
     return (
-        panes.repartition(*keys)
-        .withColumn("window_end", window.ends_from(F.col("pane_end")))
+        panes_in_windows(panes, groups or keys, window, expected_rows)
         .groupBy("window_end", *keys)
         .agg(F.expr("sum(cnt) AS cnt"))
         .select((F.col("window_end") - window.size).alias("window_start"), "*")
@@ -131,6 +161,14 @@ def total_to_date(value: str, period: str, per: Sequence[str] = ()) -> Column:
     return F.expr(f"sum({value}) OVER ({partition} ORDER BY {period} ROWS UNBOUNDED PRECEDING)")
 
 
+def _dealt_out(rows: DataFrame, by: Sequence[str], volume: int) -> DataFrame:
+    """Shuffle ``rows`` to enough tasks for the ``volume`` of rows that those will hold."""
+    spark, tasks = rows.sparkSession, tasks_for(volume)
+    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return rows.repartition(*by)
+    return rows.repartition(tasks, *by)
+
+
 def _with_bounds(grouped: DataFrame) -> DataFrame:
     others = [column for column in grouped.columns if column != "window"]
     return grouped.selectExpr("window.start AS window_start", "window.end AS window_end", *others)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import MINUTE
@@ -16,17 +16,22 @@ from eventlens.operators.windows import (
     WORD_WINDOW,
     Sliding,
     pane_counts,
+    panes_in_windows,
     sliding_count,
     total_to_date,
     tumbling,
 )
-from eventlens.session import scratch_folder
-from eventlens.sources.tables import read_spread
+from eventlens.session import MAX_SIZED_TASKS, scratch_folder, shuffle_partitions, tasks_for
+from eventlens.sources.tables import read_spread, read_table
 from eventlens.sources.versioned import VersionedTable, by_date
 
 # A word surges in a minute with this many occurrences and this many times its usual share.
 SURGE_MIN_COUNT = 5
 SURGE_FACTOR = 5
+# The usual length of a word with its separator, from which the work on a text is estimated.
+WORD_BYTES = 6
+# Several lanes per task even out hash collisions between the lanes of busy senders.
+LANES_PER_TASK = 4
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def word_counts(
 
     The windows that the recorded lines reach are replaced; other stored windows stay.
     """
-    counts = sliding_count(_words(spark, data_dir), ["word"], "arrived_at", window)
+    counts = sliding_count(_words(spark, data_dir), ["word"], "arrived_at", window, _expected_words(spark, data_dir))
     output = output or scratch_folder(spark, "backfill")
     table = VersionedTable(spark, f"{output}/word_counts", WORD_COUNTS, by_date("window_end"))
 
@@ -70,10 +75,20 @@ def top_words_rewindowed(
 
 
 def top_words_per_sender(spark: SparkSession, data_dir: str, n: int = TOP_WORDS) -> DataFrame:
-    """Each connection's most frequent words per sliding window. Unknown senders form one group."""
-    counts = sliding_count(_words(spark, data_dir), ["sender", "word"], "arrived_at")
-    per = ["window_end", "sender"]
-    return top_n_per_window(counts.drop("window_start"), "cnt", n, ["word"], per)
+    """Each connection's most frequent words per sliding window. Unknown senders form one group.
+
+    A sender's words are counted in one task, so that only each window's best leave it. A busy sender's
+    vocabulary is divided among several lanes, whose best are then compared.
+    """
+    expected = _expected_words(spark, data_dir)
+    tokens = (
+        _words(spark, data_dir)
+        .join(F.broadcast(_busy_senders(spark, data_dir, expected)), F.expr("sender <=> busy_sender"), "left")
+        .withColumn("lane", F.expr("pmod(xxhash64(word), coalesce(lanes, 1))"))
+    )
+    groups, per = ["sender", "lane"], ["window_end", "sender"]
+    counts = sliding_count(tokens, [*groups, "word"], "arrived_at", WORD_WINDOW, expected, groups)
+    return top_n_per_window(counts.drop("window_start", "lane"), "cnt", n, ["word"], per)
 
 
 def top_phrases(spark: SparkSession, data_dir: str, n: int = TOP_WORDS) -> DataFrame:
@@ -95,10 +110,9 @@ def trending_words(
     """
     # One window of twice the length holds both, which saves joining the counts to themselves.
     both = Sliding(2 * window.size, window.slide)
+    panes = pane_counts(_words(spark, data_dir), ["word"], "arrived_at", window)
     gains = (
-        pane_counts(_words(spark, data_dir), ["word"], "arrived_at", window)
-        .repartition("word")
-        .withColumn("window_end", both.ends_from(F.col("pane_end")))
+        panes_in_windows(panes, ["word"], both, _expected_words(spark, data_dir))
         .withColumn("is_recent", F.expr("window_end - pane_end") < window.size)
         .groupBy("window_end", "word")
         .agg(
@@ -172,6 +186,27 @@ def _words(spark: SparkSession, data_dir: str, pattern: str = ASCII_WORD) -> Dat
     return tokenize(read_spread(spark, data_dir, "text_lines"), pattern=pattern)
 
 
+def _word_estimate() -> Column:
+    return F.expr(f"coalesce(sum(octet_length(line)), 0) div {WORD_BYTES}")
+
+
+def _expected_words(spark: SparkSession, data_dir: str) -> int:
+    """About how many words the recorded lines hold."""
+    return read_table(spark, data_dir, "text_lines").select(_word_estimate()).first()[0]
+
+
+def _busy_senders(spark: SparkSession, data_dir: str, all_words: int) -> DataFrame:
+    """Each ``busy_sender`` with the number of ``lanes`` that its words fill; at most a few rows per task."""
+    tasks = max(tasks_for(all_words * WORD_WINDOW.panes), min(shuffle_partitions(spark), MAX_SIZED_TASKS))
+    lane_words = all_words // (tasks * LANES_PER_TASK) + 1
+    return (
+        read_table(spark, data_dir, "text_lines")
+        .groupBy(F.col("sender").alias("busy_sender"))
+        .agg(F.ceil(_word_estimate() / lane_words).alias("lanes"))
+        .where("lanes > 1")
+    )
+
+
 def _counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word and minute, so that a window over even the hottest word stays small."""
     return pane_counts(_words(spark, data_dir), ["word"], "arrived_at", tumbling(MINUTE))

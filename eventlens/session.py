@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -17,6 +18,11 @@ R = TypeVar("R")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# So many short rows can be aggregated and sorted by a task in a few hundred megabytes.
+TASK_ROWS = 500_000
+# Beyond this many, tasks grow again and may spill.
+MAX_SIZED_TASKS = 32_768
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -58,6 +64,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: int) -> int:
+    """The number of tasks at which each gets about ``TASK_ROWS`` of so many ``rows``."""
+    return min(max(math.ceil(rows / TASK_ROWS), 1), MAX_SIZED_TASKS)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -1,12 +1,13 @@
 """Hand-worked cases for words, windows, rankings, reports and late data."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.functions.clock import SECOND
 from eventlens.operators.ranking import standings, top_n_distinct_scores, top_n_per_window
 from eventlens.operators.windows import Sliding
-from eventlens.plans import revenue, timeliness, words
-from tests.tables import at, fare, line, report_lines, rows_of, start, write_tables
+from eventlens.plans import revenue, timeliness, words, words_sql
+from tests.tables import assert_matches_sql, at, fare, line, report_lines, rows_of, start, write_tables
 
 
 def test_words_are_ascii_unless_asked_otherwise(spark, tmp_path):
@@ -50,6 +51,27 @@ def test_one_word_can_take_both_places_among_recent_counts(spark, tmp_path):
     assert rows_of(ranked, "report")[0] == ("2024-03-10 02:00:10 word: a count: 3",)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(words.top_words_per_sender, words_sql.TOP_WORDS_PER_SENDER), (words.trending_words, words_sql.TRENDING_WORDS)],
+    ids=["per_sender", "trending"],
+)
+def test_more_words_make_more_tasks_and_not_larger_ones(spark, tmp_path, settings, monkeypatch, job, sql):
+    largest = []
+
+    def watched(counts, *arguments):
+        largest.append(max(size for _, size in counts.groupBy(F.spark_partition_id()).count().collect()))
+        return top_n_per_window(counts, *arguments)
+
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("eventlens.session.TASK_ROWS", 1000)
+    monkeypatch.setattr(words, "top_n_per_window", watched)
+    lines = [{**line(at(0, 0, n % 7), f"w{n:04d}"), "sender": f"s{n % 100}" if n % 2 else None} for n in range(2000)]
+    tables = write_tables(tmp_path, text_lines=lines + lines[::9])
+    assert_matches_sql(job(spark, tables), tables, sql)
+    assert largest[0] < 3000
+
+
 def test_the_leaderboard_report_lists_the_best_first_and_each_window_twice(spark, tmp_path):
     takings = {1: "7.5", 2: "20", 1000: "99"}
     tables = write_tables(
