@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -11,13 +12,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
-from eventlens.session import unique_name
+from eventlens.session import changed_settings, shuffle_partitions, tasks_for, unique_name
 from eventlens.sources.tables import no_rows
 from eventlens.sources.versioned import MAX_PARTITIONS
 
 # A layer has a folder for about this many rows, which is what looking up one key costs.
 BUCKET_ROWS = 200_000
 
+# Short rows take ten times their stored size once a task sorts them. These yield to the session's own.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m", "spark.sql.files.maxPartitionBytes": "8m"}
+
+
+def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """For the length of a block, combine so many ``rows`` in more tasks rather than in larger ones."""
+    tasks, settings = tasks_for(rows), {}
+    if tasks > 1:
+        settings = {key: value for key, value in _SMALL_TASKS.items() if spark.conf.get(key, None) is None}
+    if tasks > shuffle_partitions(spark):
+        settings["spark.sql.shuffle.partitions"] = str(tasks)
+    return changed_settings(spark, settings)
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -81,6 +95,11 @@ class LayeredTable:
         elif upsert is None:
             raise FileNotFoundError(f"No table at {path}")
 
+    @property
+    def stored_rows(self) -> int:
+        """The rows in all layers, before they are combined."""
+        return sum(layer.rows for layer in self._layers)
+
     def read(self) -> DataFrame:
         """The rows as of the last merge."""
         rows = self._scan(self._spark, [layer.folder for layer in self._layers])
@@ -116,7 +135,8 @@ class LayeredTable:
                     size += layers[-1].rows
                     absorbed.append(layers.pop().folder)
                 both = changes.union(self._scan(changes.sparkSession, absorbed))
-                layers.append(self._write(self._upsert.apply(both) if absorbed else changes, size))
+                with sized_for(changes.sparkSession, size):
+                    layers.append(self._write(self._upsert.apply(both) if absorbed else changes, size))
         finally:
             changes.unpersist()
         commit = {"version": version, "upsert": asdict(self._upsert), "layers": layers}

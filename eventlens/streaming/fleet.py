@@ -11,11 +11,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.folders import Workspace
 from eventlens.functions.clock import HOUR, duration_text, to_instant
-from eventlens.operators.joins import nearest_in_time
+from eventlens.operators.joins import MAX_BROADCAST_ROWS, nearest_in_time
 from eventlens.operators.records import FARE_FIELDS, TOTAL, earning_fares, ride_ends, ride_starts
 from eventlens.operators.windows import REVENUE_WINDOW, Sliding, with_window_end
-from eventlens.sources.layered import LayeredTable, Upsert, latest_by
+from eventlens.sources.layered import LayeredTable, Upsert, latest_by, sized_for
 from eventlens.sources.tables import read_stored
 from eventlens.streaming.runner import (
     END_OF_INPUT,
@@ -151,12 +152,17 @@ def track_revenue(
         )
 
     def upsert(batch: DataFrame, number: int) -> None:
-        arrived = LATEST_FARES.apply(batch)
-        before = ledger.look_up(arrived)
-        after = LATEST_FARES.apply(before.union(arrived))
-        # In this order, a micro-batch that is repeated after a crash still finds the ledger as it was.
-        table.merge(book(after, 1).union(book(before, -1)), number)
-        ledger.merge(arrived, number)
+        size = batch.count()
+        # Each fare may be booked into all its windows, and take an earlier one back from as many.
+        most_rows = max(2 * window.panes * size, ledger.stored_rows)
+        with sized_for(batch.sparkSession, most_rows), Workspace(spark, "revenue") as workspace:
+            # Unsaved, these would be sorted anew for every use, several times within one task.
+            arrived = workspace.save(LATEST_FARES.apply(batch))
+            before = workspace.save(ledger.look_up(arrived.hint("merge") if size > MAX_BROADCAST_ROWS else arrived))
+            after = LATEST_FARES.apply(before.union(arrived))
+            # In this order, a micro-batch that is repeated after a crash still finds the ledger as it was.
+            table.merge(book(after, 1).union(book(before, -1)), number)
+            ledger.merge(arrived, number)
 
     run_batches(read_feed(spark, fares, "taxi_fares", run).where("ride_id IS NOT NULL"), run, upsert)
     return table.read()

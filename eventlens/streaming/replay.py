@@ -6,14 +6,14 @@ checkpoint, as it would under a scheduler, and the last run is final.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
 from eventlens.functions.clock import SECOND, period_number
-from eventlens.session import concurrently, scratch_folder
+from eventlens.session import changed_settings, concurrently, scratch_folder
 from eventlens.sources.tables import read_spread, read_table
 from eventlens.sources.text_files import restore_files
 from eventlens.streaming import files, fleet, pairing, settlement, shipments, words
@@ -21,6 +21,8 @@ from eventlens.streaming.runner import Run
 
 # A delivery is one micro-batch. Replay a long recording in more of them, to keep each small.
 DELIVERIES = 2
+# With a file open for each delivery, a task need not sort the records that it copies.
+_UNSORTED_COPY = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 # A streaming job: it takes the session, one landing folder per feed, and the run.
 Job = Callable[..., DataFrame | None]
@@ -32,15 +34,18 @@ def deliver(
     feeds: Sequence[str],
     stage: Callable[[str, str], None],
     deliveries: int,
+    stage_settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Alternate deliveries with runs of ``job``, and return its final result.
 
-    ``stage(feed, path)`` writes all of a feed's files at once, partitioned by ``delivery``.
+    ``stage(feed, path)`` writes all of a feed's files at once, partitioned by ``delivery``, while the
+    session has the ``stage_settings``.
     """
     root = Folder(spark, scratch_folder(spark, "replay"))
     staged, landings = root.claim("staged"), [root.claim(feed) for feed in feeds]
     try:
-        concurrently(spark, lambda feed: stage(feed, f"{staged}/{feed}"), feeds)
+        with changed_settings(spark, stage_settings or {}):
+            concurrently(spark, lambda feed: stage(feed, f"{staged}/{feed}"), feeds)
         for landing in landings:
             Folder(spark, landing).create()
         for number in range(deliveries):
@@ -69,7 +74,7 @@ def replay_records(
         numbered = read(spark, data_dir, table).withColumn("delivery", delivery)
         numbered.write.partitionBy("delivery").parquet(path)
 
-    return deliver(spark, job, tables, stage, deliveries)
+    return deliver(spark, job, tables, stage, deliveries, _UNSORTED_COPY)
 
 
 def replay_files(spark: SparkSession, data_dir: str, job: Job, deliveries: int = DELIVERIES) -> DataFrame:

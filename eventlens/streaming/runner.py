@@ -30,6 +30,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # The jobs load no classes of their own, and can then share compiled code from run to run.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A task may sort all that it reads, which takes ten times the size of the files.
+    "spark.sql.files.maxPartitionBytes": "16m",
 }
 # On a cluster, state is kept off the heap and checkpointed incrementally.
 ROCKSDB_STATE = {

@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.plans import history, history_sql, refresh
 from eventlens.sources import layered
@@ -79,6 +80,22 @@ def test_a_correction_touches_little_of_the_ledger_and_the_revenue(spark, tmp_pa
     assert 0 < read < LARGE / 10 and written == 3
 
 
+def test_a_large_delivery_is_booked_by_more_tasks_and_not_larger_ones(spark, tmp_path, settings, monkeypatch):
+    task_rows, merge = [], LayeredTable.merge
+
+    def watched(table, changes, version):
+        task_rows.extend(size for _, size in changes.groupBy(F.spark_partition_id()).count().collect())
+        merge(table, changes, version)
+
+    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("eventlens.session.TASK_ROWS", 2000)
+    monkeypatch.setattr(LayeredTable, "merge", watched)
+    fares = land(tmp_path / "in", "taxi_fares", [fare(n, n, at()) for n in range(LARGE)])
+    revenue = fleet.track_revenue(spark, fares, Run(f"{tmp_path}/out", f"{tmp_path}/state"))
+    assert rows_of(revenue) == [(at(0, 30), 1, LARGE, 10 * LARGE), (at(1), 1, LARGE, 10 * LARGE)]
+    assert max(task_rows) <= 2000
+
+
 def test_a_small_delivery_rewrites_nothing_of_the_fare_table(spark, tmp_path, cost_of):
     tables = write_tables(
         tmp_path,
