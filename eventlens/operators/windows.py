Keep only panes in the state of live word counts

Symptom: word_count_job took 3359 CPU seconds per GB of text (JVM 3083, GC 270) at ten times sf0.1.
Evidence: Each pane count was copied for six windows and sent through a second state store, mostly to be evicted at once; those two stages read 8.1 million shuffled rows and took 22 of 53 JVM seconds.
Fix: Spark's state holds panes only, and closed panes are added up to windows by a running sum per word and span of time; earlier checkpoints of count-words and count-words-by-wall-clock cannot be resumed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1468 -> 648 s, shuffle 1.17 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.74 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2816 -> 1387 s, shuffle 4.15 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.51 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1117 -> 648 s, shuffle 1.16 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.74 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -9,9 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.clock import HOUR, MINUTE, SECOND, duration_text
+from eventlens.functions.clock import HOUR, MICROSECOND, MINUTE, SECOND, duration_text, period_number, period_start
 from eventlens.session import shuffle_partitions, tasks_for
 
+# A sweep covers a span of this many window sizes, so at most one count in so many lies in two spans.
+SWEEP_WINDOWS = 32
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -128,6 +131,49 @@ def combine_panes(
     )
 
 
+def sweep_counts(
+    counts: DataFrame, keys: Sequence[str], time: str, window: Sliding, after: int, up_to: int, expected_rows: int = 0
+) -> DataFrame:
+    """Like :func:`sliding_count`, for a table of about ``expected_rows`` that each stand for ``cnt`` rows.
+
+    Returns the windows that end ``after`` one time and ``up_to`` another, in microseconds from the epoch.
+
+    A count enters its key's running sum at the end of its pane and leaves it a window later, so it is
+    not copied for every window. Each span of time is swept by itself, which splits a hot key.
+    """
+    # Times are numbers of slides from here on.
+    after, up_to = (bound // (window.slide // MICROSECOND) for bound in (after, up_to))
+    span = SWEEP_WINDOWS * window.panes
+    stays = (
+        counts.select(*keys, "cnt", window.pane_of(time).alias("pane"))
+        .select(*keys, "cnt", period_number("pane.end", window.slide).alias("enters"))
+        .selectExpr("*", f"explode(sequence(enters div {span}, (enters + {window.panes - 1}) div {span})) AS span")
+    )
+    piece = [*keys, "span"]
+    in_order = f"PARTITION BY {', '.join(piece)} ORDER BY since"
+    levels = (
+        _dealt_out(stays, piece, 2 * expected_rows)
+        .selectExpr(*piece, f"stack(2, enters, cnt, enters + {window.panes}, -cnt) AS (since, change)")
+        .selectExpr(
+            *piece,
+            "since",
+            f"lead(since) OVER ({in_order}) AS until",
+            f"sum(change) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS cnt",
+        )
+    )
+    return (
+        levels.where("cnt > 0 AND since < until")
+        .selectExpr("*", "explode(sequence(since, until - 1)) AS ends")
+        .where(f"ends div {span} = span AND ends > {after} AND ends <= {up_to}")
+        .select(
+            period_start(f"ends - {window.panes}", window.slide).alias("window_start"),
+            period_start("ends", window.slide).alias("window_end"),
+            *keys,
+            "cnt",
+        )
+    )
+
+
 def sliding_sum(
     rows: DataFrame, keys: Sequence[str], value: str, time: str, window: Sliding = REVENUE_WINDOW
 ) -> DataFrame:

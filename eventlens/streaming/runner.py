@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
@@ -148,6 +149,15 @@ def run_batches(stream: DataFrame, run: Run, handle: Callable[[DataFrame, int],
     run_queries(stream.sparkSession, {"query": stream.writeStream.foreachBatch(handle)}, run)
 
 
+def batch_watermark(spark: SparkSession, run: Run, number: int) -> int:
+    """The time up to which a micro-batch of :func:`run_batches` closes windows, in microseconds.
+
+    Spark logs it before the micro-batch begins, and uses it again if that has to be repeated.
+    """
+    _version, metadata, *_offsets = Folder(spark, run.checkpoint).read(f"query/offsets/{number}").splitlines()
+    return json.loads(metadata)["batchWatermarkMs"] * 1000
+
+
 def run_to_table(stream: DataFrame, run: Run, name: str) -> DataFrame:
     """Run a stream into the table ``<output>/<name>``, exactly once, and return what is stored."""
     spark, path = stream.sparkSession, f"{run.output}/{name}"

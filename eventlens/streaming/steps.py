@@ -22,7 +22,7 @@ from eventlens.folders import Folder
 from eventlens.functions.clock import MICROSECOND, period_number, period_start
 from eventlens.session import concurrently
 from eventlens.sources.tables import append_batch, no_rows, route_batch, write_report
-from eventlens.streaming.runner import END_OF_INPUT, Run, run_batches, warn_of_late_rows
+from eventlens.streaming.runner import END_OF_INPUT, Run, batch_watermark, run_batches, warn_of_late_rows
 
 # In microseconds from the epoch, more than ten thousand years before it.
 BEFORE_ALL_INPUT = -(2**59)
@@ -163,6 +163,17 @@ class Progress:
         return Progress(self.start - span // MICROSECOND, self.end - span // MICROSECOND)
 
 
+def run_by_watermark(stream: DataFrame, run: Run, process: Callable[[Step, DataFrame, Progress], None]) -> None:
+    """Run a watermarked aggregate, passing on the rows that have closed and how far the watermark moved."""
+
+    def close(step: Step, closed: DataFrame) -> None:
+        before = step.notes.get("watermark", BEFORE_ALL_INPUT)
+        step.notes["watermark"] = batch_watermark(stream.sparkSession, run, step.number)
+        process(step, closed, Progress(before, step.notes["watermark"]))
+
+    run_steps(stream, run, close)
+
+
 def run_in_arrival_order(
     stream: DataFrame,
     run: Run,

@@ -13,7 +13,7 @@ from eventlens.functions.clock import from_instant
 from eventlens.operators.leaderboards import TOP_WORDS, WORD_COUNTS, best_recent_counts_live, word_count_report
 from eventlens.operators.sketches import sliding_distinct
 from eventlens.operators.text import tokenize
-from eventlens.operators.windows import WORD_WINDOW, Sliding, closed_counts
+from eventlens.operators.windows import WORD_WINDOW, Sliding, closed_counts, sweep_counts, tumbling
 from eventlens.sources.layered import LayeredTable, Upsert
 from eventlens.sources.tables import append_batch, read_stored, write_report
 from eventlens.sources.text_files import scan_files
@@ -26,6 +26,7 @@ from eventlens.streaming.runner import (
     with_end_marker,
     with_watermark,
 )
+from eventlens.streaming.steps import Progress, Step, run_by_watermark
 
 TOP_COUNTS = """
     window_end TIMESTAMP_NTZ, rnk BIGINT, word STRING, cnt BIGINT, inner_end TIMESTAMP_NTZ,
@@ -104,14 +105,20 @@ def _closed_counts(feed: DataFrame, run: Run, window: Sliding) -> DataFrame:
 
 
 def _publish_counts(feed: DataFrame, run: Run, window: Sliding) -> DataFrame:
+    """Count panes in Spark's state, and add them up to windows only once those have closed."""
     spark, table = feed.sparkSession, f"{run.output}/word_counts"
 
-    def publish(closed: DataFrame, number: int) -> None:
-        bounds = (from_instant(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end"))
-        stored = append_batch(closed.select(*bounds, "word", "cnt"), table, number)
-        write_report(word_count_report(stored), run.output, batch_id=number)
-
-    run_batches(_closed_counts(with_end_marker(feed, run), run, window), run, publish)
+    def publish(step: Step, closed: DataFrame, progress: Progress) -> None:
+        new = step.cache(closed.select(from_instant("window.start").alias("pane_start"), "word", "cnt"))
+        # A pane is needed until the window that starts with it has closed.
+        expired = progress.less(window.size)
+        step.keep("panes", new.where(F.col("pane_start") > expired.now), under="pane_start")
+        panes = new.union(step.recall("panes", new.schema, expired.start))
+        counts = sweep_counts(panes, ["word"], "pane_start", window, progress.start, progress.end, panes.count())
+        stored = append_batch(counts, table, step.number)
+        write_report(word_count_report(stored), run.output, batch_id=step.number)
+
+    run_by_watermark(_closed_counts(with_end_marker(feed, run), run, tumbling(window.slide)), run, publish)
     return word_count_report(read_stored(spark, table, WORD_COUNTS))
 
 

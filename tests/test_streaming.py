@@ -10,7 +10,8 @@ import pytest
 
 from eventlens.functions.clock import from_instant
 from eventlens.operators.leaderboards import WORD_COUNTS
-from eventlens.operators.windows import Sliding, sliding_sum
+from eventlens.operators.text import tokenize
+from eventlens.operators.windows import WORD_WINDOW, Sliding, sliding_count, sliding_sum, tumbling
 from eventlens.plans import words_sql
 from eventlens.sources.feed_store import FeedStore
 from eventlens.sources.feeds import FARES, InvalidRecordError
@@ -114,6 +115,32 @@ def test_windows_are_reported_as_they_close_and_the_rest_at_the_end(spark, tmp_p
         words.count_words(spark, lines, run)
 
 
+def test_word_counts_keep_only_the_panes_of_open_windows(spark, tmp_path, run):
+    feed = [line(at(), "gone"), line(at(0, 1, 1), "a a"), line(at(0, 1, 11), "b")]
+    words.count_words(spark, land(tmp_path / "in", "text_lines", feed), run)
+
+    state = f"{run.checkpoint}/query"
+    assert spark.read.format("state-metadata").load(state).count() == 1
+    assert rows_of(spark.read.format("statestore").load(state), "key.word") == [("b",)]
+    assert rows_of(spark.read.parquet(f"{run.checkpoint}/carried/1/panes"), "word", "cnt") == [("a", 2)]
+
+
+@pytest.mark.parametrize("window", [WORD_WINDOW, tumbling(timedelta(seconds=5))])
+def test_word_counts_of_odd_and_late_lines_are_whole_after_every_delivery(spark, tmp_path, run, window):
+    deliveries = [
+        [line(at(0, 0, 0), "a b"), line(at(0, 0, 0), "a b"), line(at(0, 0, 5), "a"), line(at(0, 0, 11), None)],
+        [line(at(0, 0, 10), "a é"), line(at(0, 0, 30), "")],
+        [line(at(0, 0, 41), "?!")],
+    ]
+    for delivery in deliveries:
+        too_late = [] if delivery is deliveries[0] else [line(at(0, 0, 9), "late")]
+        counts = words.count_words(spark, land(tmp_path / "in", "text_lines", delivery + too_late), run, window)
+
+        in_time = spark.read.parquet(land(tmp_path / "in_time", "text_lines", delivery))
+        expected = rows_of(sliding_count(tokenize(in_time), ["word"], "arrived_at", window))
+        assert rows_of(counts.drop("report")) == [row for row in expected if row[1] < delivery[-1]["arrived_at"]]
+
+
 def test_an_output_cannot_be_continued_from_another_checkpoint(spark, tmp_path, run):
     lines = land(tmp_path / "in", "text_lines", [line(at(), "a")])
     words.track_word_totals(spark, lines, run)

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.functions.clock import SECOND
+from eventlens.functions.clock import SECOND, period_start
 from eventlens.operators.ranking import standings, top_n_distinct_scores, top_n_per_window
-from eventlens.operators.windows import Sliding
+from eventlens.operators.windows import WORD_WINDOW, Sliding, sliding_count, sweep_counts, tumbling
 from eventlens.plans import revenue, timeliness, words, words_sql
 from tests.tables import assert_matches_sql, at, fare, line, report_lines, rows_of, start, write_tables
 
@@ -30,6 +30,18 @@ def test_a_window_must_consist_of_whole_panes(size, slide):
         Sliding(size * SECOND, slide * SECOND)
 
 
+@pytest.mark.parametrize("window", [WORD_WINDOW, tumbling(5 * SECOND)])
+def test_a_sweep_counts_across_spans_gaps_and_the_epoch(spark, window):
+    key = F.expr("CASE WHEN id % 11 = 0 THEN NULL WHEN id % 10 = 0 THEN 'rare' ELSE 'hot' END AS key")
+    rows = spark.range(-700, 700).select(key, period_start("nullif(id, 5) * 3", SECOND).alias("time"))
+    expected = rows_of(sliding_count(rows.union(rows), ["key"], "time", window))
+
+    def sweep(after, up_to):
+        return sweep_counts(rows.withColumn("cnt", F.lit(2)), ["key"], "time", window, after, up_to)
+
+    assert rows_of(sweep(-(10**10), -(10**7)).union(sweep(-(10**7), 10**10))) == expected
+
+
 def test_the_three_ways_to_rank_ties(spark):
     rows = [(0, key, score) for key, score in enumerate([50, 50, 40, 30, 20], 1)]
     scores = spark.createDataFrame(rows, "window_end INT, key INT, score INT")
