@@ -67,7 +67,7 @@ def pair_once(fares: DataFrame, starts: DataFrame, timeout: timedelta | None = N
 
 
 def pair_arrivals(
-    records: DataFrame, timeout: timedelta | None = None, save_hot_rows: bool = False
+    records: DataFrame, timeout: timedelta | None = None, save_hot_rows: bool = False, may_be_hot: str = "true"
 ) -> DataFrame:
     """One row per pair or leftover among :func:`arrivals`.
 
@@ -81,10 +81,11 @@ def pair_arrivals(
     No state machine is needed. Where neighbours cannot pair, the later one always waits. Between
     such breaks every second record waits, and the record after it decides its outcome. A hot ride
     takes two further passes: over ``records``, or with ``save_hot_rows`` over a copy of its own rows.
+    Hot rides are sought among the records that meet the condition ``may_be_hot``, which never affects the result.
     """
     # Records without a ride id meet nobody, and must not form one large group.
     records = records.withColumn("loner", F.expr("if(ride_id IS NULL, record_id, 0)"))
-    rides = OrderedGroups(records, ["ride_id", "loner"], ARRIVAL_ORDER)
+    rides = OrderedGroups(records.where(may_be_hot), ["ride_id", "loner"], ARRIVAL_ORDER)
     if save_hot_rows:
         records = rides.with_hot_rows_saved(records)
     in_time = F.expr("next IS NOT NULL AND ride_id IS NOT NULL")

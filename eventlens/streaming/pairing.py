@@ -232,10 +232,12 @@ def _run_pairing(
 
     def pair(step: Step, settled: DataFrame, progress: Progress) -> None:
         # End events have served their purpose by moving the ride feed's clock.
-        new, since = settled.where("is_fare OR ride.is_start"), progress.less(timeout).start
+        arrived = settled.where("is_fare OR ride.is_start")
+        new, since = arrived.drop("may_be_hot"), progress.less(timeout).start
         answered = step.recall("answered", new.select(record).schema, since)
         waited = step.recall("waiting", new.schema, since).join(answered, record, "left_anti")
-        outcomes = step.cache(pair_arrivals(new.unionByName(waited), timeout))
+        records = arrived.unionByName(waited.withColumn("may_be_hot", F.lit(True)))
+        outcomes = step.cache(pair_arrivals(records, timeout, may_be_hot="may_be_hot"))
 
         has_time = F.col("arrived_at") + timeout >= progress.now
         waits = F.expr("outcome LIKE 'unmatched%' AND ride_id IS NOT NULL") & has_time
@@ -246,4 +248,4 @@ def _run_pairing(
         use(step, outcomes.where(~waits), progress)
 
     both = arrivals(with_end_marker(fares, run), with_end_marker(events, run))
-    run_in_arrival_order(both, run, pair, feeds=("is_fare", "NOT is_fare"))
+    run_in_arrival_order(both, run, pair, feeds=("is_fare", "NOT is_fare"), key="ride_id")

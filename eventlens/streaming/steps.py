@@ -14,13 +14,14 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from eventlens.folders import Folder
 from eventlens.functions.clock import MICROSECOND, period_number, period_start
-from eventlens.session import concurrently
+from eventlens.operators import ordered
+from eventlens.session import concurrently, shuffle_partitions
 from eventlens.sources.tables import append_batch, no_rows, route_batch, write_report
 from eventlens.streaming.runner import END_OF_INPUT, Run, batch_watermark, run_batches, warn_of_late_rows
 
@@ -179,28 +180,37 @@ def run_in_arrival_order(
     run: Run,
     process: Callable[[Step, DataFrame, Progress], None],
     feeds: Sequence[str] = ("true",),
+    key: str | None = None,
 ) -> None:
     """Run a stream with end markers, passing rows on only once nothing can arrive before them.
 
     ``process`` gets the new rows that arrived before ``progress.now``. Later rows are held back, so
     neither ties across micro-batches nor a lagging feed change a result. ``feeds`` are conditions
     that tell merged feeds apart.
+
+    Every action on a micro-batch reads its files again. So with a ``key``, the rows get the column
+    ``may_be_hot``, and a search for hot keys can leave out a micro-batch that is known to have none.
     """
 
     def settle(step: Step, batch: DataFrame) -> None:
-        bounds = ["min(arrived_at)", *(f"max(arrived_at) FILTER (WHERE {feed})" for feed in feeds)]
-        earliest, *latest = batch.select(*(period_number(bound, MICROSECOND) for bound in bounds)).first()
+        is_record = f"arrived_at < {END_OF_INPUT}"
+        is_uneven, earliest, last_record, *latest = _summary(batch, key, [is_record, *feeds])
         clocks = step.notes.get("clocks", [BEFORE_ALL_INPUT] * len(feeds))
         step.notes["clocks"] = advanced(clocks, latest)
         progress = Progress(min(clocks), min(step.notes["clocks"])).less(run.disorder)
         if has_late_rows := earliest is not None and earliest < progress.start:
             warn_of_late_rows(run)
 
-        rows, is_settled = batch.where(f"arrived_at < {END_OF_INPUT}"), F.col("arrived_at") < progress.now
-        step.keep("held_back", rows.where(~is_settled), under="arrived_at")
+        rows, is_settled = batch.where(is_record), F.col("arrived_at") < progress.now
+        if last_record is not None and last_record >= progress.end:
+            step.keep("held_back", rows.where(~is_settled), under="arrived_at")
         if has_late_rows or progress.end > progress.start:
             released = step.recall("held_back", rows.schema, progress.start, progress.end)
-            process(step, released.union(rows.where(is_settled)), progress)
+            new = rows.where(is_settled)
+            if key:
+                released = released.withColumn("may_be_hot", F.lit(True))
+                new = new.withColumn("may_be_hot", F.lit(bool(is_uneven)))
+            process(step, released.union(new), progress)
 
     run_steps(stream, run, settle)
 
@@ -210,5 +220,23 @@ def advanced(clocks: Sequence[Position], latest: Sequence[Position | None]) -> l
     return [clock if new is None else max(clock, new) for clock, new in zip(clocks, latest, strict=True)]
 
 
+def _summary(batch: DataFrame, key: str | None, conditions: Sequence[str]) -> Row:
+    """Whether ``key`` is spread unevenly, the earliest arrival, and the latest under each condition.
+
+    Keys are counted in several hash buckets per task, and none has more rows than its bucket. So if no
+    bucket is over twice the average, no key exceeds a task's fair share. Null keys do not count.
+    """
+    buckets = min(shuffle_partitions(batch.sparkSession), ordered.MAX_TASKS) * ordered.SEGMENTS_PER_TASK
+    value = F.col(key) if key else F.lit(None)
+    parts = batch.groupBy(F.pmod(F.hash(value), F.lit(buckets))).agg(
+        F.count(value).alias("size"),
+        F.expr("min(arrived_at) AS earliest"),
+        *(F.expr(f"max(arrived_at) FILTER (WHERE {holds}) AS latest_{i}") for i, holds in enumerate(conditions)),
+    )
+    is_uneven = F.expr(f"max(size) > greatest(2 * sum(size) / {buckets}, {ordered.MIN_HOT_ROWS})")
+    bounds = ["min(earliest)", *(f"max(latest_{i})" for i in range(len(conditions)))]
+    return parts.select(is_uneven, *(period_number(bound, MICROSECOND) for bound in bounds)).first()
+
+
 def _sql_type(position: Position) -> str:
     return "string" if isinstance(position, str) else "long"

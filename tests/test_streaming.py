@@ -16,7 +16,7 @@ from eventlens.plans import words_sql
 from eventlens.sources.feed_store import FeedStore
 from eventlens.sources.feeds import FARES, InvalidRecordError
 from eventlens.sources.tables import read_stored
-from eventlens.streaming import files, fleet, pairing, replay, replay_sql, settlement, shipments, words
+from eventlens.streaming import files, fleet, pairing, replay, replay_sql, runner, settlement, shipments, words
 from eventlens.streaming.runner import (
     ROCKSDB_STATE,
     Run,
@@ -365,6 +365,35 @@ def test_a_waiting_record_is_written_once_and_answered_once(spark, tmp_path, run
     assert rows_of(paired) == [(None, 3, 1, "unmatched_ride"), (1, 2, 1, "matched"), (2, None, 2, "unmatched_fare")]
 
 
+@pytest.mark.parametrize(
+    ("job", "final", "passes"), [(settlement.pair_and_settle, False, 3), (pairing.rank_drivers_live, True, 2)]
+)
+def test_evenly_spread_rides_are_not_searched_for_hot_ones(spark, tmp_path, run, monkeypatch, job, final, passes):
+    rows_read, watch = [], runner._watch
+
+    def count_rows(query, run):
+        watch(query, run)
+        rows_read.extend(batch.sources[0].numInputRows for batch in query.recentProgress)
+
+    monkeypatch.setattr(runner, "_watch", count_rows)
+    ride_ids = list(enumerate([None] * 1000 + [*range(1000)] * 2))
+    fares = land(tmp_path / "fares", "taxi_fares", [fare(n, ride, at(0, n)) for n, ride in ride_ids])
+    rides = land(tmp_path / "rides", "ride_events", [start(n, ride, at(0, n)) for n, ride in ride_ids])
+    assert not job(spark, fares, rides, replace(run, final=final)).isEmpty()
+    assert sum(rows_read) == passes * len(ride_ids)
+
+
+@pytest.mark.parametrize("is_backlog", [False, True])
+def test_a_hot_ride_is_paired_by_many_tasks(spark, tmp_path, run, is_backlog):
+    fares = land(tmp_path / "fares", "taxi_fares", [fare(n, 7, at(1)) for n in range(2000)])
+    rides = land(tmp_path / "rides", "ride_events", [])
+    if is_backlog:
+        pairing.pair_feeds(spark, fares, rides, run)
+    paired = pairing.pair_feeds(spark, fares, rides, replace(run, final=True))
+    assert rows_of(paired.groupBy("outcome").count()) == [("overwritten", 1999), ("unmatched_fare", 1)]
+    assert max(rows_per_file(f"{run.output}/pairs").values()) < 1000
+
+
 def test_a_burst_of_one_ride_is_joined_by_many_tasks(spark, tmp_path, run):
     fares = land(tmp_path / "fares", "taxi_fares", [fare(n, 1, at(1)) for n in range(200)])
     rides = land(tmp_path / "rides", "ride_events", [start(n, 1 + n // 200, at(1)) for n in range(201)])
