@@ -87,13 +87,13 @@ def rank_drivers_live(
         in_time = F.greatest("completed_at", progress.before) < due_at
         step.append("missed", entries.where(~in_time))
 
-        counted = entries.where(in_time).selectExpr("window_end", "driver_id", "total_fare AS total")
-        earned = step.cache(add_up_totals(counted))
-        step.keep("open_totals", earned.where(due_at > progress.now), under="window_end")
+        counted = entries.where(in_time).selectExpr("window_end", "driver_id", f"CAST(total_fare AS {TOTAL}) AS total")
         due = progress.less(publish_after - MICROSECOND)
-        earlier = step.recall("open_totals", earned.schema, due.start, due.end)
-        totals = add_up_totals(earlier.union(earned.where(due_at <= progress.now)))
-        step.append("leaderboard", driver_leaderboard(totals, n))
+        # Earlier totals are recalled only for windows that are due, so none of them is kept again.
+        earlier = step.recall("open_totals", counted.schema, due.start, due.end)
+        totals = step.compute(add_up_totals(earlier.union(counted)))
+        step.keep("open_totals", totals.where(due_at > progress.now), under="window_end")
+        step.append("leaderboard", driver_leaderboard(totals.where(due_at <= progress.now), n))
 
     fare_feed = read_feed(spark, fares, "taxi_fares", run).drop("taxi_id", "payment_type", "tip", "tolls")
     ride_feed = read_feed(spark, rides, "ride_events", run).select("ride_id", "arrived_at", "event_id", "is_start")
@@ -237,7 +237,7 @@ def _run_pairing(
         answered = step.recall("answered", new.select(record).schema, since)
         waited = step.recall("waiting", new.schema, since).join(answered, record, "left_anti")
         records = arrived.unionByName(waited.withColumn("may_be_hot", F.lit(True)))
-        outcomes = step.cache(pair_arrivals(records, timeout, may_be_hot="may_be_hot"))
+        outcomes = step.compute(pair_arrivals(records, timeout, may_be_hot="may_be_hot"))
 
         has_time = F.col("arrived_at") + timeout >= progress.now
         waits = F.expr("outcome LIKE 'unmatched%' AND ride_id IS NOT NULL") & has_time

@@ -67,6 +67,11 @@ class Step:
         self._cached.append(rows.persist())
         return rows
 
+    def compute(self, rows: DataFrame) -> DataFrame:
+        """Cache rows at once. Writes run side by side, and each would compute what it finds missing."""
+        self.cache(rows).count()
+        return rows
+
     def keep(self, name: str, rows: DataFrame, under: str) -> None:
         """Add ``rows`` to the open records ``name``, filed under their time or text column ``under``."""
         is_time = isinstance(rows.schema[under].dataType, TimestampNTZType)

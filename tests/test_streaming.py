@@ -16,7 +16,7 @@ from eventlens.plans import words_sql
 from eventlens.sources.feed_store import FeedStore
 from eventlens.sources.feeds import FARES, InvalidRecordError
 from eventlens.sources.tables import read_stored
-from eventlens.streaming import files, fleet, pairing, replay, replay_sql, runner, settlement, shipments, words
+from eventlens.streaming import files, fleet, pairing, replay, replay_sql, runner, settlement, shipments, steps, words
 from eventlens.streaming.runner import (
     ROCKSDB_STATE,
     Run,
@@ -203,6 +203,28 @@ def test_a_published_leaderboard_is_never_revised(spark, tmp_path, run):
     assert rows_of(missed, "ride_id", "window_end") == [(2, at(0, 30)), (3, at(0, 30))]
 
 
+def test_pairs_and_totals_are_computed_before_the_writes_that_share_them(spark, tmp_path, run, monkeypatch):
+    def complete_caches():
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id() for rdd in stored if rdd.numCachedPartitions() == rdd.numPartitions()}
+
+    before, ready, concurrently = complete_caches(), [], steps.concurrently
+
+    def write(*arguments):
+        ready.append(len(complete_caches() - before))
+        return concurrently(*arguments)
+
+    monkeypatch.setattr(steps, "concurrently", write)
+    paid = [fare(1, 1, at()), fare(1, 1, at()), fare(2, 2, at(), driver_id=None), fare(3, None, at())]
+    fares = land(tmp_path / "fares", "taxi_fares", paid)
+    rides = land(tmp_path / "rides", "ride_events", [start(1, 1, at()), start(2, 2, at()), start(3, None, at())])
+    places = pairing.rank_drivers_live(spark, fares, rides, replace(run, final=True))
+
+    assert rows_of(places) == [(at(0, 30), 1, 1, 10), (at(1), 1, 1, 10)]
+    assert ready == [2]
+    assert complete_caches() <= before
+
+
 def test_an_alert_comes_once_two_hours_have_passed(spark, tmp_path, run):
     events = [start(1, 1, at(0)), start(2, 2, at(0)), end(3, 2, at(2)), start(4, 4, at(1))]
     rides = land(tmp_path / "rides", "ride_events", [*events, end(5, 1, at(2, 0, 0, 1))])
