Leave matched pairs out of settlement's work

Symptom: pair_settlement_job read 22.1 million rows and shuffled 275 MB for 3.05 million rows of input at ten times sf0.1.
Evidence: Settlement read and sorted every stored pair with all its fields to find the missed rides, then shuffled all 1.08 million rows (97 MB) to remove 26,438 single records.
Fix: Of a matched pair only the ride id is read for that search, and only single records go through the join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 956 -> 765 s, shuffle 1.84 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 14.34 -> 12.09 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 185 -> 134 MB; at 6 GB of input CPU 3714 -> 2864 s, shuffle 17.29 -> 11.47 GB, spill 0.00 -> 0.00 GB, read 84.11 -> 71.34 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1021 -> 868 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 16.29 -> 16.04 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 151 -> 134 MB.

@@ -28,8 +28,11 @@ def settle_pairs(spark: SparkSession, output: str) -> DataFrame:
     they arrived. The live output stays as it is. Returns every pair and leftover with all its fields.
     """
     live = stored_pairs(spark, output)
+    unmatched = live.where("outcome IN ('unmatched_fare', 'unmatched_ride')")
+    # A pair only rules its ride out, so its records need not be read.
+    paired = live.where("outcome = 'matched'").select("ride_id", "outcome")
     rides = lookup_table(
-        live,
+        unmatched.unionByName(paired, allowMissingColumns=True),
         "ride_id",
         F.expr("bool_or(outcome = 'matched') AS is_paired"),
         *(
@@ -44,7 +47,10 @@ def settle_pairs(spark: SparkSession, output: str) -> DataFrame:
     recovered = write_table(missed.selectExpr("ride_id", "'recovered' AS outcome", "fare", "ride"), output, "recovered")
 
     used = recovered.selectExpr("stack(2, fare.fare_id, NULL, NULL, ride.event_id) AS (used_fare, used_ride)")
-    others = live.join(used, F.expr("fare.fare_id <=> used_fare AND ride.event_id <=> used_ride"), "left_anti")
+    is_used = F.expr("fare.fare_id <=> used_fare AND ride.event_id <=> used_ride")
+    # Only single records can have been used, so pairs pass by the join and its shuffle.
+    is_single = F.expr("fare.fare_id IS NULL OR ride.event_id IS NULL")
+    others = live.where(~is_single).union(live.where(is_single).join(used, is_used, "left_anti"))
     shared = ("arrived_at", "taxi_id", "driver_id", "start_time")
     return others.unionByName(recovered).selectExpr(
         "fare.fare_id",

@@ -40,6 +40,7 @@ from tests.tables import (
     rows_per_file,
     start,
 )
+from tests.test_plans import plan_of
 
 FEEDS = ["taxi_fares", "ride_events"]
 JOBS = {
@@ -452,6 +453,29 @@ def test_settlement_recovers_a_slow_fare_and_can_be_repeated(spark, tmp_path, ru
     assert rows_per_file(f"{run.output}/pairs") == live
 
 
+def test_settlement_of_odd_records_shuffles_no_pairs(spark, settings, tmp_path, run):
+    sent_twice, after_a_pair = [fare(1, 1, at(2))] * 2, [fare(2, 2, at()), fare(3, 2, at(2))]
+    others = [fare(4, None, at(2)), fare(5, 3, at(2)), fare(6, 3, at(2), total_fare=None)]
+    fares = land(tmp_path / "fares", "taxi_fares", sent_twice + after_a_pair + others)
+    starts = [start(1, 1, at()), start(2, 2, at()), start(3, 2, at(4)), start(4, None, at()), start(5, 3, at())]
+    rides = land(tmp_path / "rides", "ride_events", starts)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settled = settlement.pair_and_settle(spark, fares, rides, replace(run, final=True))
+
+    assert rows_of(settled, "fare_id", "event_id", "outcome") == [
+        (None, 3, "unmatched_ride"),
+        (None, 4, "unmatched_ride"),
+        (1, 1, "recovered"),
+        (2, 2, "matched"),
+        (3, None, "unmatched_fare"),
+        (4, None, "unmatched_fare"),
+        (5, None, "overwritten"),
+        (6, 5, "recovered"),
+    ]
+    plan = plan_of(settled)
+    assert plan.index("FileScan") < plan.index("Join") < plan.index("Exchange")
+
+
 def test_reports_come_from_raw_files_while_they_land_and_are_never_revised(spark, tmp_path, run):
     def ship(shipment, fares, starts, final=False):
         fare_lines = [f"{ride},1,5,{time},CSH,0,0,{total}" for ride, time, total in fares]
